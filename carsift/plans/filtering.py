@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from carsift.functions.sql import exprs, listed, literal, quoted
 from carsift.operators.filters import apply_clauses, fails, with_failures
@@ -12,19 +13,28 @@ from carsift.sources.tables import load
 
 
 def count_removals(cars: DataFrame, clauses: Sequence[Clause] = FAMILY_HATCHBACK.clauses) -> DataFrame:
-    """Per clause, in one pass: the rows that fail it, for a null, or it alone, and those left after it."""
-    per_clause = [
-        f"""struct(
-            {number} AS clause,
-            {literal(clause.attr)} AS attr,
-            count_if({fails(clause)}) AS failing,
-            count_if({quoted(clause.attr)} IS NULL) AS failing_null,
-            count_if(failures = 1 AND first_failed = {number}) AS failing_only,
-            count_if(failures = 0 OR first_failed > {number}) AS remaining)"""
-        for number, clause in enumerate(clauses, 1)
-    ]
-    counts = with_failures(cars, clauses).agg(*exprs(f"array({listed(per_clause)}) AS clauses"))
-    return counts.selectExpr("inline(clauses)")
+    """Per clause, the rows that fail it (for a null, or it alone) and the rows left after it.
+
+    One pass counts the cars by verdict: a letter per clause, for passed, failed or null.
+    """
+    letters = (f"CASE WHEN {c.condition()} THEN 'p' WHEN {quoted(c.attr)} IS NULL THEN 'n' ELSE 'f' END" for c in clauses)
+    counts = cars.groupBy(F.expr(f"concat({listed(letters)}) AS verdict")).count()
+    no_cars = cars.sparkSession.sql(f"VALUES (repeat('p', {len(clauses)}), 0L)")  # Keeps every clause's row.
+    attrs = listed(literal(clause.attr) for clause in clauses)
+    return (
+        counts.union(no_cars)
+        .selectExpr("*", f"posexplode(array({attrs})) AS (index, attr)")
+        .selectExpr("*", "index + 1 AS clause", "substring(verdict, index + 1, 1) AS letter")
+        .groupBy("clause", "attr")
+        .agg(
+            *exprs(
+                "sum(IF(letter <> 'p', count, 0)) AS failing",
+                "sum(IF(letter = 'n', count, 0)) AS failing_null",
+                "sum(IF(replace(verdict, 'p', '') = letter, count, 0)) AS failing_only",
+                "sum(IF(startswith(verdict, repeat('p', clause)), count, 0)) AS remaining",
+            )
+        )
+    )
 
 
 def find_near_misses(cars: DataFrame, clauses: Sequence[Clause] = FAMILY_HATCHBACK.clauses) -> DataFrame:
