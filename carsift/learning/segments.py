@@ -20,10 +20,12 @@ def find_segments(
 ) -> DataFrame:
     """Cluster cars by k-means on their percent ranks, and give each its distance to its segment's mean.
 
-    The means are written to ``centres``, one row per segment with a rank per column.
+    The means are written to ``centres``, one row per segment with a rank per column. There are
+    no more segments than different positions.
     """
     placed = place_by_rank(engines, columns).withColumn("features", array_to_vector(F.col("position")))
-    if placed.isEmpty():
+    segments = len(placed.select("position").distinct().take(segments))
+    if segments < 2:
         assigned = placed.selectExpr("*", "1 AS segment")
     else:
         model = KMeans(k=segments, seed=1, maxIter=60, tol=0.003).fit(placed)

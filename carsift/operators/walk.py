@@ -62,8 +62,8 @@ def stack_frontiers(frontiers: dict[str, DataFrame]) -> DataFrame:
 
 def missing_listings(frontiers: dict[str, DataFrame], stored_urls: DataFrame) -> DataFrame:
     """The ``url`` of each page above the last level that the walk needs and the snapshot lacks."""
-    listings = dict(list(frontiers.items())[:-1])
-    return stack_frontiers(listings).select("url").distinct().join(stored_urls.select("url"), "url", "left_anti")
+    listings = stack_frontiers(frontiers).where(f"level <> {literal(list(frontiers)[-1])}")
+    return listings.select("url").distinct().join(stored_urls.select("url"), "url", "left_anti")
 
 
 def _listed(linked_pages: DataFrame, level: Level) -> DataFrame:

@@ -97,7 +97,7 @@ def bucket_limits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def full_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the whole scored shortlist as a table whose files are sorted by ``no``."""
-    return publish(_numbered(spark, data_dir), scratch_path(spark, "ranking"))
+    return publish(_numbered(spark, data_dir).orderBy("no"), scratch_path(spark, "ranking"))
 
 
 def best_per_site(spark: SparkSession, data_dir: str) -> DataFrame:

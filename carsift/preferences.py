@@ -1,7 +1,7 @@
 """What a buyer asks of a car and how cars are scored, with the default buyer's values."""
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from carsift.functions.sql import all_of, literal, quoted
 
@@ -122,6 +122,29 @@ class Preferences:
     terms: tuple[Term, ...]
     top: int = 100
 
+    def __post_init__(self):
+        known = {None, *(criterion.name for criterion in self.criteria)}
+        unknown = {name for term in self.terms for name in (term.criterion, term.confidence)} - known
+        if unknown:
+            raise ValueError(f"The score uses {', '.join(sorted(unknown))}, which no criterion defines.")
+        if not self.terms or any(len(criterion.scale) != 4 for criterion in self.criteria):
+            raise ValueError("A score needs at least one term, and each scale needs four points.")
+
+    @staticmethod
+    def from_settings(settings: dict) -> "Preferences":
+        """The default preferences with the parts that parsed JSON ``settings`` give replaced.
+
+        Clauses, criteria and terms are objects of their fields. A clause names its kind in
+        ``test``: 'present', 'lacks', 'equals' or 'within'.
+        """
+        kinds = {kind.__name__.lower(): kind for kind in (Present, Lacks, Equals, Within)}
+        builders = {"clauses": lambda test, **fields: kinds[test](**fields), "criteria": Criterion, "terms": Term}
+        parts = {
+            name: tuple(builders[name](**fields) for fields in value) if name in builders else value
+            for name, value in settings.items()
+        }
+        return replace(FAMILY_HATCHBACK, **parts)
+
     @property
     def scored_criteria(self) -> list[Criterion]:
         """The criteria that the score uses."""

@@ -4,8 +4,8 @@ import pytest
 
 from carsift.operators.joins import BROADCAST_ROWS_SETTING
 from carsift.session import build_session
-
-pytest.register_assert_rewrite("tests.support")
+from tests.odd_tables import build_odd_tables
+from tests.support import write_tables
 
 
 @pytest.fixture(scope="session")
@@ -29,6 +29,12 @@ def small_tables():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def odd_tables(spark, tmp_path_factory):
+    """A folder of small tables full of nulls, ties, repeats and damage."""
+    return write_tables(tmp_path_factory.mktemp("odd"), **build_odd_tables(seed=1))
+
+
 @pytest.fixture
 def large_scale(spark):
     """Make small tables take the paths of large ones: no broadcasts, and no merged partitions."""

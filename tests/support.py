@@ -49,6 +49,14 @@ def run_sql(sql, data_dir):
         return connection.sql(sql).to_arrow_table()
 
 
+def rank_positions(cars, data_dir):
+    """By url, the percent ranks in size and performance of the complete rows of the SQL ``cars``."""
+    columns = ("length", "height", "trunk", "hp", "weight", "acc")
+    ranks = ", ".join(f"percent_rank() OVER (ORDER BY {name})" for name in columns)
+    complete = " AND ".join(f"{name} IS NOT NULL" for name in columns)
+    return dict(rows_of(run_sql(f"SELECT url, [{ranks}] FROM ({cars}) WHERE {complete}", data_dir)))
+
+
 def rows_of(table):
     """The rows of a DataFrame or Arrow table as tuples, in an order that depends only on their values."""
     arrow = table if isinstance(table, pa.Table) else table.toArrow()

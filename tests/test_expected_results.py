@@ -1,13 +1,39 @@
-"""Every query whose result SQL can state gives that result on the sample tables."""
+"""Every query whose result SQL can state gives that result, on sample, odd and empty tables."""
 
 import pytest
 
 from carsift.directory import find_queries
-from tests.support import assert_matches_sql, expected_sql
+from tests.support import assert_matches_sql, expected_sql, write_tables
 
-QUERIES = {name: query for name, query in find_queries().items() if expected_sql(query)}
+ALL_QUERIES = find_queries()
+QUERIES = {name: query for name, query in ALL_QUERIES.items() if expected_sql(query)}
+
+ROWS_WITHOUT_INPUT = {
+    "approx_catalog_counts": 1,
+    "column_profile": 22,
+    "criteria_correlation": 45,
+    "filter_funnel": 24,
+    "filter_sensitivity": 24,
+    "learned_weights": 8,
+}
+
+
+@pytest.fixture(scope="module")
+def empty_tables(spark, tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"))
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_matches_its_sql(spark, tables, name):
+def test_on_sample_tables(spark, tables, name):
     assert assert_matches_sql(spark, QUERIES[name], tables).num_rows > 0
+
+
+@pytest.mark.usefixtures("large_scale")
+@pytest.mark.parametrize("name", QUERIES)
+def test_on_odd_tables_without_broadcasts(spark, odd_tables, name):
+    assert assert_matches_sql(spark, QUERIES[name], odd_tables).num_rows > 0
+
+
+@pytest.mark.parametrize("name", ALL_QUERIES)
+def test_on_empty_tables(spark, empty_tables, name):
+    assert len(ALL_QUERIES[name](spark, empty_tables).collect()) == ROWS_WITHOUT_INPUT.get(name, 0)
