@@ -36,6 +36,11 @@ class Level:
     container: str
     optional: bool = False
 
+    @property
+    def links(self) -> FieldRule:
+        """The hrefs inside the level's container, as a field named by its class."""
+        return FieldRule(self.container, Selector("a", inside=f"div.{self.container}", attribute="href"))
+
 
 @dataclass(frozen=True)
 class PageKind:
@@ -82,9 +87,8 @@ class Catalog:
 
     @property
     def link_fields(self) -> list[FieldRule]:
-        """One field per link container, named by its class and holding the hrefs inside it."""
-        containers = dict.fromkeys(level.container for level in self.levels)
-        return [FieldRule(name, Selector("a", inside=f"div.{name}", attribute="href")) for name in containers]
+        """One field per link container, which several levels may share."""
+        return list(dict.fromkeys(level.links for level in self.levels))
 
     @property
     def columns(self) -> list[str]:

@@ -10,13 +10,16 @@ The module is shipped to executors by value, so it may import the standard libra
 
 import re
 from collections.abc import Sequence
+from functools import lru_cache
 from html import unescape
 from html.entities import html5
+from itertools import count
+from operator import itemgetter
 from typing import NamedTuple
 
 # Element categories of the HTML standard.
 _RAW_TEXT = ("script", "style", "title", "textarea", "iframe", "noembed", "noframes", "xmp")
-_VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+_CHILDLESS = frozenset([*_RAW_TEXT, *"area base br col embed hr img input link meta param source track wbr".split()])
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _TABLE_PARTS = frozenset("caption tbody td tfoot th thead tr".split())
 _BLOCKS = _HEADINGS | _TABLE_PARTS | frozenset(
@@ -43,7 +46,7 @@ _IMPLIED_ENDS = {
 _ATTRIBUTES = r"""[^>=]*+(?:=\s*+(?:"[^"]*+"?|'[^']*+'?|[^\s>]*+)[^>=]*+)*+"""
 _TAG = re.compile(rf"<(/?)([a-zA-Z][^\s/>]*+)({_ATTRIBUTES})>", re.ASCII)
 _MARKUP = re.compile(
-    "(<(?:"
+    "(<(?:/[a-z]++>|"
     + "".join(rf"{name}[\s/>].*?(?:</{name}(?=[\s/>])[^>]*>?|\Z)|" for name in _RAW_TEXT)
     + rf"/?[a-z]{_ATTRIBUTES}>?|!--(?:-?>|.*?(?:--!?>|\Z))|[!?/][^>]*>?))",
     re.ASCII | re.DOTALL | re.IGNORECASE,
@@ -51,7 +54,15 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 _REFERENCE = re.compile(r"&(#?[0-9a-zA-Z]+[;=]?)")
 _WHITE_SPACE = re.compile(r"[ \t\n\f\r]+")
-_CACHED_TAGS = 50_000
+# Eight digits are already beyond Unicode, and Python refuses to convert thousands.
+_LONG_NUMBER = re.compile(r"&#0*([0-9]{8})[0-9]*")
+
+# These limit the caches only; a page of any length is read in full.
+_LONGEST_TEMPLATE = 2_000
+_REMEMBERED_CHARACTERS = 30_000_000
+
+# The place of the space that is appended to every page's pieces.
+_SPACE = -1
 
 
 class Selector(NamedTuple):
@@ -77,20 +88,103 @@ class Selector(NamedTuple):
     attribute: str | None = None
 
 
-class _Tag(NamedTuple):
-    opens: str | None = None
-    closes: str | None = None
-    ends: tuple = ()
-    spacing: str = ""
-    selectors: tuple = ()
-    answers_to: frozenset = frozenset()
-    attributes: dict | None = None
+class ElementFinder:
+    """Applies fixed selectors to page after page.
+
+    A page is split into *pieces*, alternately text and markup. Which pieces make up the wanted
+    elements depends only on the sequence of tags, and a site's pages come from few templates,
+    so the tree is built once per sequence and not once per page.
+    """
+
+    def __init__(self, selectors: Sequence[Selector]):
+        self._selectors = tuple(selectors)
+        self._parts = {part for selector in selectors for part in selector}
+        self._tag_of = lru_cache(maxsize=10_000)(self._read_tag)
+        self._shared_tag = lru_cache(maxsize=1_000)(_Tag)
+        self._template = lru_cache(maxsize=2_000)(self._locate)
+        self._text_of = lru_cache(maxsize=10_000)(_text)
+        self._characters_seen = 0
+
+    def find(self, html: str | None) -> list[list[tuple[int, str, str | None, str | None]]]:
+        """Per selector, its elements in document order, as (order, tag, label, text)."""
+        self._limit_memory(len(html or ""))
+        pieces = _MARKUP.split(html or "")
+        tags = tuple(map(self._tag_of, pieces[1::2]))
+        located = self._template(tags) if len(tags) <= _LONGEST_TEMPLATE else self._locate(tags)
+        pieces.append(" ")
+        text_of = self._text_of
+        return [
+            [
+                (
+                    start,
+                    name,
+                    label and text_of(label(pieces)),
+                    text_of(text(pieces)) if text else _attribute(pieces[start], selector.attribute),
+                )
+                for start, name, label, text in elements
+            ]
+            for selector, elements in zip(self._selectors, located)
+        ]
+
+    def _limit_memory(self, characters: int) -> None:
+        self._characters_seen += characters
+        if self._characters_seen > _REMEMBERED_CHARACTERS:
+            self._characters_seen = characters
+            self._tag_of.cache_clear()
+            self._text_of.cache_clear()
+
+    def _read_tag(self, markup: str) -> "_Tag":
+        parts = _TAG.match(markup)
+        if not parts:
+            return _NO_TAG
+        name = parts[2].lower()
+        classes = _WHITE_SPACE.split(_attribute(markup, "class") or "") if "class" in parts[3].lower() else ()
+        answers_to = self._parts.intersection(["*", name, *[f"{name}.{word}" for word in classes]])
+        return self._shared_tag(name, bool(parts[1]) and name != "br", frozenset(answers_to))
+
+    def _locate(self, tags: Sequence["_Tag"]) -> list[list[tuple]]:
+        """Per selector, each element's start and tag, and getters of the pieces of its label and text."""
+        elements, located = _build_tree(tags), []
+        for selector in self._selectors:
+            located.append([])
+            for element in elements:
+                if selector.target in element.tag.answers_to and _stands_as(element, selector):
+                    labelled_by = element.parent.previous if selector.label else selector.after and element.previous
+                    label = labelled_by and itemgetter(*_own_pieces(labelled_by))
+                    text = None if selector.attribute else itemgetter(*_all_pieces(element, tags))
+                    located[-1].append((element.start, element.tag.opens, label, text))
+        return located
+
+
+class _Tag:
+    """What a start or end tag does to the tree, and which parts of the selectors it answers to."""
+
+    __slots__ = ("opens", "closes", "ends", "spaced", "answers_to")
+
+    def __init__(self, name: str | None, closing: bool, answers_to: frozenset):
+        self.opens = None if closing else name
+        self.closes = name if closing and name not in ("body", "html") else None
+        self.spaced = self.opens in _BLOCKS or self.opens == "br"
+        self.answers_to = answers_to
+        self.ends = [_IMPLIED_ENDS[name]] if self.opens in _IMPLIED_ENDS else []
+        if self.opens in _BLOCKS:
+            self.ends.append(({"p"}, _SCOPE))
+        if self.opens in _HEADINGS:
+            self.ends.append((_HEADINGS, _BLOCKS))
+        if self.closes:
+            barriers = {"table"} if name == "table" or name in _TABLE_PARTS else _SCOPE if name in _BLOCKS else _BLOCKS
+            self.ends.append((_HEADINGS if name in _HEADINGS else {name}, barriers))
+
+
+_NO_TAG = _Tag(None, False, frozenset())
 
 
 class _Element:
+    """A node of the tree, spanning the pieces from ``start`` to ``end``."""
+
     __slots__ = ("tag", "start", "end", "parent", "previous", "last_child")
 
-    def __init__(self, tag, start, parent, previous):
+    def __init__(self, tag: _Tag, start: int, parent: "_Element | None", previous: "_Element | None"):
         self.tag = tag
         self.start = self.end = start
         self.parent = parent
@@ -98,102 +192,31 @@ class _Element:
         self.last_child = None
 
 
-class ElementFinder:
-    """Applies fixed selectors to page after page, remembering the tags that pages share."""
-
-    def __init__(self, selectors: Sequence[Selector]):
-        self._selectors = tuple(selectors)
-        self._tags: dict[str, _Tag] = {}
-
-    def find(self, html: str | None) -> list[list[tuple[int, str, str | None, str | None]]]:
-        """Per selector, its elements in document order, as (order, tag, label, text)."""
-        found = [[] for _ in self._selectors]
-        if not html:
-            return found
-        pieces = _MARKUP.split(html)
-        for element in self._candidates(pieces):
-            for index, selector in element.tag.selectors:
-                if not _stands_as(element, selector):
-                    continue
-                if selector.attribute:
-                    text = element.tag.attributes.get(selector.attribute)
-                else:
-                    text = _text(pieces[element.start + 1 : element.end])
-                if selector.label:
-                    label = _own_text(element.parent.previous, pieces)
-                else:
-                    label = selector.after and _own_text(element.previous, pieces)
-                found[index].append((element.start, element.tag.opens, label, text))
-        return found
-
-    def _candidates(self, pieces: list[str]) -> list[_Element]:
-        """Link up the page's tree and return the elements that are some selector's target.
-
-        ``pieces`` alternates text and markup; the markup is replaced by the text it stands for.
-        """
-        candidates, open_names = [], [""]
-        current, previous = _Element(_Tag(), -1, None, None), None
-        known = self._tags.get
-        for at in range(1, len(pieces), 2):
-            tag = known(pieces[at]) or self._read_tag(pieces[at])
-            opens, closes, ends, pieces[at], selectors, _, _ = tag
-            closing = 1 if closes == open_names[-1] else ends and _count_ended(open_names, ends)
-            while closing:
-                closing -= 1
-                open_names.pop()
-                current.end, current.last_child = at, previous
-                current, previous = current.parent, current
-            if opens:
-                previous = _Element(tag, at, current, previous)
-                if selectors:
-                    candidates.append(previous)
-                if opens not in _VOID and opens not in _RAW_TEXT:
-                    open_names.append(opens)
-                    current, previous = previous, None
-        while current:
-            current.end, current.last_child = len(pieces), previous
+def _build_tree(tags: Sequence[_Tag]) -> list[_Element]:
+    """Link up all elements, and return in document order those that some selector names."""
+    named, open_names = [], [""]
+    current, previous = _Element(_NO_TAG, -1, None, None), None
+    for at, tag in zip(count(1, 2), tags):
+        ended = 1 if tag.closes == open_names[-1] else tag.ends and _count_ended(open_names, tag.ends)
+        while ended:
+            ended -= 1
+            open_names.pop()
+            current.end, current.last_child = at, previous
             current, previous = current.parent, current
-        return candidates
-
-    def _read_tag(self, markup: str) -> _Tag:
-        parts = _TAG.match(markup)
-        if not parts:
-            return _Tag()
-        name = parts[2].lower()
-        tag = _end_tag(name) if parts[1] and name != "br" else self._start_tag(name, parts[3])
-        if len(self._tags) >= _CACHED_TAGS:
-            self._tags.clear()
-        if len(markup) <= 256:
-            self._tags[markup] = tag
-        return tag
-
-    def _start_tag(self, name: str, attribute_text: str) -> _Tag:
-        attributes = {}
-        for key, *forms in _ATTRIBUTE.findall(attribute_text):
-            attributes.setdefault(key.lower(), _REFERENCE.sub(_decode_in_attribute, "".join(forms)))
-        classes = _WHITE_SPACE.split(attributes["class"]) if "class" in attributes else ()
-        answers_to = frozenset(["*", name, *(f"{name}.{word}" for word in classes)])
-        ends = (_IMPLIED_ENDS[name],) if name in _IMPLIED_ENDS else ()
-        if name in _BLOCKS:
-            ends += (({"p"}, _SCOPE),)
-        if name in _HEADINGS:
-            ends += ((_HEADINGS, _BLOCKS),)
-        selectors = tuple(pair for pair in enumerate(self._selectors) if pair[1].target in answers_to)
-        spacing = " " if name in _BLOCKS or name == "br" else ""
-        return _Tag(name, None, ends, spacing, selectors, answers_to, attributes)
-
-
-def _end_tag(name: str) -> _Tag:
-    if name in ("body", "html"):
-        return _Tag()
-    if name == "table" or name in _TABLE_PARTS:
-        barriers = {"table"}
-    else:
-        barriers = _SCOPE if name in _BLOCKS else _BLOCKS
-    return _Tag(closes=name, ends=((_HEADINGS if name in _HEADINGS else {name}, barriers),))
-
-
-def _count_ended(open_names: list[str], ends: tuple) -> int:
+        if tag.opens:
+            previous = _Element(tag, at, current, previous)
+            if tag.answers_to:
+                named.append(previous)
+            if tag.opens not in _CHILDLESS:
+                open_names.append(tag.opens)
+                current, previous = previous, None
+    while current:
+        current.end, current.last_child = 2 * len(tags) + 1, previous
+        current, previous = current.parent, current
+    return named
+
+
+def _count_ended(open_names: list[str], ends: list[tuple]) -> int:
     """How many of the innermost open elements a tag ends."""
     kept = len(open_names)
     for names, barriers in ends:
@@ -222,21 +245,43 @@ def _stands_as(element: _Element, selector: Selector) -> bool:
     return ancestor is not None
 
 
-def _own_text(element: _Element, pieces: list[str]) -> str:
-    own, end, child = [], element.end, element.last_child
+def _all_pieces(element: _Element, tags: Sequence[_Tag]) -> list[int]:
+    """The places of an element's text pieces, descendants included."""
+    places = [_SPACE]
+    for place in range(element.start + 1, element.end, 2):
+        places += [_SPACE, place] if tags[place // 2 - 1].spaced else [place]
+    return places
+
+
+def _own_pieces(element: _Element) -> list[int]:
+    """The places of the text pieces directly in an element."""
+    backwards, end, child = [], element.end, element.last_child
     while child:
-        own[:0] = [" " if child.tag.opens == "br" else "", *pieces[child.end : end]]
+        backwards += range(end - 1, child.end, -2)
+        if child.tag.opens == "br":
+            backwards.append(_SPACE)
         end, child = child.start, child.previous
-    return _text(pieces[element.start + 1 : end] + own)
+    return [_SPACE, *range(element.start + 1, end, 2), *reversed(backwards)]
 
 
-def _text(pieces: list[str]) -> str:
+def _text(pieces: Sequence[str]) -> str:
     text = "".join(pieces)
     if "&" in text:
-        text = "".join(map(unescape, pieces))
+        text = "".join(map(_decoded, pieces))
     return _WHITE_SPACE.sub(" ", text).strip(" ")
 
 
-def _decode_in_attribute(reference: re.Match) -> str:
+def _attribute(markup: str, name: str) -> str | None:
+    for key, *forms in _ATTRIBUTE.findall(_TAG.match(markup)[3]):
+        if key.lower() == name:
+            return _REFERENCE.sub(_decoded_in_attribute, "".join(forms))
+    return None
+
+
+def _decoded(text: str) -> str:
+    return unescape(_LONG_NUMBER.sub(r"&#\1", text))
+
+
+def _decoded_in_attribute(reference: re.Match) -> str:
     """Decode a character reference, but leave query parameters such as ``&copy=1`` alone."""
-    return unescape(reference[0]) if reference[1][0] == "#" else html5.get(reference[1], reference[0])
+    return _decoded(reference[0]) if reference[1][0] == "#" else html5.get(reference[1], reference[0])

@@ -39,11 +39,12 @@ def accumulate(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Add ``below`` and ``total`` to a histogram: the rows with a smaller value, and all rows.
 
     A nearly unique column has a histogram as long as the table, so the running total is taken
-    in two levels: over the values within each band, and over the bands. Groups must not be null.
+    in two levels: first over the bands, and then over the values within each band, which one
+    extra row tells where the band starts.
     """
     group = listed([*by, "attr"])
-    banded = counts.selectExpr("*", f"{_BAND} AS band").repartition(*by, "attr", "band")
-    bands = (
+    banded = counts.selectExpr("*", f"{_BAND} AS band")
+    starts = (
         banded.groupBy(*by, "attr", "band")
         .agg(F.expr("sum(rows) AS rows"))
         .selectExpr(
@@ -54,11 +55,11 @@ def accumulate(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
             f"sum(rows) OVER (PARTITION BY {group}) AS total",
         )
     )
-    return banded.join(bands.hint("shuffle_hash"), [*by, "attr", "band"]).selectExpr(
-        *counts.columns,
-        f"below_band + sum(rows) OVER (PARTITION BY {group}, band ORDER BY value) - rows AS below",
-        "total",
+    so_far = f"OVER (PARTITION BY {group}, band ORDER BY value NULLS FIRST)"
+    accumulated = banded.unionByName(starts, allowMissingColumns=True).selectExpr(
+        *counts.columns, f"sum(coalesce(rows, below_band)) {so_far} - rows AS below", f"max(total) {so_far} AS total"
     )
+    return accumulated.where("rows IS NOT NULL")
 
 
 def value_at(position: str) -> str:

@@ -90,14 +90,20 @@ def match_elements(pages: DataFrame, rules: Sequence[FieldRule]) -> DataFrame:
 
 def match_fields(pages: DataFrame, rules: Sequence[FieldRule]) -> DataFrame:
     """Replace ``html`` by one column per field, listing the texts of its matches in document order."""
-    texts = [f"transform({quoted(rule.name)}, e -> coalesce(e.text, '')) AS {quoted(rule.name)}" for rule in rules]
-    return match_elements(pages, rules).selectExpr(*_other_columns(pages), *texts)
+
+    def texts(rule: FieldRule) -> str:
+        name = quoted(rule.name)
+        if rule.selector.attribute:
+            return f"transform({name}, e -> coalesce(e.text, '')) AS {name}"
+        return f"{name}.text AS {name}"
+
+    return match_elements(pages, rules).selectExpr(*_other_columns(pages), *map(texts, rules))
 
 
 def explode_fields(matched: DataFrame, fields: Sequence[str], keep: Sequence[str]) -> DataFrame:
     """The long form of matched fields: ``keep``, ``field``, ``pos`` from 0 and ``text``."""
-    pairs = listed(f"{literal(name)}, {quoted(name)}" for name in fields)
-    by_field = matched.selectExpr(*keep, f"stack({len(fields)}, {pairs}) AS (field, texts)")
+    pairs = listed(f"struct({literal(name)} AS field, {quoted(name)} AS texts)" for name in fields)
+    by_field = matched.selectExpr(*keep, f"inline(array({pairs}))")
     return by_field.selectExpr(*keep, "field", "posexplode(texts) AS (pos, text)")
 
 
@@ -134,12 +140,13 @@ def page_table(pages: DataFrame, kind: PageKind, strict: bool = False) -> DataFr
 
 
 def _malformed(kind: PageKind) -> str:
+    none = "CAST(array() AS array<struct<attr: string, text: string>>)"
     entries = [
         f"IF({rule.column} IS NULL AND {rule.cleaned(rule.column + '_text')} <> '', "
-        f"struct({literal(rule.column)} AS attr, {rule.column}_text AS text), NULL)"
+        f"array(struct({literal(rule.column)} AS attr, {rule.column}_text AS text)), {none})"
         for rule in kind.numbers
     ]
-    return f"array_compact(CAST(array({listed(entries)}) AS array<struct<attr: string, text: string>>))"
+    return f"concat({listed([none, *entries])})"
 
 
 def _other_columns(pages: DataFrame) -> list[str]:

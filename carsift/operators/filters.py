@@ -13,13 +13,9 @@ def apply_clauses(cars: DataFrame, clauses: Sequence[Clause] = FAMILY_HATCHBACK.
     return cars.where(all_of(clause.condition() for clause in clauses))
 
 
-def fails(clause: Clause) -> str:
-    """Whether a row fails the clause; never null."""
-    return f"(({clause.condition()}) IS NOT TRUE)"
-
-
 def with_failures(cars: DataFrame, clauses: Sequence[Clause]) -> DataFrame:
     """Add how many clauses a row fails, ``failures``, and ``first_failed``, from 1 or else null."""
-    count = " + ".join(f"INT({fails(clause)})" for clause in clauses)
-    first = " ".join(f"WHEN {fails(clause)} THEN {number}" for number, clause in enumerate(clauses, 1))
+    failed = [f"({clause.condition()}) IS NOT TRUE" for clause in clauses]
+    count = " + ".join(f"INT({test})" for test in failed)
+    first = " ".join(f"WHEN {test} THEN {number}" for number, test in enumerate(failed, 1))
     return cars.selectExpr("*", f"{count} AS failures", f"CASE {first} END AS first_failed")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carsift.functions.sql import exprs, literal
-from carsift.operators.joins import broadcast_rows, join_lookup
+from carsift.operators.joins import broadcast_rows, join_lookup, not_in
 from carsift.session import shuffle_partitions
 from carsift.sources.folders import materialize, materialize_measured
 
@@ -29,7 +29,7 @@ def shortest_depths(roots: DataFrame, edges: DataFrame) -> DataFrame:
     """
     frontier = roots.selectExpr("node", "0 AS depth", "IF(false, node, NULL) AS parent")
     frontier, size = materialize_measured(frontier, "level", "count(*)")
-    levels = [frontier]
+    levels, visited_count = [frontier], size
     with _partitioned_by_source(edges) as links:
         while size:
             if len(levels) > _LEVELS_PER_TABLE:
@@ -39,9 +39,13 @@ def shortest_depths(roots: DataFrame, edges: DataFrame) -> DataFrame:
                 .groupBy(F.expr("target AS node"))
                 .agg(*exprs("min(depth) + 1 AS depth", "min(source) AS parent"))
             )
-            unvisited = reached.join(reduce(DataFrame.union, levels).select("node"), "node", "left_anti")
+            visited = reduce(DataFrame.union, levels).select("node")
+            if visited_count <= broadcast_rows(roots.sparkSession):
+                unvisited = reached.join(F.broadcast(visited), "node", "left_anti")
+            else:
+                unvisited = not_in(materialize(reached, "reached"), visited, ["node"])
             frontier, size = materialize_measured(unvisited, "level", "count(*)")
-            levels.append(frontier)
+            levels, visited_count = [*levels, frontier], visited_count + size
     return reduce(DataFrame.union, levels)
 
 

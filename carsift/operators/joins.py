@@ -63,11 +63,11 @@ def join_salted(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
 
 
 def not_in(rows: DataFrame, table: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The stored ``rows``, unique on ``key``, that a much larger ``table`` lacks.
+    """The stored ``rows`` whose key is absent from ``table``, which may be huge but has no key twice.
 
     If the rows are few, the table is only scanned for their keys and not shuffled.
     """
-    key = list(key)
-    if fits_broadcast(rows):
-        table = table.join(F.broadcast(rows.select(key)), key, "left_semi")
-    return rows.join(table, key, "left_anti")
+    known, few = table.select(*key), fits_broadcast(rows)
+    if few:
+        known = known.join(F.broadcast(rows.select(*key)), list(key), "left_semi")
+    return join_lookup(rows, known, key, "left_anti", small=few)

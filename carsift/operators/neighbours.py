@@ -57,7 +57,7 @@ def nearest_in_other_groups(points: DataFrame, k: int, cell_rows: int = 1024) ->
     visits = materialize(_plan_visits(located, candidates, tree, sample.head(_LANDMARKS), k), "visits")
     best = top_per_group(_search(visits, candidates, k), ["position", "label"], ["distance", "neighbour"], k, "place")
     small = count * k <= broadcast_rows(points.sparkSession)
-    return join_lookup(labelled, best, ["position", "label"], small=small).select("id", "place", "neighbour", "distance")
+    return join_lookup(labelled, best, ["position", "label"], small=small).drop("position", "label")
 
 
 def _plan_visits(located: DataFrame, candidates: DataFrame, tree, landmarks: pd.DataFrame, k: int) -> DataFrame:

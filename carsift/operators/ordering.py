@@ -64,12 +64,12 @@ def top_per_group(rows: DataFrame, within: Sequence[str], order: Order, k: int,
 
 def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Of each key's rows, the whole row that is greatest in the ``order`` expressions."""
-    return _one_per_key(rows, key, order, "max_by")
+    return _one_per_key(rows, key, order, "max")
 
 
 def earliest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Of each key's rows, the whole row that is least in the ``order`` expressions, nulls first."""
-    return _one_per_key(rows, key, order, "min_by")
+    return _one_per_key(rows, key, order, "min")
 
 
 def repeat_rows(rows: DataFrame, count: str) -> DataFrame:
@@ -85,6 +85,6 @@ def repeat_rows(rows: DataFrame, count: str) -> DataFrame:
 
 def _one_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str], pick: str) -> DataFrame:
     """An aggregate and not a window, so that each task sends one row per key to the shuffle."""
-    others = listed(quoted(name) for name in rows.columns if name not in key)
-    picked = rows.groupBy(*key).agg(F.expr(f"{pick}(struct({others}), struct({listed(order)})) AS picked"))
+    others = [quoted(name) for name in rows.columns if name not in key and name not in order]
+    picked = rows.groupBy(*key).agg(F.expr(f"{pick}(struct({listed([*order, *others])})) AS picked"))
     return picked.select(*(quoted(name) if name in key else f"picked.{quoted(name)}" for name in rows.columns))

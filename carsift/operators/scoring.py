@@ -49,7 +49,7 @@ def merit_histogram(cars: DataFrame, criteria: Sequence[Criterion], by: Sequence
 
 
 def cuts_by_group(merits: DataFrame, criteria: Sequence[Criterion], by: Sequence[str] = ()) -> DataFrame:
-    """From a merit histogram, one row per group with its ``population`` and ``<criterion>_cuts``."""
+    """From a merit histogram, one stored row per group with its ``population`` and ``<criterion>_cuts``."""
     at_cuts = accumulate(merits, by).selectExpr(
         *by,
         "attr",
@@ -61,7 +61,8 @@ def cuts_by_group(merits: DataFrame, criteria: Sequence[Criterion], by: Sequence
         found = (f"max(cut_{a}) FILTER (WHERE attr = {literal(name)} AND total > 1)" for a, _ in _CUT_POSITIONS)
         return f"array({', '.join(f'coalesce({cut}, {literal(math.inf)})' for cut in found)}) AS {name}_cuts"
 
-    return at_cuts.groupBy(*by).agg(*exprs("max(total) AS population", *(cuts_of(c.name) for c in criteria)))
+    figures = exprs("max(total) AS population", *(cuts_of(criterion.name) for criterion in criteria))
+    return materialize(at_cuts.groupBy(*by).agg(*figures), "cuts")
 
 
 def find_cuts(cars: DataFrame, criteria: Sequence[Criterion]) -> Cuts:
@@ -86,14 +87,13 @@ def award_points(cars: DataFrame, criteria: Sequence[Criterion], cuts: Cuts | No
 
 
 def award_points_within(
-    cars: DataFrame, criteria: Sequence[Criterion], by: Sequence[str], merits: DataFrame | None = None
+    cars: DataFrame, criteria: Sequence[Criterion], by: Sequence[str], cuts: DataFrame | None = None
 ) -> DataFrame:
     """Add ``<criterion>_s`` relative to each row's group, and the group's size as ``population``.
 
-    Pass ``merits`` if the groups' histogram can be had more cheaply than from ``cars``.
+    ``cuts`` is a result of ``cuts_by_group``, by default that of ``cars`` itself.
     """
-    merits = merit_histogram(cars, criteria, by) if merits is None else merits
-    cuts = materialize(cuts_by_group(merits, criteria, by), "cuts")
+    cuts = cuts_by_group(merit_histogram(cars, criteria, by), criteria, by) if cuts is None else cuts
     points = (_points(c, [f"{c.name}_cuts[{index}]" for index in range(3)]) for c in criteria)
     return join_lookup(cars, cuts, by).selectExpr(*cars.columns, "population", *points)
 

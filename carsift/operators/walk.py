@@ -14,6 +14,8 @@ from carsift.catalog import CAR_CATALOG, Catalog, Level
 from carsift.functions.sql import exprs, literal, quoted
 from carsift.functions.urls import path_of, site_of
 from carsift.operators.extraction import explode_fields, match_fields, stored_pages
+from carsift.operators.joins import fits_broadcast, join_salted
+from carsift.sources.folders import materialize
 
 
 def match_links(pages: DataFrame, catalog: Catalog = CAR_CATALOG) -> DataFrame:
@@ -42,10 +44,12 @@ def walk(linked_pages: DataFrame, catalog: Catalog = CAR_CATALOG, trace: Sequenc
         .groupBy(site_of().alias("site"), F.expr("href AS path"))
         .agg(*exprs("count(*) AS routes", "0L AS passed"))
     )
+    # Merged routes name each page once, but any number of traced ones can meet on a page.
+    salted = bool(trace) and not fits_broadcast(links_of(linked_pages, catalog))
     frontiers, keys = {}, ["site"]
     for level in (first, *further):
         if level is not first:
-            frontier = _expand(frontier, keys, _listed(linked_pages, level), level.optional)
+            frontier = _expand(frontier, keys, _listed(linked_pages, level), level.optional, salted)
         if level.name in trace:
             keys = [*keys, f"{level.name}_path"]
             frontier = frontier.selectExpr("*", f"path AS {level.name}_path")
@@ -60,20 +64,22 @@ def stack_frontiers(frontiers: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, labelled)
 
 
-def missing_listings(frontiers: dict[str, DataFrame], stored_urls: DataFrame) -> DataFrame:
-    """The ``url`` of each page above the last level that the walk needs and the snapshot lacks."""
-    listings = stack_frontiers(frontiers).where(f"level <> {literal(list(frontiers)[-1])}")
-    return listings.select("url").distinct().join(stored_urls.select("url"), "url", "left_anti")
+def missing_listings(stacked: DataFrame, linked_pages: DataFrame, catalog: Catalog = CAR_CATALOG) -> DataFrame:
+    """The ``url`` of each page above the last level that stacked frontiers name and the snapshot lacks."""
+    listings = stacked.where(f"level <> {literal(catalog.levels[-1].name)}")
+    return listings.select("url").distinct().join(linked_pages.select("url"), "url", "left_anti")
 
 
 def _listed(linked_pages: DataFrame, level: Level) -> DataFrame:
     return linked_pages.selectExpr("url", f"explode({quoted(level.container)}) AS href")
 
 
-def _expand(frontier: DataFrame, keys: Sequence[str], listed: DataFrame, optional: bool) -> DataFrame:
+def _expand(frontier: DataFrame, keys: Sequence[str], listed: DataFrame, optional: bool, salted: bool) -> DataFrame:
     pages = frontier.selectExpr(*keys, "path", "routes", "concat(site, path) AS url")
-    return (
-        pages.join(listed, "url", "left" if optional else "inner")
-        .groupBy(*keys, F.expr("coalesce(href, path) AS path"))
-        .agg(*exprs("sum(routes) AS routes", "sum(IF(href IS NULL, routes, 0)) AS passed"))
-    )
+    how = "left" if optional else "inner"
+    if salted:
+        followed = join_salted(materialize(pages, "routes"), listed, ["url"], how)
+    else:
+        followed = pages.join(listed, "url", how)
+    counts = exprs("sum(routes) AS routes", "sum(IF(href IS NULL, routes, 0)) AS passed")
+    return followed.groupBy(*keys, F.expr("coalesce(href, path) AS path")).agg(*counts)

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from carsift.catalog import SPEC_PAGE
 from carsift.functions.sql import exprs, listed, literal
 from carsift.functions.urls import brand_of, model_of, path_of, site_of
-from carsift.operators.distribution import unpivot
 from carsift.operators.extraction import stored_pages
 from carsift.operators.scoring import UNREACHABLE, Cuts, add_score, award_points
 from carsift.plans.filtering import shortlist
@@ -27,12 +26,16 @@ def estimate_cuts(cars: DataFrame, criteria: Sequence[Criterion] = CRITERIA, ran
 
 def estimate_brand_quartiles(cars: DataFrame, columns: Sequence[str], rank_error: float = 0.001) -> DataFrame:
     """Per brand and column, the exact number of values and their approximate quartiles."""
+    summaries = listed(
+        f"struct({literal(name)} AS criterion, count({name}) AS n, {_quartiles(f'DOUBLE({name})', rank_error)} AS q)"
+        for name in columns
+    )
     return (
-        unpivot(cars.withColumn("brand", brand_of()).where("brand IS NOT NULL"), columns, ["brand"])
-        .where("value IS NOT NULL")
-        .groupBy("brand", "attr")
-        .agg(*exprs("count(*) AS n", f"{_quartiles('value', rank_error)} AS q"))
-        .selectExpr("brand", "attr AS criterion", "n", "q[0] AS q1", "q[1] AS q2", "q[2] AS q3")
+        cars.groupBy(brand_of().alias("brand"))
+        .agg(F.expr(f"array({summaries}) AS summaries"))
+        .selectExpr("brand", "inline(summaries)")
+        .where("brand IS NOT NULL AND n > 0")
+        .selectExpr("brand", "criterion", "n", "q[0] AS q1", "q[1] AS q2", "q[2] AS q3")
     )
 
 

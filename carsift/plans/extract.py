@@ -5,11 +5,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from carsift.catalog import CAR_CATALOG, Catalog
-from carsift.functions.sql import quoted
+from carsift.functions.sql import literal, quoted
 from carsift.operators.extraction import match_fields, read_values, require_no_faults, stored_pages
 from carsift.operators.ordering import repeat_rows
 from carsift.operators.records import join_pages, page_faults, with_page_urls
-from carsift.operators.walk import missing_listings, walk
+from carsift.operators.walk import missing_listings, stack_frontiers, walk
 from carsift.sources.folders import materialize, scratch_path
 from carsift.sources.jsonl import publish_jsonl, read_jsonl
 from carsift.sources.published import publish
@@ -35,10 +35,10 @@ def extract_records(pages: DataFrame, catalog: Catalog = CAR_CATALOG) -> Extract
     link_lists = [quoted(rule.name) for rule in catalog.link_fields]
     parsed = materialize(read_values(matched, catalog.kinds, ["url", *link_lists]), "parsed")
 
-    frontiers = walk(parsed, catalog)
-    reached = with_page_urls(frontiers[catalog.levels[-1].name], catalog)
-    engines = join_pages(reached, parsed, catalog)
-    lost_branches = missing_listings(frontiers, parsed).selectExpr(
+    frontiers = materialize(stack_frontiers(walk(parsed, catalog)), "frontiers")
+    reached = frontiers.where(f"level = {literal(catalog.levels[-1].name)}").select("site", "path", "routes")
+    engines = materialize(join_pages(with_page_urls(reached, catalog), parsed, catalog), "engines")
+    lost_branches = missing_listings(frontiers, parsed, catalog).selectExpr(
         "url", "'missing_listing' AS kind", "'' AS attr", "STRING(NULL) AS text"
     )
     return Extraction(

@@ -32,10 +32,11 @@ FUEL_PATTERN = r'(?is)<div>([^<]*)</div>(<div class="sateh-right">)<div class="s
 FUEL_FIELD = """CASE WHEN label ILIKE '%Liczba raportów:%' THEN 'fuel_reports_count'
     WHEN label ILIKE '%Średnia z powyższych%' THEN 'fuel_avg' END"""
 
+_BADGE_PATTERN = r'(?is)<div>([^<]*)</div>(<span>)<div class="badge">(.*?)</div>'
 _LAYOUTS = {
     PARAMETER_PATTERN: PARAMETER_FIELD,
     FUEL_PATTERN: FUEL_FIELD,
-    r'(?is)<div>([^<]*)</div>(<span>)<div class="badge">(.*?)</div>': "if(label ILIKE '%Średnia ocena%', 'rating', NULL)",
+    _BADGE_PATTERN: "if(label ILIKE '%Średnia ocena%', 'rating', NULL)",
     r'(?is)()(<h1 class="site-title">)(.*?)</h1>': "'name'",
     r"(?is)()(<h2>)(.*?)</h2>": "if(text ILIKE '%ocen tego auta%', 'rating_count', NULL)",
 }

@@ -11,7 +11,8 @@ _WELL_TYPED = " AND ".join(
     for name, kind in RECORD_TYPES.items()
 )
 _COLUMNS = ", ".join(
-    f"if(line_class = 'good', try_cast({_TEXTS[name]} AS {kind}), NULL) AS {name}" for name, kind in RECORD_TYPES.items()
+    f"if(line_class = 'good', try_cast({_TEXTS[name]} AS {kind}), NULL) AS {name}"
+    for name, kind in RECORD_TYPES.items()
 )
 _EXPECTED_TYPES = ", ".join(f"('{JSON_KEYS[name]}', '{kind}')" for name, kind in RECORD_TYPES.items())
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carsift.functions.sql import exprs, listed, literal, quoted
-from carsift.operators.filters import apply_clauses, fails, with_failures
+from carsift.operators.filters import apply_clauses, with_failures
 from carsift.preferences import FAMILY_HATCHBACK, Clause, Present
 from carsift.schema import NUMERIC_COLUMNS
 from carsift.sources.tables import load
@@ -17,7 +17,7 @@ def count_removals(cars: DataFrame, clauses: Sequence[Clause] = FAMILY_HATCHBACK
 
     One pass counts the cars by verdict: a letter per clause, for passed, failed or null.
     """
-    letters = (f"CASE WHEN {c.condition()} THEN 'p' WHEN {quoted(c.attr)} IS NULL THEN 'n' ELSE 'f' END" for c in clauses)
+    letters = (f"IF({clause.condition()}, 'p', IF({quoted(clause.attr)} IS NULL, 'n', 'f'))" for clause in clauses)
     counts = cars.groupBy(F.expr(f"concat({listed(letters)}) AS verdict")).count()
     no_cars = cars.sparkSession.sql(f"VALUES (repeat('p', {len(clauses)}), 0L)")  # Keeps every clause's row.
     attrs = listed(literal(clause.attr) for clause in clauses)

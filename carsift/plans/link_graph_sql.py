@@ -5,7 +5,8 @@ from carsift.plans.shared_sql import ANSWER, PATH, SITE, STORED, newest
 
 LINK_DEPTHS = f"""
     WITH RECURSIVE edges AS MATERIALIZED (
-        SELECT url AS source, {SITE} || href AS target FROM ({PAGE_LINKS}) WHERE target IN (SELECT url FROM ({STORED}))),
+        SELECT url AS source, {SITE} || href AS target FROM ({PAGE_LINKS})
+        WHERE target IN (SELECT url FROM ({STORED}))),
     reached(url, depth, parent_url) USING KEY (url) AS (
         SELECT url, 0, NULL::VARCHAR FROM ({STORED}) WHERE {PATH} = '/dane-techniczne/'
         UNION ALL

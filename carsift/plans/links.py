@@ -47,7 +47,7 @@ def list_routes(pages: DataFrame, catalog: Catalog = CAR_CATALOG, strict: bool =
     linked, levels = snapshot_links(pages, catalog), [level.name for level in catalog.levels]
     frontiers = walk(linked, catalog, trace=levels)
     if strict:
-        require_no_faults(missing_listings(frontiers, linked))
+        require_no_faults(missing_listings(stack_frontiers(frontiers), linked, catalog))
     routes = frontiers[levels[-1]].select("site", *(f"{level}_path" for level in levels), "routes")
     return repeat_rows(routes, "routes")
 

@@ -9,6 +9,7 @@ from carsift.functions.sql import exprs, listed, literal, quoted
 from carsift.functions.urls import site_of
 from carsift.operators.extraction import match_elements, match_fields, stored_pages
 from carsift.operators.ordering import top_per_group
+from carsift.sources.folders import materialize
 from carsift.sources.tables import load
 
 _BRAND = "coalesce(brand, '') AS brand"
@@ -92,9 +93,9 @@ def sample_by_brand(pages: DataFrame, size: int = 20, kind: PageKind = SPEC_PAGE
 
     The choice depends on the urls alone, so it repeats from run to run.
     """
-    population = stored_pages(pages, kind).selectExpr("url", _BRAND, "sha2(url, 256) AS digest")
+    population = materialize(stored_pages(pages, kind).selectExpr("url", _BRAND), "population")
     sizes = population.groupBy("brand").agg(F.expr("count(*) AS brand_pages"))
-    chosen = top_per_group(population, ["brand"], ["digest"], size, "place").join(sizes, "brand")
+    chosen = top_per_group(population, ["brand"], [F.sha2("url", 256)], size, "place").join(sizes, "brand")
     return chosen.selectExpr(
         "url", "brand", "place", "brand_pages", f"brand_pages / least(brand_pages, {size}) AS stands_for"
     )

@@ -35,7 +35,7 @@ def rank_for_profiles(engines: DataFrame, profiles: DataFrame) -> DataFrame:
     criteria = FAMILY_HATCHBACK.criteria
     prepared = prepare_profiles(profiles.fillna(FAMILY_HATCHBACK.top, ["top_n"]))
     complete = materialize(engines.dropna(subset=[criterion.name for criterion in criteria]), "engines")
-    # Older models earn more by default; negating the year turns that round for one profile.
+    # Older models earn more by default; negating the year reverses that for one profile.
     matches = match_profiles(complete, prepared, keep=["weights", "prefer_newer", "top_n"]).withColumn(
         "year_from", F.expr("IF(prefer_newer, -year_from, year_from)")
     )

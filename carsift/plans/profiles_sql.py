@@ -24,7 +24,8 @@ PROFILE_MATCHES = f"""
     FROM buyer_profiles LEFT JOIN ({matching(ENGINES)}) USING (profile_id) GROUP BY profile_id"""
 
 _POPULATIONS = f"""
-    SELECT * REPLACE (if(prefer_newer, -year_from, year_from) AS year_from) FROM ({matching(ENGINES)}) WHERE {COMPLETE}"""
+    SELECT * REPLACE (if(prefer_newer, -year_from, year_from) AS year_from)
+    FROM ({matching(ENGINES)}) WHERE {COMPLETE}"""
 
 PROFILE_RANKINGS = f"""
     SELECT profile_id, row_number() OVER (PARTITION BY profile_id ORDER BY score DESC, url)::INTEGER AS no,

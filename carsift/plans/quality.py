@@ -25,10 +25,10 @@ def deduplicate(cars: DataFrame, output: str, quarantine: str) -> DataFrame:
     ``copies`` counts the url's rows and ``versions`` its different rows.
     """
     publish(cars.where("url IS NULL"), quarantine)
-    kept = f"min_by(struct({listed(VALUE_COLUMNS)}), struct({listed(SUPPORT_ORDER)})) AS kept"
+    kept = f"min(struct({listed(SUPPORT_ORDER)})) AS kept"
     versions = cars.where("url IS NOT NULL").groupBy(*RECORD_COLUMNS).count()
     engines = versions.groupBy("url").agg(*exprs(kept, "sum(count) AS copies", "count(*) AS versions"))
-    return publish(engines.select("url", "kept.*", "copies", "versions"), output)
+    return publish(engines.select("url", *(f"kept.{name}" for name in VALUE_COLUMNS), "copies", "versions"), output)
 
 
 def profile_columns(cars: DataFrame) -> DataFrame:
@@ -72,10 +72,16 @@ def find_outliers(
 
 
 def find_conflicts(engines: DataFrame, columns: Sequence[str] = COMPARED_COLUMNS) -> DataFrame:
-    """Per path and column on which sites disagree: the range, and the value that most of them give."""
+    """Per path and column on which sites disagree: the range, and the value that most of them give.
+
+    Conflicts are rare, so they are spotted by each path's extremes before any votes are counted.
+    """
+    cars = materialize(engines.select(path_of().alias("path"), *columns).where("path <> ''"), "engines")
+    differing = listed(f"IF(min({name}) < max({name}), {literal(name)}, NULL)" for name in columns)
+    disputed = cars.groupBy("path").agg(F.expr(f"array_compact(array({differing})) AS attrs")).where("size(attrs) > 0")
     return (
-        unpivot(engines.withColumn("path", path_of()).where("path <> ''"), columns, ["path"])
-        .where("value IS NOT NULL")
+        unpivot(join_lookup(cars, materialize(disputed, "disputed"), ["path"]), columns, ["path", "attrs"])
+        .where("value IS NOT NULL AND array_contains(attrs, attr)")
         .groupBy("path", "attr", "value")
         .count()
         .groupBy("path", "attr")
@@ -88,7 +94,6 @@ def find_conflicts(engines: DataFrame, columns: Sequence[str] = COMPARED_COLUMNS
                 "max(count) AS majority_sites",
             )
         )
-        .where("low < high")
     )
 
 

@@ -5,7 +5,8 @@ from carsift.schema import NUMERIC_COLUMNS, RECORD_COLUMNS
 
 ENGINES = f"""
     SELECT * FROM cars WHERE url IS NOT NULL QUALIFY row_number() OVER (
-        PARTITION BY url ORDER BY coalesce(rating_count, 0) + coalesce(fuel_reports_count, 0) DESC, {RECORD_ORDER}) = 1"""
+        PARTITION BY url
+        ORDER BY coalesce(rating_count, 0) + coalesce(fuel_reports_count, 0) DESC, {RECORD_ORDER}) = 1"""
 
 
 def _profile(name: str) -> str:

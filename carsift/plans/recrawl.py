@@ -60,10 +60,11 @@ def refresh_records(table: VersionedTable, pages: DataFrame, fetches: DataFrame)
 
     stored = table.read()
     old = of_touched_engines(stored).selectExpr("url", packed("old"))
-    new = read_stored_engines(of_touched_engines(apply_page_changes(pages, changes))).selectExpr("url", packed("new"))
+    new = read_stored_engines(apply_page_changes(of_touched_engines(pages), changes)).selectExpr("url", packed("new"))
     change = "CASE WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'removed' ELSE 'changed' END AS change"
-    compared = old.join(new, "url", "full").where("NOT old <=> new").selectExpr("url", "coalesce(new, old) AS record", change)
-    differences = materialize(compared.select("url", "record.*", "change"), "differences")
+    compared = old.join(new, "url", "full").where("NOT old <=> new")
+    described = compared.selectExpr("url", "coalesce(new, old) AS record", change)
+    differences = materialize(described.select("url", "record.*", "change"), "differences")
 
     unchanged = stored.join(broadcast_if_small(differences.select("url")), "url", "left_anti")
     table.publish(unchanged.unionByName(differences.where("change <> 'removed'").drop("change")))
@@ -73,7 +74,7 @@ def refresh_records(table: VersionedTable, pages: DataFrame, fetches: DataFrame)
 def find_failing_urls(fetches: DataFrame, pages: DataFrame) -> DataFrame:
     """The urls whose last fetch failed, with their unbroken series of failures."""
     attempts = fetches.selectExpr(
-        "url", f"struct({listed(FETCH_ORDER)}) AS at", "status", f"{ANSWERED} AS answered", f"{SUCCESSFUL} AS successful"
+        "url", packed("at", FETCH_ORDER), "status", f"{ANSWERED} AS answered", f"{SUCCESSFUL} AS successful"
     )
     outcomes = attempts.groupBy("url").agg(
         *exprs(
@@ -83,7 +84,8 @@ def find_failing_urls(fetches: DataFrame, pages: DataFrame) -> DataFrame:
             "bool_or(successful) AS succeeded",
         )
     )
-    failing = outcomes.where("NOT ends_answered").join(stored_pages(pages).selectExpr("url", "true AS stored"), "url", "left")
+    copies = stored_pages(pages).selectExpr("url", "true AS stored")
+    failing = outcomes.where("NOT ends_answered").join(copies, "url", "left")
     failing = failing.selectExpr("url", "last_answer", "last_status", "succeeded OR stored IS TRUE AS has_copy")
     return (
         join_lookup(attempts.where("NOT answered").select("url", "at"), materialize(failing, "failing"), ["url"])

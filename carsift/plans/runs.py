@@ -31,13 +31,14 @@ def upsert_records(table: VersionedTable, lines: DataFrame, quarantine: str) ->
     typed = materialize(typed, "lines")
     publish(typed.where("url IS NULL").select(*QUARANTINE_COLUMNS), quarantine)
 
-    changes = latest_per_key(typed.where("url IS NOT NULL").selectExpr("url", *LINE_ORDER, packed("new")), ["url"], LINE_ORDER)
+    usable = typed.where("url IS NOT NULL").select(*LINE_ORDER, *RECORD_COLUMNS)
+    changes = latest_per_key(usable, ["url"], LINE_ORDER)
     stored = table.read()
     if "run_at" not in stored.columns:
         stored = stored.selectExpr("*", "TIMESTAMP(NULL) AS run_at", "BIGINT(NULL) AS line_id")
     target = stored.selectExpr("url", packed("old"), packed("old_source", LINE_ORDER))
     merged = (
-        target.join(changes.selectExpr("url", "new", packed("new_source", LINE_ORDER)), "url", "full")
+        target.join(changes.selectExpr("url", packed("new"), packed("new_source", LINE_ORDER)), "url", "full")
         .selectExpr("*", "new IS NOT NULL AND (old IS NULL OR new_source >= old_source) AS applies")
         .selectExpr(
             "url",
@@ -80,8 +81,8 @@ def diff_runs(lines: DataFrame) -> DataFrame:
     compared = with_previous_run(cars, "record", calendar).where("NOT record <=> previous_record")
     later = join_lookup(compared, calendar.where("previous_run IS NOT NULL"), ["run_at"], "left_semi")
     change = "CASE WHEN previous_record IS NULL THEN 'added' WHEN record IS NULL THEN 'removed' ELSE 'changed' END"
-    columns = differing_columns("previous_record", "record")
-    return later.selectExpr(*_RUN_KEY, f"{change} AS change", f"IF({change} = 'changed', {columns}, '') AS changed_columns")
+    columns = f"IF({change} = 'changed', {differing_columns('previous_record', 'record')}, '')"
+    return later.selectExpr(*_RUN_KEY, f"{change} AS change", f"{columns} AS changed_columns")
 
 
 def track_ranks(lines: DataFrame, preferences: Preferences = FAMILY_HATCHBACK) -> DataFrame:
@@ -151,7 +152,8 @@ class RecordHistory:
         first_new_run = new_runs.agg(F.expr("unix_micros(min(run_at))")).first()[0]
         urls = arrived.where("url IS NOT NULL").select("url")
         if first_new_run is not None:
-            urls = urls.union(history.where(f"valid_to IS NULL OR unix_micros(valid_to) > {first_new_run}").select("url"))
+            outlasting = history.where(f"valid_to IS NULL OR unix_micros(valid_to) > {first_new_run}")
+            urls = urls.union(outlasting.select("url"))
         return urls.distinct()
 
 

@@ -16,6 +16,7 @@ from carsift.operators.scoring import (
     award_points,
     award_points_within,
     bucket_of,
+    cuts_by_group,
     merit_histogram,
     rank_criteria,
     rank_shortlist,
@@ -23,6 +24,7 @@ from carsift.operators.scoring import (
 )
 from carsift.plans.filtering import shortlist
 from carsift.preferences import FAMILY_HATCHBACK, Criterion, Preferences, Term
+from carsift.sources.folders import materialize
 from carsift.sources.tables import load
 
 # The default buyer, but rewarding newer models and counting top speed.
@@ -79,23 +81,35 @@ def vary_filters(cars: DataFrame, preferences: Preferences = FAMILY_HATCHBACK) -
     """Leave out one clause at a time, rank that population afresh, and compare the lists.
 
     A population is the shortlist plus the cars that fail only that clause. The two parts are
-    counted once, and the histograms are added up per clause.
+    counted once, and the histograms are added up per clause. The original list belongs to every
+    population, so only cars that score as well there as its worst car need to be sorted.
     """
     criteria, last = preferences.scored_criteria, len(preferences.clauses)
-    candidates = with_failures(cars.dropna(subset=[c.name for c in preferences.criteria]), preferences.clauses)
-    candidates = candidates.where("failures <= 1")
     in_populations = f"explode(sequence(coalesce(first_failed, 1), coalesce(first_failed, {last}))) AS clause"
+
+    def eligible(rows: DataFrame) -> DataFrame:
+        complete = rows.dropna(subset=[criterion.name for criterion in preferences.criteria])
+        return with_failures(complete, preferences.clauses).where("failures <= 1")
+
     merits = (
-        merit_histogram(candidates, criteria, ["first_failed"])
+        merit_histogram(eligible(cars), criteria, ["first_failed"])
         .selectExpr("*", in_populations)
         .groupBy("clause", "attr", "value")
         .agg(F.expr("sum(rows) AS rows"))
     )
-    points = award_points_within(candidates.selectExpr("*", in_populations), criteria, ["clause"], merits)
-    leaders = top_per_group(add_score(points, preferences.terms), ["clause"], ranking_order(), preferences.top)
-    original = top_cars(cars, preferences).selectExpr("url", "url AS kept_url").distinct()
+    cuts = cuts_by_group(merits, criteria, ["clause"])
+
+    def scored(rows: DataFrame) -> DataFrame:
+        points = award_points_within(eligible(rows).selectExpr("*", in_populations), criteria, ["clause"], cuts)
+        return add_score(points, preferences.terms)
+
+    original = materialize(top_cars(cars, preferences).select(*cars.columns), "original")
+    floor = F.expr(f"IF(count(*) = {preferences.top}, min(score), NULL) AS floor")
+    floors = F.broadcast(scored(original).groupBy("clause").agg(floor))
+    contenders = scored(cars).join(floors, "clause", "left").where("floor IS NULL OR score >= floor")
     summary = (
-        leaders.join(F.broadcast(original), "url", "left")
+        top_per_group(contenders, ["clause"], ranking_order(), preferences.top)
+        .join(F.broadcast(original.selectExpr("url", "url AS kept_url").distinct()), "url", "left")
         .groupBy("clause")
         .agg(
             *exprs(

@@ -5,7 +5,8 @@ from carsift.plans.ranking_sql import COMPLETE, RANKING, TERMS, each_criterion,
 from carsift.plans.shared_sql import RECORD
 
 _YEARS_REVERSED = f"""
-    SELECT * REPLACE (-year_from AS year_from) FROM (SELECT {RECORD}, no AS old_no, score AS old_score FROM ({RANKING}))"""
+    SELECT * REPLACE (-year_from AS year_from)
+    FROM (SELECT {RECORD}, no AS old_no, score AS old_score FROM ({RANKING}))"""
 
 CORRECTED_RANKING = f"""
     SELECT old_no, row_number() OVER (ORDER BY score + vmax_s DESC, old_no)::INTEGER AS new_no, url, old_score,

@@ -35,7 +35,8 @@ def group_twins(engines: DataFrame, build: Sequence[str] = BUILD_COLUMNS) -> Dat
     A path is one node however many sites show it, and each build ties its paths to the first of
     them, so the graph has no more edges than there are cars.
     """
-    nodes = engines.withColumn("path", path_of()).selectExpr("url", "IF(path = '', concat('@', url), path) AS node", *build)
+    node = "IF(path = '', concat('@', url), path) AS node"
+    nodes = engines.withColumn("path", path_of()).selectExpr("url", node, *build)
     cars, count = materialize_measured(nodes, "cars", "count(*)")
     small = count <= broadcast_rows(engines.sparkSession)
 
@@ -43,7 +44,8 @@ def group_twins(engines: DataFrame, build: Sequence[str] = BUILD_COLUMNS) -> Dat
     builds = measured.groupBy(*build).agg(*exprs("min(source) AS target", "max(source) AS last"))
     components = connected_components(join_lookup(measured, builds.where("target < last"), build, small=small))
 
-    members = join_lookup(cars, components, ["node"], "left", small).selectExpr("url", "coalesce(component, node) AS twins")
+    labelled = join_lookup(cars, components, ["node"], "left", small)
+    members = labelled.selectExpr("url", "coalesce(component, node) AS twins")
     groups = (
         members.withColumn("brand", brand_of())
         .groupBy("twins")
@@ -107,13 +109,14 @@ def _name_words(abbreviations: Mapping[str, str]) -> str:
 
 
 def _match_keys() -> str:
-    """The whole name with one set of columns, make and model with two, or all three sets alone."""
-    names = {1: "array_join(words, '')", 2: "array_join(slice(words, 1, 2), '')", 3: "'any name'"}
+    """The whole name with up to one set of columns, make and model with two, or all three alone."""
+    whole_name = "array_join(words, '')"
+    names = {0: whole_name, 1: whole_name, 2: "array_join(slice(words, 1, 2), '')", 3: "'any name'"}
     keys = []
     for size, name in names.items():
         for sets in combinations(_EVIDENCE, size):
-            columns = listed(f"coalesce({column}, -1)" for chosen in sets for column in chosen)
-            keys.append(f"IF({name} = '', NULL, xxhash64({len(keys)}, {name}, {columns}))")
+            parts = listed([name, *(f"coalesce({column}, -1)" for chosen in sets for column in chosen)])
+            keys.append(f"IF({name} = '', NULL, xxhash64({len(keys)}, {parts}))")
     return f"array_compact(array({listed(keys)}))"
 
 

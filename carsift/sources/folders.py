@@ -1,6 +1,9 @@
 """The few file-system calls the jobs need, on any storage that Spark can reach."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from uuid import uuid4
 
@@ -9,6 +12,8 @@ from pyspark.sql import functions as F
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
 
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether there is a file or folder at ``location``."""
@@ -34,13 +39,22 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     It lies under ``spark.checkpoint.dir``. Only a session on a single machine may leave that
     unset, and then gets a temporary folder.
     """
-    context = spark.sparkContext
-    shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if not shared:
-        if not context.master.startswith("local"):
-            raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach.")
-        shared = f"file://{tempfile.gettempdir()}"
-    return f"{_application_folder(context, shared)}/{label}-{uuid4().hex[:12]}"
+    folder = _scope.get() or _application_folder(spark.sparkContext, _shared_folder(spark))
+    return f"{folder}/{label}-{uuid4().hex[:12]}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables made in this block when it ends, so that a stream leaves none behind."""
+    folder = scratch_path(spark, "scope")
+    file_system, path = _resolve(spark, folder)
+    file_system.mkdirs(path)
+    outer = _scope.set(folder)
+    try:
+        yield
+    finally:
+        _scope.reset(outer)
+        file_system.delete(path, True)
 
 
 def materialize(frame: DataFrame, label: str = "step") -> DataFrame:
@@ -62,6 +76,16 @@ def materialize_measured(frame: DataFrame, label: str, *aggregates: str) -> tupl
     return stored, *(observation.get[f"metric_{index}"] for index in range(len(metrics)))
 
 
+def _shared_folder(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    if not shared:
+        if not context.master.startswith("local"):
+            raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach.")
+        shared = f"file://{tempfile.gettempdir()}"
+    return shared
+
+
 @cache
 def _application_folder(context, shared: str) -> str:
     """Make this application's own folder, which alone is removed when it ends."""

@@ -9,7 +9,7 @@ Superseded folders are left to the storage's retention rules.
 
 import math
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -32,23 +32,23 @@ class _NumberedFolders:
 
     def finished(self, after: int = -1) -> dict[int, str]:
         """The completely written folders with a number above ``after``, by ascending number."""
-        folders = {}
-        for name in list_names(self.spark, f"{self.location}/v[0-9]*"):
-            numbered = _NUMBERED.fullmatch(name)
-            folder = f"{self.location}/{name}"
-            if numbered and int(numbered[1]) > after and exists(self.spark, f"{folder}/_SUCCESS"):
-                folders[int(numbered[1])] = folder
-        return folders
+        return dict(sorted(self._newest_first(after)))
 
     def last_number(self) -> int:
         """The highest finished number, or -1 if nothing has been written."""
-        return max(self.finished(), default=-1)
+        return next((number for number, _ in self._newest_first()), -1)
 
     def new_folder(self, number: int | None = None) -> str:
         """An unused folder for ``number``, by default the next one."""
         number = self.last_number() + 1 if number is None else number
         return f"{self.location}/v{number:08d}-{uuid4().hex[:8]}"
 
+    def _newest_first(self, after: int = -1) -> Iterator[tuple[int, str]]:
+        for name in reversed(list_names(self.spark, f"{self.location}/v[0-9]*")):
+            numbered, folder = _NUMBERED.fullmatch(name), f"{self.location}/{name}"
+            if numbered and int(numbered[1]) > after and exists(self.spark, f"{folder}/_SUCCESS"):
+                yield int(numbered[1]), folder
+
     def _write(self, frame: DataFrame, number: int | None) -> str:
         folder = self.new_folder(number)
         marked_writer(frame).parquet(folder)
@@ -67,8 +67,7 @@ class VersionedTable(_NumberedFolders):
 
     def current_folder(self) -> str | None:
         """The folder of the newest version, if there is one."""
-        versions = self.finished()
-        return versions[max(versions)] if versions else None
+        return next((folder for _, folder in self._newest_first()), None)
 
     def publish(self, frame: DataFrame, number: int | None = None) -> DataFrame:
         """Make ``frame`` the table's content, and return it as reloaded."""
@@ -76,7 +75,7 @@ class VersionedTable(_NumberedFolders):
 
     def read(self) -> DataFrame:
         """The newest version."""
-        return self._read(*list(self.finished().values())[-1:])
+        return self._read(*filter(None, [self.current_folder()]))
 
 
 class AppendTable(_NumberedFolders):

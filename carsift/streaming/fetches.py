@@ -1,5 +1,6 @@
 """Streaming jobs over the fetch log of a running crawl."""
 
+from collections.abc import Callable
 from datetime import timedelta
 from functools import partial, reduce
 from operator import or_
@@ -72,7 +73,7 @@ class LiveRecords(StreamJob):
         super().__init__(spark, location)
         self._newest = partial(latest_per_key, key=["url"], order=FETCH_ORDER)
         self.pages = KeyedTable(spark, f"{location}/pages", self._newest)
-        self.records = KeyedTable(spark, f"{location}/records", partial(latest_per_key, key=["url"], order=["batch"]))
+        self.records = KeyedTable(spark, f"{location}/records", _last_written("url"))
 
     def process(self, batch: DataFrame, number: int) -> None:
         fetched = self._newest(_engine_page_fetches(batch).select("url", *FETCH_ORDER, "html"))
@@ -100,7 +101,7 @@ class VisitPairing(StreamJob):
         super().__init__(spark, location)
         self._patience = patience
         self.fetches = AppendTable(spark, f"{location}/fetches")
-        self.visits = KeyedTable(spark, f"{location}/visits", partial(latest_per_key, key=["fetch_id"], order=["batch"]))
+        self.visits = KeyedTable(spark, f"{location}/visits", _last_written("fetch_id"))
 
     def process(self, batch: DataFrame, number: int) -> None:
         slim = _engine_page_fetches(batch).select("fetch_id", "url", "fetched_at", engine_key().alias("engine"))
@@ -108,7 +109,8 @@ class VisitPairing(StreamJob):
         first, last = arrived.agg(*exprs(*_TIME_SPAN)).first()
         span = self._patience // timedelta(microseconds=1)
         nearby = self.fetches.read().where(_fetched_between(first - span, last + span))
-        related = join_lookup(nearby, arrived.select("engine").distinct(), ["engine"], "left_semi", fits_broadcast(arrived))
+        touched = arrived.select("engine").distinct()
+        related = join_lookup(nearby, touched, ["engine"], "left_semi", fits_broadcast(arrived))
         visits = pair_visits(related, self._patience).where(_fetched_between(first - span, last))
         self.visits.upsert(visits.selectExpr("*", f"{number}L AS batch"), number)
 
@@ -128,7 +130,8 @@ class EngineDiscovery(StreamJob):
         self.frontier = KeyedTable(spark, f"{location}/frontier", self._earliest)
 
     def process(self, batch: DataFrame, number: int) -> None:
-        links = extract_matches(batch.where(SUCCESSFUL).select("url", "fetched_at", "html"), CAR_CATALOG.link_fields[-1:])
+        listings = batch.where(SUCCESSFUL).select("url", "fetched_at", "html")
+        links = extract_matches(listings, [CAR_CATALOG.levels[-1].links])
         sightings = links.where("text <> ''").select(link_target(href="text"), "fetched_at", "url")
         listed_engines = materialize(self._earliest(sightings.toDF("url", "first_seen", "found_on")), "listed")
         self.frontier.upsert(not_in(listed_engines, self._stored_urls, ["url"]), number)
@@ -180,7 +183,8 @@ def stream_visit_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_new_engines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Queue, once each, the engines that appear on recrawled listings but not in the snapshot."""
-    return replay(EngineDiscovery(spark, scratch_path(spark, "frontier"), load(spark, data_dir, "site_pages")), data_dir)
+    snapshot = load(spark, data_dir, "site_pages")
+    return replay(EngineDiscovery(spark, scratch_path(spark, "frontier"), snapshot), data_dir)
 
 
 def stream_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -188,6 +192,10 @@ def stream_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay(FetchHealth(spark, scratch_path(spark, "health")), data_dir)
 
 
+def _last_written(key: str) -> Callable[[DataFrame], DataFrame]:
+    return partial(latest_per_key, key=[key], order=["batch"])
+
+
 def _engine_page_fetches(fetches: DataFrame) -> DataFrame:
     return fetches.where(SUCCESSFUL).where(reduce(or_, (kind.covers() for kind in CAR_CATALOG.kinds)))
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from carsift.schema import TABLE_SCHEMAS
-from carsift.sources.folders import scratch_path
+from carsift.sources.folders import scratch_path, scratch_scope
 from carsift.sources.tables import load, split_in_order
 
 _ARRIVAL_ORDER = {"car_lines": "line_id", "page_fetches": "unix_micros(logged_at)"}
@@ -38,7 +38,12 @@ class StreamJob:
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         """Where the stream goes; by default, batch by batch to ``process``."""
-        return stream.writeStream.foreachBatch(self.process)
+
+        def process_in_scope(batch: DataFrame, number: int) -> None:
+            with scratch_scope(self.spark):
+                self.process(batch, number)
+
+        return stream.writeStream.foreachBatch(process_in_scope)
 
     def start(self, inbox: str, every: str | None = None, files_per_batch: int = 10_000) -> StreamingQuery:
         """Continue from the saved progress: at intervals such as '1 minute', or else until caught up."""
@@ -53,8 +58,8 @@ class StreamJob:
 
 def replay(job: StreamJob, data_dir: str, deliveries: int = 3) -> DataFrame:
     """Deliver the job's whole input table in arrival order, restarting the job for each delivery."""
-    inbox = scratch_path(job.spark, "inbox")
-    for rows in split_in_order(load(job.spark, data_dir, job.source), _ARRIVAL_ORDER[job.source], deliveries):
+    inbox, table = scratch_path(job.spark, "inbox"), load(job.spark, data_dir, job.source, spread=True)
+    for rows in split_in_order(table, _ARRIVAL_ORDER[job.source], deliveries):
         rows.write.parquet(inbox, mode="append")
         job.catch_up(inbox)
     return job.result()

@@ -133,9 +133,7 @@ class ProfileAlerts(StreamJob):
     def process(self, batch: DataFrame, number: int) -> None:
         key = ["profile_id", "url"]
         arrived = materialize(line_records(batch), "arrived")
-        # Of equal records only the earliest can raise an alert.
-        versions = earliest_per_key(arrived, RECORD_COLUMNS, ["line_id"])
-        matches = match_profiles(not_in(versions, self._known_urls, ["url"]), self._profiles)
+        matches = match_profiles(not_in(arrived, self._known_urls, ["url"]), self._profiles)
         alerts = earliest_per_key(matches.select(*key, "line_id", "run_at", "name"), key, ["line_id"])
         if number > 0:
             alerts = not_in(materialize(alerts, "matches"), self.alerts.read(up_to=number - 1), key)

@@ -2,10 +2,9 @@ import os
 
 import pytest
 
-from carsift.operators.joins import BROADCAST_ROWS_SETTING
 from carsift.session import build_session
 from tests.odd_tables import build_odd_tables
-from tests.support import write_tables
+from tests.support import LARGE_SCALE, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -37,14 +36,9 @@ def odd_tables(spark, tmp_path_factory):
 
 @pytest.fixture
 def large_scale(spark):
-    """Make small tables take the paths of large ones: no broadcasts, and no merged partitions."""
-    settings = {
-        BROADCAST_ROWS_SETTING: "1",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    for key, value in settings.items():
+    """Run the test with the ``LARGE_SCALE`` settings."""
+    for key, value in LARGE_SCALE.items():
         spark.conf.set(key, value)
     yield
-    for key in settings:
+    for key in LARGE_SCALE:
         spark.conf.unset(key)

@@ -63,15 +63,13 @@ def build_odd_tables(seed):
     """The tables by name, as lists of rows."""
     draw = random.Random(seed)
     cars = [_odd_car(draw) for _ in range(260)] + [car()] * 60 + [{}]
+    requested = [*PATHS, None, "", INDEX, PATHS[0].upper(), "/oceny/b/m/silnik-1/"]
     return {
         "cars": cars,
         "car_lines": _lines(draw),
         "site_pages": _pages(draw),
         "page_fetches": _fetches(draw),
-        "crawl_requests": [
-            (number, draw.choice(SITES), draw.choice([*PATHS, None, "", INDEX, PATHS[0].upper(), "/oceny/b/m/silnik-1/"]))
-            for number in range(120)
-        ],
+        "crawl_requests": [(number, draw.choice(SITES), draw.choice(requested)) for number in range(120)],
         "field_texts": _field_texts(draw),
         "buyer_profiles": _PROFILES,
         "pages": [(1, "u", '<nav><a href="/x?a&amp;b">x</a><a>y</a></nav><h1></h1>'), (2, None, None), (3, "u", "")],
@@ -81,7 +79,7 @@ def build_odd_tables(seed):
 _PROFILES = [
     {"profile_id": 1},
     {"profile_id": 2, "excluded_terms": [None], "bounds": [None], "top_n": 3, "prefer_newer": True},
-    {"profile_id": 3, "excluded_terms": ["Sedan", None, "."], "fuel": "benzynowy", "weights": {"vmax": 2.0, "acc": 0.0}},
+    {"profile_id": 3, "excluded_terms": ["Sedan", None, "."], "fuel": "benzynowy", "weights": {"vmax": 2, "acc": 0}},
     {"profile_id": 4, "excluded_terms": [""]},
     {"profile_id": 5, "fuel": "", "top_n": 0},
     {"profile_id": 6, "bounds": [("hp", 81.0, None), ("hp", 90.0, 149.0), ("year_to", None, None)], "top_n": 5000},
@@ -126,7 +124,8 @@ def _pages(draw):
     listings = [f"{INDEX}{name}/" for name in ("b", "c", "b/m", "b/n", "c/m", "b/m/i", "b/m/ii", "b/m/i/x")]
     targets = [*listings, *listings, None, "/gone/", f"{SITE}{INDEX}b/"]
     for site in SITES:
-        documents = {INDEX: brands(*listings[:4], listings[0], "/gone/", None), "": "<h1>Start</h1>", **_documents(draw)}
+        documents = {INDEX: brands(*listings[:4], listings[0], "/gone/", None), "": "<h1>Start</h1>"}
+        documents |= _documents(draw)
         for number, path in enumerate(listings):
             onward = choices(*draw.choices(targets, k=4)) if number < 2 or draw.random() < 0.3 else ""
             documents[path] = onward + engines(*draw.choices([*PATHS, None, "/gone/"], k=draw.choice([0, 5, 5])))

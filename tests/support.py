@@ -11,13 +11,22 @@ import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from carsift.operators.joins import BROADCAST_ROWS_SETTING
 from carsift.schema import TABLE_SCHEMAS
 
+# These make small tables take the paths of large ones: no broadcasts, and no merged partitions.
+LARGE_SCALE = {
+    BROADCAST_ROWS_SETTING: "1",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 
 def arrow_table(rows, schema):
     """Tuples, or dicts that may leave columns out, as an Arrow table of the DDL ``schema``."""
     fields = to_arrow_schema(StructType.fromDDL(TABLE_SCHEMAS.get(schema, schema)))
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows], fields)
+    named = [row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows]
+    return pa.Table.from_pylist(named, fields)
 
 
 def frame(spark, rows, schema):

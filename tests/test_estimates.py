@@ -14,7 +14,8 @@ from tests.support import rows_of, run_sql, write_tables
 
 
 def test_estimated_cuts_misplace_only_rows_next_to_a_boundary(spark):
-    rows = spark.range(0, 60_000, numPartitions=7).selectExpr("DOUBLE(hash(id)) AS spread", "least(id % 30, 20) AS tied")
+    ids = spark.range(0, 60_000, numPartitions=7)
+    rows = ids.selectExpr("DOUBLE(hash(id)) AS spread", "least(id % 30, 20) AS tied")
     criteria = [Criterion("spread", False, (1, 2, 3, 4)), Criterion("tied", True, (1, 2, 3, 4))]
     scored = rank_criteria(award_points(rows, criteria, estimates.estimate_cuts(rows, criteria)), criteria)
     for name in ("spread", "tied"):

@@ -1,9 +1,11 @@
 """Every query whose result SQL can state gives that result, on sample, odd and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from carsift.directory import find_queries
-from tests.support import assert_matches_sql, expected_sql, write_tables
+from tests.support import LARGE_SCALE, assert_matches_sql, expected_sql, write_tables
 
 ALL_QUERIES = find_queries()
 QUERIES = {name: query for name, query in ALL_QUERIES.items() if expected_sql(query)}
@@ -18,22 +20,48 @@ ROWS_WITHOUT_INPUT = {
 }
 
 
+def count_rows(spark, query, data_dir):
+    return len(query(spark, data_dir).collect())
+
+
+def run_ahead(request, check, data_dir, settings):
+    """Start ``check`` for each selected query, several at a time, as one small job leaves cores idle."""
+    session = request.getfixturevalue("spark").newSession()
+    for key, value in settings.items():
+        session.conf.set(key, value)
+    selected = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    names = [item.callspec.params["name"] for item in selected]
+    pool = ThreadPoolExecutor(max_workers=6)
+    yield {name: pool.submit(check, session, ALL_QUERIES[name], data_dir) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture(scope="module")
+def sample_runs(request, tables):
+    yield from run_ahead(request, assert_matches_sql, tables, {})
+
+
+@pytest.fixture(scope="module")
+def odd_runs(request, odd_tables):
+    settings = {**LARGE_SCALE, "spark.sql.session.timeZone": "Asia/Kathmandu"}
+    yield from run_ahead(request, assert_matches_sql, odd_tables, settings)
+
+
 @pytest.fixture(scope="module")
-def empty_tables(spark, tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("empty"))
+def empty_runs(request, spark, tmp_path_factory):
+    yield from run_ahead(request, count_rows, write_tables(tmp_path_factory.mktemp("empty")), {})
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_on_sample_tables(spark, tables, name):
-    assert assert_matches_sql(spark, QUERIES[name], tables).num_rows > 0
+def test_on_sample_tables(sample_runs, name):
+    assert sample_runs[name].result().num_rows > 0
 
 
-@pytest.mark.usefixtures("large_scale")
 @pytest.mark.parametrize("name", QUERIES)
-def test_on_odd_tables_without_broadcasts(spark, odd_tables, name):
-    assert assert_matches_sql(spark, QUERIES[name], odd_tables).num_rows > 0
+def test_on_odd_tables_without_broadcasts(odd_runs, name):
+    assert odd_runs[name].result().num_rows > 0
 
 
 @pytest.mark.parametrize("name", ALL_QUERIES)
-def test_on_empty_tables(spark, empty_tables, name):
-    assert len(ALL_QUERIES[name](spark, empty_tables).collect()) == ROWS_WITHOUT_INPUT.get(name, 0)
+def test_on_empty_tables(empty_runs, name):
+    assert empty_runs[name].result() == ROWS_WITHOUT_INPUT.get(name, 0)

@@ -17,7 +17,19 @@ from carsift.plans.texts import type_texts
 from carsift.schema import JSON_KEYS, RECORD_COLUMNS
 from carsift.sources.jsonl import read_jsonl
 from carsift.sources.published import VersionedTable
-from tests.samples import INDEX, SITE, brands, car, choices, engine_path, engines, fuel_block, page, parameter, site_of_cars
+from tests.samples import (
+    INDEX,
+    SITE,
+    brands,
+    car,
+    choices,
+    engine_path,
+    engines,
+    fuel_block,
+    page,
+    parameter,
+    site_of_cars,
+)
 from tests.support import assert_same_rows, frame, rows_of, write_tables
 
 CARS = [

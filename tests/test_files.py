@@ -11,7 +11,7 @@ from pyspark.errors import AnalysisException, PySparkException
 from carsift.operators.ordering import latest_per_key
 from carsift.plans.files import audit_files, convert_to_parquet, infer_json_keys, json_scan, jsonl_sink
 from carsift.schema import JSON_KEYS
-from carsift.sources.folders import materialize, scratch_path
+from carsift.sources.folders import exists, materialize, scratch_path, scratch_scope
 from carsift.sources.jsonl import classify_lines
 from carsift.sources.published import AppendTable, KeyedTable, VersionedTable
 from tests.samples import line
@@ -55,7 +55,8 @@ def lines_of(spark, texts):
 
 
 def test_lines_are_classified_strictly(spark):
-    assert dict(classify_lines(lines_of(spark, LINE_CLASSES)).select("json_text", "line_class").collect()) == LINE_CLASSES
+    classified = classify_lines(lines_of(spark, LINE_CLASSES))
+    assert dict(classified.select("json_text", "line_class").collect()) == LINE_CLASSES
 
 
 def test_values_are_read_exactly(spark):
@@ -147,6 +148,14 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in materialize(spark.range(1)).inputFiles()[0]
 
 
+def test_a_scope_removes_its_own_scratch_tables_only(spark):
+    earlier = materialize(spark.range(1))
+    with scratch_scope(spark):
+        inside = materialize(earlier).inputFiles()
+    assert not any(exists(spark, file) for file in inside)
+    assert materialize(earlier).count() == 1
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

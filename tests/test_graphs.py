@@ -8,7 +8,7 @@ import pytest
 
 from carsift.operators.graph import connected_components, follow_chains, shortest_depths
 from carsift.plans.link_graph import crawl_priority, prioritize_pages
-from tests.samples import page
+from tests.samples import listing, page
 from tests.support import frame, rows_of, run_sql
 
 EDGES = "source bigint, target bigint"
@@ -40,7 +40,7 @@ def test_priorities_of_the_sample_snapshot(spark, small_tables):
 def test_priorities_with_traps_dead_ends_and_odd_links(spark):
     targets = {f"/{number}": [f"/{number + 1}", f"/{number + 1}", f"/{number}", "/gone"] for number in range(12)}
     targets |= {"/12": ["/trap"], "/trap": ["/12"], "/alone": [], "": ["/0", "/alone", "/null"], "/home": [""]}
-    pages = [page(path, "<a>x</a>" + "".join(f'<a href="{to}">x</a>' for to in hrefs)) for path, hrefs in targets.items()]
+    pages = [page(path, listing("any", None, *hrefs)) for path, hrefs in targets.items()]
     result = prioritize_pages(frame(spark, [*pages, page("/null", None)], "site_pages"))
     assert_is_page_rank(result, {url: html for url, _, _, html in pages})
 

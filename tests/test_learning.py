@@ -57,8 +57,8 @@ def test_held_out_labels_do_not_reach_the_model(spark, small_tables, tmp_path):
     )
     assert_same_rows(first, second)
     assert first.where("prediction NOT BETWEEN 0 AND 30").isEmpty()
-    errors = [VersionedTable(spark, f"{tmp_path}/{name}/evaluation").read().first().value for name in ("true", "falsified")]
-    assert errors[0] < 2 < errors[1]
+    errors = [VersionedTable(spark, f"{tmp_path}/{name}/evaluation").read().first() for name in ("true", "falsified")]
+    assert errors[0].value < 2 < errors[1].value
     assert PipelineModel.load(f"{tmp_path}/true/model").transform(with_roles).count() == engines.count()
 
 
@@ -126,11 +126,13 @@ def test_unseen_layouts_are_learned_despite_new_labels_and_look_alikes(spark, ta
         return f"{title(record)}<table>{rows}</table>"
 
     def as_cards(record):
-        return title(record) + "".join(f"<h4>{label}</h4><p><b>{text}</b>" for label, text in spec_texts(record).items())
+        cards = (f"<h4>{label}</h4><p><b>{text}</b>" for label, text in spec_texts(record).items())
+        return title(record) + "".join(cards)
 
     layouts = [spec_html, spec_html, spec_html, as_table, as_cards]
     pages = [page(record["url"], layouts[number % 5](record), site="") for number, record in enumerate(records)]
-    relearned = relearn_layout(frame(spark, [*pages, page(engine_path(), ""), page(engine_path("2"), None)], "site_pages"))
+    pages += [page(engine_path(), ""), page(engine_path("2"), None)]
+    relearned = relearn_layout(frame(spark, pages, "site_pages"))
     held_out = frame(spark, [record for number, record in enumerate(records) if number % 5 >= 3], "cars")
     assert_same_rows(relearned.records.select("url", *SPEC_PAGE.columns), held_out.select("url", *SPEC_PAGE.columns))
     assert relearned.layout.count() == 26

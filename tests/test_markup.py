@@ -24,8 +24,8 @@ def texts(selector, html):
 @pytest.mark.parametrize(
     ("html", "hrefs"),
     [
-        ("<DIV CLASS=box><A rel=x HREF=/a/>1</A><a href='/b c'>2</a><a href = \"/c>\">3</a></DIV>", ["/a/", "/b c", "/c>"]),
-        ('<div class="wide\tbox"><div class=box><p><a href=1>x</a></div><a href=2>y</a></div><a href=3>z</a>', ["1", "2"]),
+        ("<DIV CLASS=box><A rel=x HREF=/a/>1</A><a href='/b c'>2</a><a href = \"/c>\">3</a>", ["/a/", "/b c", "/c>"]),
+        ('<div class="wide\tbox"><div class=box><p><a href=1>x</a></div><a href=2>y</a></div><a href=3>', ["1", "2"]),
         ('<div class="boxes"><a href=1></a></div><div class="Box"><a href=2></a></div><p class=box><a href=3>', []),
         ("<div class=box><a>x</a><a href>y</a><a href=1 href=2>z</a><a data-href=3></a>", [None, "", "1", None]),
         ('<div class=box><a href="?a=1&amp;b=2&copy=3&notes&#47;&lt">', ["?a=1&b=2&copy=3&notes/<"]),

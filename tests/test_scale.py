@@ -88,7 +88,8 @@ def test_identical_rows_are_numbered_by_many_tasks(spark, skewed):
 def test_top_per_group_for_short_and_long_lists(spark, k):
     rows = spark.range(0, 6000, numPartitions=5).selectExpr("IF(id % 10 = 0, id % 7, 9) AS grp", "hash(id) AS value")
     place = "row_number() OVER (PARTITION BY grp ORDER BY value DESC) AS no"
-    assert_same_rows(top_per_group(rows, ["grp"], [F.desc("value")], k), rows.selectExpr(place, "*").where(f"no <= {k}"))
+    expected = rows.selectExpr(place, "*").where(f"no <= {k}")
+    assert_same_rows(top_per_group(rows, ["grp"], [F.desc("value")], k), expected)
 
 
 @pytest.mark.usefixtures("many_tasks")

@@ -95,4 +95,5 @@ def test_matching_tolerates_spelling_but_not_siblings_badges_or_look_alikes(spar
         "f/blank": {},
     }
     rows = [{**record, "url": f"https://{address}"} for address, record in cars.items()]
-    assert rows_of(match_across_sites(frame(spark, rows, "cars")).drop("similarity")) == [("https://a/1", "https://b/2")]
+    pairs = match_across_sites(frame(spark, rows, "cars"))
+    assert rows_of(pairs.drop("similarity")) == [("https://a/1", "https://b/2")]

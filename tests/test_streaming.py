@@ -89,5 +89,6 @@ def test_a_late_companion_corrects_its_visit(spark, tmp_path):
         return rows_of(deliver(job, rows, inbox).select("fuel_fetch_id", "rating_fetch_id"))
 
     assert companions_after(fetch(1, spec, 590), fetch(2, fuel, 1190), fetch(3, rating, 1191)) == [(2, None)]
-    assert companions_after(fetch(4, rating, 589), fetch(5, rating, 600, status=500), fetch(6, fuel, 9**7)) == [(2, None)]
+    unusable = [fetch(4, rating, 589), fetch(5, rating, 600, status=500), fetch(6, fuel, 5_000_000)]
+    assert companions_after(*unusable) == [(2, None)]
     assert companions_after(fetch(8, fuel, 590), fetch(7, fuel, 590), fetch(9, rating, 1190)) == [(7, 9)]
