@@ -103,7 +103,7 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     if tables and not args.data_dir:
         raise SystemExit(f"The job {args.job} needs --data-dir with the tables {', '.join(tables)}.")
     fixed = (load(spark, args.data_dir, name) for name in tables)
-    job(spark, args.work, *fixed).start(args.inbox, args.every).awaitTermination()
+    job(spark, args.work, *fixed).start(args.inbox, args.every, args.files_per_batch).awaitTermination()
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -164,6 +164,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("work")
     stream.add_argument("--data-dir", help="the folder of fixed input tables, for the jobs that need some")
     stream.add_argument("--every", metavar="INTERVAL", help="keep running, e.g. '1 minute'; else stop when caught up")
+    stream.add_argument("--files-per-batch", type=int, help="work off a backlog in batches of so many files")
     query = add(_query)
     query.add_argument("name", choices=find_queries(), metavar="name")
     query.add_argument("data_dir")

@@ -89,5 +89,6 @@ def with_percent_ranks(rows: DataFrame, values: Mapping[str, str]) -> DataFrame:
     ranked = rows.selectExpr("*", *(f"DOUBLE({value}) AS {name}_value" for name, value in values.items()))
     for name in values:
         lookup = ranks.where(f"attr = {literal(name)}").selectExpr(f"value AS {name}_value", f"share AS {name}")
-        ranked = join_lookup(ranked, lookup, [f"{name}_value"], small=distinct_values.get(name, 0) <= limit)
+        small = distinct_values.get(name, 0) <= limit
+        ranked = join_lookup(ranked if small else materialize(ranked, "ranked"), lookup, [f"{name}_value"], small=small)
     return ranked.select(*rows.columns, *values)

@@ -49,7 +49,7 @@ def join_salted(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
 
     One pass finds at most ``1 / _HOT_SHARE`` candidate keys. Their rows are salted by the
     partition they come from, which also splits identical rows and is the same when a task is
-    retried. Only those keys' lookup rows are replicated.
+    retried. Only those keys' lookup rows are replicated. ``rows`` is computed twice.
     """
     key = f"xxhash64({listed(map(quoted, on))})"
     hot_keys = rows.selectExpr(f"{key} AS key").freqItems(["key"], _HOT_SHARE).first()[0]

@@ -45,11 +45,11 @@ def nearest_in_other_groups(points: DataFrame, k: int, cell_rows: int = 1024) ->
     depth = min(_MAX_DEPTH, max(0, math.ceil(math.log2(count / cell_rows))))
     sample = spots.sample(min(1.0, max(_LANDMARKS, _SAMPLE_PER_CELL << depth) / count), seed=0)
     sample = sample.select("position", "label").toArrow().to_pandas().sample(frac=1, random_state=0)
-    tree = points.sparkSession.sparkContext.broadcast(CellTree(np.stack(sample.position), depth))
+    tree = CellTree(np.stack(sample.position), depth)
 
     @F.pandas_udf("long")
     def cell_of(position: pd.Series) -> pd.Series:
-        return pd.Series(tree.value.cell_of(np.stack(position)))
+        return pd.Series(tree.cell_of(np.stack(position)))
 
     located = materialize(spots.withColumn("cell", cell_of("position")), "located")
     # Of 2k coinciding points, no more than k from one group, k are of use to any group.
@@ -60,19 +60,21 @@ def nearest_in_other_groups(points: DataFrame, k: int, cell_rows: int = 1024) ->
     return join_lookup(labelled, best, ["position", "label"], small=small).drop("position", "label")
 
 
-def _plan_visits(located: DataFrame, candidates: DataFrame, tree, landmarks: pd.DataFrame, k: int) -> DataFrame:
+def _plan_visits(
+    located: DataFrame, candidates: DataFrame, tree: CellTree, landmarks: pd.DataFrame, k: int
+) -> DataFrame:
     """Each distinct point with its ``radius``, once per ``cell`` that it has to visit."""
     occupied = located.groupBy("cell").agg(*exprs("min(label)", "max(label)")).toArrow()
-    ranges = tree.value.label_ranges(*(column.to_numpy() for column in occupied.columns))
-    shared = located.sparkSession.sparkContext.broadcast((ranges, np.stack(landmarks.position), landmarks.label.values))
+    ranges = tree.label_ranges(*(column.to_numpy() for column in occupied.columns))
+    # A point with too few other groups in its cell takes its radius from the sampled landmarks.
+    fallback = np.stack(landmarks.position), landmarks.label.values
 
     def plan(probes: pd.DataFrame, home: pd.DataFrame) -> pd.DataFrame:
-        label_ranges, *fallback = shared.value
         positions, labels = np.stack(probes.position), probes.label.values
         radii = nearest_of_other_labels(positions, labels, np.stack(home.position), home.label.values, k)[1][:, -1]
         lonely = np.isinf(radii)
         radii[lonely] = nearest_of_other_labels(positions[lonely], labels[lonely], *fallback, k)[1][:, -1]
-        rows, reached = tree.value.cells_in_reach(positions, labels, radii, label_ranges)
+        rows, reached = tree.cells_in_reach(positions, labels, radii, ranges)
         return probes[["position", "label"]].iloc[rows].assign(radius=radii[rows], cell=reached)
 
     schema = "position array<double>, label long, radius double, cell long"

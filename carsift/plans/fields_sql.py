@@ -43,9 +43,9 @@ _LAYOUTS = {
 
 
 def decoded(text: str) -> str:
-    """A text with its character references decoded."""
+    """A text with its character references decoded, even those that lack the semicolon."""
     for reference in _REFERENCES:
-        text = f"replace({text}, '{reference}', '{unescape(reference)}')"
+        text = f"regexp_replace({text}, '{reference}?', '{unescape(reference)}', 'g')"
     return text
 
 

@@ -73,9 +73,10 @@ def refresh_records(table: VersionedTable, pages: DataFrame, fetches: DataFrame)
 
 def find_failing_urls(fetches: DataFrame, pages: DataFrame) -> DataFrame:
     """The urls whose last fetch failed, with their unbroken series of failures."""
-    attempts = fetches.selectExpr(
+    classified = fetches.selectExpr(
         "url", packed("at", FETCH_ORDER), "status", f"{ANSWERED} AS answered", f"{SUCCESSFUL} AS successful"
     )
+    attempts = materialize(classified, "attempts")
     outcomes = attempts.groupBy("url").agg(
         *exprs(
             "max_by(answered, at) AS ends_answered",
@@ -107,7 +108,7 @@ def measure_page_changes(fetches: DataFrame, pages: DataFrame) -> DataFrame:
     # Without a fetch_id, the stored page sorts before fetches of the same instant.
     stored = stored_pages(pages).selectExpr("url", "fetched_at", "BIGINT(NULL) AS fetch_id", content)
     fetched = materialize(fetched, "fetched")
-    stored = materialize(stored.join(fetched.select("url").distinct(), "url", "left_semi"), "stored")
+    stored = materialize(stored.join(fetched.select("url").distinct(), "url"), "stored")
     observations = fetched.unionByName(stored)
 
     order = listed(FETCH_ORDER)

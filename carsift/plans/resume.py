@@ -59,7 +59,7 @@ class ResumableExtract:
         return join_lookup(engines, waves, UNIT)
 
     def _run_wave(self, wave: int, engines: DataFrame, pages: DataFrame) -> None:
-        if wave not in self._lines.finished():
+        if not self._lines.folder_of(wave):
             records = read_engines(with_page_urls(engines), pages).select(*CAR_CATALOG.columns, *UNIT, "routes")
             write_jsonl(repeat_rows(records, "routes"), self._lines.new_folder(wave))
         self._ledger.append(engines.groupBy(*UNIT, "wave").agg(F.expr("sum(routes) AS records")), wave)

@@ -45,7 +45,7 @@ def group_twins(engines: DataFrame, build: Sequence[str] = BUILD_COLUMNS) -> Dat
     components = connected_components(join_lookup(measured, builds.where("target < last"), build, small=small))
 
     labelled = join_lookup(cars, components, ["node"], "left", small)
-    members = labelled.selectExpr("url", "coalesce(component, node) AS twins")
+    members = materialize(labelled.selectExpr("url", "coalesce(component, node) AS twins"), "members")
     groups = (
         members.withColumn("brand", brand_of())
         .groupBy("twins")

@@ -9,7 +9,7 @@ Superseded folders are left to the storage's retention rules.
 
 import math
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -38,13 +38,17 @@ class _NumberedFolders:
         """The highest finished number, or -1 if nothing has been written."""
         return next((number for number, _ in self._newest_first()), -1)
 
+    def folder_of(self, number: int) -> str | None:
+        """The finished folder with this number, if there is one."""
+        return dict(self._newest_first(pattern=f"v{number:08d}-*")).get(number)
+
     def new_folder(self, number: int | None = None) -> str:
         """An unused folder for ``number``, by default the next one."""
         number = self.last_number() + 1 if number is None else number
         return f"{self.location}/v{number:08d}-{uuid4().hex[:8]}"
 
-    def _newest_first(self, after: int = -1) -> Iterator[tuple[int, str]]:
-        for name in reversed(list_names(self.spark, f"{self.location}/v[0-9]*")):
+    def _newest_first(self, after: int = -1, pattern: str = "v[0-9]*") -> Iterator[tuple[int, str]]:
+        for name in reversed(list_names(self.spark, f"{self.location}/{pattern}")):
             numbered, folder = _NUMBERED.fullmatch(name), f"{self.location}/{name}"
             if numbered and int(numbered[1]) > after and exists(self.spark, f"{folder}/_SUCCESS"):
                 yield int(numbered[1]), folder
@@ -55,8 +59,8 @@ class _NumberedFolders:
         self._schema = frame.schema
         return folder
 
-    def _read(self, *folders: str) -> DataFrame:
-        if not folders:
+    def _read(self, *folders: str | None) -> DataFrame:
+        if not any(folders):
             raise FileNotFoundError(f"Nothing has been written to {self.location}.")
         reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
         return reader.parquet(*folders)
@@ -75,7 +79,7 @@ class VersionedTable(_NumberedFolders):
 
     def read(self) -> DataFrame:
         """The newest version."""
-        return self._read(*filter(None, [self.current_folder()]))
+        return self._read(self.current_folder())
 
 
 class AppendTable(_NumberedFolders):
@@ -83,52 +87,17 @@ class AppendTable(_NumberedFolders):
 
     def append(self, frame: DataFrame, number: int) -> DataFrame:
         """Add batch ``number``, unless it is already there. Returns the batch as stored."""
-        return self._read(self.finished(after=number - 1).get(number) or self._write(frame, number))
+        return self._read(self.folder_of(number) or self._write(frame, number))
+
+    def read_batch(self, number: int) -> DataFrame:
+        """The rows of one batch."""
+        return self._read(self.folder_of(number))
 
     def read(self, after: int = -1, up_to: float = math.inf) -> DataFrame:
         """The rows of the batches numbered above ``after`` and at most ``up_to``."""
         return self._read(*(folder for number, folder in self.finished(after).items() if number <= up_to))
 
 
-class KeyedTable:
-    """A table with one row per key, kept current by batches of upserts.
-
-    ``resolve`` reduces any rows of the table's shape to the winning row of each key. A batch
-    costs only its own size: it is stored beside the base and merged with it on reading. Every
-    ``compact_every`` batches the merged table becomes the new base.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        location: str,
-        resolve: Callable[[DataFrame], DataFrame],
-        compact_every: int = 16,
-    ):
-        self._base = VersionedTable(spark, f"{location}/base")
-        self._changes = AppendTable(spark, f"{location}/changes")
-        self._resolve = resolve
-        self._compact_every = compact_every
-
-    def upsert(self, rows: DataFrame, number: int) -> DataFrame:
-        """Apply batch ``number``, unless that has been done. Returns the batch as stored."""
-        stored = self._changes.append(rows, number)
-        if number - self._base.last_number() >= self._compact_every:
-            self._base.publish(self.read(), number)
-        return stored
-
-    def read(self, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-        """The current rows. ``narrow`` may select whole keys before the merge shuffles them."""
-        compacted = self._base.last_number()
-        if compacted < 0:
-            rows = self._changes.read()
-        elif self._changes.finished(after=compacted):
-            rows = self._base.read().unionByName(self._changes.read(after=compacted))
-        else:
-            rows = self._base.read()
-        return self._resolve(narrow(rows) if narrow else rows)
-
-
 def publish(frame: DataFrame, location: str) -> DataFrame:
     """Replace the table at ``location`` by ``frame``, and return it as reloaded."""
     return VersionedTable(frame.sparkSession, location).publish(frame)

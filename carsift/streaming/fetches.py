@@ -1,6 +1,5 @@
 """Streaming jobs over the fetch log of a running crawl."""
 
-from collections.abc import Callable
 from datetime import timedelta
 from functools import partial, reduce
 from operator import or_
@@ -17,9 +16,9 @@ from carsift.operators.joins import broadcast_if_small, fits_broadcast, join_loo
 from carsift.operators.ordering import earliest_per_key, latest_per_key
 from carsift.operators.records import engine_key, engines_at, join_pages, page_values
 from carsift.sources.folders import materialize, materialize_measured, scratch_path
-from carsift.sources.published import AppendTable, KeyedTable
 from carsift.sources.tables import load
 from carsift.streaming.job import StreamJob, replay
+from carsift.streaming.state import StateTable, Transform
 
 _KINDS = [kind.name for kind in CAR_CATALOG.kinds]
 _TIME_SPAN = tuple(f"coalesce(unix_micros({end}(fetched_at)), 0)" for end in ("min", "max"))
@@ -72,18 +71,18 @@ class LiveRecords(StreamJob):
     def __init__(self, spark: SparkSession, location: str):
         super().__init__(spark, location)
         self._newest = partial(latest_per_key, key=["url"], order=FETCH_ORDER)
-        self.pages = KeyedTable(spark, f"{location}/pages", self._newest)
-        self.records = KeyedTable(spark, f"{location}/records", _last_written("url"))
+        self.pages = StateTable(spark, f"{location}/pages", self._newest)
+        self.records = StateTable(spark, f"{location}/records", _last_written("url"))
 
     def process(self, batch: DataFrame, number: int) -> None:
         fetched = self._newest(_engine_page_fetches(batch).select("url", *FETCH_ORDER, "html"))
-        arrived = self.pages.upsert(page_values(fetched).withColumn("engine", engine_key()), number)
+        arrived = self.pages.add(page_values(fetched).withColumn("engine", engine_key()), number)
         touched = broadcast_if_small(arrived.select("engine"))
         pages = materialize(self.pages.read(lambda rows: rows.join(touched, "engine", "left_semi")), "pages")
         engines = join_pages(engines_at(pages.select("url")), pages, carry=["fetched_at"])
         as_of = f"greatest({listed(f'{kind}_fetched_at' for kind in _KINDS)}) AS as_of"
         complete = engines.where(all_of(f"{kind}_found" for kind in _KINDS))
-        self.records.upsert(complete.selectExpr(*CAR_CATALOG.columns, as_of, f"{number}L AS batch"), number)
+        self.records.add(complete.selectExpr(*CAR_CATALOG.columns, as_of, f"{number}L AS batch"), number)
 
     def result(self) -> DataFrame:
         return self.records.read().drop("batch")
@@ -100,19 +99,19 @@ class VisitPairing(StreamJob):
     def __init__(self, spark: SparkSession, location: str, patience: timedelta = timedelta(minutes=10)):
         super().__init__(spark, location)
         self._patience = patience
-        self.fetches = AppendTable(spark, f"{location}/fetches")
-        self.visits = KeyedTable(spark, f"{location}/visits", _last_written("fetch_id"))
+        self.fetches = StateTable(spark, f"{location}/fetches")
+        self.visits = StateTable(spark, f"{location}/visits", _last_written("fetch_id"))
 
     def process(self, batch: DataFrame, number: int) -> None:
         slim = _engine_page_fetches(batch).select("fetch_id", "url", "fetched_at", engine_key().alias("engine"))
-        arrived = self.fetches.append(slim, number)
+        arrived = self.fetches.add(slim, number)
         first, last = arrived.agg(*exprs(*_TIME_SPAN)).first()
         span = self._patience // timedelta(microseconds=1)
         nearby = self.fetches.read().where(_fetched_between(first - span, last + span))
         touched = arrived.select("engine").distinct()
         related = join_lookup(nearby, touched, ["engine"], "left_semi", fits_broadcast(arrived))
         visits = pair_visits(related, self._patience).where(_fetched_between(first - span, last))
-        self.visits.upsert(visits.selectExpr("*", f"{number}L AS batch"), number)
+        self.visits.add(visits.selectExpr("*", f"{number}L AS batch"), number)
 
     def result(self) -> DataFrame:
         return self.visits.read().drop("batch")
@@ -127,14 +126,14 @@ class EngineDiscovery(StreamJob):
         super().__init__(spark, location)
         self._stored_urls = materialize(stored_pages(snapshot).select("url"), "stored")
         self._earliest = partial(earliest_per_key, key=["url"], order=["first_seen", "found_on"])
-        self.frontier = KeyedTable(spark, f"{location}/frontier", self._earliest)
+        self.frontier = StateTable(spark, f"{location}/frontier", self._earliest)
 
     def process(self, batch: DataFrame, number: int) -> None:
         listings = batch.where(SUCCESSFUL).select("url", "fetched_at", "html")
         links = extract_matches(listings, [CAR_CATALOG.levels[-1].links])
         sightings = links.where("text <> ''").select(link_target(href="text"), "fetched_at", "url")
         listed_engines = materialize(self._earliest(sightings.toDF("url", "first_seen", "found_on")), "listed")
-        self.frontier.upsert(not_in(listed_engines, self._stored_urls, ["url"]), number)
+        self.frontier.add(not_in(listed_engines, self._stored_urls, ["url"]), number)
 
     def result(self) -> DataFrame:
         return self.frontier.read()
@@ -151,8 +150,8 @@ class FetchHealth(StreamJob):
 
     def __init__(self, spark: SparkSession, location: str):
         super().__init__(spark, location)
-        self.counted = AppendTable(spark, f"{location}/counted")
-        self.hours = KeyedTable(spark, f"{location}/hours", _sum_by_hour)
+        self.counted = StateTable(spark, f"{location}/counted")
+        self.hours = StateTable(spark, f"{location}/hours", _sum_by_hour)
 
     def process(self, batch: DataFrame, number: int) -> None:
         outcomes = batch.withColumn("site", site_of()).selectExpr(
@@ -165,7 +164,7 @@ class FetchHealth(StreamJob):
         new, first, last = materialize_measured(outcomes.distinct(), "outcomes", *_TIME_SPAN)
         if number > 0:
             new = not_in(new, self.counted.read(up_to=number - 1).where(_fetched_between(first, last)), ["fetch_id"])
-        self.hours.upsert(_sum_by_hour(self.counted.append(new, number)), number)
+        self.hours.add(_sum_by_hour(self.counted.add(new, number)), number)
 
     def result(self) -> DataFrame:
         return self.hours.read()
@@ -192,7 +191,7 @@ def stream_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay(FetchHealth(spark, scratch_path(spark, "health")), data_dir)
 
 
-def _last_written(key: str) -> Callable[[DataFrame], DataFrame]:
+def _last_written(key: str) -> Transform:
     return partial(latest_per_key, key=[key], order=["batch"])
 
 

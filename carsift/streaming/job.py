@@ -45,9 +45,11 @@ class StreamJob:
 
         return stream.writeStream.foreachBatch(process_in_scope)
 
-    def start(self, inbox: str, every: str | None = None, files_per_batch: int = 10_000) -> StreamingQuery:
+    def start(self, inbox: str, every: str | None = None, files_per_batch: int | None = None) -> StreamingQuery:
         """Continue from the saved progress: at intervals such as '1 minute', or else until caught up."""
-        files = self.spark.readStream.schema(TABLE_SCHEMAS[self.source]).option("maxFilesPerTrigger", files_per_batch)
+        files = self.spark.readStream.schema(TABLE_SCHEMAS[self.source])
+        if files_per_batch:
+            files = files.option("maxFilesPerTrigger", files_per_batch)
         writer = self.writer(files.parquet(inbox)).option("checkpointLocation", f"{self.location}/progress")
         return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 

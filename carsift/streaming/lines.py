@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from carsift.operators.filters import apply_clauses
-from carsift.operators.joins import not_in
+from carsift.operators.joins import broadcast_if_small, not_in
 from carsift.operators.ordering import earliest_per_key, latest_per_key
 from carsift.operators.profiles import match_profiles, prepare_profiles
 from carsift.operators.records import LINE_ORDER, line_records
@@ -21,9 +21,10 @@ from carsift.preferences import FAMILY_HATCHBACK, Preferences
 from carsift.schema import RECORD_COLUMNS
 from carsift.sources.folders import materialize, scratch_path
 from carsift.sources.jsonl import GOOD, REJECTED, classify_lines
-from carsift.sources.published import AppendTable, KeyedTable, VersionedTable
+from carsift.sources.published import AppendTable, VersionedTable
 from carsift.sources.tables import load
 from carsift.streaming.job import StreamJob, replay
+from carsift.streaming.state import StateTable
 
 
 class JsonIngest(StreamJob):
@@ -51,7 +52,8 @@ class JsonIngest(StreamJob):
 class LiveReport(StreamJob):
     """Keeps each url's newest record, and republishes the buyer's report after every batch.
 
-    One new car can move every cut, so the report is ranked afresh from the current records.
+    The shortlist is updated for the batch's urls only. One new car can move every cut, though,
+    so the report is ranked afresh from the whole shortlist.
     """
 
     source = "car_lines"
@@ -60,13 +62,18 @@ class LiveReport(StreamJob):
         super().__init__(spark, location)
         self._preferences = preferences
         self._newest = partial(latest_per_key, key=["url"], order=LINE_ORDER)
-        self.records = KeyedTable(spark, f"{location}/records", self._newest)
+        self.records = StateTable(spark, f"{location}/records", self._newest)
+        self.shortlist = VersionedTable(spark, f"{location}/shortlist")
         self.report = VersionedTable(spark, f"{location}/report")
 
     def process(self, batch: DataFrame, number: int) -> None:
-        self.records.upsert(self._newest(line_records(batch)), number)
-        shortlist = materialize(apply_clauses(self.records.read(), self._preferences.clauses), "shortlist")
-        self.report.publish(rank_report(shortlist, self._preferences), number)
+        arrived = self.records.add(self._newest(line_records(batch)), number)
+        touched = broadcast_if_small(arrived.select("url"))
+        current = self.records.read(lambda rows: rows.join(touched, "url", "left_semi"))
+        passing = apply_clauses(current, self._preferences.clauses).select(*RECORD_COLUMNS)
+        if number > 0:
+            passing = self.shortlist.read().join(touched, "url", "left_anti").unionByName(passing)
+        self.report.publish(rank_report(self.shortlist.publish(passing, number), self._preferences), number)
 
     def result(self) -> DataFrame:
         return self.report.read().orderBy("no")
@@ -128,7 +135,7 @@ class ProfileAlerts(StreamJob):
         super().__init__(spark, location)
         self._known_urls = materialize(known_cars.select("url").distinct(), "known")
         self._profiles = prepare_profiles(profiles)
-        self.alerts = AppendTable(spark, f"{location}/alerts")
+        self.alerts = StateTable(spark, f"{location}/alerts")
 
     def process(self, batch: DataFrame, number: int) -> None:
         key = ["profile_id", "url"]
@@ -137,7 +144,7 @@ class ProfileAlerts(StreamJob):
         alerts = earliest_per_key(matches.select(*key, "line_id", "run_at", "name"), key, ["line_id"])
         if number > 0:
             alerts = not_in(materialize(alerts, "matches"), self.alerts.read(up_to=number - 1), key)
-        self.alerts.append(alerts, number)
+        self.alerts.add(alerts, number)
 
     def result(self) -> DataFrame:
         return self.alerts.read()

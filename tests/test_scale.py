@@ -1,10 +1,14 @@
 """The properties that let the jobs grow: pushdown, balance under hot keys, and narrow shuffles."""
 
 import re
+import subprocess
+import sys
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+import carsift
 from carsift.operators.joins import join_lookup, join_salted
 from carsift.operators.ordering import number_rows, repeat_rows, top_per_group
 from carsift.plans.page_audits import measure_coverage, review_sample
@@ -98,3 +102,18 @@ def test_a_large_count_is_repeated_by_many_tasks(spark):
     repeated = repeat_rows(counts, "copies")
     assert_same_rows(repeated.groupBy("key").count(), counts)
     assert largest_share(repeated) < 0.25
+
+
+def test_executors_do_not_need_the_package(small_tables, tmp_path):
+    program = f"""
+import sys
+sys.path.insert(0, {str(Path(carsift.__file__).parents[1])!r})
+from carsift.plans import alternatives, fields
+from carsift.session import build_session
+
+spark = build_session(local_cores=2)
+for query in (fields.rating_table, alternatives.similar_cars, alternatives.pareto_layers):
+    assert query(spark, {small_tables!r}).collect()
+"""
+    finished = subprocess.run([sys.executable, "-c", program], cwd=tmp_path, capture_output=True, timeout=300)
+    assert finished.returncode == 0, finished.stderr.decode()[-2000:]

@@ -6,6 +6,7 @@ from pyspark.errors import StreamingQueryException
 from carsift.sources.published import AppendTable
 from carsift.sources.tables import load, split_in_order
 from carsift.streaming import fetches, fetches_sql, lines, lines_sql
+from carsift.streaming.state import StateTable
 from tests.samples import car, engine_documents, engine_path, fetch, line
 from tests.support import assert_same_rows, frame, rows_of, run_sql
 
@@ -57,6 +58,19 @@ def test_a_stop_after_a_write_changes_nothing(spark, odd_tables, tmp_path, monke
     assert_same_rows(restarted().result(), run_sql(sql, odd_tables))
 
 
+def test_merging_keeps_the_content_and_few_folders_to_read(spark, tmp_path):
+    def summed(rows):
+        return rows.groupBy("key").sum("value").toDF("key", "value")
+
+    for number in range(7):
+        table = StateTable(spark, str(tmp_path), summed, fan_in=2)
+        for _ in range(2):
+            table.add(frame(spark, [("a", 10**number)], "key string, value bigint"), number)
+        assert rows_of(table.read()) == [("a", int("1" * (number + 1)))]
+    assert rows_of(table.read(up_to=2)) == [("a", 111)]
+    assert len({file.rpartition("/")[0] for file in table.read().inputFiles()}) == 3
+
+
 def test_ingest_accounts_for_every_line(spark, tmp_path):
     job = lines.JsonIngest(spark, str(tmp_path / "job"))
     deliver(job, [line(1, car()), line(2, " "), line(3, "{")], tmp_path / "inbox")
