@@ -10,7 +10,9 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from carsift.directory import find_queries
+from carsift.learning.predictors import FUEL_AVG, HIGH_RATING, SALOON_OR_ESTATE, train_and_predict
 from carsift.operators.extraction import ExtractionError
+from carsift.operators.records import distinct_engines
 from carsift.plans.extract import run_extract
 from carsift.plans.files import convert_to_parquet
 from carsift.plans.recrawl import merge_snapshot
@@ -19,6 +21,7 @@ from carsift.plans.runs import RecordHistory, upsert_records
 from carsift.plans.stages import extract_and_rank, rank_json, rank_table
 from carsift.preferences import FAMILY_HATCHBACK, Preferences
 from carsift.session import build_session
+from carsift.sources.jsonl import publish_jsonl
 from carsift.sources.published import VersionedTable, publish
 from carsift.sources.tables import load, read_table
 from carsift.streaming.fetches import EngineDiscovery, FetchHealth, LiveRecords, VisitPairing
@@ -35,6 +38,7 @@ _STREAMS = {
     "discovery": (EngineDiscovery, "site_pages"),
     "health": (FetchHealth,),
 }
+_TARGETS = {"fuel_avg": FUEL_AVG, "high_rating": HIGH_RATING, "body_style": SALOON_OR_ESTATE}
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -67,6 +71,11 @@ def _convert(spark: SparkSession, args: argparse.Namespace) -> None:
     convert_to_parquet(spark, args.source, args.target, args.infer_schema)
 
 
+def _export(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write a Parquet record table as JSON Lines."""
+    print(publish_jsonl(read_table(spark, args.records, "cars"), args.output))
+
+
 def _rank(spark: SparkSession, args: argparse.Namespace) -> None:
     """Report the best cars of a Parquet record table."""
     if args.from_json:
@@ -97,6 +106,12 @@ def _history(spark: SparkSession, args: argparse.Namespace) -> None:
     RecordHistory(spark, args.history).load(read_table(spark, args.lines, "car_lines"))
 
 
+def _train(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Fit a model to a record table, and keep it in a new folder with its evaluation and predictions."""
+    engines = distinct_engines(read_table(spark, args.records, "cars"))
+    publish(train_and_predict(engines, _TARGETS[args.target], args.output), f"{args.output}/predictions")
+
+
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a streaming job on the Parquet files that arrive in a folder."""
     job, *tables = _STREAMS[args.job]
@@ -150,6 +165,7 @@ def _parser() -> argparse.ArgumentParser:
     resume.add_argument("--max-waves", type=int, help="stop after this many parts")
     convert = add(_convert, "source", "target")
     convert.add_argument("--infer-schema", action="store_true", help="take columns and types from the files")
+    add(_export, "records", "output")
     rank = add(_rank, "records")
     rank.add_argument("--from-json", metavar="SOURCE", help="first create the table from these JSON Lines")
     for report in (rank, add(_run, "snapshot", "work")):
@@ -158,6 +174,7 @@ def _parser() -> argparse.ArgumentParser:
     add(_merge, "snapshot", "log", "output")
     add(_upsert, "lines", "records", "quarantine")
     add(_history, "lines", "history")
+    add(_train, "records", "output").add_argument("--target", choices=_TARGETS, required=True)
     stream = add(_stream)
     stream.add_argument("job", choices=_STREAMS)
     stream.add_argument("inbox")

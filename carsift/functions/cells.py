@@ -9,13 +9,13 @@ _DISTANCES_PER_CHUNK = 100_000
 
 
 class CellTree:
-    """A k-d partition into ``2 ** depth`` cells that split a sample evenly.
+    """A k-d partition into ``2 ** depth`` cells that split a labelled sample evenly.
 
     Node 1 is the root, and the children of node ``i`` are ``2i`` and ``2i + 1``. A cell is named
     by its leaf.
     """
 
-    def __init__(self, sample: np.ndarray, depth: int):
+    def __init__(self, sample: np.ndarray, labels: np.ndarray, depth: int):
         self.depth = depth
         self.axes = np.zeros(2**depth, dtype=np.int64)
         self.splits = np.zeros(2**depth)
@@ -29,6 +29,9 @@ class CellTree:
                 self.splits[node] = median if median < values.max() else values.mean()
             above = points[:, self.axes[node]] > self.splits[node]
             parts[2 * node], parts[2 * node + 1] = points[~above], points[above]
+        cells = self.cell_of(sample)
+        order = np.argsort(cells, kind="stable")
+        self._sample, self._sample_labels, self._sample_cells = sample[order], labels[order], cells[order]
 
     def cell_of(self, points: np.ndarray) -> np.ndarray:
         """The cell in which each point lies."""
@@ -62,24 +65,50 @@ class CellTree:
             rows, nodes, gaps = rows[keep], nodes[keep], gaps[keep]
         return rows, nodes
 
+    def sample_near(self, cell: int, label: int, wanted: int) -> tuple[np.ndarray, np.ndarray]:
+        """The sampled points of other labels, with these, below the cell's first ancestor to hold enough."""
+        for level in range(self.depth + 1):
+            ancestor = cell >> level
+            first, end = np.searchsorted(self._sample_cells, [ancestor << level, (ancestor + 1) << level])
+            rows = first + np.flatnonzero(self._sample_labels[first:end] != label)
+            if len(rows) >= wanted:
+                break
+        rows = rows[:: 1 + len(rows) // (32 * wanted)]
+        return self._sample[rows], self._sample_labels[rows]
 
-def nearest_of_other_labels(
-    points: np.ndarray, labels: np.ndarray, others: np.ndarray, other_labels: np.ndarray, k: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The rows of, and distances to, each point's ``k`` nearest ``others`` that have another label.
 
-    Ties go to the earlier row. Where there are too few, the remaining distances are infinite.
+def nearest_pairs(
+    points: np.ndarray, labels: np.ndarray, radii: np.ndarray, others: np.ndarray, other_labels: np.ndarray, k: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each point's ``k`` nearest ``others`` with another label and within its radius, ties included.
+
+    Gives the rows in ``points``, the rows in ``others`` and the distances. A matrix product
+    narrows the pairs down with a margin for its rounding, and those left are measured exactly.
     """
-    nearest, squares = np.zeros((len(points), k), dtype=np.int64), np.full((len(points), k), np.inf)
-    step = max(1, _DISTANCES_PER_CHUNK // len(others))
-    for start in range(0, len(points), step):
-        chunk = slice(start, start + step)
-        table = np.where(labels[chunk, None] == other_labels, np.inf, 0.0)
-        for axis in range(points.shape[1]):
-            table += (points[chunk, axis, None] - others[:, axis]) ** 2
-        rows = np.arange(len(table))
-        for place in range(k):
-            nearest[chunk, place] = best = table.argmin(axis=1)
-            squares[chunk, place] = table[rows, best]
-            table[rows, best] = np.inf
-    return nearest, np.sqrt(squares)
+    lengths = (others**2).sum(axis=1)
+    margin = 1e-12 * (1 + lengths.max(initial=0) + (points**2).sum(axis=1).max(initial=0))
+    pairs = [np.zeros((2, 0), dtype=np.int64)]
+    step = 1 + _DISTANCES_PER_CHUNK // (1 + len(others))
+    for start in range(0, len(points) if len(others) else 0, step):
+        rows = np.arange(start, min(start + step, len(points)))
+        squares = points[rows] @ (-2 * others.T) + lengths
+        squares[labels[rows, None] == other_labels] = np.inf
+        limits = np.minimum(radii[rows] ** 2 - (points[rows] ** 2).sum(axis=1), np.finfo(float).max)
+        hopeful = squares.min(axis=1) <= limits + margin
+        rows, squares, limits = rows[hopeful], squares[hopeful], limits[hopeful]
+        if len(others) > k:
+            limits = np.minimum(limits, np.partition(squares, k - 1, axis=1)[:, k - 1])
+        near, other_rows = np.nonzero(squares <= limits[:, None] + margin)
+        pairs.append(np.stack([rows[near], other_rows]))
+    rows, other_rows = np.hstack(pairs)
+    return rows, other_rows, np.sqrt(((points[rows] - others[other_rows]) ** 2).sum(axis=1))
+
+
+def radius_for(
+    points: np.ndarray, labels: np.ndarray, others: np.ndarray, other_labels: np.ndarray, k: int
+) -> np.ndarray:
+    """Per point, a distance within which ``k`` of ``others`` have another label; else infinity."""
+    radii = np.zeros(len(points))
+    rows, _, distances = nearest_pairs(points, labels, radii + np.inf, others, other_labels, k)
+    np.maximum.at(radii, rows, distances)
+    return np.where(np.bincount(rows, minlength=len(points)) >= k, radii, np.inf)

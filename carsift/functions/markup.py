@@ -66,7 +66,7 @@ _SPACE = -1
 
 
 class Selector(NamedTuple):
-    """Where an element stands. Each part is a tag name with an optional class, as ``div.badge``.
+    """Where an element stands. Each part is a lower-case tag with an optional class, as ``div.badge``.
 
     Attributes:
         target: the element itself.

@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carsift.functions.sql import exprs, literal
+from carsift.functions.sql import exprs, listed, literal
 from carsift.operators.joins import broadcast_rows, join_lookup, not_in
 from carsift.session import shuffle_partitions
 from carsift.sources.folders import materialize, materialize_measured
@@ -104,11 +104,12 @@ def follow_chains(pointers: DataFrame) -> DataFrame:
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Label each ``node`` that an edge joins to another with a ``component``, one of its members.
+    """Label each ``node`` that an edge joins to another with a ``component``, one of its members; stored.
 
     This is randomised contraction (Boegeholz, Brand and Todor, 2020): every node merges into
-    the neighbour with the least hash, itself included. The graph shrinks by a constant factor
-    each time, so the iterations grow with the logarithm of the longest chain.
+    the first of its neighbours in a random order, itself included. The graph shrinks by a constant
+    factor with each order, so the iterations grow with the logarithm of the longest chain. An
+    order is used twice, which swallows a hub of any size; the first is the nodes' own.
     """
     limit = broadcast_rows(edges.sparkSession)
     merges = []
@@ -119,20 +120,24 @@ def connected_components(edges: DataFrame) -> DataFrame:
         edges, size = materialize_measured(undirected.distinct(), "edges", "count(*)")
         if not size:
             break
-        drawn = [f"struct(xxhash64({len(merges)}, {end}) AS lot, {end} AS node)" for end in ("source", "target")]
+        seed = len(merges) // 2
+        lots = {end: f"xxhash64({seed}, {end})" if seed else "0" for end in ("source", "target")}
+        drawn = listed(f"struct({lot} AS lot, {end} AS node)" for end, lot in lots.items())
         leaders = (
-            edges.selectExpr("explode(array(source, target)) AS node", f"least({', '.join(drawn)}) AS drawn")
+            edges.selectExpr("explode(array(source, target)) AS node", f"least({drawn}) AS drawn")
             .groupBy("node")
             .agg(F.expr("min(drawn).node AS component"))
         )
-        merges.append((materialize(leaders, "leaders"), 2 * size <= limit))
+        leaders, nodes = materialize_measured(leaders, "leaders", "count(*)")
+        merges.append((leaders, nodes <= limit))
         edges = _relabel(_relabel(edges, "source", *merges[-1]), "target", *merges[-1])
 
     if not merges:
         return edges.selectExpr("source AS node", "target AS component")
     components, small = merges.pop()
     for leaders, leaders_small in reversed(merges):
-        components, small = _relabel(leaders, "component", components, small), leaders_small
+        components = materialize(_relabel(leaders, "component", components, small), "components")
+        small = leaders_small
     return components
 
 

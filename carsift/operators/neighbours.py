@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carsift.functions import cells
-from carsift.functions.cells import CellTree, nearest_of_other_labels
+from carsift.functions.cells import CellTree, nearest_pairs, radius_for
 from carsift.functions.sql import exprs
 from carsift.operators.joins import broadcast_rows, join_lookup
 from carsift.operators.ordering import top_per_group
@@ -19,11 +19,10 @@ from carsift.sources.folders import materialize, materialize_measured
 
 cloudpickle.register_pickle_by_value(cells)
 
-# These bound what leaves the executors: 2 ** 17 cells, and two million sampled points to cut them.
-_MAX_DEPTH = 17
+# These bound what leaves the executors: 2 ** 16 cells, and a million sampled points to cut them.
+_MAX_DEPTH = 16
 _SAMPLE_PER_CELL = 16
-_LANDMARKS = 4096
-_PROBES_PER_TASK = 100_000
+_PROBES_PER_TASK = 20_000
 
 
 def nearest_in_other_groups(points: DataFrame, k: int, cell_rows: int = 1024) -> DataFrame:
@@ -34,7 +33,7 @@ def nearest_in_other_groups(points: DataFrame, k: int, cell_rows: int = 1024) ->
 
     Space is cut into cells of about ``cell_rows`` points. A point's own cell gives a radius that
     is sure to hold its neighbours; the point then visits just the cells within that radius.
-    Coinciding points of a group search once, and only the first of them can be anyone's answer.
+    Coinciding points of a group search once, and only the first ``k`` of them can be anyone's answer.
     """
     labelled = points.selectExpr("id", "position", "xxhash64(`group`) AS label")
     spots = top_per_group(labelled, ["position", "label"], ["id"], k, "copy")
@@ -43,9 +42,9 @@ def nearest_in_other_groups(points: DataFrame, k: int, cell_rows: int = 1024) ->
         return spots.selectExpr("id", "copy AS place", "id AS neighbour", "0D AS distance")
 
     depth = min(_MAX_DEPTH, max(0, math.ceil(math.log2(count / cell_rows))))
-    sample = spots.sample(min(1.0, max(_LANDMARKS, _SAMPLE_PER_CELL << depth) / count), seed=0)
-    sample = sample.select("position", "label").toArrow().to_pandas().sample(frac=1, random_state=0)
-    tree = CellTree(np.stack(sample.position), depth)
+    sample = spots.sample(min(1.0, (_SAMPLE_PER_CELL << max(depth, 8)) / count), seed=0)
+    sample = sample.select("position", "label").toArrow().to_pandas()
+    tree = CellTree(np.stack(sample.position), sample.label.values, depth)
 
     @F.pandas_udf("long")
     def cell_of(position: pd.Series) -> pd.Series:
@@ -54,26 +53,24 @@ def nearest_in_other_groups(points: DataFrame, k: int, cell_rows: int = 1024) ->
     located = materialize(spots.withColumn("cell", cell_of("position")), "located")
     # Of 2k coinciding points, no more than k from one group, k are of use to any group.
     candidates = top_per_group(located, ["cell", "position"], ["id"], 2 * k)
-    visits = materialize(_plan_visits(located, candidates, tree, sample.head(_LANDMARKS), k), "visits")
+    visits = materialize(_plan_visits(located, candidates, tree, k), "visits")
     best = top_per_group(_search(visits, candidates, k), ["position", "label"], ["distance", "neighbour"], k, "place")
     small = count * k <= broadcast_rows(points.sparkSession)
     return join_lookup(labelled, best, ["position", "label"], small=small).drop("position", "label")
 
 
-def _plan_visits(
-    located: DataFrame, candidates: DataFrame, tree: CellTree, landmarks: pd.DataFrame, k: int
-) -> DataFrame:
+def _plan_visits(located: DataFrame, candidates: DataFrame, tree: CellTree, k: int) -> DataFrame:
     """Each distinct point with its ``radius``, once per ``cell`` that it has to visit."""
     occupied = located.groupBy("cell").agg(*exprs("min(label)", "max(label)")).toArrow()
     ranges = tree.label_ranges(*(column.to_numpy() for column in occupied.columns))
-    # A point with too few other groups in its cell takes its radius from the sampled landmarks.
-    fallback = np.stack(landmarks.position), landmarks.label.values
 
     def plan(probes: pd.DataFrame, home: pd.DataFrame) -> pd.DataFrame:
         positions, labels = np.stack(probes.position), probes.label.values
-        radii = nearest_of_other_labels(positions, labels, np.stack(home.position), home.label.values, k)[1][:, -1]
-        lonely = np.isinf(radii)
-        radii[lonely] = nearest_of_other_labels(positions[lonely], labels[lonely], *fallback, k)[1][:, -1]
+        radii = radius_for(positions, labels, np.stack(home.position), home.label.values, k)
+        # Where a group has its cell nearly to itself, the radius comes from the sample around it.
+        for label in np.unique(labels[np.isinf(radii)]):
+            own, around = labels == label, tree.sample_near(probes.cell.iat[0], label, 16 * k)
+            radii[own] = radius_for(positions[own], labels[own], *around, k)
         rows, reached = tree.cells_in_reach(positions, labels, radii, ranges)
         return probes[["position", "label"]].iloc[rows].assign(radius=radii[rows], cell=reached)
 
@@ -85,13 +82,9 @@ def _search(visits: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
     """The best ``k`` neighbours within the radius that each visited cell offers."""
 
     def search(probes: pd.DataFrame, cell: pd.DataFrame) -> pd.DataFrame:
-        cell = cell.sort_values("id")
-        nearest, distances = nearest_of_other_labels(
-            np.stack(probes.position), probes.label.values, np.stack(cell.position), cell.label.values, k
-        )
-        rows, places = np.nonzero(np.isfinite(distances) & (distances <= probes.radius.values[:, None]))
-        found = probes[["position", "label"]].iloc[rows]
-        return found.assign(neighbour=cell.id.values[nearest[rows, places]], distance=distances[rows, places])
+        searching = np.stack(probes.position), probes.label.values, probes.radius.values
+        rows, found, distances = nearest_pairs(*searching, np.stack(cell.position), cell.label.values, k)
+        return probes[["position", "label"]].iloc[rows].assign(neighbour=cell.id.values[found], distance=distances)
 
     return _by_cell(visits, candidates, search, "position array<double>, label long, neighbour string, distance double")
 
@@ -101,6 +94,7 @@ def _by_cell(probes: DataFrame, candidates: DataFrame, compare: Callable, schema
     crowds = probes.groupBy("cell").agg(F.expr(f"ceil(count(*) / {_PROBES_PER_TASK}) AS shards"))
     shards = F.broadcast(crowds)  # One row per cell.
     left = probes.join(shards, "cell").selectExpr(*probes.columns, "pmod(xxhash64(position, label), shards) AS shard")
+    # Both sides may stem from one table; renaming gives this side columns of its own.
     right = candidates.join(shards, "cell").selectExpr(
         *(f"{name} AS {name}" for name in ("id", "position", "label", "cell")),
         "explode(sequence(0, shards - 1)) AS shard",

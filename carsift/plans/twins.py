@@ -4,15 +4,13 @@ from collections.abc import Mapping, Sequence
 from itertools import combinations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from carsift.functions.sql import all_of, exprs, listed, literal
 from carsift.functions.urls import brand_of, path_of, site_of
 from carsift.operators.graph import connected_components
-from carsift.operators.joins import broadcast_rows, join_lookup
+from carsift.operators.joins import join_lookup
 from carsift.operators.records import distinct_engines
-from carsift.schema import TECHNICAL_COLUMNS
-from carsift.sources.folders import materialize, materialize_measured
+from carsift.sources.folders import materialize
 from carsift.sources.tables import load
 
 BUILD_COLUMNS = ("length", "width", "height", "cc", "hp", "weight")
@@ -28,6 +26,9 @@ _EVIDENCE = (
 )
 _MEASURES = tuple(name for columns in _EVIDENCE for name in columns)
 
+# Without a name to tell rebadged twins apart, only nearly identical data should reach the threshold.
+_UNNAMED_AGREEMENT = 0.75
+
 
 def group_twins(engines: DataFrame, build: Sequence[str] = BUILD_COLUMNS) -> DataFrame:
     """Group the cars connected by any chain of equal paths or equal positive ``build`` columns.
@@ -37,21 +38,21 @@ def group_twins(engines: DataFrame, build: Sequence[str] = BUILD_COLUMNS) -> Dat
     """
     node = "IF(path = '', concat('@', url), path) AS node"
     nodes = engines.withColumn("path", path_of()).selectExpr("url", node, *build)
-    cars, count = materialize_measured(nodes, "cars", "count(*)")
-    small = count <= broadcast_rows(engines.sparkSession)
+    cars = materialize(nodes, "cars")
 
     measured = cars.where(all_of(f"{name} > 0" for name in build)).selectExpr("node AS source", *build)
     builds = measured.groupBy(*build).agg(*exprs("min(source) AS target", "max(source) AS last"))
-    components = connected_components(join_lookup(measured, builds.where("target < last"), build, small=small))
+    shared_builds = materialize(builds.where("target < last"), "builds")
+    components = connected_components(join_lookup(measured, shared_builds, build))
 
-    labelled = join_lookup(cars, components, ["node"], "left", small)
-    members = materialize(labelled.selectExpr("url", "coalesce(component, node) AS twins"), "members")
+    labelled = join_lookup(cars, components, ["node"], "left")
+    members = labelled.selectExpr("url", "coalesce(component, node) AS twins")
     groups = (
         members.withColumn("brand", brand_of())
         .groupBy("twins")
         .agg(*exprs("min(url) AS group_url", "count(*) AS group_size", "count(DISTINCT brand) AS group_brands"))
     )
-    return join_lookup(members, groups, ["twins"], small=small).drop("twins")
+    return join_lookup(members, materialize(groups, "groups"), ["twins"]).drop("twins")
 
 
 def match_across_sites(
@@ -64,29 +65,31 @@ def match_across_sites(
     look-alikes most pairs would be false. A key thus joins at most one car per site. The pairs
     it suggests are scored, and kept if each car is the other's best on that site.
     """
-    described = engines.withColumn("site", site_of()).selectExpr(
-        "url", "site", f"{_name_words(abbreviations)} AS words", *TECHNICAL_COLUMNS
+    described = engines.dropna(thresh=len(_MEASURES) // 2, subset=_MEASURES).withColumn("site", site_of())
+    cars = materialize(
+        described.selectExpr("url", "site", f"{_name_words(abbreviations)} AS words", "fuel", *_MEASURES), "described"
     )
-    car = f"struct(url, words, lower(trim(fuel)) AS fuel, array({listed(_MEASURES)}) AS measures) AS car"
     keys = materialize(
-        described.where(f"size(array_compact(array({listed(_MEASURES)}))) >= {len(_MEASURES) // 2}")
-        .selectExpr(f"explode({_match_keys()}) AS key", "site", car)
+        cars.selectExpr(f"explode({_match_keys()}) AS key", "site", "url")
+        .where("key IS NOT NULL")
         .groupBy("key", "site")
-        .agg(*exprs("count(*) AS holders", "any_value(car) AS car"))
+        .agg(*exprs("count(*) AS holders", "min(url) AS url"))
         .where("holders = 1"),
         "keys",
     )
+    car = f"struct(words, lower(trim(fuel)) AS fuel, array({listed(_MEASURES)}) AS measures)"
     pairs = (
-        keys.selectExpr("key", "site", "car AS a")
-        .join(keys.selectExpr("key", "site AS other_site", "car AS b"), "key")
-        .where("a.url < b.url")
-        .groupBy(*exprs("a.url AS url", "b.url AS other_url", "site", "other_site"))
-        .agg(F.expr(f"max({_similarity('a', 'b')}) AS similarity"))
-        .where(f"similarity >= {literal(threshold)}")
+        keys.join(keys.selectExpr("key", "url AS other_url"), "key")
+        .where("url < other_url")
+        .select("url", "other_url")
+        .distinct()
+        .join(cars.selectExpr("url", "site", f"{car} AS a"), "url")
+        .join(cars.selectExpr("url AS other_url", "site AS other_site", f"{car} AS b"), "other_url")
+        .selectExpr("url", "other_url", "site", "other_site", f"{_similarity('a', 'b')} AS similarity")
     )
     best = [f"max(similarity) OVER (PARTITION BY {rivals})" for rivals in ("url, other_site", "other_url, site")]
-    mutual = pairs.selectExpr("*", f"similarity = greatest({listed(best)}) AS mutual").where("mutual")
-    return mutual.select("url", "other_url", "similarity")
+    weighed = pairs.selectExpr("*", f"similarity >= greatest({literal(threshold)}, {listed(best)}) AS accepted")
+    return weighed.where("accepted").select("url", "other_url", "similarity")
 
 
 def twin_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,7 +120,7 @@ def _match_keys() -> str:
         for sets in combinations(_EVIDENCE, size):
             parts = listed([name, *(f"coalesce({column}, -1)" for chosen in sets for column in chosen)])
             keys.append(f"IF({name} = '', NULL, xxhash64({len(keys)}, {parts}))")
-    return f"array_compact(array({listed(keys)}))"
+    return f"array({listed(keys)})"
 
 
 def _similarity(a: str, b: str) -> str:
@@ -132,7 +135,7 @@ def _similarity(a: str, b: str) -> str:
         f"startswith(array_join({one}.words, ''), array_join(slice({other}.words, 1, 2), ''))"
         for one, other in ((a, b), (b, a))
     )
-    return f"""CASE WHEN {shorter} = 0 THEN (0.75 + {technical}) / 2
+    return f"""CASE WHEN {shorter} = 0 THEN ({_UNNAMED_AGREEMENT} + {technical}) / 2
         WHEN array_join({a}.words, '') = array_join({b}.words, '') THEN (1 + {technical}) / 2
         WHEN {same_model} THEN ({shared} + {technical}) / 2
         ELSE 0 END"""

@@ -34,6 +34,12 @@ def odd_tables(spark, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("odd"), **build_odd_tables(seed=1))
 
 
+@pytest.fixture(params=["tables", "odd_tables"])
+def any_tables(request):
+    """The sample tables, and then the odd ones."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def large_scale(spark):
     """Run the test with the ``LARGE_SCALE`` settings."""

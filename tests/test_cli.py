@@ -33,6 +33,12 @@ def test_extract_convert_and_rank(data, capsys):
     assert "Slow" in report and "Quick" not in report
 
 
+def test_exported_records_can_be_ranked_from_their_lines(spark, data):
+    main(["export", f"{data}/cars.parquet", f"{data}/jsonl"])
+    main(["rank", f"{data}/records", "--from-json", f"{data}/jsonl", "--output", f"{data}/report"])
+    assert published(spark, f"{data}/report", "name") == [("Slow",)]
+
+
 def test_preferences_come_from_a_file(spark, data, tmp_path):
     settings = {"clauses": [{"test": "within", "attr": "hp", "low": 90}], "terms": [{"criterion": "acc", "weight": 2}]}
     (tmp_path / "buyer.json").write_text(json.dumps(settings))

@@ -35,14 +35,14 @@ def test_approximate_points_are_those_of_a_nearby_rank(spark, tables):
             assert quarter / 4 - slack <= row[f"{name}_p"] <= (quarter + 1) / 4 + slack
 
 
-def test_brand_quartiles_are_values_near_the_true_ranks(spark, tables):
+def test_brand_quartiles_are_values_near_the_true_ranks(spark, any_tables):
     per_criterion = (
         f"SELECT {BRAND} AS brand, '{name}', list({name}::DOUBLE ORDER BY {name}) FROM cars "
         f"WHERE brand IS NOT NULL AND {name} IS NOT NULL GROUP BY brand"
         for name in CRITERIA
     )
-    groups = rows_of(run_sql(" UNION ALL ".join(per_criterion), tables))
-    found = rows_of(estimates.approx_brand_quartiles(spark, tables))
+    groups = rows_of(run_sql(" UNION ALL ".join(per_criterion), any_tables))
+    found = rows_of(estimates.approx_brand_quartiles(spark, any_tables))
     assert [row[:3] for row in found] == [(brand, name, len(values)) for brand, name, values in groups]
     for (_, _, n, *quartiles), (_, _, values) in zip(found, groups):
         for share, quartile in zip((0.25, 0.5, 0.75), quartiles):
@@ -50,13 +50,13 @@ def test_brand_quartiles_are_values_near_the_true_ranks(spark, tables):
             assert bisect_left(values, quartile) - 1 <= share * n <= bisect_right(values, quartile) + 1
 
 
-def test_catalog_counts_are_near_the_exact_ones(spark, tables):
+def test_catalog_counts_are_near_the_exact_ones(spark, any_tables):
     exact = f"""
         SELECT if(grouping(brand) = 1, 'all', 'brand'), coalesce(brand, ''), count(*),
             count(DISTINCT {PATH}), count(DISTINCT {BRAND} || '/' || {MODEL})
-        FROM ({STORED} AND {IS_SPEC}) GROUP BY ROLLUP (brand)"""
-    found = rows_of(estimates.approx_catalog_counts(spark, tables))
-    for estimate, truth in zip(found, rows_of(run_sql(exact, tables)), strict=True):
+        FROM (SELECT url, coalesce(brand, '') AS brand FROM ({STORED} AND {IS_SPEC})) GROUP BY ROLLUP (brand)"""
+    found = rows_of(estimates.approx_catalog_counts(spark, any_tables))
+    for estimate, truth in zip(found, rows_of(run_sql(exact, any_tables)), strict=True):
         assert estimate[:3] == truth[:3]
         assert estimate[3:] == pytest.approx(truth[3:], rel=0.03, abs=1)
 

@@ -12,7 +12,7 @@ from carsift.sources.folders import exists, materialize, scratch_path, scratch_s
 from carsift.sources.jsonl import classify_lines
 from carsift.sources.published import AppendTable, VersionedTable
 from tests.samples import line
-from tests.support import arrow_table, assert_same_rows, frame, rows_of, run_sql
+from tests.support import arrow_table, assert_same_rows, frame, rows_of, run_sql, write_tables
 
 LINE_CLASSES = {
     "": "blank",
@@ -96,10 +96,10 @@ def test_audit_quarantines_bad_lines(spark, tmp_path):
     assert rows_of(quarantined) == [(1, "mistyped", '{"hp": "x"}'), (2, "broken", "{")]
 
 
-def test_exported_lines_decode_to_the_record_table(spark, tables):
-    objects = [json.loads(row.json_text) for row in jsonl_sink(spark, tables).collect()]
+def test_exported_lines_decode_to_the_record_table(spark, any_tables):
+    objects = [json.loads(row.json_text) for row in jsonl_sink(spark, any_tables).collect()]
     decoded = arrow_table([[entry[key] for key in JSON_KEYS.values()] for entry in objects], "cars")
-    assert_same_rows(decoded, run_sql("FROM cars", tables))
+    assert_same_rows(decoded, run_sql("FROM cars", any_tables))
 
 
 def test_scan_with_inference_keeps_every_line(spark, tables):
@@ -109,6 +109,13 @@ def test_scan_with_inference_keeps_every_line(spark, tables):
     assert_same_rows(json_scan(spark, tables).select("url", "corrupt_record"), run_sql(expected, tables))
 
 
+def test_scan_with_inference_widens_types_and_keeps_odd_lines(spark, tmp_path):
+    texts = ['{"year-to": 1, "note": null}', '{"year-to": 2.5}', "", '{"year-to": 3']
+    scanned = json_scan(spark, write_tables(tmp_path, car_lines=[line(*numbered) for numbered in enumerate(texts)]))
+    assert scanned.dtypes == [("corrupt_record", "string"), ("note", "string"), ("year_to", "double")]
+    assert rows_of(scanned) == [(None, None, 1.0), (None, None, 2.5), (texts[-1], None, None)]
+
+
 def test_a_failed_write_leaves_the_earlier_version(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path))
     table.publish(spark.range(2))

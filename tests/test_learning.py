@@ -18,7 +18,7 @@ from carsift.plans.shared_sql import IS_SPEC
 from carsift.sources.published import VersionedTable
 from carsift.sources.tables import load
 from tests.samples import SITE, car, engine_path, page, spec_html, spec_texts, title
-from tests.support import assert_same_rows, frame, rank_positions, rows_of, run_sql
+from tests.support import assert_same_rows, frame, rank_positions, rows_of, run_sql, write_tables
 
 ABSURD_CARS = [{"url": "no values"}, car("absurd", length=2**31 - 1, weight=-(2**31), acc=1e308, fuel="steam")]
 
@@ -47,6 +47,33 @@ def test_classifiers_rank_held_out_cars(spark, tables, query, floor):
     assert test.probability.between(0, 1).all()
 
 
+@pytest.fixture(scope="module")
+def lawful_tables(spark, tmp_path_factory):
+    """Made-up cars whose labels follow from their measurements, with gaps and tenfold values among them."""
+    draw, cars = np.random.default_rng(0), list(ABSURD_CARS)
+    for number in range(400):
+        weight, length, hp = draw.integers([1000, 3900, 70], [1800, 4900, 200]).tolist()
+        name = "Auto Kombi" if length > 4400 else "Auto Hatchback"
+        labels = {"name": name, "fuel_avg": weight / 200, "rating": 3 + hp / 135}
+        record = car(SITE + engine_path(model=f"m{number // 2}"), weight=weight, length=length, hp=hp, **labels)
+        if number % 20 == 0:
+            column = str(draw.choice(["weight", "length", "hp"]))
+            record[column] = None if number % 40 else 10 * record[column]
+        cars += [record] * (1 + number % 2)
+    return write_tables(tmp_path_factory.mktemp("lawful"), cars=cars)
+
+
+def test_a_known_law_of_consumption_is_found_despite_odd_rows(spark, lawful_tables):
+    test, _ = held_out_rows(predictors.fuel_avg_model(spark, lawful_tables))
+    assert (test.prediction - test.label).abs().median() < 0.05
+
+
+@pytest.mark.parametrize("query", [predictors.high_rating_model, predictors.body_style_model])
+def test_known_classes_are_found_despite_odd_rows(spark, lawful_tables, query):
+    test, _ = held_out_rows(query(spark, lawful_tables))
+    assert ((test.probability > 0.5) == test.label).mean() >= 0.9
+
+
 def test_held_out_labels_do_not_reach_the_model(spark, small_tables, tmp_path):
     engines = distinct_engines(load(spark, small_tables, "cars").union(frame(spark, ABSURD_CARS, "cars")))
     with_roles = predictors.assign_roles(engines, predictors.FUEL_AVG)
@@ -88,9 +115,9 @@ def test_fewer_distinct_cars_than_segments(spark, tmp_path):
     assert rows_of(VersionedTable(spark, str(tmp_path)).read().select("cars", "hp")) == [(1, 1.0), (2, 0.0)]
 
 
-def test_weights_are_the_least_squares_solution(spark, tables):
-    found = learned_weights(spark, tables).collect()
-    cars = run_sql(RANKING, tables).to_pandas().assign(intercept_s=1.0)
+def test_weights_are_the_least_squares_solution(spark, any_tables):
+    found = learned_weights(spark, any_tables).collect()
+    cars = run_sql(RANKING, any_tables).to_pandas().assign(intercept_s=1.0)
     solution, residual, *_ = np.linalg.lstsq(cars[[f"{row.term}_s" for row in found]], cars.rating)
     assert [row.term for row in found] == ["intercept", "acc", "cc", "fuel_avg", "trunk", "weight", "vmax", "year_from"]
     assert [row.coefficient for row in found] == pytest.approx(solution, abs=1e-9)

@@ -37,10 +37,10 @@ def layers_by_brute_force(points, layers):
     return sorted(rows)
 
 
-def test_similar_cars_are_the_true_nearest(spark, tables):
-    placed = rank_positions(f"FROM ({ENGINES}) WHERE {BRAND} IS NOT NULL", tables)
+def test_similar_cars_are_the_true_nearest(spark, any_tables):
+    placed = rank_positions(f"FROM ({ENGINES}) WHERE {BRAND} IS NOT NULL", any_tables)
     points = [(url, url.split("/")[4], position) for url, position in placed.items()]
-    assert_same_rows(similar_cars(spark, tables), nearest_by_brute_force(points, 5))
+    assert_same_rows(similar_cars(spark, any_tables), nearest_by_brute_force(points, 5))
 
 
 @pytest.mark.usefixtures("large_scale")
