@@ -23,7 +23,7 @@ from carsift.preferences import FAMILY_HATCHBACK, Preferences
 from carsift.session import build_session
 from carsift.sources.jsonl import publish_jsonl
 from carsift.sources.published import VersionedTable, publish
-from carsift.sources.tables import load, read_table
+from carsift.sources.tables import load, read_records, read_table
 from carsift.streaming.fetches import EngineDiscovery, FetchHealth, LiveRecords, VisitPairing
 from carsift.streaming.lines import ArrivalScoring, JsonIngest, LiveReport, ProfileAlerts
 
@@ -73,7 +73,7 @@ def _convert(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _export(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write a Parquet record table as JSON Lines."""
-    print(publish_jsonl(read_table(spark, args.records, "cars"), args.output))
+    print(publish_jsonl(read_records(spark, args.records), args.output))
 
 
 def _rank(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -108,7 +108,7 @@ def _history(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _train(spark: SparkSession, args: argparse.Namespace) -> None:
     """Fit a model to a record table, and keep it in a new folder with its evaluation and predictions."""
-    engines = distinct_engines(read_table(spark, args.records, "cars"))
+    engines = distinct_engines(read_records(spark, args.records))
     publish(train_and_predict(engines, _TARGETS[args.target], args.output), f"{args.output}/predictions")
 
 

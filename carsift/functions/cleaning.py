@@ -65,7 +65,7 @@ class NumberRule:
         return f"BIGINT(try_cast(nullif({digits}, '') AS INT))"
 
     def cleaned(self, text: str) -> str:
-        """What should be the number: '' if the text holds no value, null if it is null."""
+        """What should be the number: empty or null if the text holds no value."""
         kept = f"replace({text}, {literal(self.delete)}, '')" if self.delete else text
         if self.word is None:
             return f"trim({kept})"

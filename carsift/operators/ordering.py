@@ -38,7 +38,7 @@ def number_rows(rows: DataFrame, order: Order, within: Sequence[str] = (), name:
     if within:
         shifted = join_lookup(ranges, materialize(shifts, "shifts"), [*within, "part"])
     else:
-        shifted = join_lookup(ranges, shifts, ["part"], small=True)
+        shifted = ranges.join(F.broadcast(shifts), "part")  # One row per partition.
     return shifted.selectExpr(f"slot + shift AS {quoted(name)}", *map(quoted, rows.columns))
 
 

@@ -17,7 +17,7 @@ from carsift.sources.jsonl import (
     write_lines,
 )
 from carsift.sources.published import marked_writer, publish
-from carsift.sources.tables import load
+from carsift.sources.tables import load, read_records, table_path
 
 QUARANTINE_COLUMNS = ("line_id", "file_name", "run_at", "line_class", "json_text")
 
@@ -118,8 +118,8 @@ def json_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parquet_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the record table with the record schema."""
-    return load(spark, data_dir, "cars")
+    """Load the record table, checking that it has the record columns."""
+    return read_records(spark, table_path(data_dir, "cars"))
 
 
 def jsonl_sink(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -105,7 +105,7 @@ def vary_filters(cars: DataFrame, preferences: Preferences = FAMILY_HATCHBACK) -
 
     original = materialize(top_cars(cars, preferences).select(*cars.columns), "original")
     floor = F.expr(f"IF(count(*) = {preferences.top}, min(score), NULL) AS floor")
-    floors = F.broadcast(scored(original).groupBy("clause").agg(floor))
+    floors = F.broadcast(scored(original).groupBy("clause").agg(floor))  # One row per clause.
     contenders = scored(cars).join(floors, "clause", "left").where("floor IS NULL OR score >= floor")
     summary = (
         top_per_group(contenders, ["clause"], ranking_order(), preferences.top)

@@ -8,12 +8,12 @@ from carsift.plans.files import convert_to_parquet, crawl_files
 from carsift.preferences import FAMILY_HATCHBACK, Preferences
 from carsift.sources.folders import scratch_path
 from carsift.sources.published import VersionedTable
-from carsift.sources.tables import read_table, table_path
+from carsift.sources.tables import read_records, table_path
 
 
 def rank_table(spark: SparkSession, records: str, preferences: Preferences = FAMILY_HATCHBACK) -> DataFrame:
     """The buyer's report from the Parquet record table at ``records``."""
-    return rank_report(read_table(spark, records, "cars"), preferences)
+    return rank_report(read_records(spark, records), preferences)
 
 
 def rank_json(spark: SparkSession, source: str, target: str, preferences: Preferences = FAMILY_HATCHBACK) -> DataFrame:

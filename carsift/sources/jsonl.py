@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from carsift.functions.sql import all_of, listed, literal, quoted
-from carsift.schema import JSON_KEYS, RECORD_COLUMNS, RECORD_TYPES
+from carsift.schema import JSON_KEYS, RECORD_COLUMNS, RECORD_SCHEMA, RECORD_TYPES
 from carsift.sources.published import VersionedTable, current_files, marked_writer
 
 GOOD = "line_class = 'good'"
@@ -89,11 +89,8 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         WHEN json_text RLIKE {_BLANK} THEN 'blank'
         ELSE 'broken' END"""
     classified = _add_once(with_json_object(lines, _UNTYPED_RECORD), line_class, "line_class")
-    return classified.selectExpr(
-        *map(quoted, lines.columns),
-        "line_class",
-        *(f"IF({GOOD}, try_cast({values[name]} AS {kind}), NULL) AS {name}" for name, kind in RECORD_TYPES.items()),
-    )
+    record = f"inline(array(try_cast(IF({GOOD}, object, NULL) AS struct<{RECORD_SCHEMA}>)))"
+    return classified.selectExpr(*map(quoted, lines.columns), "line_class", record)
 
 
 def _fits(value: str, column_type: str) -> str:

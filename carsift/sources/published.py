@@ -42,6 +42,10 @@ class _NumberedFolders:
         """The finished folder with this number, if there is one."""
         return dict(self._newest_first(pattern=f"v{number:08d}-*")).get(number)
 
+    def read_number(self, number: int) -> DataFrame:
+        """The rows written under this number."""
+        return self._read(self.folder_of(number))
+
     def new_folder(self, number: int | None = None) -> str:
         """An unused folder for ``number``, by default the next one."""
         number = self.last_number() + 1 if number is None else number
@@ -89,10 +93,6 @@ class AppendTable(_NumberedFolders):
         """Add batch ``number``, unless it is already there. Returns the batch as stored."""
         return self._read(self.folder_of(number) or self._write(frame, number))
 
-    def read_batch(self, number: int) -> DataFrame:
-        """The rows of one batch."""
-        return self._read(self.folder_of(number))
-
     def read(self, after: int = -1, up_to: float = math.inf) -> DataFrame:
         """The rows of the batches numbered above ``after`` and at most ``up_to``."""
         return self._read(*(folder for number, folder in self.finished(after).items() if number <= up_to))

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carsift.schema import TABLE_SCHEMAS
+from carsift.functions.sql import quoted
+from carsift.schema import RECORD_TYPES, TABLE_SCHEMAS
 from carsift.sources.folders import exists, total_bytes
 from carsift.sources.published import current_files
 
@@ -33,6 +34,20 @@ def read_table(spark: SparkSession, location: str, name: str, spread: bool = Fal
     return table
 
 
+def read_records(spark: SparkSession, location: str) -> DataFrame:
+    """Read a record table of any origin, as the record columns.
+
+    Its columns may be named with hyphens, as in the JSON files, and have inferred types. A column
+    that is missing is an error, since a null would fail the filters and leave an empty report.
+    """
+    table = spark.read.parquet(current_files(spark, location))
+    stored_as = {name.replace("-", "_"): quoted(name) for name in table.columns}
+    missing = [name for name in RECORD_TYPES if name not in stored_as]
+    if missing:
+        raise ValueError(f"{location} lacks the record columns {', '.join(missing)}.")
+    return table.selectExpr(*(f"try_cast({stored_as[name]} AS {to}) AS {name}" for name, to in RECORD_TYPES.items()))
+
+
 def load(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
     """Read the table ``name`` from a folder of input tables."""
     return read_table(spark, table_path(data_dir, name), name, spread)

@@ -78,7 +78,7 @@ class LiveRecords(StreamJob):
         fetched = self._newest(_engine_page_fetches(batch).select("url", *FETCH_ORDER, "html"))
         arrived = self.pages.add(page_values(fetched).withColumn("engine", engine_key()), number)
         touched = broadcast_if_small(arrived.select("engine"))
-        pages = materialize(self.pages.read(lambda rows: rows.join(touched, "engine", "left_semi")), "pages")
+        pages = materialize(self.pages.read(number, lambda rows: rows.join(touched, "engine", "left_semi")), "pages")
         engines = join_pages(engines_at(pages.select("url")), pages, carry=["fetched_at"])
         as_of = f"greatest({listed(f'{kind}_fetched_at' for kind in _KINDS)}) AS as_of"
         complete = engines.where(all_of(f"{kind}_found" for kind in _KINDS))
@@ -107,7 +107,7 @@ class VisitPairing(StreamJob):
         arrived = self.fetches.add(slim, number)
         first, last = arrived.agg(*exprs(*_TIME_SPAN)).first()
         span = self._patience // timedelta(microseconds=1)
-        nearby = self.fetches.read().where(_fetched_between(first - span, last + span))
+        nearby = self.fetches.read(up_to=number).where(_fetched_between(first - span, last + span))
         touched = arrived.select("engine").distinct()
         related = join_lookup(nearby, touched, ["engine"], "left_semi", fits_broadcast(arrived))
         visits = pair_visits(related, self._patience).where(_fetched_between(first - span, last))

@@ -69,10 +69,10 @@ class LiveReport(StreamJob):
     def process(self, batch: DataFrame, number: int) -> None:
         arrived = self.records.add(self._newest(line_records(batch)), number)
         touched = broadcast_if_small(arrived.select("url"))
-        current = self.records.read(lambda rows: rows.join(touched, "url", "left_semi"))
+        current = self.records.read(number, lambda rows: rows.join(touched, "url", "left_semi"))
         passing = apply_clauses(current, self._preferences.clauses).select(*RECORD_COLUMNS)
         if number > 0:
-            passing = self.shortlist.read().join(touched, "url", "left_anti").unionByName(passing)
+            passing = self.shortlist.read_number(number - 1).join(touched, "url", "left_anti").unionByName(passing)
         self.report.publish(rank_report(self.shortlist.publish(passing, number), self._preferences), number)
 
     def result(self) -> DataFrame:

@@ -36,7 +36,7 @@ class StateTable:
             self._merged.append(self._resolve(self._rows(number - self._span(number), number)), number)
         return stored
 
-    def read(self, narrow: Transform = _unchanged, up_to: int | None = None) -> DataFrame:
+    def read(self, up_to: int | None = None, narrow: Transform = _unchanged) -> DataFrame:
         """The table as of batch ``up_to``, by default the last.
 
         ``narrow`` may select whole keys before the merge shuffles them.
@@ -55,6 +55,6 @@ class StateTable:
         parts = []
         while number > after:
             merged = self._span(number) > 1 and self._merged.folder_of(number)
-            parts.append((self._merged if merged else self._batches).read_batch(number))
+            parts.append((self._merged if merged else self._batches).read_number(number))
             number -= self._span(number) if merged else 1
         return reduce(DataFrame.unionByName, parts)

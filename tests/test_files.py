@@ -7,11 +7,12 @@ import pytest
 from pyspark.errors import AnalysisException, PySparkException
 
 from carsift.plans.files import audit_files, convert_to_parquet, infer_json_keys, json_scan, jsonl_sink
-from carsift.schema import JSON_KEYS
+from carsift.schema import JSON_KEYS, RECORD_TYPES
 from carsift.sources.folders import exists, materialize, scratch_path, scratch_scope
 from carsift.sources.jsonl import classify_lines
 from carsift.sources.published import AppendTable, VersionedTable
-from tests.samples import line
+from carsift.sources.tables import read_records
+from tests.samples import car, json_of, line
 from tests.support import arrow_table, assert_same_rows, frame, rows_of, run_sql, write_tables
 
 LINE_CLASSES = {
@@ -90,6 +91,17 @@ def test_conversion_leaves_an_existing_target_untouched(spark, tmp_path):
     assert rows_of(spark.read.parquet(target)) == [("manual", 2010)]
 
 
+def test_a_record_table_may_have_hyphenated_names_and_inferred_types(spark, tmp_path):
+    (tmp_path / "lines.json").write_text(json_of(car()))
+    inferred = spark.read.json(str(tmp_path / "lines.json"))
+    inferred.write.parquet(str(tmp_path / "whole"))
+    inferred.drop("fuel-avg").write.parquet(str(tmp_path / "partial"))
+    records = read_records(spark, str(tmp_path / "whole"))
+    assert dict(records.dtypes) == RECORD_TYPES and records.first().asDict() == car()
+    with pytest.raises(ValueError, match="fuel_avg"):
+        read_records(spark, str(tmp_path / "partial"))
+
+
 def test_audit_quarantines_bad_lines(spark, tmp_path):
     audit_files(lines_of(spark, ["{}", '{"hp": "x"}', "{", ""]), str(tmp_path))
     quarantined = VersionedTable(spark, str(tmp_path)).read().select("line_id", "line_class", "json_text")
