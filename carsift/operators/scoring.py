@@ -106,11 +106,11 @@ def add_score(points: DataFrame, terms: Sequence[Term] = FAMILY_HATCHBACK.terms,
 def score_shortlist(
     cars: DataFrame, preferences: Preferences = FAMILY_HATCHBACK, within: Sequence[str] = ()
 ) -> DataFrame:
-    """The cars that pass the filters, with a ``score`` relative to each other.
+    """The cars that meet the buyer's requirements, with a ``score`` relative to each other.
 
     With ``within``, each group is a shortlist of its own, whose size is added as ``population``.
     """
-    shortlist, criteria = apply_clauses(cars, preferences.clauses), preferences.scored_criteria
+    shortlist, criteria = apply_clauses(cars, preferences.requirements), preferences.scored_criteria
     points = award_points_within(shortlist, criteria, within) if within else award_points(shortlist, criteria)
     return add_score(points, preferences.terms).drop(*(f"{criterion.name}_s" for criterion in criteria))
 

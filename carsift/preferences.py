@@ -151,6 +151,11 @@ class Preferences:
         used = {name for term in self.terms for name in (term.criterion, term.confidence)}
         return [criterion for criterion in self.criteria if criterion.name in used]
 
+    @property
+    def requirements(self) -> list[Clause]:
+        """What a car must meet to be ranked: the clauses, and a value for all that the score uses."""
+        return [*self.clauses, *(Present(criterion.name) for criterion in self.scored_criteria)]
+
     def attainable_scores(self) -> list[float]:
         """Every double that the terms can add up to, in ascending order."""
         scales = {criterion.name: criterion.scale for criterion in self.criteria}

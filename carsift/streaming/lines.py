@@ -70,7 +70,7 @@ class LiveReport(StreamJob):
         arrived = self.records.add(self._newest(line_records(batch)), number)
         touched = broadcast_if_small(arrived.select("url"))
         current = self.records.read(number, lambda rows: rows.join(touched, "url", "left_semi"))
-        passing = apply_clauses(current, self._preferences.clauses).select(*RECORD_COLUMNS)
+        passing = apply_clauses(current, self._preferences.requirements).select(*RECORD_COLUMNS)
         if number > 0:
             passing = self.shortlist.read_number(number - 1).join(touched, "url", "left_anti").unionByName(passing)
         self.report.publish(rank_report(self.shortlist.publish(passing, number), self._preferences), number)
@@ -99,7 +99,7 @@ class ArrivalScoring(StreamJob):
         self._places = standards.selectExpr("inline(places)")
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        passing = apply_clauses(classify_lines(stream).where(GOOD), self._preferences.clauses)
+        passing = apply_clauses(classify_lines(stream).where(GOOD), self._preferences.requirements)
         points = award_points(passing, self._preferences.scored_criteria, self._cuts)
         placed = add_score(points, self._preferences.terms).join(F.broadcast(self._places), "score")
         scored = placed.select("line_id", "url", "score", "would_rank")
@@ -111,7 +111,8 @@ class ArrivalScoring(StreamJob):
 
     def _measure(self, baseline: DataFrame) -> DataFrame:
         """The standards as one row. Its size depends on the scales and terms, not on the baseline."""
-        shortlist, criteria = apply_clauses(baseline, self._preferences.clauses), self._preferences.scored_criteria
+        shortlist = apply_clauses(baseline, self._preferences.requirements)
+        criteria = self._preferences.scored_criteria
         cuts = find_cuts(shortlist, criteria)
         scored = add_score(award_points(shortlist, criteria, cuts), self._preferences.terms)
         counts = dict(sorted(scored.groupBy("score").count().collect()))

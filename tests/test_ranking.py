@@ -103,6 +103,12 @@ def test_other_preferences(spark):
     assert [(row.name, row.score) for row in report.collect()] == [("D", "3.00"), ("C", "2.50")]
 
 
+def test_a_missing_value_earns_no_place(spark):
+    cars = [car(name="Unknown consumption", fuel_avg=None), car(name="Unknown top speed", vmax=None)]
+    report = rank_report(frame(spark, cars, "cars"), replace(FAMILY_HATCHBACK, clauses=()))
+    assert [row.name for row in report.collect()] == ["Unknown top speed"]
+
+
 def test_a_term_needs_its_criterion():
     with pytest.raises(ValueError, match="hp"):
         replace(FAMILY_HATCHBACK, terms=(Term("hp"),))
