@@ -1,16 +1,17 @@
 """The few file-system calls the jobs need, on any storage that Spark can reach."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from functools import cache
+from functools import cache, wraps
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
@@ -63,9 +64,7 @@ def materialize(frame: DataFrame, label: str = "step") -> DataFrame:
     The result survives the loss of executors, has no lineage, and has a size that Spark knows
     when it plans joins.
     """
-    path = scratch_path(frame.sparkSession, label)
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    return _store(frame, scratch_path(frame.sparkSession, label))
 
 
 def materialize_measured(frame: DataFrame, label: str, *aggregates: str) -> tuple:
@@ -76,6 +75,39 @@ def materialize_measured(frame: DataFrame, label: str, *aggregates: str) -> tupl
     return stored, *(observation.get[f"metric_{index}"] for index in range(len(metrics)))
 
 
+def stored_step(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a function whose first argument is a DataFrame leave nothing on disk but its stored result.
+
+    The shuffle files of each of its jobs go when that job ends, and its scratch tables when it returns.
+    """
+
+    @wraps(step)
+    def run(frame: DataFrame, *arguments, **options) -> DataFrame:
+        spark = frame.sparkSession
+        path = scratch_path(spark, step.__name__.strip("_"))
+        with scratch_scope(spark), short_lived_shuffles(spark):
+            return _store(step(frame, *arguments, **options), path)
+
+    return run
+
+
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop the shuffle files of each job in this block at once, not at some garbage collection."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        if before != "true":
+            spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+
+
+def _store(frame: DataFrame, path: str) -> DataFrame:
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()

@@ -20,17 +20,23 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, location: str, name: str, spread: bool = False) -> DataFrame:
     """Read Parquet files, or a table that this library published, as the input table ``name``.
 
-    Ask for ``spread`` before costly work per row, such as parsing. A table too small to give
-    every core a split is then dealt out by its first column; a larger one is not shuffled.
+    Ask for ``spread`` before costly work per row, such as parsing.
     """
     location = current_files(spark, location)
     table = spark.read.schema(TABLE_SCHEMAS[name]).parquet(location)
-    if not spread:
-        return table
+    return spread_if_small(table, location) if spread else table
+
+
+def spread_if_small(table: DataFrame, location: str) -> DataFrame:
+    """Deal a table out by its first column if it is too small to give every core a split.
+
+    A larger table is not shuffled, and its files are not listed.
+    """
+    spark = table.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    few_files = len(table.inputFiles()) < cores and exists(spark, location)
-    if few_files and total_bytes(spark, location) < cores * _SMALLEST_SPLIT_BYTES:
-        return table.repartition(cores, table.columns[0])
+    small = exists(spark, location) and total_bytes(spark, location) < cores * _SMALLEST_SPLIT_BYTES
+    if small and len(table.inputFiles()) < cores:
+        return table.repartition(cores, quoted(table.columns[0]))
     return table
 
 
