@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from carsift.functions.sql import listed, quoted
 from carsift.session import shuffle_partitions
+from carsift.sources.folders import materialize
 
 BROADCAST_ROWS_SETTING = "spark.carsift.broadcastRows"
 _DEFAULT_BROADCAST_ROWS = 250_000
@@ -14,6 +15,9 @@ _DEFAULT_BROADCAST_ROWS = 250_000
 # A key with this share of the rows is salted. Milder skew is left to adaptive execution.
 _HOT_SHARE = 0.005
 
+# A key filter has at most 32 MB of bits. That lets 3% of other keys pass at 30 million keys, and 30% at 100 million.
+_FILTER_WORDS = 1 << 22
+
 
 def broadcast_rows(spark: SparkSession) -> int:
     """The most rows that the library will broadcast."""
@@ -71,3 +75,34 @@ def not_in(rows: DataFrame, table: DataFrame, key: Sequence[str]) -> DataFrame:
     if few:
         known = known.join(F.broadcast(rows.select(*key)), list(key), "left_semi")
     return join_lookup(rows, known, key, "left_anti", small=few)
+
+
+class KeyFilter:
+    """A Bloom filter of bounded size over the one column of ``keys``, which is computed twice.
+
+    It tells in the task that scans a row whether the row's key may be among them, so that only
+    those rows need a shuffle. It never misses a key; with more keys it only lets more others pass.
+    """
+
+    def __init__(self, keys: DataFrame):
+        self._slots = min(keys.count() // 2 + 1, _FILTER_WORDS)
+        slot, bits = self._probe(quoted(keys.columns[0]))
+        words = keys.groupBy(F.expr(f"{slot} AS filter_slot")).agg(F.expr(f"bit_or({bits}) AS filter_bits"))
+        self._words = materialize(words, "key-filter")
+
+    def possible(self, rows: DataFrame, key: str) -> DataFrame:
+        """The rows whose ``key``, an expression of the keys' type, may be one of the keys."""
+        return self._select(rows, key, True)
+
+    def impossible(self, rows: DataFrame, key: str) -> DataFrame:
+        """All other rows."""
+        return self._select(rows, key, False)
+
+    def _select(self, rows: DataFrame, key: str, passing: bool) -> DataFrame:
+        slot, bits = self._probe(key)
+        passes = F.expr(f"{slot} = filter_slot AND ({bits}) & ~filter_bits = 0")
+        return rows.join(F.broadcast(self._words), passes, "left_semi" if passing else "left_anti")
+
+    def _probe(self, key: str) -> tuple[str, str]:
+        bits = " | ".join(f"shiftleft(1L, shiftright(hash({key}), {shift}))" for shift in (0, 6, 12))
+        return f"pmod(xxhash64({key}), {self._slots})", bits

@@ -3,6 +3,7 @@
 import importlib
 import importlib.util
 import os
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -53,8 +54,8 @@ def run_sql(sql, data_dir):
     """Run DuckDB SQL over a folder of input tables."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for name in TABLE_SCHEMAS:
-            connection.read_parquet(os.path.join(data_dir, f"{name}.parquet")).create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(path)).create_view(path.stem)
         return connection.sql(sql).to_arrow_table()
 
 
