@@ -49,7 +49,7 @@ def text_blocks(batches: Batches, size: int = BLOCK_BYTES, row_bytes: int = 64)
     Each row counts for ``row_bytes`` more than its data. A longer text is a block of its own.
     """
     for batch in batches:
-        lengths = pc.binary_length(batch["data"]).to_numpy().astype(np.int64) + row_bytes
+        lengths = pc.binary_length(batch["data"]).fill_null(0).to_numpy().astype(np.int64) + row_bytes
         alone = np.where(lengths > size, np.arange(len(lengths)), -1)
         for start, end in pairwise([*run_starts(np.cumsum(lengths) // size, alone), len(batch)]):
             yield batch.slice(start, end - start)

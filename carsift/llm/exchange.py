@@ -9,7 +9,7 @@ import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import groupby
+from itertools import chain, groupby
 from operator import itemgetter
 
 import numpy as np
@@ -22,9 +22,10 @@ from carsift.llm.arrays import run_starts, scrambled
 from carsift.llm.corpus import Batches
 from carsift.session import shuffle_partitions
 
-PARCELS = "shard bigint, parcel binary"
+PARCELS = "shard bigint, kind int, parcel binary"
 SHARD_RECORDS = 600_000
 FAN_OUT = 2048
+FIRST_FIELD = itemgetter(0)
 
 Records = np.ndarray
 Key = Callable[[Records], np.ndarray]
@@ -32,7 +33,10 @@ Key = Callable[[Records], np.ndarray]
 
 @dataclass(frozen=True)
 class Exchange:
-    """A shuffle that brings records with equal ``key`` to one of ``shards``, which ``tasks`` share.
+    """A shuffle that brings records with equal keys to one of ``shards``, which ``tasks`` share.
+
+    Several kinds of record, numbered from 0 and each with its own of the ``keys``, may travel
+    together. A shard receives them in order of kind.
 
     A block is never cut into more than ``fan_out`` parcels, as tiny ones would not compress. With
     more shards than that, parcels are addressed to ranges of shards and cut again on the way.
@@ -40,29 +44,28 @@ class Exchange:
 
     shards: int
     tasks: int
-    key: Key
+    keys: tuple[Key, ...]
     fan_out: int
 
-    def send(self, records: Records, hop: int = 0) -> pa.RecordBatch:
+    def send(self, records: Records, kind: int = 0, hop: int = 0) -> pa.RecordBatch:
         """In a task: the parcels for a block of records, whose order they keep."""
-        shards = scrambled(self.key(records)) % np.uint64(self.shards) // np.uint64(self._spans()[hop])
+        shards = scrambled(self.keys[kind](records)) % np.uint64(self.shards) // np.uint64(self._spans()[hop])
         order = np.argsort(shards.astype(np.uint16), kind="stable")
         starts = run_starts(shards[order])
         parts = np.split(records.take(order, axis=1), starts, axis=1)[1:]
-        return parcel_batch(shards[order[starts]].tolist(), parts)
+        return parcel_batch(shards[order[starts]].tolist(), kind, parts)
 
     def deliver(self, parcels: DataFrame, resident: DataFrame | None = None) -> DataFrame:
-        """Shuffle sent parcels for ``received``. Those ``resident`` in a shard already come before the others."""
-        tasks, spans = self.tasks, self._spans()
+        """Shuffle sent parcels for ``received``, along with ``resident`` ones that a shard wrote for itself."""
+        spans = self._spans()
         for hop in range(1, len(spans)):
-            lane = F.spark_partition_id() % math.ceil(4 * tasks * spans[hop - 1] / self.shards)
-            relays = parcels.withColumn("lane", lane).repartition(tasks, "shard", "lane").drop("lane")
-            parcels = relays.sortWithinPartitions("shard").mapInArrow(partial(self._relay, hop), PARCELS)
-        parcels = parcels.withColumn("sent", F.lit(True))
+            lane = F.spark_partition_id() % math.ceil(4 * self.tasks * spans[hop - 1] / self.shards)
+            relays = parcels.withColumn("lane", lane).repartition(self.tasks, "shard", "lane").drop("lane")
+            parcels = relays.sortWithinPartitions("shard", "kind").mapInArrow(partial(self._relay, hop), PARCELS)
         if resident is not None:
-            parcels = parcels.union(resident.withColumn("sent", F.lit(False)))
-        placed = parcels.repartitionById(tasks, (F.col("shard") % tasks).cast("int"))
-        return placed.sortWithinPartitions("shard", "sent").drop("sent")
+            parcels = parcels.union(resident)
+        placed = parcels.repartitionById(self.tasks, (F.col("shard") % self.tasks).cast("int"))
+        return placed.sortWithinPartitions("shard", "kind")
 
     def _spans(self) -> list[int]:
         hops = max(1, math.ceil(math.log(self.shards, self.fan_out)))
@@ -70,29 +73,33 @@ class Exchange:
         return [width**hop for hop in reversed(range(hops))]
 
     def _relay(self, hop: int, batches: Batches) -> Iterator[pa.RecordBatch]:
-        for _, chunks in received(batches):
+        for (_, kind), chunks in received(batches):
             for records in chunks:
-                yield self.send(records, hop)
+                yield self.send(records, kind, hop)
 
 
-def exchange_for(spark: SparkSession, records: int, key: Key = itemgetter(0)) -> Exchange:
-    """An exchange with enough shards for so many records. By default the key is their first field."""
+def exchange_for(spark: SparkSession, records: int, keys: tuple[Key, ...] = (FIRST_FIELD,)) -> Exchange:
+    """An exchange with enough shards for so many records, and equally many for every task."""
     tasks = shuffle_partitions(spark)
-    return Exchange(tasks * max(1, math.ceil(records / SHARD_RECORDS / tasks)), tasks, key, FAN_OUT)
+    return Exchange(tasks * max(1, math.ceil(records / SHARD_RECORDS / tasks)), tasks, keys, FAN_OUT)
 
 
-def parcel_batch(shards: list[int], parts: Iterable[Records]) -> pa.RecordBatch:
+def parcel_batch(shards: list[int], kind: int, parts: Iterable[Records]) -> pa.RecordBatch:
     """Rows of the ``PARCELS`` schema."""
     compressor = zstandard.ZstdCompressor(level=1)
-    parcels = pa.array([_pack(records, compressor) for records in parts], pa.binary())
-    return pa.record_batch([pa.array(shards, pa.int64()), parcels], ["shard", "parcel"])
+    columns = {
+        "shard": pa.array(shards, pa.int64()),
+        "kind": pa.array([kind] * len(shards), pa.int32()),
+        "parcel": pa.array([_pack(records, compressor) for records in parts], pa.binary()),
+    }
+    return pa.record_batch(columns)
 
 
-def received(batches: Batches) -> Iterator[tuple[int, Iterator[Records]]]:
-    """In a task: each shard with its records, in chunks of bounded size and one number of fields."""
-    rows = (row for batch in batches for row in zip(batch["shard"].to_pylist(), batch["parcel"]))
-    for shard, parcels in groupby(rows, itemgetter(0)):
-        yield shard, _chunks(_unpack(parcel.as_py()) for _, parcel in parcels)
+def received(batches: Batches) -> Iterator[tuple[tuple[int, int], Iterator[Records]]]:
+    """In a task: each shard and kind with its records, in chunks of bounded size."""
+    rows = (row for batch in batches for row in zip(*batch.columns))
+    for address, parcels in groupby(rows, lambda row: (row[0].as_py(), row[1].as_py())):
+        yield address, _chunks(_unpack(parcel.as_py()) for _, _, parcel in parcels)
 
 
 def combined(chunks: Iterator[Records], combine: Callable[[Records], Records]) -> Records:
@@ -104,17 +111,14 @@ def combined(chunks: Iterator[Records], combine: Callable[[Records], Records]) -
 
 
 def _chunks(parcels: Iterator[Records]) -> Iterator[Records]:
-    for _, alike in groupby(parcels, len):
-        held, size = [], 0
-        for records in alike:
+    held, size = [], 0
+    for records in chain(parcels, [None]):
+        if held and (records is None or size >= SHARD_RECORDS):
+            chunk, held, size = np.hstack(held), [], 0
+            yield chunk
+        if records is not None:
             held.append(records)
             size += records.shape[1]
-            if size >= SHARD_RECORDS:
-                chunk, held, size = np.hstack(held), [], 0
-                yield chunk
-        if held:
-            chunk, held = np.hstack(held), []
-            yield chunk
 
 
 def _pack(records: Records, compressor: zstandard.ZstdCompressor) -> bytes:

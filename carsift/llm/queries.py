@@ -1,12 +1,24 @@
 """Each corpus operator applied to its whole table, with a result that is easy to compare between runs."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from carsift.llm.bit_sliced_search import build_index, quantise, search
 from carsift.llm.corpus import held_out, load_table
+from carsift.llm.decontamination import find_contamination
 from carsift.llm.language_id import identify_languages, learn_languages
+from carsift.llm.line_dedup import remove_duplicate_lines
+from carsift.llm.packing import pack_pieces
+from carsift.llm.pii import replace_personal_data
 from carsift.llm.simhash import near_duplicate_groups
 from carsift.llm.substring_dedup import remove_repeated_passages
 from carsift.llm.suffix_dedup import remove_repeated_strings
+from carsift.llm.suffix_tree_model import score_texts, train_suffix_tree
+from carsift.llm.tokenization import default_tokenizer, tokenize_pieces
+
+SURROGATE_KEY_SETTING = "spark.carsift.surrogateSecret"
+# Anyone can read this key, so it makes trial runs repeatable and protects nothing.
+_TRIAL_KEY = "carsift trial key"
 
 _REMOVED = "aggregate(removed, 0L, (total, span) -> total + span.end - span.start) AS n_removed"
 
@@ -18,6 +30,25 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.selectExpr("doc_id", "n_words", _REMOVED, f"sha2({single_spaced}, 256) AS kept_sha256")
 
 
+def pii_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with surrogates for its personal data. Set ``spark.carsift.surrogateSecret`` for real use."""
+    key = spark.conf.get(SURROGATE_KEY_SETTING, _TRIAL_KEY).encode()
+    rewritten = replace_personal_data(load_table(spark, data_dir, "documents"), key)
+    return rewritten.selectExpr("doc_id", "text", "BIGINT(size(replaced)) AS n_replaced", "replaced")
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document and benchmark item where the document holds 80% of the item's 5-word shingles."""
+    docs, benchmark = (load_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return find_contamination(docs, benchmark, shingle=5, threshold=0.8)
+
+
+def exact_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every hundredth embedding, the ten others with the highest quantised inner product."""
+    rows = quantise(load_table(spark, data_dir, "embeddings"), scale=1024)
+    return search(build_index(rows), rows.where("vec_id % 100 = 0"), k=10)
+
+
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its SimHash of 4-word shingles and its group of near duplicates within four bits."""
     groups = near_duplicate_groups(load_table(spark, data_dir, "documents"), shingle=4, max_distance=4)
@@ -31,6 +62,26 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     return predicted.select("doc_id", held_out(3).alias("held_out"), "lang_pred", "score")
 
 
+def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The place of every piece of every document in sequences of 2,048 tokens, with a checksum of its ids."""
+    pieces = tokenize_pieces(load_table(spark, data_dir, "documents"), default_tokenizer(), capacity=2048, end_id=0)
+    return pack_pieces(pieces.selectExpr("* EXCEPT (ids)", "crc32(ids) AS ids_crc32"), capacity=2048)
+
+
+def suffix_tree_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log probability of every document, under a suffix tree learned from four fifths of them."""
+    docs = load_table(spark, data_dir, "documents")
+    model = train_suffix_tree(docs.where(~held_out(5)))
+    train_tokens = F.lit(model.train_tokens).cast("bigint").alias("train_tokens")
+    scores = score_texts(docs, model)
+    return scores.select("doc_id", held_out(5).alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score")
+
+
+def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that are within two edits of an earlier line."""
+    return remove_duplicate_lines(load_table(spark, data_dir, "documents").select("doc_id", "text"), max_edits=2)
+
+
 def suffix_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the bytes lost to repeated strings of 400 bytes, and a digest of those that stay."""
     cleaned = remove_repeated_strings(load_table(spark, data_dir, "documents"), threshold=400)
