@@ -2,13 +2,15 @@
 
 This is the only per-page Python in the library. It knows nothing of fields, labels or numbers:
 it reports candidate elements, and Spark decides what they mean. Like a browser it accepts any
-case and quoting, closes unclosed tags, and sees no elements in comments and scripts. Unlike one
-it does not reopen misnested formatting tags or move stray content out of tables.
+case and quoting, closes unclosed tags, and sees no elements in comments, scripts and templates.
+Unlike one it reopens no misnested tag other than a link, and does not move stray content out of tables.
 
 The module is shipped to executors by value, so it may import the standard library only.
 """
 
 import re
+from bisect import bisect_left
+from collections import defaultdict
 from collections.abc import Sequence
 from functools import lru_cache
 from html import unescape
@@ -19,7 +21,10 @@ from typing import NamedTuple
 
 # Element categories of the HTML standard.
 _RAW_TEXT = ("script", "style", "title", "textarea", "iframe", "noembed", "noframes", "xmp")
-_CHILDLESS = frozenset([*_RAW_TEXT, *"area base br col embed hr img input link meta param source track wbr".split()])
+_PLAIN_TEXT = ("textarea", "xmp")
+_FOREIGN = ("svg", "math")
+_VOID = "area base br col embed hr img input link meta param source track wbr".split()
+_CHILDLESS = frozenset([*_RAW_TEXT, *_VOID, "template"]).difference(_PLAIN_TEXT)
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _TABLE_PARTS = frozenset("caption tbody td tfoot th thead tr".split())
 _BLOCKS = _HEADINGS | _TABLE_PARTS | frozenset(
@@ -51,6 +56,8 @@ _MARKUP = re.compile(
     + rf"/?[a-z]{_ATTRIBUTES}>?|!--(?:-?>|.*?(?:--!?>|\Z))|[!?/][^>]*>?))",
     re.ASCII | re.DOTALL | re.IGNORECASE,
 )
+_OPENING = re.compile("<[a-zA-Z!?/]")
+_NEEDS_CONTEXT = re.compile(f"<(?:{'|'.join([*_FOREIGN, *_PLAIN_TEXT, 'template'])})", re.ASCII | re.IGNORECASE)
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 _REFERENCE = re.compile(r"&(#?[0-9a-zA-Z]+[;=]?)")
 _WHITE_SPACE = re.compile(r"[ \t\n\f\r]+")
@@ -75,9 +82,11 @@ class Selector(NamedTuple):
         after: its previous sibling.
         label: its parent's previous sibling.
         attribute: report this attribute in place of the element's text.
+        caption: its next sibling, where the two are their parent's only children.
+        heading: its first child; only the text after that is reported.
 
-    The own text of ``label``, or else of ``after``, is reported with the element. The name ``*``
-    stands for any tag.
+    The own text of ``label``, or else of ``after``, ``caption`` or ``heading``, is reported with the
+    element. The name ``*`` stands for any tag.
     """
 
     target: str
@@ -86,6 +95,8 @@ class Selector(NamedTuple):
     after: str | None = None
     label: str | None = None
     attribute: str | None = None
+    caption: str | None = None
+    heading: str | None = None
 
 
 class ElementFinder:
@@ -108,9 +119,10 @@ class ElementFinder:
     def find(self, html: str | None) -> list[list[tuple[int, str, str | None, str | None]]]:
         """Per selector, its elements in document order, as (order, tag, label, text)."""
         self._limit_memory(len(html or ""))
-        pieces = _MARKUP.split(html or "")
+        pieces = _split(html or "")
         tags = tuple(map(self._tag_of, pieces[1::2]))
-        located = self._template(tags) if len(tags) <= _LONGEST_TEMPLATE else self._locate(tags)
+        locate = self._template if len(tags) <= _LONGEST_TEMPLATE else self._locate
+        located = locate(tags, None) or locate(tags, tuple(map(bool, pieces[2::2])))
         pieces.append(" ")
         text_of = self._text_of
         return [
@@ -119,9 +131,9 @@ class ElementFinder:
                     start,
                     name,
                     label and text_of(label(pieces)),
-                    text_of(text(pieces)) if text else _attribute(pieces[start], selector.attribute),
+                    text_of(text(pieces)) if text else _attribute(pieces[source], selector.attribute),
                 )
-                for start, name, label, text in elements
+                for start, source, name, label, text in elements
             ]
             for selector, elements in zip(self._selectors, located)
         ]
@@ -142,17 +154,24 @@ class ElementFinder:
         answers_to = self._parts.intersection(["*", name, *[f"{name}.{word}" for word in classes]])
         return self._shared_tag(name, bool(parts[1]) and name != "br", frozenset(answers_to))
 
-    def _locate(self, tags: Sequence["_Tag"]) -> list[list[tuple]]:
-        """Per selector, each element's start and tag, and getters of the pieces of its label and text."""
-        elements, located = _build_tree(tags), []
+    def _locate(self, tags: Sequence["_Tag"], filled: Sequence[bool] | None) -> list[list[tuple]] | None:
+        """Per selector, each element's place, start tag and name, and getters of the pieces of its label and text.
+
+        ``filled`` tells after which tags there is text. That matters only to a page with an
+        unclosed link, for which the result is None without it.
+        """
+        tree, located = _Tree(tags, filled), []
+        if tree.reopened and filled is None:
+            return None
         for selector in self._selectors:
             located.append([])
-            for element in elements:
+            for element in tree.named:
                 if selector.target in element.tag.answers_to and _stands_as(element, selector):
-                    labelled_by = element.parent.previous if selector.label else selector.after and element.previous
+                    labelled_by = next((other for wanted, other in _labels(element, selector) if wanted), None)
                     label = labelled_by and itemgetter(*_own_pieces(labelled_by))
-                    text = None if selector.attribute else itemgetter(*_all_pieces(element, tags))
-                    located[-1].append((element.start, element.tag.opens, label, text))
+                    start = element.first_child.end if selector.heading else element.start
+                    text = None if selector.attribute else itemgetter(*tree.pieces(start, element.end))
+                    located[-1].append((element.start, element.source, element.tag.opens, label, text))
         return located
 
 
@@ -180,77 +199,133 @@ _NO_TAG = _Tag(None, False, frozenset())
 
 
 class _Element:
-    """A node of the tree, spanning the pieces from ``start`` to ``end``."""
+    """A node of the tree, spanning the pieces from ``start`` to ``end``, whose start tag is the piece ``source``."""
 
-    __slots__ = ("tag", "start", "end", "parent", "previous", "last_child")
+    __slots__ = ("tag", "source", "start", "end", "within", "parent", "previous", "first_child", "last_child")
 
-    def __init__(self, tag: _Tag, start: int, parent: "_Element | None", previous: "_Element | None"):
-        self.tag = tag
+    def __init__(self, tag: _Tag, source: int, start: int, parent: "_Element | None"):
+        self.tag, self.source, self.parent = tag, source, parent
         self.start = self.end = start
-        self.parent = parent
-        self.previous = previous
-        self.last_child = None
-
-
-def _build_tree(tags: Sequence[_Tag]) -> list[_Element]:
-    """Link up all elements, and return in document order those that some selector names."""
-    named, open_names = [], [""]
-    current, previous = _Element(_NO_TAG, -1, None, None), None
-    for at, tag in zip(count(1, 2), tags):
-        ended = 1 if tag.closes == open_names[-1] else tag.ends and _count_ended(open_names, tag.ends)
-        while ended:
-            ended -= 1
-            open_names.pop()
-            current.end, current.last_child = at, previous
-            current, previous = current.parent, current
-        if tag.opens:
-            previous = _Element(tag, at, current, previous)
-            if tag.answers_to:
-                named.append(previous)
-            if tag.opens not in _CHILDLESS:
-                open_names.append(tag.opens)
-                current, previous = previous, None
-    while current:
-        current.end, current.last_child = 2 * len(tags) + 1, previous
-        current, previous = current.parent, current
-    return named
-
-
-def _count_ended(open_names: list[str], ends: list[tuple]) -> int:
-    """How many of the innermost open elements a tag ends."""
-    kept = len(open_names)
-    for names, barriers in ends:
-        if names.isdisjoint(open_names):
-            continue
-        for depth in range(kept - 1, 0, -1):
-            if open_names[depth] in names:
+        self.previous = self.first_child = self.last_child = None
+        self.within = frozenset()
+        if parent:
+            self.within = parent.within | parent.tag.answers_to if parent.tag.answers_to else parent.within
+            self.previous, parent.first_child, parent.last_child = parent.last_child, parent.first_child or self, self
+
+
+class _Tree:
+    """The elements of a page. Those that some selector names are ``named``, in document order."""
+
+    def __init__(self, tags: Sequence[_Tag], filled: Sequence[bool] | None):
+        self.named, self.reopened, self._spaced = [], False, set()
+        self._stack, self._depths = [_Element(_NO_TAG, -1, -1, None)], defaultdict(list)
+        link = None
+        for at, tag in zip(count(1, 2), tags):
+            ended = 1 if tag.closes and tag.closes == self._stack[-1].tag.opens else self._count_ended(tag.ends)
+            self._close(ended, at)
+            if tag.spaced or (tag.closes == "p" and not ended):
+                self._spaced.add(at + 1)
+            if link and ((tag.opens or tag.closes) == "a" or (tag.opens or tag.closes) in _SCOPE):
+                link = None
+            # A link that another tag has ended goes on around the next inline element or text.
+            if link and tag.opens and tag.opens not in _BLOCKS and tag.opens not in _RAW_TEXT:
+                self._reopen(link, at)
+            if tag.opens:
+                opened = self._open(tag, at, at)
+                link = opened if tag.opens == "a" else link
+            if link and (filled is None or filled[at // 2]):
+                self._reopen(link, at)
+        self._close(len(self._stack) - 1, 2 * len(tags) + 1)
+
+    def pieces(self, start: int, end: int) -> list[int]:
+        """The places of the text pieces between two tags, with a space wherever a block starts."""
+        places = [_SPACE]
+        for place in range(start + 1, end, 2):
+            places += [_SPACE, place] if place in self._spaced else [place]
+        return places
+
+    def _open(self, tag: _Tag, source: int, at: int) -> _Element:
+        element = _Element(tag, source, at, self._stack[-1])
+        if tag.answers_to:
+            self.named.append(element)
+        if tag.opens not in _CHILDLESS:
+            self._depths[tag.opens].append(len(self._stack))
+            self._stack.append(element)
+        return element
+
+    def _reopen(self, link: _Element, at: int) -> None:
+        if not self._depths["a"]:
+            self.reopened = True
+            self._open(link.tag, link.source, at)
+
+    def _close(self, elements: int, at: int) -> None:
+        for _ in range(elements):
+            element = self._stack.pop()
+            element.end = at
+            self._depths[element.tag.opens].pop()
+
+    def _count_ended(self, ends: list[tuple]) -> int:
+        """How many of the innermost open elements a tag ends, in a time that does not depend on how many are open."""
+        kept = len(self._stack)
+        for names, barriers in ends:
+            depth = self._innermost(names, kept)
+            if depth and (depth == kept - 1 or depth >= self._innermost(barriers, kept)):
                 kept = depth
-                break
-            if open_names[depth] in barriers:
-                break
-    return len(open_names) - kept
+        return len(self._stack) - kept
 
+    def _innermost(self, names: frozenset, below: int) -> int:
+        innermost = 0
+        for name in names:
+            if (depths := self._depths.get(name)) and depths[0] < below:
+                innermost = max(innermost, depths[bisect_left(depths, below) - 1])
+        return innermost
 
-def _stands_as(element: _Element, selector: Selector) -> bool:
-    for wanted, neighbour in (
-        (selector.parent, element.parent),
-        (selector.after, element.previous),
+
+def _split(html: str) -> list[str]:
+    """A page's pieces, alternately text and markup.
+
+    A few elements change how their content is read. In SVG and MathML, ``/>`` ends an element and a
+    title is ordinary text. A text area holds nothing but text, and a template nothing of the page.
+    """
+    if not _NEEDS_CONTEXT.search(html):
+        return _MARKUP.split(html)
+    pieces, done, foreign, templates = [], 0, 0, 0
+    while opening := _OPENING.search(html, done):
+        tag = _TAG.match(html, opening.start())
+        name, step = (tag[2].lower(), -1 if tag[1] else 1) if tag else ("", 0)
+        if step > 0 and (foreign or name in _FOREIGN) and name not in _BLOCKS and tag[3].endswith("/"):
+            markup, end, step = [tag[0], "", f"</{name}>"], tag.end(), 0
+        elif foreign and name == "title":
+            markup, end = [tag[0]], tag.end()
+        else:
+            whole = _MARKUP.match(html, opening.start())
+            markup, end = [whole[0]], whole.end()
+            if step > 0 and name in _PLAIN_TEXT:
+                markup = [tag[0], re.sub(rf"(?i)</{name}[^>]*>?\Z", "", html[tag.end() : end]), f"</{name}>"]
+        if not templates:
+            pieces += [html[done : opening.start()], *markup]
+        done = end
+        foreign = max(foreign + step, 0) if name in _FOREIGN else foreign
+        templates = max(templates + step, 0) if name == "template" else templates
+    return [*pieces, "" if templates else html[done:]]
+
+
+def _labels(element: _Element, selector: Selector) -> tuple[tuple[str | None, _Element | None], ...]:
+    """The parts of a selector that can name a label, each with the element that stands there."""
+    last = element.parent.last_child
+    return (
         (selector.label, element.parent.previous),
-    ):
+        (selector.after, element.previous),
+        (selector.caption, last if last.previous is element and not element.previous else None),
+        (selector.heading, element.first_child),
+    )
+
+
+def _stands_as(element: _Element, selector: Selector) -> bool:
+    for wanted, neighbour in ((selector.parent, element.parent), *_labels(element, selector)):
         if wanted and not (neighbour and wanted in neighbour.tag.answers_to):
             return False
-    ancestor = element.parent
-    while selector.inside and ancestor and selector.inside not in ancestor.tag.answers_to:
-        ancestor = ancestor.parent
-    return ancestor is not None
-
-
-def _all_pieces(element: _Element, tags: Sequence[_Tag]) -> list[int]:
-    """The places of an element's text pieces, descendants included."""
-    places = [_SPACE]
-    for place in range(element.start + 1, element.end, 2):
-        places += [_SPACE, place] if tags[place // 2 - 1].spaced else [place]
-    return places
+    return not selector.inside or selector.inside in element.within
 
 
 def _own_pieces(element: _Element) -> list[int]:

@@ -1,7 +1,7 @@
 """From stored pages to matches, and from matches to typed values.
 
-Each page is parsed once, where it is read. The html is dropped in the same step, so it never
-reaches a shuffle.
+Each page is parsed once, where it is read. The html is dropped in the same step, so that later
+shuffles move only what was found in it.
 """
 
 import re

@@ -1,5 +1,6 @@
 """The page reader, on made-up and often deliberately broken markup."""
 
+import time
 from xml.etree import ElementTree
 
 import pytest
@@ -39,6 +40,11 @@ def texts(selector, html):
         ('<div class=box><a href=1></a><a href="2><b>', ["1"]),
         ("<div class=box><a href=1></a><a href=2", ["1"]),
         ("<div class=box><table><tr><td></div><a href=1></a></table></div><a href=2>", ["1"]),
+        ("<svg><title/><STYLE /><script href='x'/></svg><math><title/></math><div class=box><a href=1>", ["1"]),
+        ("<svg/><div class=box><a href=1></a><svg></svg><style/><a href=2></style><a href=3>", ["1", "3"]),
+        ("<div class=box><template><template></template></div><a href=1></template><a href=2>", ["2"]),
+        ("<div class=box><ul><li><a href=1>x<li>y</a><li>z<li><a href=2><li><b></b></ul>", ["1", "1", "2", "2"]),
+        ("<div class=box><table><td><a href=1>x<td>y</table>z", ["1"]),
     ],
 )
 def test_links_are_read_as_a_browser_would(html, hrefs):
@@ -55,6 +61,9 @@ def test_links_are_read_as_a_browser_would(html, hrefs):
         ("<h1>a<!-- b --><script>c</script>d &am<b></b>p;</h1>", ["ad &amp;"]),
         ("<h1>a<h2>b</h2><h1>c</h3>d<h1>e", ["a", "c", "e"]),
         ("<title><h1>a</h1></title><h1><b>b</h1>c", ["b"]),
+        ("<h1>a</p>b</h1><h1><p>c</p>d</h1>", ["a b", "cd"]),
+        ("<h1>a<TEXTAREA><b>&amp;</h1></textarea >c<template>d</template></h1>", ["a<b>&</h1>c"]),
+        ("<h1><svg><title>Icon </title><style>g {}</style><path/></svg>a</h1>", ["Icon a"]),
     ],
 )
 def test_text_of_an_element(html, expected):
@@ -85,6 +94,20 @@ def test_unclosed_cells_and_definitions_are_siblings():
     assert found(Selector("td", after="th"), "<table><tr><th>A<td>1<tr><th>B<td>2</table>") == [("A", "1"), ("B", "2")]
 
 
+def test_labels_before_bare_text_and_after_values():
+    assert found(Selector("li", heading="b"), "<li><b>A</b> 1 cm<sup>3</sup><li>2") == [("A", "1 cm3")]
+    assert found(Selector("b", caption="i"), "<p><b>1</b> <i>A</i><p><b>2</b><i>B</i><i>C</i>") == [("A", "1")]
+
+
+def test_time_is_linear_in_the_depth_of_nesting():
+    def seconds(depth):
+        html, started = "<p><object><div class=box>" + "<div><a href=x></a></b>" * depth, time.thread_time()
+        assert len(texts(LINKS, html)) == depth
+        return time.thread_time() - started
+
+    assert seconds(40_000) < 100 * seconds(2_000)
+
+
 def test_a_long_page_is_read_to_its_end():
     html = "<div class=box>" + "<p><span>filler <a href=x>y</a>" * 20_000 + "<a href=last>"
     assert texts(LINKS, html)[-2:] == ["x", "last"]
@@ -111,8 +134,9 @@ def test_well_formed_markup_agrees_with_an_xml_tree(html):
 
 
 _FRAGMENTS = "< > </ / = \" ' <!-- --> <script> </script> <div </div> <p> <li> <a &# & ; x class=v <span".split()
+_FRAGMENTS += "<svg> </svg> <title <title/> <textarea </textarea <template> </template> <a> </a> </p> <td>".split()
 
 
 @given(st.lists(st.sampled_from([*_FRAGMENTS, " ", "9" * 5000]), max_size=40).map("".join))
 def test_no_markup_makes_the_reader_fail(html):
-    ElementFinder([LINKS, VALUES, Selector("*", after="*")]).find(html)
+    ElementFinder([LINKS, VALUES, Selector("*", after="*"), Selector("*", heading="*")]).find(html)
