@@ -36,6 +36,7 @@ JSON_KEYS = {name: name.replace("_", "-") for name in RECORD_COLUMNS}
 
 TABLE_SCHEMAS = {
     "site_pages": "url string, brand string, fetched_at timestamp, html string",
+    "redesign_pages": "url string, brand string, fetched_at timestamp, html string",
     "page_fetches": (
         "fetch_id bigint, url string, fetched_at timestamp, logged_at timestamp, "
         "status int, redirect_to string, html string"

@@ -1,7 +1,7 @@
 """The few file-system calls the jobs need, on any storage that Spark can reach."""
 
 import tempfile
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache, wraps
@@ -34,6 +34,17 @@ def total_bytes(spark: SparkSession, location: str) -> int:
     return file_system.getContentSummary(path).getLength()
 
 
+def move_files(spark: SparkSession, names: Sequence[str], source: str, target: str) -> None:
+    """Move the named files from the folder ``source`` to the folder ``target``, overwriting none."""
+    file_system, folder = _resolve(spark, target)
+    if names:
+        file_system.mkdirs(folder)
+    for name in names:
+        old, new = (_resolve(spark, f"{parent}/{name}")[1] for parent in (source, target))
+        if file_system.exists(new) or not file_system.rename(old, new):
+            raise OSError(f"Could not move {name} from {source} to {target}.")
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path that all executors can reach and that lasts as long as the application.
 
@@ -58,13 +69,13 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         file_system.delete(path, True)
 
 
-def materialize(frame: DataFrame, label: str = "step") -> DataFrame:
+def materialize(frame: DataFrame, label: str = "step", split_by: str | None = None) -> DataFrame:
     """Compute ``frame`` once, into a Parquet table in the shared folder, and read it from there.
 
     The result survives the loss of executors, has no lineage, and has a size that Spark knows
-    when it plans joins.
+    when it plans joins. A filter on the column ``split_by`` then reads only its own files.
     """
-    return _store(frame, scratch_path(frame.sparkSession, label))
+    return _store(frame, scratch_path(frame.sparkSession, label), split_by)
 
 
 def materialize_measured(frame: DataFrame, label: str, *aggregates: str) -> tuple:
@@ -103,8 +114,8 @@ def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
             spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
 
 
-def _store(frame: DataFrame, path: str) -> DataFrame:
-    frame.write.parquet(path)
+def _store(frame: DataFrame, path: str, split_by: str | None = None) -> DataFrame:
+    frame.write.parquet(path, partitionBy=split_by)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 

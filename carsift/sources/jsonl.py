@@ -6,18 +6,24 @@ read as text and typed through VARIANT values, which keep each value's JSON type
 """
 
 from collections.abc import Sequence
+from datetime import UTC, datetime
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from carsift.functions.sql import all_of, listed, literal, quoted
 from carsift.schema import JSON_KEYS, RECORD_COLUMNS, RECORD_SCHEMA, RECORD_TYPES
-from carsift.sources.published import VersionedTable, current_files, marked_writer
+from carsift.sources.folders import exists, list_names, move_files
+from carsift.sources.published import marked_writer
 
 GOOD = "line_class = 'good'"
 REJECTED = "line_class IN ('broken', 'mistyped')"
 
 _FILE_SCHEMA = listed(f"{quoted(JSON_KEYS[name])} {kind}" for name, kind in RECORD_TYPES.items())
 _UNTYPED_RECORD = f"struct<{listed(f'{quoted(key)}: variant' for key in JSON_KEYS.values())}>"
+_RUNS, _MARKER, _PARTS = "_runs", "_SUCCESS", "part-*.json"
+_BYTE_ORDER_MARK = literal("\N{ZERO WIDTH NO-BREAK SPACE}")
 _BLANK = literal(r"\A[ \t]*\z")
 
 
@@ -28,15 +34,27 @@ def write_jsonl(records: DataFrame, folder: str) -> None:
 
 
 def publish_jsonl(records: DataFrame, location: str) -> str:
-    """Replace the JSON Lines output at ``location``, and return the folder of the new files."""
-    folder = VersionedTable(records.sparkSession, location).new_folder()
-    write_jsonl(records, folder)
-    return folder
+    """Replace the JSON Lines in the folder ``location``, so that any reader sees just these, and return it.
+
+    The new files are written aside and moved in once complete, so a failed run changes nothing. The
+    earlier ones are not deleted but moved below ``_runs``, which readers skip like every hidden name.
+    """
+    spark, run = records.sparkSession, f"{location}/{_RUNS}/_{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid4().hex[:8]}"
+    write_jsonl(records, f"{run}/new")
+    earlier = list_names(spark, f"{location}/{_MARKER}") + list_names(spark, f"{location}/{_PARTS}")
+    move_files(spark, earlier, location, f"{run}/superseded")
+    move_files(spark, [*list_names(spark, f"{run}/new/{_PARTS}"), _MARKER], f"{run}/new", location)
+    return location
+
+
+def is_published(spark: SparkSession, location: str) -> bool:
+    """Whether ``location`` holds the complete output of a run."""
+    return exists(spark, f"{location}/{_MARKER}")
 
 
 def read_jsonl(spark: SparkSession, location: str) -> DataFrame:
     """Read files that this library wrote, with the record schema. Any bad line is an error."""
-    return read_jsonl_folders(spark, [current_files(spark, location)])
+    return read_jsonl_folders(spark, [_complete(spark, location)])
 
 
 def read_jsonl_folders(spark: SparkSession, folders: list[str], extra_keys: Sequence[str] = ()) -> DataFrame:
@@ -47,13 +65,13 @@ def read_jsonl_folders(spark: SparkSession, folders: list[str], extra_keys: Sequ
 
 def read_jsonl_inferred(spark: SparkSession, location: str) -> DataFrame:
     """Read files with the columns and types that Spark infers from all their lines."""
-    inferred = spark.read.json(current_files(spark, location), columnNameOfCorruptRecord="corrupt_record")
+    inferred = spark.read.json(_complete(spark, location), columnNameOfCorruptRecord="corrupt_record")
     return inferred.toDF(*(name.replace("-", "_") for name in inferred.columns))
 
 
 def read_lines(spark: SparkSession, location: str) -> DataFrame:
     """The lines of the files at ``location``, as ``json_text``."""
-    return spark.read.text(current_files(spark, location)).toDF("json_text")
+    return spark.read.text(_complete(spark, location)).toDF("json_text")
 
 
 def write_lines(lines: DataFrame, folder: str) -> str:
@@ -68,7 +86,9 @@ def with_json_object(lines: DataFrame, shape: str) -> DataFrame:
     The parser stops after the first value and would accept any tail. So the line is parsed as
     the first element of an array, and the second, the line's own hash, must be found in place.
     """
-    seal = "xxhash64(json_text)"
+    # Spark drops a byte-order mark at the start of a file, and files may have been joined end to end.
+    unmarked = f"IF(startswith(json_text, {_BYTE_ORDER_MARK}), trim(LEADING {_BYTE_ORDER_MARK} FROM json_text), json_text)"
+    lines, seal = lines.withColumn("json_text", F.expr(unmarked)), "xxhash64(json_text)"
     sealed = _add_once(lines, f"try_parse_json(concat('[', json_text, ',', {seal}, ']'))", "sealed")
     whole = f"try_variant_get(sealed, '$[1]', 'bigint') = {seal}"
     first = f"try_variant_get(sealed, '$[0]', {literal(shape)})"
@@ -93,6 +113,12 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     return classified.selectExpr(*map(quoted, lines.columns), "line_class", record)
 
 
+def _complete(spark: SparkSession, location: str) -> str:
+    if exists(spark, f"{location}/{_RUNS}") and not is_published(spark, location):
+        raise FileNotFoundError(f"The run that was writing {location} has not finished.")
+    return location
+
+
 def _fits(value: str, column_type: str) -> str:
     json_type = f"coalesce(left(schema_of_variant({value}), 7), 'VOID')"
     if column_type == "double":

@@ -13,6 +13,7 @@ from collections.abc import Iterator
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql.types import StructType
 
 from carsift.sources.folders import exists, list_names
 
@@ -25,10 +26,12 @@ def marked_writer(frame: DataFrame) -> DataFrameWriter:
 
 
 class _NumberedFolders:
-    def __init__(self, spark: SparkSession, location: str):
+    def __init__(self, spark: SparkSession, location: str, split_by: str | None = None, schema: StructType | None = None):
+        """With ``split_by``, each value of that column has a subfolder. Reading no rows then needs a ``schema``."""
         self.spark = spark
         self.location = location
-        self._schema = None
+        self._split_by = split_by
+        self._schema = schema
 
     def finished(self, after: int = -1) -> dict[int, str]:
         """The completely written folders with a number above ``after``, by ascending number."""
@@ -59,7 +62,7 @@ class _NumberedFolders:
 
     def _write(self, frame: DataFrame, number: int | None) -> str:
         folder = self.new_folder(number)
-        marked_writer(frame).parquet(folder)
+        marked_writer(frame).parquet(folder, partitionBy=self._split_by)
         self._schema = frame.schema
         return folder
 

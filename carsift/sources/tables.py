@@ -1,9 +1,10 @@
 """Reading the input tables with their declared schemas."""
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carsift.functions.sql import quoted
+from carsift.functions.sql import literal, quoted
 from carsift.schema import RECORD_TYPES, TABLE_SCHEMAS
 from carsift.sources.folders import exists, total_bytes
 from carsift.sources.published import current_files
@@ -45,13 +46,24 @@ def read_records(spark: SparkSession, location: str) -> DataFrame:
 
     Its columns may be named with hyphens, as in the JSON files, and have inferred types. A column
     that is missing is an error, since a null would fail the filters and leave an empty report.
+    So is reading a value that its record column cannot hold exactly.
     """
     table = spark.read.parquet(current_files(spark, location))
-    stored_as = {name.replace("-", "_"): quoted(name) for name in table.columns}
+    stored_as = {name.replace("-", "_"): (quoted(name), kind) for name, kind in table.dtypes}
     missing = [name for name in RECORD_TYPES if name not in stored_as]
     if missing:
         raise ValueError(f"{location} lacks the record columns {', '.join(missing)}.")
-    return table.selectExpr(*(f"try_cast({stored_as[name]} AS {to}) AS {name}" for name, to in RECORD_TYPES.items()))
+    return table.selectExpr(*(f"{_exactly(*stored_as[name], to)} AS {name}" for name, to in RECORD_TYPES.items()))
+
+
+def snapshot_identity(pages: DataFrame) -> str:
+    """A digest that changes with a snapshot. Pages read from files are judged by those, without their html."""
+    try:
+        file = pages.metadataColumn("_metadata")
+        marks = pages.select(F.xxhash64("url", file.file_name, file.file_size, file.file_modification_time))
+    except AnalysisException:
+        marks = pages.select(F.xxhash64("url", "html"))
+    return marks.toDF("mark").agg(F.expr("hex(xxhash64(count(*), bit_xor(mark)))")).first()[0]
 
 
 def load(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
@@ -68,3 +80,11 @@ def split_in_order(table: DataFrame, order: str, parts: int) -> list[DataFrame]:
     above = ["true", *(f"{order} > {limit}" for limit in limits)]
     up_to = [*(f"{order} <= {limit}" for limit in limits), "true"]
     return [table.where(f"{low} AND {high}") for low, high in zip(above, up_to)]
+
+
+def _exactly(column: str, stored: str, wanted: str) -> str:
+    if wanted in (stored, "string") or stored == "int":
+        return f"CAST({column} AS {wanted})"
+    value = f"coalesce(try_cast({column} AS {wanted}), try_cast(try_cast({column} AS DOUBLE) AS {wanted}))"
+    error = f"raise_error(concat({literal(f'The column {column} holds a value that is no {wanted}: ')}, {column}))"
+    return f"IF({column} IS NULL OR DOUBLE({value}) = try_cast({column} AS DOUBLE), {value}, {error})"

@@ -5,11 +5,12 @@ from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import AnalysisException, PySparkException
+from pyspark.sql import functions as F
 
 from carsift.plans.files import audit_files, convert_to_parquet, infer_json_keys, json_scan, jsonl_sink
 from carsift.schema import JSON_KEYS, RECORD_TYPES
-from carsift.sources.folders import exists, materialize, scratch_path, scratch_scope
-from carsift.sources.jsonl import classify_lines
+from carsift.sources.folders import exists, materialize, scratch_path, scratch_scope, stored_step
+from carsift.sources.jsonl import classify_lines, publish_jsonl
 from carsift.sources.published import AppendTable, VersionedTable
 from carsift.sources.tables import read_records
 from tests.samples import car, json_of, line
@@ -102,6 +103,31 @@ def test_a_record_table_may_have_hyphenated_names_and_inferred_types(spark, tmp_
         read_records(spark, str(tmp_path / "partial"))
 
 
+@pytest.mark.parametrize("hp", [80.5, "many"])
+def test_a_value_that_its_column_cannot_hold_is_an_error(spark, tmp_path, hp):
+    cars = frame(spark, [car()], "cars").withColumns({"hp": F.lit(hp), "cc": F.lit(1600.0), "doors": F.lit("5")})
+    cars.write.parquet(str(tmp_path / "cars"))
+    records = read_records(spark, str(tmp_path / "cars"))
+    assert rows_of(records.select("cc", "doors")) == [(1600, 5)]
+    with pytest.raises(PySparkException, match=f"no bigint: {hp}"):
+        records.collect()
+
+
+def test_a_byte_order_mark_is_skipped_on_any_line(spark, tmp_path):
+    (tmp_path / "lines.json").write_bytes(2 * '{"hp": 1}\n'.encode("utf-8-sig"))
+    assert rows_of(convert_to_parquet(spark, f"{tmp_path}/lines.json", f"{tmp_path}/records").select("hp")) == [(1,), (1,)]
+
+
+def test_replacing_json_lines_deletes_nothing_and_survives_a_failure(spark, tmp_path):
+    (tmp_path / "_notes.txt").write_text("not ours")
+    for rows in (5, 3):
+        publish_jsonl(spark.range(rows), str(tmp_path))
+    with pytest.raises(PySparkException):
+        publish_jsonl(spark.range(100).selectExpr("IF(id < 99, id, raise_error('stop')) AS id"), str(tmp_path))
+    assert spark.read.json(str(tmp_path)).count() == 3 and (tmp_path / "_notes.txt").exists()
+    assert sum(len(file.read_text().split()) for file in tmp_path.glob("_runs/*/superseded/part-*")) == 5
+
+
 def test_audit_quarantines_bad_lines(spark, tmp_path):
     audit_files(lines_of(spark, ["{}", '{"hp": "x"}', "{", ""]), str(tmp_path))
     quarantined = VersionedTable(spark, str(tmp_path)).read().select("line_id", "line_class", "json_text")
@@ -161,6 +187,18 @@ def test_a_scope_removes_its_own_scratch_tables_only(spark):
     assert materialize(earlier).count() == 1
 
 
+def test_a_stored_step_keeps_only_its_result(spark):
+    between = []
+
+    @stored_step
+    def doubled(rows):
+        stored = materialize(rows)
+        between.extend(stored.inputFiles())
+        return stored.union(stored)
+
+    assert doubled(spark.range(2)).count() == 4 and between and not any(exists(spark, file) for file in between)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
