@@ -1,80 +1,54 @@
-"""Array helpers for the nearest-neighbour join: cutting space into cells, and searching one cell.
+"""Array helpers for searches in space: cutting a cell into smaller ones, and searching one cell.
 
 The module is shipped to executors by value, so it may import nothing else of this package.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 
-_DISTANCES_PER_CHUNK = 100_000
+_PAIRS_PER_CHUNK = 100_000
 
 
-class CellTree:
-    """A k-d partition into ``2 ** depth`` cells that split a labelled sample evenly.
+def subcells(points: np.ndarray, sample: np.ndarray, depth: int) -> np.ndarray:
+    """Each point's leaf, from 0, in a k-d tree of ``2 ** depth`` leaves that splits ``sample`` evenly.
 
-    Node 1 is the root, and the children of node ``i`` are ``2i`` and ``2i + 1``. A cell is named
-    by its leaf.
+    Spread is judged by rank, so the axes may have any units and infinite values.
     """
-
-    def __init__(self, sample: np.ndarray, labels: np.ndarray, depth: int):
-        self.depth = depth
-        self.axes = np.zeros(2**depth, dtype=np.int64)
-        self.splits = np.zeros(2**depth)
-        parts = {1: sample}
-        for node in range(1, 2**depth):
-            points = parts.pop(node)
-            if len(points):
-                self.axes[node] = points.std(axis=0).argmax()
-                values = points[:, self.axes[node]]
-                median = np.median(values)
-                self.splits[node] = median if median < values.max() else values.mean()
-            above = points[:, self.axes[node]] > self.splits[node]
-            parts[2 * node], parts[2 * node + 1] = points[~above], points[above]
-        cells = self.cell_of(sample)
-        order = np.argsort(cells, kind="stable")
-        self._sample, self._sample_labels, self._sample_cells = sample[order], labels[order], cells[order]
-
-    def cell_of(self, points: np.ndarray) -> np.ndarray:
-        """The cell in which each point lies."""
-        rows, nodes = np.arange(len(points)), np.ones(len(points), dtype=np.int64)
-        for _ in range(self.depth):
-            nodes = 2 * nodes + (points[rows, self.axes[nodes]] > self.splits[nodes])
-        return nodes
-
-    def label_ranges(self, cells: np.ndarray, lowest: np.ndarray, highest: np.ndarray) -> tuple:
-        """The lowest and highest label below every node, from those of the occupied cells."""
-        limits = np.iinfo(np.int64)
-        low, high = np.full(2 << self.depth, limits.max), np.full(2 << self.depth, limits.min)
-        for level in range(self.depth + 1):
-            np.minimum.at(low, cells >> level, lowest)
-            np.maximum.at(high, cells >> level, highest)
-        return low, high
-
-    def cells_in_reach(self, points: np.ndarray, labels: np.ndarray, radii: np.ndarray, ranges: tuple) -> tuple:
-        """Pairs of a point's row and a cell within its radius that holds a label other than its own."""
-        rows, nodes = np.arange(len(points)), np.ones(len(points), dtype=np.int64)
-        gaps = np.zeros_like(points)
-        for _ in range(self.depth):
-            axes = self.axes[nodes]
-            offsets = points[rows, axes] - self.splits[nodes]
-            far_gaps = gaps.copy()
-            far_gaps[np.arange(len(rows)), axes] = offsets
-            near = 2 * nodes + (offsets > 0)
-            rows, nodes, gaps = np.tile(rows, 2), np.concatenate([near, near ^ 1]), np.vstack([gaps, far_gaps])
-            has_others = (ranges[0][nodes] < labels[rows]) | (ranges[1][nodes] > labels[rows])
-            keep = has_others & (np.linalg.norm(gaps, axis=1) <= radii[rows] * (1 + 1e-9))
-            rows, nodes, gaps = rows[keep], nodes[keep], gaps[keep]
-        return rows, nodes
-
-    def sample_near(self, cell: int, label: int, wanted: int) -> tuple[np.ndarray, np.ndarray]:
-        """The sampled points of other labels, with these, below the cell's first ancestor to hold enough."""
-        for level in range(self.depth + 1):
-            ancestor = cell >> level
-            first, end = np.searchsorted(self._sample_cells, [ancestor << level, (ancestor + 1) << level])
-            rows = first + np.flatnonzero(self._sample_labels[first:end] != label)
-            if len(rows) >= wanted:
-                break
-        rows = rows[:: 1 + len(rows) // (32 * wanted)]
-        return self._sample[rows], self._sample_labels[rows]
+    ranks = np.column_stack([np.searchsorted(np.sort(values), values) for values in sample.T])
+    axes, splits, parts = np.zeros(2**depth, dtype=np.int64), np.zeros(2**depth), {1: np.arange(len(sample))}
+    for node in range(1, 2**depth):
+        rows = parts.pop(node)
+        if len(rows):
+            axes[node] = ranks[rows].std(axis=0).argmax()
+            values = np.sort(sample[rows, axes[node]])
+            splits[node] = values[max(min(len(rows) // 2, np.searchsorted(values, values[-1])) - 1, 0)]
+        above = sample[rows, axes[node]] > splits[node]
+        parts[2 * node], parts[2 * node + 1] = rows[~above], rows[above]
+    rows, nodes = np.arange(len(points)), np.ones(len(points), dtype=np.int64)
+    for _ in range(depth):
+        nodes = 2 * nodes + (points[rows, axes[nodes]] > splits[nodes])
+    return nodes - 2**depth
+
+
+def row_chunks(rows: int, partners: int) -> Iterator[np.ndarray]:
+    """The row numbers, in chunks whose pairs with so many partners fit a small matrix."""
+    step = 1 + _PAIRS_PER_CHUNK // (1 + partners)
+    return (np.arange(start, min(start + step, rows)) for start in range(0, rows, step))
+
+
+def box_distances(points: np.ndarray, lows: np.ndarray, highs: np.ndarray) -> np.ndarray:
+    """By point and box, the distance to the nearest place in the box."""
+    gaps = (np.maximum(low - at[:, None], at[:, None] - high).clip(min=0) for at, low, high in zip(points.T, lows.T, highs.T))
+    return np.sqrt(sum(gap**2 for gap in gaps))
+
+
+def beaten_by(points: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """By point and other point, whether the other is nowhere lower and somewhere higher."""
+    no_lower, higher = True, False
+    for own, other in zip(points.T, others.T):
+        no_lower, higher = no_lower & (other >= own[:, None]), higher | (other > own[:, None])
+    return no_lower & higher
 
 
 def nearest_pairs(
@@ -88,9 +62,7 @@ def nearest_pairs(
     lengths = (others**2).sum(axis=1)
     margin = 1e-12 * (1 + lengths.max(initial=0) + (points**2).sum(axis=1).max(initial=0))
     pairs = [np.zeros((2, 0), dtype=np.int64)]
-    step = 1 + _DISTANCES_PER_CHUNK // (1 + len(others))
-    for start in range(0, len(points) if len(others) else 0, step):
-        rows = np.arange(start, min(start + step, len(points)))
+    for rows in row_chunks(len(points) if len(others) else 0, len(others)):
         squares = points[rows] @ (-2 * others.T) + lengths
         squares[labels[rows, None] == other_labels] = np.inf
         limits = np.minimum(radii[rows] ** 2 - (points[rows] ** 2).sum(axis=1), np.finfo(float).max)

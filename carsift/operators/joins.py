@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from carsift.functions.sql import listed, quoted
 from carsift.session import shuffle_partitions
-from carsift.sources.folders import materialize
+from carsift.sources.folders import materialize, materialize_measured
 
 BROADCAST_ROWS_SETTING = "spark.carsift.broadcastRows"
 _DEFAULT_BROADCAST_ROWS = 250_000
@@ -77,6 +77,34 @@ def not_in(rows: DataFrame, table: DataFrame, key: Sequence[str]) -> DataFrame:
     return join_lookup(rows, known, key, "left_anti", small=few)
 
 
+def join_crowds(left: DataFrame, right: DataFrame, on: Sequence[str], block_rows: int = 128) -> DataFrame:
+    """An inner join of two stored tables in which a key may have many rows on both sides.
+
+    Such a key's left rows are dealt into blocks, and each block meets its right rows in another task.
+    """
+    crowds = left.groupBy(*on).agg(F.expr(f"ceil(count(*) / {block_rows}) AS blocks")).where("blocks > 1")
+    crowds, count = materialize_measured(crowds, "crowds", "count(*)")
+    if not count:
+        return left.join(right, list(on))
+    small, tasks = count <= broadcast_rows(left.sparkSession), shuffle_partitions(left.sparkSession)
+    left, right = (join_lookup(side, crowds, on, "left", small).fillna({"blocks": 1}) for side in (left, right))
+    dealt = left.selectExpr("* EXCEPT (blocks)", "pmod(xxhash64(*), blocks) AS block").repartition(tasks, *on, "block")
+    copied = right.selectExpr("* EXCEPT (blocks)", "explode(sequence(0, blocks - 1)) AS block")
+    return dealt.join(copied.hint("merge"), [*on, "block"]).drop("block")
+
+
+def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The wide ``rows`` whose key is not in the one column of the stored ``keys``.
+
+    Only rows that may have such a key are shuffled, and none if the keys are few.
+    """
+    [key] = keys.columns
+    if fits_broadcast(keys):
+        return rows.join(F.broadcast(keys), key, "left_anti")
+    known = KeyFilter(keys)
+    return known.impossible(rows, key).unionByName(known.possible(rows, key).join(keys, key, "left_anti"))
+
+
 class KeyFilter:
     """A Bloom filter of bounded size over the one column of ``keys``, which is computed twice.
 

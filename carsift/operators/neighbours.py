@@ -1,29 +1,16 @@
 """An exact k-nearest-neighbour join that compares each point with nearby cells only."""
 
-import math
-from collections.abc import Callable
-
 import numpy as np
 import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carsift.functions import cells
-from carsift.functions.cells import CellTree, nearest_pairs, radius_for
-from carsift.functions.sql import exprs
+from carsift.functions.cells import box_distances, nearest_pairs, radius_for
 from carsift.operators.joins import broadcast_rows, join_lookup
 from carsift.operators.ordering import top_per_group
-from carsift.session import shuffle_partitions
+from carsift.operators.space import CellIndex
 from carsift.sources.folders import materialize, materialize_measured
 
-cloudpickle.register_pickle_by_value(cells)
-
-# These bound what leaves the executors: 2 ** 16 cells, and a million sampled points to cut them.
-_MAX_DEPTH = 16
-_SAMPLE_PER_CELL = 16
-_PROBES_PER_TASK = 20_000
-
 
 def nearest_in_other_groups(points: DataFrame, k: int, cell_rows: int = 1024) -> DataFrame:
     """For each point, its ``k`` nearest points of other groups by Euclidean distance, ties by id.
@@ -35,70 +22,51 @@ def nearest_in_other_groups(points: DataFrame, k: int, cell_rows: int = 1024) ->
     is sure to hold its neighbours; the point then visits just the cells within that radius.
     Coinciding points of a group search once, and only the first ``k`` of them can be anyone's answer.
     """
-    labelled = points.selectExpr("id", "position", "xxhash64(`group`) AS label")
+    labelled, limit = points.selectExpr("id", "position", "xxhash64(`group`) AS label"), broadcast_rows(points.sparkSession)
     spots = top_per_group(labelled, ["position", "label"], ["id"], k, "copy")
     spots, count = materialize_measured(spots, "spots", "count(*)")
     if not count:
         return spots.selectExpr("id", "copy AS place", "id AS neighbour", "0D AS distance")
 
-    depth = min(_MAX_DEPTH, max(0, math.ceil(math.log2(count / cell_rows))))
-    sample = spots.sample(min(1.0, (_SAMPLE_PER_CELL << max(depth, 8)) / count), seed=0)
-    sample = sample.select("position", "label").toArrow().to_pandas()
-    tree = CellTree(np.stack(sample.position), sample.label.values, depth)
-
-    @F.pandas_udf("long")
-    def cell_of(position: pd.Series) -> pd.Series:
-        return pd.Series(tree.cell_of(np.stack(position)))
-
-    located = materialize(spots.withColumn("cell", cell_of("position")), "located")
+    index = CellIndex(spots, cell_rows)
+    located = materialize(join_lookup(spots, index.located, ["position"], small=index.count <= limit), "located")
     # Of 2k coinciding points, no more than k from one group, k are of use to any group.
-    candidates = top_per_group(located, ["cell", "position"], ["id"], 2 * k)
-    visits = materialize(_plan_visits(located, candidates, tree, k), "visits")
-    best = top_per_group(_search(visits, candidates, k), ["position", "label"], ["distance", "neighbour"], k, "place")
-    small = count * k <= broadcast_rows(points.sparkSession)
-    return join_lookup(labelled, best, ["position", "label"], small=small).drop("position", "label")
-
-
-def _plan_visits(located: DataFrame, candidates: DataFrame, tree: CellTree, k: int) -> DataFrame:
-    """Each distinct point with its ``radius``, once per ``cell`` that it has to visit."""
-    occupied = located.groupBy("cell").agg(*exprs("min(label)", "max(label)")).toArrow()
-    ranges = tree.label_ranges(*(column.to_numpy() for column in occupied.columns))
-
-    def plan(probes: pd.DataFrame, home: pd.DataFrame) -> pd.DataFrame:
-        positions, labels = np.stack(probes.position), probes.label.values
-        radii = radius_for(positions, labels, np.stack(home.position), home.label.values, k)
-        # Where a group has its cell nearly to itself, the radius comes from the sample around it.
-        for label in np.unique(labels[np.isinf(radii)]):
-            own, around = labels == label, tree.sample_near(probes.cell.iat[0], label, 16 * k)
-            radii[own] = radius_for(positions[own], labels[own], *around, k)
-        rows, reached = tree.cells_in_reach(positions, labels, radii, ranges)
-        return probes[["position", "label"]].iloc[rows].assign(radius=radii[rows], cell=reached)
-
-    schema = "position array<double>, label long, radius double, cell long"
-    return _by_cell(located.where("copy = 1").select("position", "label", "cell"), candidates, plan, schema)
-
-
-def _search(visits: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
-    """The best ``k`` neighbours within the radius that each visited cell offers."""
+    candidates = top_per_group(located, ["cell", "position"], ["id"], 2 * k).select("id", "position", "label", "cell")
 
     def search(probes: pd.DataFrame, cell: pd.DataFrame) -> pd.DataFrame:
         searching = np.stack(probes.position), probes.label.values, probes.radius.values
         rows, found, distances = nearest_pairs(*searching, np.stack(cell.position), cell.label.values, k)
         return probes[["position", "label"]].iloc[rows].assign(neighbour=cell.id.values[found], distance=distances)
 
-    return _by_cell(visits, candidates, search, "position array<double>, label long, neighbour string, distance double")
+    schema = "position array<double>, label bigint, neighbour string, distance double"
+    offers = index.by_cell(_plan_visits(index, located, candidates, k), candidates, search, schema)
+    best = top_per_group(offers, ["position", "label"], ["distance", "neighbour"], k, "place")
+    return join_lookup(labelled, best, ["position", "label"], small=count * k <= limit).drop("position", "label")
 
 
-def _by_cell(probes: DataFrame, candidates: DataFrame, compare: Callable, schema: str) -> DataFrame:
-    """Give ``compare`` each cell's probes and candidates, in several shards if probes crowd there."""
-    crowds = probes.groupBy("cell").agg(F.expr(f"ceil(count(*) / {_PROBES_PER_TASK}) AS shards"))
-    shards = F.broadcast(crowds)  # One row per cell.
-    left = probes.join(shards, "cell").selectExpr(*probes.columns, "pmod(xxhash64(position, label), shards) AS shard")
-    # Both sides may stem from one table; renaming gives this side columns of its own.
-    right = candidates.join(shards, "cell").selectExpr(
-        *(f"{name} AS {name}" for name in ("id", "position", "label", "cell")),
-        "explode(sequence(0, shards - 1)) AS shard",
-    )
-    tasks = shuffle_partitions(probes.sparkSession)
-    left, right = (side.repartition(tasks, "cell", "shard").groupBy("cell", "shard") for side in (left, right))
-    return left.cogroup(right).applyInPandas(compare, schema)
+def _plan_visits(index: CellIndex, located: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
+    """Each distinct point with its ``radius``, once per ``cell`` that it has to visit.
+
+    A box shows its points with the lowest and the highest label. A point skips the boxes that hold
+    its own label only. If its cell gives it no radius, it takes one from the points shown on the way.
+    """
+
+    def measure(probes: pd.DataFrame, home: pd.DataFrame) -> pd.DataFrame:
+        radii = radius_for(np.stack(probes.position), probes.label.values, np.stack(home.position), home.label.values, k)
+        return probes[["position", "label"]].assign(radius=radii, lonely=np.isinf(radii))
+
+    def reach(probes: pd.DataFrame, boxes: pd.DataFrame) -> pd.DataFrame:
+        positions, labels, radii = np.stack(probes.position), probes.label.values, probes.radius.values.copy()
+        lowest, highest = (pd.DataFrame(list(boxes[name])) for name in ("lowest", "highest"))
+        shown, lonely = pd.concat([lowest, highest[highest.label > lowest.label]]), probes.lonely.values
+        found = radius_for(positions[lonely], labels[lonely], np.stack(shown.position), shown.label.values, k)
+        radii[lonely] = np.minimum(radii[lonely], found)
+        near = box_distances(positions, np.stack(boxes.low), np.stack(boxes.high)) <= radii[:, None] * (1 + 1e-9)
+        has_others = (lowest.label.values < labels[:, None]) | (highest.label.values > labels[:, None])
+        rows, entered = np.nonzero(near & has_others)
+        return probes.iloc[rows].assign(radius=radii[rows], cell=boxes.cell.values[entered])
+
+    schema = "position array<double>, label bigint, radius double, lonely boolean"
+    probes = index.by_cell(located.where("copy = 1").select("position", "label", "cell"), candidates, measure, schema)
+    members = located.withColumns(dict.fromkeys(("lowest", "highest"), F.struct("label", "position")))
+    return index.route(materialize(probes, "probes"), members, reach, ("min", "lowest"), ("max", "highest"))

@@ -2,15 +2,20 @@
 
 import math
 from collections.abc import Sequence
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
+from carsift.functions.cells import beaten_by, row_chunks
 from carsift.functions.sql import listed
 from carsift.operators.joins import join_lookup
+from carsift.operators.space import CellIndex
 from carsift.sources.folders import materialize, materialize_measured
 
+_CELLS_PER_BLOCK = 20
+
 
 def with_pareto_layers(rows: DataFrame, merits: Sequence[str], layers: int, block_rows: int = 20_000) -> DataFrame:
     """The rows in the first ``layers`` layers, with their ``layer``; greater ``merits`` are better.
@@ -18,7 +23,7 @@ def with_pareto_layers(rows: DataFrame, merits: Sequence[str], layers: int, bloc
     A point that lies too deep within any subset lies too deep overall. So the distinct points
     are dealt into blocks, each block keeps its own first layers, and the survivors are dealt
     again until one block holds them all. If they stop shrinking before that, the layers are
-    wider than a block, and are found by comparing the blocks two at a time.
+    wider than a block, and are found by comparing each point with the cells in space that could beat it.
     """
     axes = [f"merit_{index}" for index in range(len(merits))]
     placed = rows.selectExpr("*", *(f"DOUBLE({merit}) AS {axis}" for merit, axis in zip(merits, axes)))
@@ -31,24 +36,32 @@ def with_pareto_layers(rows: DataFrame, merits: Sequence[str], layers: int, bloc
         if blocks == 1:
             break
         if survivors > max(block_rows, 0.75 * count):
-            points = _peel_across_blocks(points.drop("layer"), axes, layers, math.ceil(survivors / block_rows))
+            points = _peel_across_cells(points, axes, layers, math.ceil(block_rows / _CELLS_PER_BLOCK))
             break
         count = survivors
     return join_lookup(placed, points, axes).select(*rows.columns, "layer")
 
 
-def _peel_across_blocks(points: DataFrame, axes: list[str], layers: int, blocks: int) -> DataFrame:
-    """Layer by layer, keep the points that stay unbeaten when their block meets each other block."""
-    found = None
+def _peel_across_cells(points: DataFrame, axes: list[str], layers: int, cell_rows: int) -> DataFrame:
+    """Layer by layer, keep the points that no cell beats. A point visits a cell only if its best corner would."""
+
+    def reach(probes: pd.DataFrame, boxes: pd.DataFrame) -> pd.DataFrame:
+        rows, entered = np.nonzero(beaten_by(np.stack(probes.position), np.stack(boxes.high)))
+        return probes.iloc[rows].assign(cell=boxes.cell.values[entered])
+
+    def lose(probes: pd.DataFrame, cell: pd.DataFrame) -> pd.DataFrame:
+        own, others = np.stack(probes.position), np.array(list(cell.position)).reshape(-1, len(axes))
+        beaten = [beaten_by(own[rows], others).any(axis=1) for rows in row_chunks(len(own), len(others))]
+        return probes.loc[np.concatenate(beaten), ["position"]]
+
+    index = CellIndex(points.selectExpr(f"array({listed(axes)}) AS position"), cell_rows)
+    remaining, visits, fronts = index.located, index.route(index.located, index.located, reach), []
     for layer in range(1, layers + 1):
-        remaining = points.join(found, axes, "left_anti") if found else points
-        met = remaining.selectExpr(
-            *axes, f"{_block(axes, blocks)} AS own", f"explode(sequence(0, {blocks - 1})) AS other"
-        ).selectExpr(*axes, f"least(own, other) * {blocks} + greatest(own, other) AS block")
-        unbeaten = _peel_blocks(met, axes, 1).groupBy(*axes).count().where(f"count = {blocks}")
-        front = unbeaten.selectExpr(*axes, f"{layer} AS layer")
-        found = materialize(found.union(front) if found else front, "layers")
-    return found
+        beaten = materialize(index.by_cell(visits, remaining, lose, "position array<double>").distinct(), "beaten")
+        coordinates = (f"position[{number}] AS {axis}" for number, axis in enumerate(axes))
+        fronts.append(remaining.join(beaten, "position", "left_anti").selectExpr(*coordinates, f"{layer} AS layer"))
+        remaining, visits = (materialize(rows.join(beaten, "position", "left_semi")) for rows in (remaining, visits))
+    return materialize(reduce(DataFrame.union, fronts), "layers")
 
 
 def _block(axes: list[str], blocks: int) -> str:

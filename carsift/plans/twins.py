@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from carsift.functions.sql import all_of, exprs, listed, literal
 from carsift.functions.urls import brand_of, path_of, site_of
 from carsift.operators.graph import connected_components
-from carsift.operators.joins import join_lookup
+from carsift.operators.joins import join_crowds, join_lookup
+from carsift.operators.ordering import latest_per_key
 from carsift.operators.records import distinct_engines
 from carsift.sources.folders import materialize
 from carsift.sources.tables import load
@@ -26,8 +27,10 @@ _EVIDENCE = (
 )
 _MEASURES = tuple(name for columns in _EVIDENCE for name in columns)
 
-# Without a name to tell rebadged twins apart, only nearly identical data should reach the threshold.
-_UNNAMED_AGREEMENT = 0.75
+# The agreement assumed of a missing name or missing data. With it, only a nearly identical rest reaches the threshold.
+_UNKNOWN_AGREEMENT = 0.75
+# Technical agreement starts from so many values of that kind, so that a few equal ones prove less than many.
+_PRIOR_VALUES = 1.0
 
 
 def group_twins(engines: DataFrame, build: Sequence[str] = BUILD_COLUMNS) -> DataFrame:
@@ -60,36 +63,28 @@ def match_across_sites(
 ) -> DataFrame:
     """Pair the cars of different sites that are one engine, judging by name and technical data.
 
-    Each car offers several match keys, which between them survive a few wrong values or a
-    differing name. A key is evidence only where it singles out one car on its site: among
-    look-alikes most pairs would be false. A key thus joins at most one car per site. The pairs
-    it suggests are scored, and kept if each car is the other's best on that site.
+    Cars with equal descriptions are compared as one, and become urls again last. A pair is kept if
+    each car is the other's single best match on its site: among look-alikes, most pairs would be
+    false. Every car takes part, and the similarity weighs how much is known of it.
     """
-    described = engines.dropna(thresh=len(_MEASURES) // 2, subset=_MEASURES).withColumn("site", site_of())
-    cars = materialize(
-        described.selectExpr("url", "site", f"{_name_words(abbreviations)} AS words", "fuel", *_MEASURES), "described"
+    measures = f"array({listed(_MEASURES)}) AS measures"
+    car = f"struct({_name_words(abbreviations)} AS words, lower(trim(fuel)) AS fuel, {measures}) AS car"
+    cars = engines.withColumn("site", site_of()).selectExpr("url", "site", car)
+    cars = materialize(cars.selectExpr("*", "unhex(md5(to_json(car))) AS description"), "described")
+    shown = cars.groupBy("description", "site").agg(*exprs("min(url) AS url", "count(*) AS cars"))
+
+    links = materialize(_similar_descriptions(cars, threshold), "links")
+    offers = join_crowds(materialize(shown.withColumnRenamed("description", "other"), "shown"), links, ["other"])
+    choices = (
+        offers.groupBy("description", "site", "similarity")
+        .agg(*exprs("sum(cars) AS cars", "min(other) AS other", "min(url) AS url"))
+        .transform(latest_per_key, ["description", "site"], ["similarity"])
+        .where("cars = 1")
     )
-    keys = materialize(
-        cars.selectExpr(f"explode({_match_keys()}) AS key", "site", "url")
-        .where("key IS NOT NULL")
-        .groupBy("key", "site")
-        .agg(*exprs("count(*) AS holders", "min(url) AS url"))
-        .where("holders = 1"),
-        "keys",
-    )
-    car = f"struct(words, lower(trim(fuel)) AS fuel, array({listed(_MEASURES)}) AS measures)"
-    pairs = (
-        keys.join(keys.selectExpr("key", "url AS other_url"), "key")
-        .where("url < other_url")
-        .select("url", "other_url")
-        .distinct()
-        .join(cars.selectExpr("url", "site", f"{car} AS a"), "url")
-        .join(cars.selectExpr("url AS other_url", "site AS other_site", f"{car} AS b"), "other_url")
-        .selectExpr("url", "other_url", "site", "other_site", f"{_similarity('a', 'b')} AS similarity")
-    )
-    best = [f"max(similarity) OVER (PARTITION BY {rivals})" for rivals in ("url, other_site", "other_url, site")]
-    weighed = pairs.selectExpr("*", f"similarity >= greatest({literal(threshold)}, {listed(best)}) AS accepted")
-    return weighed.where("accepted").select("url", "other_url", "similarity")
+    choices = materialize(choices.select("description", "other", "site", "url", "similarity"), "choices")
+    returned = choices.selectExpr("other AS description", "description AS other", "site AS other_site", "url AS other_url")
+    mutual = join_crowds(choices, returned, ["description", "other"])
+    return mutual.where("url < other_url AND site <> other_site").select("url", "other_url", "similarity")
 
 
 def twin_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,6 +97,28 @@ def cross_site_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     return match_across_sites(distinct_engines(load(spark, data_dir, "cars")).where(path_of() != ""))
 
 
+def _similar_descriptions(cars: DataFrame, threshold: float) -> DataFrame:
+    """Each ``description`` with every ``other``, itself included, whose ``similarity`` reaches the threshold.
+
+    A description offers several match keys, which between them survive a few wrong values or a
+    differing name. A key is evidence only where it singles out one description on a site.
+    """
+    keyed = cars.selectExpr(f"explode(array_compact({_match_keys()})) AS key", "site", "description")
+    holders = keyed.groupBy("key", "site").agg(*exprs("min(description) AS description", "max(description) AS last"))
+    keys = materialize(holders.where("description = last").select("key", "description").distinct(), "keys")
+    pairs = join_crowds(keys, keys.withColumnRenamed("description", "other"), ["key"]).where("description < other")
+    pairs = pairs.select("description", "other").union(cars.select("description", "description")).distinct()
+    described = cars.select("description", "car").distinct()
+    both_ways = "array_distinct(array(struct(description, other), struct(other AS description, description AS other)))"
+    return (
+        pairs.join(described.toDF("description", "a"), "description")
+        .join(described.toDF("other", "b"), "other")
+        .selectExpr("description", "other", f"explode(array({_similarity('a', 'b')})) AS similarity")
+        .where(f"similarity >= {literal(threshold)}")
+        .selectExpr(f"inline({both_ways})", "similarity")
+    )
+
+
 def _name_words(abbreviations: Mapping[str, str]) -> str:
     """A name's words and numbers, whatever its case, spacing, punctuation and short forms."""
     text = "replace(lower(coalesce(name, '')), ',', '.')"
@@ -113,12 +130,13 @@ def _name_words(abbreviations: Mapping[str, str]) -> str:
 
 def _match_keys() -> str:
     """The whole name with up to one set of columns, make and model with two, or all three alone."""
-    whole_name = "array_join(words, '')"
-    names = {0: whole_name, 1: whole_name, 2: "array_join(slice(words, 1, 2), '')", 3: "'any name'"}
+    whole_name = "array_join(car.words, '')"
+    names = {0: whole_name, 1: whole_name, 2: "array_join(slice(car.words, 1, 2), '')", 3: "'any name'"}
     keys = []
     for size, name in names.items():
         for sets in combinations(_EVIDENCE, size):
-            parts = listed([name, *(f"coalesce({column}, -1)" for chosen in sets for column in chosen)])
+            places = [_MEASURES.index(column) for chosen in sets for column in chosen]
+            parts = listed([name, *(f"coalesce(car.measures[{place}], -1)" for place in places)])
             keys.append(f"IF({name} = '', NULL, xxhash64({len(keys)}, {parts}))")
     return f"array({listed(keys)})"
 
@@ -128,14 +146,15 @@ def _similarity(a: str, b: str) -> str:
     closeness = "CASE WHEN x = y THEN 1 WHEN abs(x - y) <= 0.1 * abs(x + y) / 2 THEN 0.5D WHEN x <> y THEN 0 END"
     same_fuel = f"DOUBLE(nullif({a}.fuel, '') = nullif({b}.fuel, ''))"
     known = f"array_compact(concat(zip_with({a}.measures, {b}.measures, (x, y) -> {closeness}), array({same_fuel})))"
-    technical = f"try_divide(aggregate({known}, 0D, (total, x) -> total + x), size({known}))"
+    agreeing = f"aggregate({known}, {literal(_UNKNOWN_AGREEMENT * _PRIOR_VALUES)}, (total, x) -> total + x)"
+    technical = f"{agreeing} / (size({known}) + {literal(_PRIOR_VALUES)})"
     shorter = f"least(size(array_distinct({a}.words)), size(array_distinct({b}.words)))"
     shared = f"size(array_intersect({a}.words, {b}.words)) / {shorter}"
     same_model = all_of(
         f"startswith(array_join({one}.words, ''), array_join(slice({other}.words, 1, 2), ''))"
         for one, other in ((a, b), (b, a))
     )
-    return f"""CASE WHEN {shorter} = 0 THEN ({_UNNAMED_AGREEMENT} + {technical}) / 2
+    return f"""CASE WHEN {shorter} = 0 THEN ({_UNKNOWN_AGREEMENT} + {technical}) / 2
         WHEN array_join({a}.words, '') = array_join({b}.words, '') THEN (1 + {technical}) / 2
         WHEN {same_model} THEN ({shared} + {technical}) / 2
         ELSE 0 END"""

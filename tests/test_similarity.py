@@ -4,13 +4,16 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from carsift.operators import neighbours
+from carsift.operators import neighbours, space
+from carsift.operators.records import distinct_engines
 from carsift.operators.skyline import with_pareto_layers
 from carsift.plans.alternatives import similar_cars
 from carsift.plans.quality_sql import ENGINES
 from carsift.plans.shared_sql import BRAND, PATH
 from carsift.plans.twins import cross_site_matching, match_across_sites
+from carsift.sources.tables import load
 from tests.samples import car
 from tests.support import arrow_table, assert_same_rows, frame, rank_positions, rows_of, run_sql
 
@@ -45,7 +48,8 @@ def test_similar_cars_are_the_true_nearest(spark, any_tables):
 
 @pytest.mark.usefixtures("large_scale")
 def test_neighbours_of_copies_and_of_a_cluster_of_one_group(spark, monkeypatch):
-    monkeypatch.setattr(neighbours, "_PROBES_PER_TASK", 40)
+    monkeypatch.setattr(space, "_PROBES_PER_TASK", 40)
+    monkeypatch.setattr(space, "_TIER_BITS", 2)
     draw = np.random.default_rng(0)
     scattered = [(f"g{draw.integers(4)}", draw.integers(0, 9, 3) / 8) for _ in range(300)]
     cluster = [("g0", 0.2 + draw.random(3) / 100) for _ in range(300)]
@@ -72,14 +76,40 @@ def test_pareto_layers_over_many_blocks(spark, opposed):
     assert rows_of(layered) == layers_by_brute_force(points, 3)
 
 
-def test_matching_finds_the_pairs_that_share_a_path(spark, tables):
+def test_cells_are_cut_in_as_many_tiers_as_it_takes(spark, monkeypatch):
+    monkeypatch.setattr(space, "_TIER_BITS", 2)
+    points = spark.range(3000).selectExpr("array(IF(id % 3 = 0, DOUBLE('-inf'), exp(id % 70)), DOUBLE(id)) AS position")
+    sizes = [row["count"] for row in space.CellIndex(points, 30).located.groupBy("cell").count().collect()]
+    assert sum(sizes) == 3000 and max(sizes) <= 60
+
+
+def precision_and_recall(pairs, tables):
     same_path = f"SELECT list(url ORDER BY url) FROM ({ENGINES}) WHERE {PATH} <> '' GROUP BY {PATH}"
     true_pairs = {pair for (urls,) in rows_of(run_sql(same_path, tables)) for pair in combinations(urls, 2)}
-    found = rows_of(cross_site_matching(spark, tables))
-    right = true_pairs & {(url, other_url) for url, other_url, _ in found}
-    assert len(right) >= 0.98 * len(found)
-    assert len(right) >= 0.98 * len(true_pairs)
+    found = rows_of(pairs)
     assert all(0 <= similarity <= 1 for _, _, similarity in found)
+    right = true_pairs & {(url, other_url) for url, other_url, _ in found}
+    return len(right) / len(found), len(right) / len(true_pairs)
+
+
+def test_matching_finds_the_pairs_that_share_a_path(spark, tables):
+    assert min(precision_and_recall(cross_site_matching(spark, tables), tables)) >= 0.98
+
+
+def test_matching_keeps_cars_with_few_measures_or_none(spark, tables):
+    gaps = dict.fromkeys("length height trunk cc hp acc seats".split(), 2)
+    gaps |= dict.fromkeys("width vmax year_from doors weight fuel".split(), 1)
+    sparse = {name: F.expr(f"IF(pmod(hash(url), 10) < {tenths}, NULL, {name})") for name, tenths in gaps.items()}
+    engines = distinct_engines(load(spark, tables, "cars")).where("url LIKE '%//%/%'").withColumns(sparse)
+    assert min(precision_and_recall(match_across_sites(engines), tables)) >= 0.95
+
+
+@pytest.mark.usefixtures("large_scale")
+def test_one_engine_on_thousands_of_sites_is_shared_among_tasks(spark):
+    rows = [car(f"https://{site}/engine", weight=1200 + site % 20 // 19) for site in range(2000)]
+    pairs = match_across_sites(frame(spark, rows, "cars"))
+    per_task = [row["count"] for row in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 2000 * 1999 // 2 and max(per_task) < 0.5 * sum(per_task)
 
 
 def test_matching_tolerates_spelling_but_not_siblings_badges_or_look_alikes(spark):
