@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import SQLTransformer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +20,9 @@ from carsift.sources.published import publish
 from carsift.sources.tables import load
 
 _TEST_ONE_IN = 5
-_MAX_CATEGORIES = 64
+# Categories are hashed into so many slots each, so that few share one, up to a model of 32 MB.
+_SLOTS_PER_CATEGORY = 32
+_MOST_SLOTS = 1 << 22
 _PENALTY = 0.001
 _TECHNICAL_NUMBERS = tuple(name for name in TECHNICAL_COLUMNS if name in NUMERIC_COLUMNS)
 
@@ -65,17 +67,18 @@ def assign_roles(engines: DataFrame, target: Target) -> DataFrame:
 
 def fit_model(train: DataFrame, target: Target) -> PipelineModel:
     """A linear or logistic model of ``truth``, behind a step that makes any input safe for it."""
-    features = _number_features(train, target) + _category_features(train, target)
+    features = _number_features(train, target)
     names = [f"feature_{index}" for index in range(len(features))]
     columns = listed(f"{feature} AS {name}" for feature, name in zip(features, names))
     steps = [
         SQLTransformer(statement=f"SELECT *, {columns} FROM __THIS__"),
-        VectorAssembler(inputCols=names, outputCol="features"),
+        _category_hasher(train, target),
+        VectorAssembler(inputCols=[*names, "categories"], outputCol="features"),
     ]
     if target.binary:
         estimator = LogisticRegression(labelCol="truth", family="binomial", regParam=_PENALTY, tol=1e-4)
     else:
-        estimator = LinearRegression(labelCol="truth", regParam=_PENALTY, solver="normal")
+        estimator = LinearRegression(labelCol="truth", regParam=_PENALTY)
     return PipelineModel([*steps, estimator.fit(PipelineModel(steps).transform(train))])
 
 
@@ -148,14 +151,12 @@ def _number_features(train: DataFrame, target: Target) -> list[str]:
     return features
 
 
-def _category_features(train: DataFrame, target: Target) -> list[str]:
-    """An indicator for each of the commonest categories; rare and unseen ones share the baseline."""
-    features = []
-    for name in target.categories:
-        counts = train.where(f"{name} IS NOT NULL").groupBy(name).count()
-        commonest = counts.orderBy(F.desc("count"), name).take(_MAX_CATEGORIES)
-        features += [f"DOUBLE({name} <=> {literal(row[name])})" for row in commonest]
-    return features
+def _category_hasher(train: DataFrame, target: Target) -> FeatureHasher:
+    """An indicator for every category, however rare. A null or an unseen one gets the baseline."""
+    names = list(target.categories)
+    distinct = sum(train.agg(F.lit(1), *map(F.approx_count_distinct, names)).first())
+    slots = min(_SLOTS_PER_CATEGORY * distinct, _MOST_SLOTS)
+    return FeatureHasher(inputCols=names, categoricalCols=names, numFeatures=slots, outputCol="categories")
 
 
 def _evaluate(test: DataFrame, target: Target) -> float:

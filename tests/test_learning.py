@@ -1,5 +1,8 @@
 """The learned jobs, by held-out accuracy and against direct solutions."""
 
+import re
+from html import unescape
+
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
@@ -7,7 +10,7 @@ from pyspark.sql import functions as F
 
 from carsift.catalog import SPEC_PAGE
 from carsift.learning import predictors
-from carsift.learning.layouts import layout_relearning, relearn_layout
+from carsift.learning.layouts import layout_relearning, redesign_recovery, relearn_layout
 from carsift.learning.segments import car_segments, find_segments
 from carsift.learning.weights import fit_weights, learned_weights
 from carsift.operators.records import distinct_engines
@@ -17,10 +20,20 @@ from carsift.plans.ranking_sql import RANKING
 from carsift.plans.shared_sql import IS_SPEC
 from carsift.sources.published import VersionedTable
 from carsift.sources.tables import load
-from tests.samples import SITE, car, engine_path, page, spec_html, spec_texts, title
+from tests.samples import SITE, car, engine_path, page, parameter, spec_html, spec_texts, title
 from tests.support import assert_same_rows, frame, rank_positions, rows_of, run_sql, write_tables
 
 ABSURD_CARS = [{"url": "no values"}, car("absurd", length=2**31 - 1, weight=-(2**31), acc=1e308, fuel="steam")]
+# The labels under which the redesigned sample sites show some fields that are easy to confuse.
+SHOWN_AS = {
+    "doors": "Liczba drzwi|Drzwi|Ilość drzwi|Wejścia do nadwozia",
+    "seats": "Liczba miejsc|Miejsca siedzące|Liczba osób|Ilu podróżnych",
+    "length": "Długość|Długość całkowita|Dł. nadwozia|Wymiar wzdłużny",
+    "width": "Szerokość|Szerokość bez lusterek|Szer. nadwozia|Wymiar poprzeczny",
+    "height": "Wysokość|Wysokość całkowita|Wys. nadwozia|Wymiar pionowy",
+    "trunk": "Minimalna pojemność bagażnika[^<]*|Bagażnik|Kufer|Przestrzeń na bagaż",
+    "weight": "Minimalna masa własna pojazdu[^<]*|Masa własna|Waga|Ciężar pustego auta",
+}
 
 
 def held_out_rows(result):
@@ -74,6 +87,14 @@ def test_known_classes_are_found_despite_odd_rows(spark, lawful_tables, query):
     assert ((test.probability > 0.5) == test.label).mean() >= 0.9
 
 
+def test_every_one_of_many_brands_counts(spark, tmp_path):
+    paths = [(engine_path(brand=f"b{brand}", model=f"m{model}"), brand % 2) for brand in range(600) for model in range(6)]
+    cars = frame(spark, [car(SITE + path, rating=3.5 + liked) for path, liked in paths], "cars")
+    test, _ = held_out_rows(predictors.train_and_predict(cars, predictors.HIGH_RATING, str(tmp_path)))
+    positive, negative = (test.probability[test.label == label].to_numpy() for label in (True, False))
+    assert (positive[:, None] > negative).mean() >= 0.95
+
+
 def test_held_out_labels_do_not_reach_the_model(spark, small_tables, tmp_path):
     engines = distinct_engines(load(spark, small_tables, "cars").union(frame(spark, ABSURD_CARS, "cars")))
     with_roles = predictors.assign_roles(engines, predictors.FUEL_AVG)
@@ -134,12 +155,22 @@ def test_weights_of_dependent_points_or_a_constant_rating(spark, tables):
     assert constant[0].r_squared is None
 
 
+def assert_recovered(records, shown, tables):
+    """The records are those ``shown``, and those of the pages where the rules miss a label in capitals."""
+    capitals = "|".join(re.escape(rule.label_is.upper()) for rule in SPEC_PAGE.fields if rule.label_is)
+    pages = rows_of(run_sql("SELECT url, html FROM site_pages WHERE html IS NOT NULL", tables))
+    capitalised = {url for url, html in pages if re.search(f">(?:{capitals})<", unescape(html))}
+    found = rows_of(records)
+    assert capitalised <= {url for url, *_ in found}
+    assert [row for row in found if row[0] not in capitalised] == rows_of(run_sql(shown, tables))
+
+
 def test_every_redesigned_sample_page_is_recovered(spark, tables):
     shown = """
         SELECT url, try_cast(regexp_extract(html, 'Długość:<dd>([0-9]+) mm', 1) AS BIGINT),
             try_cast(regexp_extract(html, 'Liczba drzwi:<dd>([0-9]+)<', 1) AS BIGINT)
         FROM site_pages WHERE contains(html, '<dl>')"""
-    assert_same_rows(layout_relearning(spark, tables).select("url", "length", "doors"), run_sql(shown, tables))
+    assert_recovered(layout_relearning(spark, tables).select("url", "length", "doors"), shown, tables)
 
 
 def test_unseen_layouts_are_learned_despite_new_labels_and_look_alikes(spark, tables):
@@ -163,3 +194,24 @@ def test_unseen_layouts_are_learned_despite_new_labels_and_look_alikes(spark, ta
     held_out = frame(spark, [record for number, record in enumerate(records) if number % 5 >= 3], "cars")
     assert_same_rows(relearned.records.select("url", *SPEC_PAGE.columns), held_out.select("url", *SPEC_PAGE.columns))
     assert relearned.layout.count() == 26
+
+
+def test_half_redesigned_pages_keep_what_parses_and_recover_the_rest(spark, tables):
+    old_row = parameter("Liczba miejsc", "9")
+    pages = load(spark, tables, "site_pages").withColumn("html", F.replace("html", F.lit("<dl>"), F.lit(f"{old_row}<dl>")))
+    shown = """
+        SELECT url, try_cast(regexp_extract(html, 'Długość:<dd>([0-9]+) mm', 1) AS BIGINT), 9
+        FROM site_pages WHERE contains(html, '<dl>')"""
+    assert_recovered(relearn_layout(pages).records.select("url", "length", "seats"), shown, tables)
+
+
+def test_redesigned_sites_are_read_without_being_told_their_labels(spark, tables):
+    pages = run_sql("SELECT url, html FROM redesign_pages WHERE regexp_matches(html, '<(table|dl|strong|li><b)')", tables)
+    records = {row.url: row for row in redesign_recovery(spark, tables).collect()}
+    for column, labels in SHOWN_AS.items():
+        number = r"([0-9]+)(?:</b>)? ?(?:mm|kg|l)?"
+        pattern = re.compile(rf">{number}(?:</\w+>)+ <small>(?:{labels})<|(?<!<small)>(?:{labels}):?(?:<[^>]*>)+ ?{number}<")
+        shown = {url: pattern.search(unescape(html)) for url, html in rows_of(pages)}
+        shown = {url: int(found[1] or found[2]) for url, found in shown.items() if found}
+        read = {url: record[column] for url, record in records.items() if record[column] is not None}
+        assert len(shown.items() & read.items()) >= 0.95 * max(len(shown), len(read), 400), column
