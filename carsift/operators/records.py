@@ -6,13 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carsift.catalog import CAR_CATALOG, Catalog
-from carsift.functions.sql import listed, literal
+from carsift.functions.sql import exprs, listed, literal
 from carsift.functions.urls import path_of, site_of
 from carsift.operators.extraction import match_fields, read_values, stored_pages
-from carsift.operators.joins import fits_broadcast
+from carsift.operators.joins import KeyFilter
 from carsift.operators.ordering import earliest_per_key
 from carsift.schema import RECORD_COLUMNS, VALUE_COLUMNS
-from carsift.sources.folders import materialize
 from carsift.sources.jsonl import GOOD, classify_lines
 
 # The rows of one url, best supported first; ties go by the record's columns.
@@ -49,42 +48,33 @@ def page_values(pages: DataFrame, catalog: Catalog = CAR_CATALOG) -> DataFrame:
 def join_pages(
     engines: DataFrame, values: DataFrame, catalog: Catalog = CAR_CATALOG, carry: Sequence[str] = ()
 ) -> DataFrame:
-    """Add the record columns, ``<kind>_found`` and ``<kind>_malformed`` to engines with page urls.
+    """Add the record columns, ``<kind>_found`` and ``<kind>_malformed`` to distinct engines with page urls.
 
     ``values`` holds one row per stored page. A missing page leaves its columns null. Further
     columns of ``values`` named in ``carry`` are added once per page, as ``<kind>_<column>``.
+    The addresses are stacked, so that ``values`` is joined once however many kinds of page there are.
     """
-    joined = engines
-    for kind in catalog.kinds:
-        address = f"{kind.name}_url"
-        carried = (f"{name} AS {kind.name}_{name}" for name in carry)
-        page = values.selectExpr(f"url AS {address}", *kind.columns, f"{kind.name}_malformed", *carried)
-        joined = joined.join(page, address, "left")
+    addresses = listed(f"{kind.name}_url" for kind in catalog.kinds)
+    keys = [name for name in engines.columns if name != "url"]
+    pages = engines.selectExpr(*keys, f"posexplode(array({addresses})) AS (kind, url)").join(values, "url", "left")
+    picked = []
+    for number, kind in enumerate(catalog.kinds):
+        names = {name: name for name in (*kind.columns, f"{kind.name}_malformed")}
+        names |= {name: f"{kind.name}_{name}" for name in carry}
+        picked += [f"first({name}) FILTER (WHERE kind = {number}) AS {alias}" for name, alias in names.items()]
+    joined = pages.repartition(*keys).groupBy(*keys).agg(*exprs(*picked))
     found = {f"{kind.name}_found": F.expr(f"{kind.name}_malformed IS NOT NULL") for kind in catalog.kinds}
     return joined.withColumns({"url": F.col(f"{catalog.kinds[0].name}_url"), **found})
 
 
 def read_engines(engines: DataFrame, pages: DataFrame, catalog: Catalog = CAR_CATALOG) -> DataFrame:
-    """As ``join_pages``, for some engines of a snapshot: only their own pages are parsed."""
-    addresses = listed(f"{kind.name}_url" for kind in catalog.kinds)
-    wanted = materialize(engines.selectExpr(f"explode(array({addresses})) AS url").distinct(), "wanted")
-    values = page_values(pages_at(pages.select("url", "html"), wanted), catalog)
-    return join_pages(engines, materialize(values, "values"), catalog)
-
+    """As ``join_pages``, for some stored engines of a snapshot.
 
-def pages_at(pages: DataFrame, urls: DataFrame) -> DataFrame:
-    """The pages with one of the distinct, stored ``urls``, moving as little html as possible.
-
-    A short list is broadcast. A long one has to be shuffled with the pages, but its brand
-    folders are far fewer, and exclude the other brands' pages first.
+    Hardly any but their own pages are parsed, in the task that reads them, so no html is shuffled.
     """
-    if fits_broadcast(urls):
-        return pages.join(F.broadcast(urls), "url", "left_semi")
-    folder = F.substring_index("url", "/", 5)
-    folders = materialize(urls.select(folder.alias("folder")).distinct(), "folders")
-    if fits_broadcast(folders):
-        pages = pages.join(F.broadcast(folders), folder == F.col("folder"), "left_semi")
-    return pages.join(urls, "url", "left_semi")
+    addresses = listed(f"{kind.name}_url" for kind in catalog.kinds)
+    wanted = KeyFilter(engines.selectExpr(f"explode(array({addresses})) AS url"))
+    return join_pages(engines, page_values(wanted.possible(pages.select("url", "html"), "url"), catalog), catalog)
 
 
 def page_faults(joined: DataFrame, catalog: Catalog = CAR_CATALOG) -> DataFrame:

@@ -24,6 +24,15 @@ class Extraction:
     faults: DataFrame
 
 
+def parse_snapshot(pages: DataFrame, catalog: Catalog = CAR_CATALOG) -> DataFrame:
+    """Each stored page's links and typed values, stored so that ``is_listing`` selects the few that have links."""
+    matched = match_fields(stored_pages(pages).select("url", "html"), catalog.link_fields + catalog.fields)
+    link_lists = [quoted(rule.name) for rule in catalog.link_fields]
+    is_listing = " OR ".join(f"size({links}) > 0" for links in link_lists)
+    values = read_values(matched, catalog.kinds, ["url", *link_lists])
+    return materialize(values.selectExpr("*", f"{is_listing} AS is_listing"), "parsed", split_by="is_listing")
+
+
 def extract_records(pages: DataFrame, catalog: Catalog = CAR_CATALOG) -> Extraction:
     """Walk every site and read the pages of each engine; an engine reached twice appears twice.
 
@@ -31,11 +40,8 @@ def extract_records(pages: DataFrame, catalog: Catalog = CAR_CATALOG) -> Extract
     on one row per engine; routes become repeated rows only at the end. A missing page or a
     malformed number leaves nulls in the record and is reported as a fault.
     """
-    matched = match_fields(stored_pages(pages).select("url", "html"), catalog.link_fields + catalog.fields)
-    link_lists = [quoted(rule.name) for rule in catalog.link_fields]
-    parsed = materialize(read_values(matched, catalog.kinds, ["url", *link_lists]), "parsed")
-
-    frontiers = materialize(stack_frontiers(walk(parsed, catalog)), "frontiers")
+    parsed = parse_snapshot(pages, catalog)
+    frontiers = materialize(stack_frontiers(walk(parsed.where("is_listing"), catalog)), "frontiers")
     reached = frontiers.where(f"level = {literal(catalog.levels[-1].name)}").select("site", "path", "routes")
     engines = materialize(join_pages(with_page_urls(reached, catalog), parsed, catalog), "engines")
     lost_branches = missing_listings(frontiers, parsed, catalog).selectExpr(
@@ -53,7 +59,7 @@ def run_extract(
     """Extract the Parquet ``snapshot``, replacing the JSON Lines at ``output`` and the ``faults`` table.
 
     If ``strict``, any fault raises ``ExtractionError`` and the earlier output stays in force.
-    Returns the folder of the new files.
+    Returns ``output``.
     """
     extraction = extract_records(read_table(spark, snapshot, "site_pages", spread=True), catalog)
     found_faults = publish(extraction.faults, faults)

@@ -37,7 +37,12 @@ def read_requests(requests: DataFrame, pages: DataFrame, catalog: Catalog = CAR_
 
 def read_stored_engines(pages: DataFrame, catalog: Catalog = CAR_CATALOG) -> DataFrame:
     """One record per stored engine page, linked or not, with which of its pages were found."""
-    values = materialize(page_values(pages.select("url", "html"), catalog), "values")
+    return assemble_engines(page_values(pages.select("url", "html"), catalog), catalog)
+
+
+def assemble_engines(values: DataFrame, catalog: Catalog = CAR_CATALOG) -> DataFrame:
+    """As ``read_stored_engines``, from the values of the pages."""
+    values = materialize(values, "values")
     joined = join_pages(engines_at(values.select("url"), catalog), values, catalog)
     return joined.select(*catalog.columns, *(f"{kind.name}_found" for kind in catalog.kinds[1:]))
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from carsift.catalog import CAR_CATALOG, Catalog
 from carsift.functions.sql import exprs, literal, quoted
-from carsift.functions.urls import link_target
+from carsift.functions.urls import link_target, path_of
 from carsift.operators.extraction import require_no_faults, stored_pages
 from carsift.operators.joins import fits_broadcast, join_lookup
 from carsift.operators.ordering import repeat_rows
@@ -134,7 +134,9 @@ def orphan_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def brand_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """The brands that each site's index page lists."""
-    return _frontier(spark, data_dir, "brand")
+    index = CAR_CATALOG.index_path
+    index_pages = load(spark, data_dir, "site_pages").where(F.col("url").endswith(index) & (path_of() == index))
+    return walk(match_links(index_pages))["brand"].select("site", "path", "routes")
 
 
 def model_links(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,15 +1,17 @@
 """Working with the recrawl log: updating pages and records, and planning the next fetches."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carsift.functions.fetches import ANSWERED, FETCH_ORDER, GONE, SUCCESSFUL
 from carsift.functions.sql import exprs, listed
 from carsift.operators.extraction import stored_pages
-from carsift.operators.joins import broadcast_if_small, join_lookup
+from carsift.operators.joins import KeyFilter, broadcast_if_small, join_lookup, without_keys
 from carsift.operators.ordering import latest_per_key
-from carsift.operators.records import engine_key, packed
-from carsift.plans.fields import read_stored_engines
+from carsift.operators.records import engine_key, packed, page_values
+from carsift.plans.fields import assemble_engines
 from carsift.schema import RECORD_COLUMNS
 from carsift.sources.folders import materialize, scratch_path
 from carsift.sources.published import VersionedTable, publish
@@ -36,11 +38,17 @@ def page_changes(pages: DataFrame, fetches: DataFrame) -> DataFrame:
 
 
 def apply_page_changes(pages: DataFrame, changes: DataFrame) -> DataFrame:
-    """The snapshot after ``changes``. With few of them, the kept pages are not shuffled."""
-    kept = pages.join(broadcast_if_small(changes.select("url")), "url", "left_anti")
+    """The snapshot after ``changes``. Untouched pages bypass the shuffle."""
+    kept = without_keys(pages, changes.select("url"))
     return kept.withColumn("action", F.lit("kept")).unionByName(changes.where("action <> 'deleted'"))
 
 
+def read_after_changes(pages: DataFrame, changes: DataFrame, parse: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """What ``parse`` finds per ``url`` in the snapshot after ``changes``; it goes first, so no html is shuffled."""
+    before, after = (parse(stored_pages(table).select("url", "fetched_at", "html")) for table in (pages, changes))
+    return before.join(broadcast_if_small(changes.select("url")), "url", "left_anti").unionByName(after)
+
+
 def merge_snapshot(pages: DataFrame, fetches: DataFrame, output: str) -> DataFrame:
     """Publish the snapshot brought up to date at ``output``, which may be where ``pages`` came from."""
     return publish(apply_page_changes(pages, page_changes(pages, fetches)), output)
@@ -53,20 +61,21 @@ def refresh_records(table: VersionedTable, pages: DataFrame, fetches: DataFrame)
     'changed' or 'removed'; a removed record shows its old values.
     """
     changes = page_changes(pages, fetches)
-    touched = broadcast_if_small(materialize(changes.select(engine_key().alias("engine")).distinct(), "touched"))
+    touched = KeyFilter(changes.select(engine_key().alias("engine")))
 
     def of_touched_engines(rows: DataFrame) -> DataFrame:
-        return rows.join(touched, engine_key() == F.col("engine"), "left_semi")
+        return touched.possible(rows.withColumn("engine", engine_key()), "engine")
 
     stored = table.read()
     old = of_touched_engines(stored).selectExpr("url", packed("old"))
-    new = read_stored_engines(apply_page_changes(of_touched_engines(pages), changes)).selectExpr("url", packed("new"))
+    values = read_after_changes(of_touched_engines(pages), changes, page_values)
+    new = assemble_engines(values).selectExpr("url", packed("new"))
     change = "CASE WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'removed' ELSE 'changed' END AS change"
     compared = old.join(new, "url", "full").where("NOT old <=> new")
     described = compared.selectExpr("url", "coalesce(new, old) AS record", change)
     differences = materialize(described.select("url", "record.*", "change"), "differences")
 
-    unchanged = stored.join(broadcast_if_small(differences.select("url")), "url", "left_anti")
+    unchanged = without_keys(stored, differences.select("url"))
     table.publish(unchanged.unionByName(differences.where("change <> 'removed'").drop("change")))
     return differences
 

@@ -5,15 +5,16 @@ from pyspark.sql import functions as F
 
 from carsift.catalog import CAR_CATALOG
 from carsift.functions.sql import exprs
+from carsift.operators.extraction import ExtractionError
 from carsift.operators.joins import join_lookup
 from carsift.operators.ordering import number_rows, repeat_rows
-from carsift.operators.records import read_engines, with_page_urls
+from carsift.operators.records import join_pages, with_page_urls
 from carsift.operators.walk import walk
-from carsift.plans.links import snapshot_links
+from carsift.plans.extract import parse_snapshot
 from carsift.sources.folders import materialize, scratch_path
 from carsift.sources.jsonl import read_jsonl_folders, write_jsonl
 from carsift.sources.published import AppendTable, VersionedTable
-from carsift.sources.tables import load
+from carsift.sources.tables import load, snapshot_identity
 
 UNIT = ("site", "brand_path")
 
@@ -21,26 +22,29 @@ UNIT = ("site", "brand_path")
 class ResumableExtract:
     """An extraction whose progress lasts in ``location``.
 
-    The first run walks the catalogue and stores a plan that deals the units out to ``waves``.
-    A wave reads only its own engines' pages and writes their JSON Lines, each line naming its
-    unit. Its files become visible all at once, after which its units are entered as finished.
+    The first run reads the html, once, and stores a plan that deals the units and their engines'
+    values out to ``waves``. A wave reads only its part of the plan and writes its JSON Lines, each
+    line naming its unit. Its files become visible all at once, after which its units are entered as
+    finished. A run with another snapshot than the plan's is refused.
     """
 
     def __init__(self, spark: SparkSession, location: str, waves: int = 8):
         self._spark = spark
         self._waves = waves
         self._plan = VersionedTable(spark, f"{location}/plan")
+        self._snapshot = VersionedTable(spark, f"{location}/snapshot")
         self._lines = AppendTable(spark, f"{location}/records")
         self._ledger = AppendTable(spark, f"{location}/finished_units")
 
     def run(self, pages: DataFrame, max_waves: int | None = None) -> bool:
         """Work through the unfinished waves, ``max_waves`` at most. Returns whether all are done."""
+        self._require_same_snapshot(snapshot_identity(pages))
         plan = self._plan.read() if self._plan.current_folder() else self._plan.publish(self._make_plan(pages))
         planned = plan.agg(F.max("wave")).first()[0]
         finished = self._ledger.finished()
         pending = [wave for wave in range((planned or 0) + 1) if wave not in finished]
         for wave in pending[:max_waves]:
-            self._run_wave(wave, plan.where(f"wave = {wave}"), pages)
+            self._run_wave(wave, plan.where(f"wave = {wave}"))
         return max_waves is None or len(pending) <= max_waves
 
     def records(self) -> DataFrame:
@@ -51,17 +55,25 @@ class ResumableExtract:
         """The finished units, with their wave and their number of records."""
         return self._ledger.read()
 
+    def _require_same_snapshot(self, identity: str) -> None:
+        if not self._plan.current_folder():
+            self._snapshot.publish(self._spark.range(1).select(F.lit(identity).alias("identity")))
+        elif self._snapshot.read().first().identity != identity:
+            raise ExtractionError(f"{self._plan.location} was made for another snapshot; use a new work folder.")
+
     def _make_plan(self, pages: DataFrame) -> DataFrame:
-        reached = walk(snapshot_links(pages), trace=["brand"])["engine"]
+        parsed = parse_snapshot(pages)
+        reached = walk(parsed.where("is_listing"), trace=["brand"])["engine"]
         engines = materialize(reached.select(*UNIT, "path", "routes"), "engines")
         units = number_rows(engines.select(*UNIT).distinct(), UNIT)
         waves = materialize(units.selectExpr(*UNIT, f"INT((no - 1) % {self._waves}) AS wave"), "waves")
-        return join_lookup(engines, waves, UNIT)
+        records = join_pages(with_page_urls(join_lookup(engines, waves, UNIT)), parsed)
+        # Sorted files let a wave skip the others' rows.
+        return records.select(*CAR_CATALOG.columns, *UNIT, "routes", "wave").sortWithinPartitions("wave")
 
-    def _run_wave(self, wave: int, engines: DataFrame, pages: DataFrame) -> None:
+    def _run_wave(self, wave: int, engines: DataFrame) -> None:
         if not self._lines.folder_of(wave):
-            records = read_engines(with_page_urls(engines), pages).select(*CAR_CATALOG.columns, *UNIT, "routes")
-            write_jsonl(repeat_rows(records, "routes"), self._lines.new_folder(wave))
+            write_jsonl(repeat_rows(engines.drop("wave"), "routes"), self._lines.new_folder(wave))
         self._ledger.append(engines.groupBy(*UNIT, "wave").agg(F.expr("sum(routes) AS records")), wave)
 
 

@@ -7,8 +7,9 @@ from carsift.plans.extract import run_extract
 from carsift.plans.files import convert_to_parquet, crawl_files
 from carsift.preferences import FAMILY_HATCHBACK, Preferences
 from carsift.sources.folders import scratch_path
+from carsift.sources.jsonl import is_published
 from carsift.sources.published import VersionedTable
-from carsift.sources.tables import read_records, table_path
+from carsift.sources.tables import read_records, read_table, snapshot_identity, table_path
 
 
 def rank_table(spark: SparkSession, records: str, preferences: Preferences = FAMILY_HATCHBACK) -> DataFrame:
@@ -27,13 +28,15 @@ def extract_and_rank(
 ) -> DataFrame:
     """From pages through JSON Lines and Parquet to the report, keeping each stage in ``work``.
 
-    A run that is started again with the same ``work`` skips the stages it finds finished there.
+    A run that is started again with the same ``work`` skips the stages that are finished there for
+    the same snapshot. Another snapshot, or a changed one, gets a subfolder and stages of its own.
     """
-    lines, table = VersionedTable(spark, f"{work}/jsonl"), VersionedTable(spark, f"{work}/records")
-    if not lines.current_folder():
-        run_extract(spark, snapshot, lines.location, f"{work}/faults")
+    stages = f"{work}/snapshot-{snapshot_identity(read_table(spark, snapshot, 'site_pages'))}"
+    lines, table = f"{stages}/jsonl", VersionedTable(spark, f"{stages}/records")
+    if not is_published(spark, lines):
+        run_extract(spark, snapshot, lines, f"{stages}/faults")
     if not table.current_folder():
-        convert_to_parquet(spark, lines.location, table.new_folder())
+        convert_to_parquet(spark, lines, table.new_folder())
     return rank_table(spark, table.location, preferences)
 
 

@@ -4,6 +4,7 @@ import json
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from carsift.catalog import FUEL_PAGE, RATING_PAGE, SPEC_PAGE, Catalog, FieldRule, Level, PageKind
 from carsift.functions.cleaning import NumberRule, TextRule
@@ -154,6 +155,7 @@ def test_extract_round_trips_records_and_replaces_its_output(spark, tmp_path):
     run_extract(spark, snapshot(tmp_path, site_of_cars(CARS[:1])), output, faults, strict=True)
     folder = run_extract(spark, snapshot(tmp_path, site_of_cars(CARS)), output, faults, strict=True)
     assert_same_rows(read_jsonl(spark, output), frame(spark, CARS, "cars"))
+    assert spark.read.json(output).count() == spark.read.json(f"{output}/*").count() == len(CARS)
     written = "".join(file.read_text(encoding="utf-8") for file in Path(folder).glob("*.json"))
     assert "Żuraw Łąka" in written
     assert [list(json.loads(text)) for text in written.splitlines()] == [list(JSON_KEYS.values())] * len(CARS)
@@ -167,7 +169,7 @@ def test_a_failed_strict_extract_reports_its_faults_and_keeps_the_earlier_output
     with pytest.raises(ExtractionError):
         run_extract(spark, damaged, output, faults, strict=True)
     assert rows_of(VersionedTable(spark, faults).read()) == [(lost, "missing_detail", "", None)]
-    assert read_jsonl(spark, output).count() == 1
+    assert read_jsonl(spark, output).count() == spark.read.json(output).count() == 1
 
 
 def test_a_resumed_extract_redoes_only_the_unfinished_waves(spark, tmp_path, monkeypatch):
@@ -203,6 +205,22 @@ def test_both_stages_continue_after_a_stop_between_them(spark, tmp_path, monkeyp
     assert_same_rows(stages.extract_and_rank(spark, pages, work), stages.rank_report(frame(spark, CARS, "cars")))
 
 
+def test_a_changed_snapshot_never_gives_the_old_result(spark, tmp_path):
+    work, job = str(tmp_path / "work"), resume.ResumableExtract(spark, str(tmp_path / "resume"), waves=1)
+    location = snapshot(tmp_path, site_of_cars(CARS))
+    assert stages.extract_and_rank(spark, location, work).count() == 3 and job.run(spark.read.parquet(location))
+    snapshot(tmp_path, site_of_cars([{**record, "seats": 2} for record in CARS]))
+    assert stages.extract_and_rank(spark, location, work).count() == 0
+    with pytest.raises(ExtractionError, match="another snapshot"):
+        job.run(spark.read.parquet(location))
+
+
+def test_icons_change_no_record(spark, small_tables):
+    pages = spark.read.parquet(f"{small_tables}/site_pages.parquet")
+    with_icons = pages.withColumn("html", F.regexp_replace("html", "(?i)<body[^>]*>", "$0<svg><title/><style/></svg>"))
+    assert_same_rows(extract_records(with_icons).records, extract_records(pages).records)
+
+
 def test_rule_texts_are_taken_literally(spark):
     label = "it's ${a} \\d (50%)"
     rules = [FieldRule("odd `name`", Selector("dd", after="dt"), label_has=label)]
