@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carsift.functions.sql import exprs, listed, literal, quoted
-from carsift.operators.joins import broadcast_rows, join_lookup
-from carsift.sources.folders import materialize
+from carsift.operators.joins import broadcast_rows, join_salted
+from carsift.sources.folders import materialize, materialize_measured
 
 # An order-preserving band of values, 0.1% wide. All doubles fit in 1.5 million bands, and no band
 # holds more than about two million 32-bit integers.
@@ -80,15 +80,22 @@ def with_percent_ranks(rows: DataFrame, values: Mapping[str, str]) -> DataFrame:
     That is the number of rows with a smaller value, over the number of other rows; 0 for a
     single row. It equals ``percent_rank()`` over an unpartitioned window.
     """
-    ranks = materialize(
-        accumulate(histogram(rows, values)).selectExpr("attr", "value", "below / greatest(total - 1, 1) AS share"),
-        "ranks",
-    )
-    distinct_values = dict(ranks.groupBy("attr").count().collect())
-    limit = broadcast_rows(rows.sparkSession)
-    ranked = rows.selectExpr("*", *(f"DOUBLE({value}) AS {name}_value" for name, value in values.items()))
-    for name in values:
-        lookup = ranks.where(f"attr = {literal(name)}").selectExpr(f"value AS {name}_value", f"share AS {name}")
-        small = distinct_values.get(name, 0) <= limit
-        ranked = join_lookup(ranked if small else materialize(ranked, "ranked"), lookup, [f"{name}_value"], small=small)
+    shares = accumulate(histogram(rows, values)).selectExpr("attr", "value", "below / greatest(total - 1, 1) AS share")
+    ranks, *sizes = materialize_measured(shares, "ranks", *(f"count_if(attr = {literal(name)})" for name in values))
+    # The names with the fewest values share one broadcast, as far as its limit reaches.
+    few, room = [], broadcast_rows(rows.sparkSession)
+    for size, name in sorted(zip(sizes, values)):
+        if (room := room - size) >= 0:
+            few.append(name)
+
+    ranked = rows
+    for name in (name for name in values if name not in few):
+        lookup = ranks.where(f"attr = {literal(name)}").selectExpr("value AS ranked_value", f"share AS {name}")
+        keyed = materialize(ranked.selectExpr("*", f"DOUBLE({values[name]}) AS ranked_value"), "ranked")
+        ranked = join_salted(keyed, lookup, ["ranked_value"]).drop("ranked_value")
+    by_value = ranks.where(F.col("attr").isin(few)).groupBy(F.expr("value AS ranked_value"))
+    lookup = F.broadcast(by_value.agg(F.expr("map_from_entries(collect_list(struct(attr, share))) AS shares")))
+    for name in few:
+        keyed = ranked.selectExpr("*", f"DOUBLE({values[name]}) AS ranked_value").join(lookup, "ranked_value")
+        ranked = keyed.selectExpr("* EXCEPT (ranked_value, shares)", f"shares[{literal(name)}] AS {name}")
     return ranked.select(*rows.columns, *values)

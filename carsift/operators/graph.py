@@ -1,7 +1,7 @@
 """Iterative graph algorithms on DataFrames.
 
 Each iteration ends in a table in the shared folder. That keeps plans short, and limits the
-loss of an executor to the iteration in progress.
+loss of an executor to the iteration in progress. The tables are released once the result is stored.
 """
 
 import math
@@ -15,12 +15,13 @@ from pyspark.sql import functions as F
 from carsift.functions.sql import exprs, listed, literal
 from carsift.operators.joins import broadcast_rows, join_lookup, not_in
 from carsift.session import shuffle_partitions
-from carsift.sources.folders import materialize, materialize_measured
+from carsift.sources.folders import materialize, materialize_measured, stored_step
 
 _LEVELS_PER_TABLE = 12
 _STEPS_PER_TABLE = 8
 
 
+@stored_step
 def shortest_depths(roots: DataFrame, edges: DataFrame) -> DataFrame:
     """Breadth-first search from the distinct ``node`` values of ``roots`` along (source, target) edges.
 
@@ -49,6 +50,7 @@ def shortest_depths(roots: DataFrame, edges: DataFrame) -> DataFrame:
     return reduce(DataFrame.union, levels)
 
 
+@stored_step
 def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 0.001) -> DataFrame:
     """Each ``node`` with its ``in_links``, ``out_links`` and a PageRank ``rank`` whose mean is 1.
 
@@ -80,6 +82,7 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
     return ranks.selectExpr("node", "in_links", "out_links", f"rank / {literal(mean)} AS rank")
 
 
+@stored_step
 def follow_chains(pointers: DataFrame) -> DataFrame:
     """Follow each ``node`` through its one ``target`` to the first node that has no pointer.
 
@@ -103,6 +106,7 @@ def follow_chains(pointers: DataFrame) -> DataFrame:
     return chains.selectExpr("node", "IF(ended, target, NULL) AS target", "IF(ended, hops, NULL) AS hops")
 
 
+@stored_step
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label each ``node`` that an edge joins to another with a ``component``, one of its members; stored.
 

@@ -1,6 +1,7 @@
 """Numbering, top-k and pick-one-per-key, without gathering any group in one task."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,24 +23,17 @@ def number_rows(rows: DataFrame, order: Order, within: Sequence[str] = (), name:
     is its position in its partition plus its group's rows in the partitions before. The source
     partition is the last sort key, which lets a range boundary fall between identical rows.
     """
-    ranges = materialize(
-        rows.withColumn("origin", F.spark_partition_id())
-        .orderBy(*within, *order, "origin")
-        .selectExpr("* EXCEPT (origin)", "spark_partition_id() AS part", "monotonically_increasing_id() AS slot"),
-        "sorted",
-    )
-    # This window sees one row per partition of a group.
-    earlier = Window.partitionBy(*within).orderBy("part").rowsBetween(Window.unboundedPreceding, 0)
-    shifts = (
-        ranges.groupBy(*within, "part")
-        .agg(*exprs("count(*) AS size", "max(slot) AS last_slot"))
-        .select(*within, "part", (F.sum("size").over(earlier) - F.col("last_slot")).alias("shift"))
-    )
-    if within:
-        shifted = join_lookup(ranges, materialize(shifts, "shifts"), [*within, "part"])
-    else:
-        shifted = ranges.join(F.broadcast(shifts), "part")  # One row per partition.
-    return shifted.selectExpr(f"slot + shift AS {quoted(name)}", *map(quoted, rows.columns))
+    return _numbered(materialize(_sorted_ranges(rows, order, within), "sorted"), within, name)
+
+
+@contextmanager
+def numbered_in_order(rows: DataFrame, order: Order, within: Sequence[str] = (), name: str = "no") -> Iterator[DataFrame]:
+    """As ``number_rows``, for writing within the block: the rows are still in their sorted ranges."""
+    ranges = _sorted_ranges(rows, order, within).persist()
+    try:
+        yield _numbered(ranges, within, name)
+    finally:
+        ranges.unpersist()
 
 
 def top_rows(rows: DataFrame, order: Order, k: int, name: str = "no") -> DataFrame:
@@ -83,6 +77,29 @@ def repeat_rows(rows: DataFrame, count: str) -> DataFrame:
     )
 
 
+def _sorted_ranges(rows: DataFrame, order: Order, within: Sequence[str]) -> DataFrame:
+    return (
+        rows.withColumn("origin", F.spark_partition_id())
+        .orderBy(*within, *order, "origin")
+        .selectExpr("* EXCEPT (origin)", "spark_partition_id() AS part", "monotonically_increasing_id() AS row_id")
+    )
+
+
+def _numbered(ranges: DataFrame, within: Sequence[str], name: str) -> DataFrame:
+    # This window sees one row per partition of a group.
+    earlier = Window.partitionBy(*within).orderBy("part").rowsBetween(Window.unboundedPreceding, 0)
+    shifts = (
+        ranges.groupBy(*within, "part")
+        .agg(*exprs("count(*) AS size", "max(row_id) AS last_id"))
+        .select(*within, "part", (F.sum("size").over(earlier) - F.col("last_id")).alias("shift"))
+    )
+    if within:
+        shifted = join_lookup(ranges, materialize(shifts, "shifts"), [*within, "part"])
+    else:
+        shifted = ranges.join(F.broadcast(shifts), "part")  # One row per partition.
+    return shifted.selectExpr(f"row_id + shift AS {quoted(name)}", *map(quoted, ranges.columns[:-2]))
+
+
 def _one_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str], pick: str) -> DataFrame:
     """An aggregate and not a window, so that each task sends one row per key to the shuffle."""
     others = [quoted(name) for name in rows.columns if name not in key and name not in order]

@@ -57,22 +57,26 @@ def cuts_by_group(merits: DataFrame, criteria: Sequence[Criterion], by: Sequence
         "total",
     )
 
-    def cuts_of(name: str) -> str:
+    def cut_array(name: str) -> str:
         found = (f"max(cut_{a}) FILTER (WHERE attr = {literal(name)} AND total > 1)" for a, _ in _CUT_POSITIONS)
         return f"array({', '.join(f'coalesce({cut}, {literal(math.inf)})' for cut in found)}) AS {name}_cuts"
 
-    figures = exprs("max(total) AS population", *(cuts_of(criterion.name) for criterion in criteria))
+    figures = exprs("max(total) AS population", *(cut_array(criterion.name) for criterion in criteria))
     return materialize(at_cuts.groupBy(*by).agg(*figures), "cuts")
 
 
 def find_cuts(cars: DataFrame, criteria: Sequence[Criterion]) -> Cuts:
-    """The exact cuts of one population.
+    """The exact cuts of one population."""
+    return cuts_of(merit_histogram(cars, criteria), criteria)
+
+
+def cuts_of(merits: DataFrame, criteria: Sequence[Criterion]) -> Cuts:
+    """The cuts that a merit histogram gives.
 
     Measurements have few distinct values however many cars there are, so the histogram is
     normally small enough to fetch and read directly. A longer one is accumulated by Spark.
     """
-    merits = merit_histogram(cars, criteria)
-    limit = broadcast_rows(cars.sparkSession)
+    limit = broadcast_rows(merits.sparkSession)
     counts = merits.take(limit + 1)
     if len(counts) <= limit:
         return {c.name: _read_cuts([row for row in counts if row.attr == c.name]) for c in criteria}

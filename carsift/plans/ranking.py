@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from carsift.functions.sql import exprs, listed, literal
 from carsift.functions.urls import brand_of, model_of, site_of
 from carsift.operators.distribution import accumulate
-from carsift.operators.ordering import top_per_group
+from carsift.operators.ordering import numbered_in_order, top_per_group
 from carsift.operators.report import REPORT_LAYOUT, format_report, top_cars, with_decimals
 from carsift.operators.scoring import (
     add_score,
@@ -75,14 +75,14 @@ def best_models(ranking: DataFrame, places: int = 3) -> DataFrame:
 
 def percent_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each shortlisted car's exact percent rank on every criterion."""
-    return rank_criteria(shortlist(spark, data_dir)).select("url", *(f"{c.name}_p" for c in CRITERIA))
+    return _ranks_by_url(shortlist(spark, data_dir), CRITERIA)
 
 
 def catalog_percent_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Percent ranks in the unfiltered catalogue, with nulls and the nearly unique power to weight."""
     criteria = (*CRITERIA, Criterion("power_to_weight", higher_is_better=True))
     cars = load(spark, data_dir, "cars").selectExpr("*", "try_divide(hp, weight) AS power_to_weight")
-    return rank_criteria(cars, criteria).select("url", *(f"{c.name}_p" for c in criteria))
+    return _ranks_by_url(cars, criteria)
 
 
 def criterion_points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,7 +97,8 @@ def bucket_limits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def full_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the whole scored shortlist as a table whose files are sorted by ``no``."""
-    return publish(_numbered(spark, data_dir).orderBy("no"), scratch_path(spark, "ranking"))
+    with numbered_in_order(score_shortlist(load(spark, data_dir, "cars")), ranking_order()) as ranking:
+        return publish(ranking.withColumn("no", F.expr("INT(no)")), scratch_path(spark, "ranking"))
 
 
 def best_per_site(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -161,6 +162,11 @@ def value_with_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return format_report(load(spark, data_dir, "cars"), layout)
 
 
+def _ranks_by_url(cars: DataFrame, criteria: Sequence[Criterion]) -> DataFrame:
+    names = [criterion.name for criterion in criteria]
+    return rank_criteria(cars.select("url", *names), criteria).drop(*names)
+
+
 def _numbered(spark: SparkSession, data_dir: str) -> DataFrame:
     return rank_shortlist(load(spark, data_dir, "cars")).withColumn("no", F.expr("INT(no)"))
 
