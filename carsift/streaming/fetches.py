@@ -12,13 +12,13 @@ from carsift.functions.fetches import ANSWERED, FETCH_ORDER, GONE, REDIRECTED, S
 from carsift.functions.sql import all_of, exprs, listed, literal
 from carsift.functions.urls import link_target, site_of
 from carsift.operators.extraction import extract_matches, stored_pages
-from carsift.operators.joins import broadcast_if_small, fits_broadcast, join_lookup, not_in
+from carsift.operators.joins import fits_broadcast, join_lookup, not_in
 from carsift.operators.ordering import earliest_per_key, latest_per_key
 from carsift.operators.records import engine_key, engines_at, join_pages, page_values
 from carsift.sources.folders import materialize, materialize_measured, scratch_path
 from carsift.sources.tables import load
 from carsift.streaming.job import StreamJob, replay
-from carsift.streaming.state import StateTable, Transform
+from carsift.streaming.state import KeyedState, StateTable, Transform
 
 _KINDS = [kind.name for kind in CAR_CATALOG.kinds]
 _TIME_SPAN = tuple(f"coalesce(unix_micros({end}(fetched_at)), 0)" for end in ("min", "max"))
@@ -71,14 +71,13 @@ class LiveRecords(StreamJob):
     def __init__(self, spark: SparkSession, location: str):
         super().__init__(spark, location)
         self._newest = partial(latest_per_key, key=["url"], order=FETCH_ORDER)
-        self.pages = StateTable(spark, f"{location}/pages", self._newest)
+        self.pages = KeyedState(spark, f"{location}/pages", "engine", self._newest)
         self.records = StateTable(spark, f"{location}/records", _last_written("url"))
 
     def process(self, batch: DataFrame, number: int) -> None:
         fetched = self._newest(_engine_page_fetches(batch).select("url", *FETCH_ORDER, "html"))
         arrived = self.pages.add(page_values(fetched).withColumn("engine", engine_key()), number)
-        touched = broadcast_if_small(arrived.select("engine"))
-        pages = materialize(self.pages.read(number, lambda rows: rows.join(touched, "engine", "left_semi")), "pages")
+        pages = materialize(self.pages.lookup(arrived, number), "pages")
         engines = join_pages(engines_at(pages.select("url")), pages, carry=["fetched_at"])
         as_of = f"greatest({listed(f'{kind}_fetched_at' for kind in _KINDS)}) AS as_of"
         complete = engines.where(all_of(f"{kind}_found" for kind in _KINDS))
@@ -118,7 +117,11 @@ class VisitPairing(StreamJob):
 
 
 class EngineDiscovery(StreamJob):
-    """Keeps a frontier of the engines that fetched listings name and ``snapshot`` does not store."""
+    """Keeps a frontier of the engines that fetched listings name and ``snapshot`` does not store.
+
+    The ``frontier`` is a queue that takes each url once. If an earlier sighting of a queued url
+    arrives late, it goes to ``corrections``.
+    """
 
     source = "page_fetches"
 
@@ -126,17 +129,22 @@ class EngineDiscovery(StreamJob):
         super().__init__(spark, location)
         self._stored_urls = materialize(stored_pages(snapshot).select("url"), "stored")
         self._earliest = partial(earliest_per_key, key=["url"], order=["first_seen", "found_on"])
-        self.frontier = StateTable(spark, f"{location}/frontier", self._earliest)
+        self.frontier = KeyedState(spark, f"{location}/frontier", "url")
+        self.corrections = StateTable(spark, f"{location}/corrections", self._earliest)
 
     def process(self, batch: DataFrame, number: int) -> None:
         listings = batch.where(SUCCESSFUL).select("url", "fetched_at", "html")
         links = extract_matches(listings, [CAR_CATALOG.levels[-1].links])
         sightings = links.where("text <> ''").select(link_target(href="text"), "fetched_at", "url")
         listed_engines = materialize(self._earliest(sightings.toDF("url", "first_seen", "found_on")), "listed")
-        self.frontier.add(not_in(listed_engines, self._stored_urls, ["url"]), number)
+        unstored = materialize(not_in(listed_engines, self._stored_urls, ["url"]), "unstored")
+        queued = self.frontier.lookup(unstored, number - 1) if number else unstored.limit(0)
+        compared = unstored.join(queued.selectExpr("url", "struct(first_seen, found_on) AS queued"), "url", "left")
+        self.corrections.add(compared.where("struct(first_seen, found_on) < queued").drop("queued"), number)
+        self.frontier.add(compared.where("queued IS NULL").drop("queued"), number)
 
     def result(self) -> DataFrame:
-        return self.frontier.read()
+        return self._earliest(self.frontier.read().unionByName(self.corrections.read()))
 
 
 class FetchHealth(StreamJob):

@@ -9,13 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from carsift.operators.distribution import unpivot
 from carsift.operators.filters import apply_clauses
-from carsift.operators.joins import broadcast_if_small, not_in
-from carsift.operators.ordering import earliest_per_key, latest_per_key
+from carsift.operators.joins import not_in
+from carsift.operators.ordering import earliest_per_key, latest_per_key, top_rows
 from carsift.operators.profiles import match_profiles, prepare_profiles
 from carsift.operators.records import LINE_ORDER, line_records
-from carsift.operators.report import rank_report
-from carsift.operators.scoring import add_score, award_points, find_cuts
+from carsift.operators.report import format_report
+from carsift.operators.scoring import Cuts, add_score, award_points, cuts_of, find_cuts, ranking_order
 from carsift.plans.files import QUARANTINE_COLUMNS
 from carsift.preferences import FAMILY_HATCHBACK, Preferences
 from carsift.schema import RECORD_COLUMNS
@@ -24,7 +25,7 @@ from carsift.sources.jsonl import GOOD, REJECTED, classify_lines
 from carsift.sources.published import AppendTable, VersionedTable
 from carsift.sources.tables import load
 from carsift.streaming.job import StreamJob, replay
-from carsift.streaming.state import StateTable
+from carsift.streaming.state import KeyedState, StateTable
 
 
 class JsonIngest(StreamJob):
@@ -52,8 +53,9 @@ class JsonIngest(StreamJob):
 class LiveReport(StreamJob):
     """Keeps each url's newest record, and republishes the buyer's report after every batch.
 
-    The shortlist is updated for the batch's urls only. One new car can move every cut, though,
-    so the report is ranked afresh from the whole shortlist.
+    A batch looks up its own urls, and writes only how it changes the shortlist and the histogram
+    of its merits. If that moves no cut and drops no listed car, the new list follows from the old
+    one and the batch. Otherwise any score may have changed, and the shortlist is ranked afresh.
     """
 
     source = "car_lines"
@@ -62,22 +64,36 @@ class LiveReport(StreamJob):
         super().__init__(spark, location)
         self._preferences = preferences
         self._newest = partial(latest_per_key, key=["url"], order=LINE_ORDER)
-        self.records = StateTable(spark, f"{location}/records", self._newest)
-        self.shortlist = VersionedTable(spark, f"{location}/shortlist")
+        self.records = KeyedState(spark, f"{location}/records", "url", self._newest)
+        self.shortlist = StateTable(spark, f"{location}/shortlist", _net_rows)
+        self.merits = StateTable(spark, f"{location}/merits", _net_rows)
+        self.leaders = VersionedTable(spark, f"{location}/leaders")
         self.report = VersionedTable(spark, f"{location}/report")
 
     def process(self, batch: DataFrame, number: int) -> None:
         arrived = self.records.add(self._newest(line_records(batch)), number)
-        touched = broadcast_if_small(arrived.select("url"))
-        current = self.records.read(number, lambda rows: rows.join(touched, "url", "left_semi"))
-        passing = apply_clauses(current, self._preferences.requirements).select(*RECORD_COLUMNS)
-        if number > 0:
-            passing = self.shortlist.read_number(number - 1).join(touched, "url", "left_anti").unionByName(passing)
-        self.report.publish(rank_report(self.shortlist.publish(passing, number), self._preferences), number)
+        before = materialize(self.records.lookup(arrived, number - 1), "before") if number else arrived.limit(0)
+        signed = self._newest(before.unionByName(arrived)).selectExpr(*RECORD_COLUMNS, "1L AS rows")
+        signed = signed.union(before.selectExpr(*RECORD_COLUMNS, "-1L"))
+        changes = self.shortlist.add(_net_rows(apply_clauses(signed, self._preferences.requirements)), number)
+
+        criteria = self._preferences.scored_criteria
+        self.merits.add(_net_rows(unpivot(changes, {c.name: c.merit() for c in criteria}, ["rows"])), number)
+        cuts = cuts_of(self.merits.read(number), criteria)
+        scored = add_score(award_points(self._contenders(changes, cuts, number), criteria, cuts), self._preferences.terms)
+        leaders = self.leaders.publish(top_rows(scored, ranking_order(), self._preferences.top), number)
+        self.report.publish(format_report(leaders), number)
 
     def result(self) -> DataFrame:
         return self.report.read().orderBy("no")
 
+    def _contenders(self, changes: DataFrame, cuts: Cuts, number: int) -> DataFrame:
+        if number and cuts == cuts_of(self.merits.read(number - 1), self._preferences.scored_criteria):
+            leaders = self.leaders.read_number(number - 1).select(*RECORD_COLUMNS)
+            if changes.where("rows < 0").join(leaders, "url", "left_semi").isEmpty():
+                return leaders.union(changes.where("rows > 0").select(*RECORD_COLUMNS))
+        return self.shortlist.read(number).select(*RECORD_COLUMNS)
+
 
 class ArrivalScoring(StreamJob):
     """Scores arriving cars against the frozen standards of the shortlist of ``baseline``.
@@ -136,7 +152,7 @@ class ProfileAlerts(StreamJob):
         super().__init__(spark, location)
         self._known_urls = materialize(known_cars.select("url").distinct(), "known")
         self._profiles = prepare_profiles(profiles)
-        self.alerts = StateTable(spark, f"{location}/alerts")
+        self.alerts = KeyedState(spark, f"{location}/alerts", "url")
 
     def process(self, batch: DataFrame, number: int) -> None:
         key = ["profile_id", "url"]
@@ -144,7 +160,8 @@ class ProfileAlerts(StreamJob):
         matches = match_profiles(not_in(arrived, self._known_urls, ["url"]), self._profiles)
         alerts = earliest_per_key(matches.select(*key, "line_id", "run_at", "name"), key, ["line_id"])
         if number > 0:
-            alerts = not_in(materialize(alerts, "matches"), self.alerts.read(up_to=number - 1), key)
+            alerts = materialize(alerts, "matches")
+            alerts = alerts.join(self.alerts.lookup(alerts, number - 1), key, "left_anti")
         self.alerts.add(alerts, number)
 
     def result(self) -> DataFrame:
@@ -170,3 +187,8 @@ def stream_profile_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell each saved buyer, once, of every new car that meets their filters."""
     cars, profiles = load(spark, data_dir, "cars"), load(spark, data_dir, "buyer_profiles")
     return replay(ProfileAlerts(spark, scratch_path(spark, "alerts"), cars, profiles), data_dir)
+
+
+def _net_rows(signed: DataFrame) -> DataFrame:
+    """Add up the column ``rows`` of otherwise equal rows, and leave out those that cancel."""
+    return signed.groupBy(*signed.drop("rows").columns).agg(F.sum("rows").alias("rows")).where("rows <> 0")

@@ -3,9 +3,14 @@
 from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from carsift.sources.published import AppendTable
+from carsift.operators.joins import broadcast_if_small
+from carsift.sources.published import AppendTable, VersionedTable
+
+BUCKETS_SETTING = "spark.carsift.stateBuckets"
+_DEFAULT_BUCKETS = 16
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -31,18 +36,17 @@ class StateTable:
 
     def add(self, rows: DataFrame, number: int) -> DataFrame:
         """Apply batch ``number``, unless that has been done. Returns the batch as stored."""
-        stored = self._batches.append(rows, number)
+        stored = self._append(self._batches, rows, number)
         if self._span(number) > 1:
-            self._merged.append(self._resolve(self._rows(number - self._span(number), number)), number)
+            self._append(self._merged, self._resolve(self._rows(number - self._span(number), number)), number)
         return stored
 
-    def read(self, up_to: int | None = None, narrow: Transform = _unchanged) -> DataFrame:
-        """The table as of batch ``up_to``, by default the last.
+    def read(self, up_to: int | None = None) -> DataFrame:
+        """The table as of batch ``up_to``, by default the last."""
+        return self._resolve(self._rows(-1, max(self._batches.last_number(), 0) if up_to is None else up_to))
 
-        ``narrow`` may select whole keys before the merge shuffles them.
-        """
-        last = max(self._batches.last_number(), 0) if up_to is None else up_to
-        return self._resolve(narrow(self._rows(-1, last)))
+    def _append(self, table: AppendTable, rows: DataFrame, number: int) -> DataFrame:
+        return table.append(rows, number)
 
     def _span(self, number: int) -> int:
         """How many batches are merged once batch ``number`` is there."""
@@ -58,3 +62,48 @@ class StateTable:
             parts.append((self._merged if merged else self._batches).read_number(number))
             number -= self._span(number) if merged else 1
         return reduce(DataFrame.unionByName, parts)
+
+
+class KeyedState(StateTable):
+    """A state table with a subfolder per hash bucket of ``key``, so that a lookup reads only its own buckets.
+
+    The number of buckets is that of ``spark.carsift.stateBuckets`` when the table is first written.
+    """
+
+    def __init__(self, spark: SparkSession, location: str, key: str, resolve: Transform = _unchanged, fan_in: int = 8):
+        super().__init__(spark, location, lambda rows: resolve(rows.drop("bucket")), fan_in)
+        self._key, self._buckets = key, None
+        self._layout = VersionedTable(spark, f"{location}/layout")
+
+    def add(self, rows: DataFrame, number: int) -> DataFrame:
+        if not self._layout.current_folder():
+            buckets = int(self._layout.spark.conf.get(BUCKETS_SETTING, str(_DEFAULT_BUCKETS)))
+            self._layout.publish(rows.select("*", F.lit(0).alias("bucket", metadata={"buckets": buckets})).limit(0))
+        self._open()
+        return super().add(rows, number)
+
+    def read(self, up_to: int | None = None) -> DataFrame:
+        self._open()
+        return super().read(up_to)
+
+    def lookup(self, rows: DataFrame, up_to: int) -> DataFrame:
+        """What the table holds, as of batch ``up_to``, for the keys of the stored ``rows``."""
+        self._open()
+        touched = rows.agg(F.collect_set(self._bucket())).first()[0]
+        nearby = self._rows(-1, up_to).where(F.col("bucket").isin(touched))
+        return self._resolve(nearby.join(broadcast_if_small(rows.select(self._key)), self._key, "left_semi"))
+
+    def _open(self) -> None:
+        """Take up the schema and the number of buckets from the table's layout, a table without rows."""
+        if self._buckets is None:
+            schema = self._layout.read().schema
+            self._buckets = schema["bucket"].metadata["buckets"]
+            self._batches, self._merged = (
+                AppendTable(table.spark, table.location, "bucket", schema) for table in (self._batches, self._merged)
+            )
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(self._key), F.lit(self._buckets)).cast("int")
+
+    def _append(self, table: AppendTable, rows: DataFrame, number: int) -> DataFrame:
+        return table.append(rows.withColumn("bucket", self._bucket()).hint("rebalance", "bucket"), number).drop("bucket")

@@ -1,13 +1,17 @@
 """Streaming jobs lose and repeat nothing when they are stopped in the middle of a batch."""
 
+from dataclasses import replace
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from carsift.operators.report import rank_report
+from carsift.preferences import FAMILY_HATCHBACK
 from carsift.sources.published import AppendTable
 from carsift.sources.tables import load, split_in_order
 from carsift.streaming import fetches, fetches_sql, lines, lines_sql
-from carsift.streaming.state import StateTable
-from tests.samples import car, engine_documents, engine_path, fetch, line
+from carsift.streaming.state import KeyedState, StateTable
+from tests.samples import car, engine_documents, engine_path, engines, fetch, line
 from tests.support import assert_same_rows, frame, rows_of, run_sql
 
 JOBS = [
@@ -71,6 +75,35 @@ def test_merging_keeps_the_content_and_few_folders_to_read(spark, tmp_path):
     assert len({file.rpartition("/")[0] for file in table.read().inputFiles()}) == 3
 
 
+def test_a_lookup_opens_only_the_buckets_of_its_keys(spark, tmp_path):
+    for number, keys in enumerate([spark.range(100), spark.range(0), spark.range(50, 150)]):
+        KeyedState(spark, str(tmp_path), "id", fan_in=2).add(keys, number)
+    own = spark.sql("SELECT pmod(xxhash64(70L), 16)").first()[0]
+    others = [file for file in tmp_path.glob("*/*/bucket=*/*.parquet") if file.parent.name != f"bucket={own}"]
+    for file in others:
+        file.write_text("damaged on purpose")
+    assert others and rows_of(KeyedState(spark, str(tmp_path), "id", fan_in=2).lookup(spark.range(70, 71), 2)) == [(70,)] * 2
+
+
+def test_an_engine_is_queued_once_however_often_it_is_seen(spark, tmp_path):
+    job = fetches.EngineDiscovery(spark, str(tmp_path / "job"), frame(spark, [], "site_pages"))
+    for number, seconds in enumerate([50, 90, 10]):
+        found = deliver(job, [fetch(number, f"/list-{number}/", seconds, html=engines("/new/"))], tmp_path / "inbox")
+    assert spark.read.parquet(f"{tmp_path}/job/frontier/batches/*/*/*.parquet").count() == 1
+    assert [row.found_on[-8:] for row in found.collect()] == ["/list-2/"]
+
+
+def test_a_batch_that_moves_no_cut_leaves_the_shortlist_unread(spark, tmp_path, monkeypatch):
+    preferences, inbox = replace(FAMILY_HATCHBACK, top=2), tmp_path / "inbox"
+    job, cars = lines.LiveReport(spark, str(tmp_path / "job"), preferences), [car(url, name=url) for url in "abcdefgh"]
+    deliver(job, [line(number, record) for number, record in enumerate(cars)], inbox)
+    monkeypatch.setattr(job.shortlist, "read", None)
+    later = [car("h", seats=2), car("z", name="Roomy", trunk=600)]
+    report = deliver(job, [line(number, record) for number, record in enumerate(later, 10)], inbox)
+    assert_same_rows(report, rank_report(frame(spark, cars[:-1] + later, "cars"), preferences))
+    assert spark.read.parquet(f"{tmp_path}/job/shortlist/batches/v00000001-*").count() == 2
+
+
 def test_ingest_accounts_for_every_line(spark, tmp_path):
     job = lines.JsonIngest(spark, str(tmp_path / "job"))
     deliver(job, [line(1, car()), line(2, " "), line(3, "{")], tmp_path / "inbox")
