@@ -5,6 +5,7 @@ import inspect
 import json
 import sys
 from collections.abc import Sequence
+from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,8 @@ from carsift.directory import find_queries
 from carsift.learning.predictors import FUEL_AVG, HIGH_RATING, SALOON_OR_ESTATE, train_and_predict
 from carsift.operators.extraction import ExtractionError
 from carsift.operators.records import distinct_engines
+from carsift.plans.consolidation import consolidate
+from carsift.plans.crawl_plan import MAX_AGE, PAUSE, START, plan_recrawl
 from carsift.plans.extract import run_extract
 from carsift.plans.files import convert_to_parquet
 from carsift.plans.recrawl import merge_snapshot
@@ -96,6 +99,18 @@ def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
     merge_snapshot(pages, fetches, args.output)
 
 
+def _plan(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write each site's queue of the pages that the next crawl has to fetch."""
+    pages, fetches = read_table(spark, args.snapshot, "site_pages"), read_table(spark, args.log, "page_fetches")
+    start = args.start.replace(tzinfo=args.start.tzinfo or UTC)
+    plan_recrawl(pages, fetches, args.output, start, timedelta(days=args.max_age), timedelta(seconds=args.pause))
+
+
+def _consolidate(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge all sites' records of each engine into a master table."""
+    consolidate(read_records(spark, args.records), args.output, args.quarantine)
+
+
 def _upsert(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge a table of crawl lines into a published record table."""
     upsert_records(VersionedTable(spark, args.records), read_table(spark, args.lines, "car_lines"), args.quarantine)
@@ -172,6 +187,11 @@ def _parser() -> argparse.ArgumentParser:
         report.add_argument("--preferences", type=_preferences_file, default=FAMILY_HATCHBACK, metavar="JSON_FILE")
         report.add_argument("--output", help="publish the report as a table instead of printing it")
     add(_merge, "snapshot", "log", "output")
+    plan = add(_plan, "snapshot", "log", "output")
+    plan.add_argument("--start", type=datetime.fromisoformat, default=START, help="when the crawl begins, in UTC")
+    plan.add_argument("--max-age", type=float, default=MAX_AGE.days, metavar="DAYS", help="fetch older pages again")
+    plan.add_argument("--pause", type=float, default=PAUSE.seconds, metavar="SECONDS", help="between a site's requests")
+    add(_consolidate, "records", "output", "quarantine")
     add(_upsert, "lines", "records", "quarantine")
     add(_history, "lines", "history")
     add(_train, "records", "output").add_argument("--target", choices=_TARGETS, required=True)

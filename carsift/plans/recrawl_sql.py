@@ -5,7 +5,7 @@ from carsift.plans.shared_sql import ANSWER, RECORD, STORED, SUCCESS, newest
 
 _DECISIVE = newest(f"FROM page_fetches WHERE {SUCCESS} OR status IN (404, 410)", "url", "fetched_at", "fetch_id")
 
-_MERGED = f"""
+MERGED_PAGES = f"""
     WITH applied AS (
         SELECT f.*, if(p.url IS NULL, 'inserted', 'replaced') AS action
         FROM ({_DECISIVE}) f LEFT JOIN site_pages p ON p.url = f.url
@@ -13,11 +13,11 @@ _MERGED = f"""
     SELECT url, fetched_at, html, action FROM applied WHERE status = 200
     UNION ALL SELECT url, fetched_at, html, 'kept' FROM site_pages ANTI JOIN applied USING (url)"""
 
-SNAPSHOT_MERGE = f"SELECT url, fetched_at, sha256(html) AS html_sha256, action FROM ({_MERGED})"
+SNAPSHOT_MERGE = f"SELECT url, fetched_at, sha256(html) AS html_sha256, action FROM ({MERGED_PAGES})"
 
 RECORDS_REFRESH = f"""
     WITH earlier AS (SELECT {RECORD} FROM ({records_of(STORED)})),
-    later AS (SELECT {RECORD} FROM ({records_of(f"FROM ({_MERGED}) WHERE html IS NOT NULL")}))
+    later AS (SELECT {RECORD} FROM ({records_of(f"FROM ({MERGED_PAGES}) WHERE html IS NOT NULL")}))
     SELECT *, if(url IN (SELECT url FROM earlier), 'changed', 'added') AS change FROM (FROM later EXCEPT FROM earlier)
     UNION ALL SELECT *, 'removed' FROM earlier ANTI JOIN later USING (url)"""
 

@@ -48,3 +48,22 @@ def large_scale(spark):
     yield
     for key in LARGE_SCALE:
         spark.conf.unset(key)
+
+
+@pytest.fixture
+def plans(spark):
+    """A function that gives the physical plan of each job that has run since the test began, or since its last call."""
+
+    def executions():
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        store = spark._jsparkSession.sharedState().statusStore()
+        recent = store.executionsList(max(store.executionsCount() - 200, 0), 200)
+        return {run.executionId(): run for run in map(recent.apply, range(recent.size()))}
+
+    def new_plans():
+        runs = {number: run for number, run in executions().items() if number > max(seen)}
+        seen.update(runs)
+        return [run.physicalPlanDescription() for run in runs.values()]
+
+    seen = {-1, *executions()}
+    return new_plans

@@ -7,7 +7,7 @@ import pytest
 from carsift.cli import main
 from carsift.sources.published import VersionedTable
 from carsift.streaming.lines import ProfileAlerts
-from tests.samples import SITE, car, engine_path, fetch, line, site_of_cars
+from tests.samples import SITE, at, car, engine_path, fetch, line, site_of_cars
 from tests.support import frame, rows_of, write_tables
 
 CARS = [car(SITE + engine_path("1"), name="Slow"), car(SITE + engine_path("2"), name="Quick", acc=8.0, hp=160)]
@@ -65,6 +65,23 @@ def test_a_published_query_can_be_upserted_into(spark, data):
     assert published(spark, f"{data}/records", "name") == [("New",), ("Quick",), ("Slow",)]
 
 
+def test_the_master_table_can_be_ranked(spark, tmp_path):
+    twins = [car(f"https://{site}/engine", hp=hp, rating_count=2) for site, hp in zip("abc", (90, 110, 110))]
+    data = write_tables(tmp_path, cars=[*twins, car(None), car(SITE)])
+    main(["consolidate", f"{data}/cars.parquet", f"{data}/master", f"{data}/quarantine"])
+    main(["rank", f"{data}/master", "--output", f"{data}/report"])
+    assert published(spark, f"{data}/report", "hp", "rating") == [(110, "4.5(6)")]
+    assert published(spark, f"{data}/quarantine", "url") == [(None,), (SITE,)]
+
+
+def test_a_new_crawl_plan_replaces_the_old_one(spark, data):
+    command = ["plan", f"{data}/site_pages.parquet", f"{data}/page_fetches.parquet", f"{data}/plan"]
+    main(command)
+    main([*command, "--start", "2024-03-02T00:00:30", "--max-age", "1", "--pause", "2.5"])
+    queue = [(slot + 1, at(30 + 2.5 * slot, days=1), "stale") for slot in range(8)]
+    assert published(spark, f"{data}/plan", "slot", "due_at", "reason") == queue
+
+
 def test_a_stream_catches_up_and_stops(spark, data):
     frame(spark, LINES, "car_lines").write.parquet(f"{data}/inbox")
     main(["stream", "alerts", f"{data}/inbox", f"{data}/job", "--data-dir", data])
