@@ -11,7 +11,7 @@ from carsift.operators.extraction import stored_pages
 from carsift.operators.joins import KeyFilter, broadcast_if_small, join_lookup, without_keys
 from carsift.operators.ordering import latest_per_key
 from carsift.operators.records import engine_key, packed, page_values
-from carsift.plans.fields import assemble_engines
+from carsift.plans.fields import assemble_engines, read_stored_engines
 from carsift.schema import RECORD_COLUMNS
 from carsift.sources.folders import materialize, scratch_path
 from carsift.sources.published import VersionedTable, publish
