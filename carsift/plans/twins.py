@@ -9,7 +9,6 @@ from carsift.functions.sql import all_of, exprs, listed, literal
 from carsift.functions.urls import brand_of, path_of, site_of
 from carsift.operators.graph import connected_components
 from carsift.operators.joins import join_crowds, join_lookup
-from carsift.operators.ordering import latest_per_key
 from carsift.operators.records import distinct_engines
 from carsift.sources.folders import materialize
 from carsift.sources.tables import load
@@ -31,6 +30,8 @@ _MEASURES = tuple(name for columns in _EVIDENCE for name in columns)
 _UNKNOWN_AGREEMENT = 0.75
 # Technical agreement starts from so many values of that kind, so that a few equal ones prove less than many.
 _PRIOR_VALUES = 1.0
+# A best match must lead the next by more than one wrong value costs.
+_CLEAR_LEAD = 0.04
 
 
 def group_twins(engines: DataFrame, build: Sequence[str] = BUILD_COLUMNS) -> DataFrame:
@@ -64,7 +65,7 @@ def match_across_sites(
     """Pair the cars of different sites that are one engine, judging by name and technical data.
 
     Cars with equal descriptions are compared as one, and become urls again last. A pair is kept if
-    each car is the other's single best match on its site: among look-alikes, most pairs would be
+    each car is clearly the other's best match on its site: among look-alikes, most pairs would be
     false. Every car takes part, and the similarity weighs how much is known of it.
     """
     measures = f"array({listed(_MEASURES)}) AS measures"
@@ -73,16 +74,18 @@ def match_across_sites(
     cars = materialize(cars.selectExpr("*", "unhex(md5(to_json(car))) AS description"), "described")
     shown = cars.groupBy("description", "site").agg(*exprs("min(url) AS url", "count(*) AS cars"))
 
-    links = materialize(_similar_descriptions(cars, threshold), "links")
+    links = materialize(_similar_descriptions(cars, threshold - _CLEAR_LEAD), "links")
     offers = join_crowds(materialize(shown.withColumnRenamed("description", "other"), "shown"), links, ["other"])
+    best = "max(similarity) OVER (PARTITION BY description, site)"
     choices = (
-        offers.groupBy("description", "site", "similarity")
-        .agg(*exprs("sum(cars) AS cars", "min(other) AS other", "min(url) AS url"))
-        .transform(latest_per_key, ["description", "site"], ["similarity"])
-        .where("cars = 1")
+        offers.selectExpr("*", f"similarity > {best} - {literal(_CLEAR_LEAD)} AS contending")
+        .where("contending")
+        .groupBy("description", "site")
+        .agg(*exprs("sum(cars) AS cars", "min(other) AS other", "min(url) AS url", "min(similarity) AS similarity"))
+        .where(f"cars = 1 AND similarity >= {literal(threshold)}")
     )
     choices = materialize(choices.select("description", "other", "site", "url", "similarity"), "choices")
-    returned = choices.selectExpr("other AS description", "description AS other", "site AS other_site", "url AS other_url")
+    returned = choices.drop("similarity").toDF("other", "description", "other_site", "other_url")
     mutual = join_crowds(choices, returned, ["description", "other"])
     return mutual.where("url < other_url AND site <> other_site").select("url", "other_url", "similarity")
 
@@ -101,11 +104,13 @@ def _similar_descriptions(cars: DataFrame, threshold: float) -> DataFrame:
     """Each ``description`` with every ``other``, itself included, whose ``similarity`` reaches the threshold.
 
     A description offers several match keys, which between them survive a few wrong values or a
-    differing name. A key is evidence only where it singles out one description on a site.
+    differing name. A key is evidence only where it leaves one description on a site, or two rivals.
     """
     keyed = cars.selectExpr(f"explode(array_compact({_match_keys()})) AS key", "site", "description")
-    holders = keyed.groupBy("key", "site").agg(*exprs("min(description) AS description", "max(description) AS last"))
-    keys = materialize(holders.where("description = last").select("key", "description").distinct(), "keys")
+    rivals = "array(min(description), max(description)) AS rivals"
+    holders = keyed.groupBy("key", "site").agg(*exprs(rivals, "count(DISTINCT description) AS holders"))
+    keys = holders.where("holders <= 2").selectExpr("key", "explode(rivals) AS description")
+    keys = materialize(keys.distinct(), "keys")
     pairs = join_crowds(keys, keys.withColumnRenamed("description", "other"), ["key"]).where("description < other")
     pairs = pairs.select("description", "other").union(cars.select("description", "description")).distinct()
     described = cars.select("description", "car").distinct()

@@ -121,6 +121,8 @@ def test_matching_tolerates_spelling_but_not_siblings_badges_or_look_alikes(spar
         "c/badge": car(name=name.replace("Żuraw Lot", "Other Make")),
         "d/look-alike-1": car(name=name),
         "d/look-alike-2": car(name=name),
+        "g/near-look-alike-1": car(name=name),
+        "g/near-look-alike-2": car(name=name, length=4201),
         "e/blank": {},
         "f/blank": {},
     }
