@@ -23,7 +23,8 @@ from carsift.sources.folders import materialize, materialize_measured, stored_st
 
 _LINES = r"split(text, '\n')"
 _RESULTS = ("n_lines", "n_repeated", "n_similar")
-_MOST_RESPLITS = 3
+# Finer keys are taken only if they leave at most this share of a crowd's comparisons.
+_WORTHWHILE_SHARE = 0.75
 
 
 def remove_duplicate_lines(
@@ -47,7 +48,9 @@ def remove_duplicate_lines(
     return _cleaned(rows, max_edits, min_length, bucket_size).select(*_columns_of(rows), *_RESULTS)
 
 
-def drop_duplicate_lines(docs: DataFrame, max_edits: int = 2, min_length: int = 20, bucket_size: int = 512) -> DataFrame:
+def drop_duplicate_lines(
+    docs: DataFrame, max_edits: int = 2, min_length: int = 20, bucket_size: int = 512
+) -> DataFrame:
     """As ``remove_duplicate_lines``, with just the columns of ``docs``, and without documents that lose every line."""
     cleaned = _cleaned(docs, max_edits, min_length, bucket_size)
     return cleaned.where("NOT emptied").select(*_columns_of(docs))
@@ -133,8 +136,8 @@ def _judge_lines(texts: DataFrame, max_edits: int, min_length: int, bucket_size:
     firsts = materialize(firsts, "first-lines")
 
     entries = _split_crowds(_meeting_lines(texts, firsts, probes), probes, bucket_size)
-    similar = _near_earlier_line(entries, max_edits, bucket_size)
-    marked = firsts.selectExpr("doc_id", "no AS first", "NULL AS near").union(similar.selectExpr("doc_id", "NULL", "no"))
+    similar = _near_earlier_line(entries, max_edits, bucket_size).selectExpr("doc_id", "NULL", "no")
+    marked = firsts.selectExpr("doc_id", "no AS first", "NULL AS near").union(similar)
     numbers = marked.groupBy("doc_id").agg(*exprs("collect_list(first) AS firsts", "collect_set(near) AS near"))
     return numbers.selectExpr("doc_id", "array_except(firsts, near) AS kept", "BIGINT(size(near)) AS similar")
 
@@ -158,7 +161,7 @@ def _meeting_lines(texts: DataFrame, firsts: DataFrame, probes: _Probes) -> Data
         .repartition(shuffle_partitions(texts.sparkSession), "doc_id")
         .join(wanted, "doc_id")
         .selectExpr("doc_id", "wanted", f"explode(array({_LINES})) AS lines")
-        .selectExpr("doc_id", "inline(transform(wanted, w -> struct(w.no, w.hits, get(lines, w.no)))) AS (no, hits, line)")
+        .selectExpr("doc_id", "inline(transform(wanted, w -> struct(w.no, w.hits, get(lines, w.no) AS line)))")
         .selectExpr("*", f"{bigram_parities('line')} AS sketch")
         .selectExpr("doc_id", "no", "line", "sketch", "inline(hits)")
     )
@@ -168,21 +171,34 @@ def _split_crowds(entries: DataFrame, probes: _Probes, bucket_size: int) -> Data
     """Replace each crowded key by finer ones.
 
     Two lines stay similar when the segment they share is cut out, along with whatever all of the
-    crowd begin or end with. What remains of them is partitioned again.
+    crowd begin or end with. What remains of them is partitioned again, for as long as that leaves
+    fewer comparisons to make.
     """
-    settled, rest = [], "line"
-    for resplits in range(_MOST_RESPLITS + 1):
-        entries, largest = materialize_measured(entries, "entries", "nvl(max(crowd), 0)")
-        if largest <= bucket_size or resplits == _MOST_RESPLITS:
+    crowded = f"crowd > {bucket_size}"
+    figures = (f"nvl(sum(IF({crowded}, crowd, 0D)), 0)", "nvl(sum(DOUBLE(crowd)), 0)")
+    entries = entries.withColumn("rest", F.expr(f"IF({crowded}, line, NULL)"))
+    entries, comparisons, _ = materialize_measured(entries, "entries", *figures)
+    settled = []
+    while comparisons:
+        finer, remaining, total = materialize_measured(_finer_keys(entries.where(crowded), probes), "entries", *figures)
+        if total > _WORTHWHILE_SHARE * comparisons:
             break
-        settled.append(entries.where(f"crowd <= {bucket_size}").drop("rest"))
-        crowded = entries.where(f"crowd > {bucket_size}").withColumns({"rest": F.col(rest), "size": F.length(rest)})
-        crowded = crowded.withColumns({"rest": F.expr(probes.remainder()), "gap": F.expr(probes.gap)})
-        finer = _without_common_ends(crowded).withColumn("size", F.length("rest"))
-        finer = finer.selectExpr("* EXCEPT (key, slot, crowd)", f"posexplode({probes.keys('key')}) AS (slot, key)")
-        finer = finer.where(f"{probes.gap} = gap").withColumn("indexed", F.expr(f"indexed AND {probes.is_index}"))
-        entries, rest = _shared_keys(finer.drop("gap", "size")), "rest"
-    return reduce(DataFrame.unionByName, settled, entries.drop("rest"))
+        settled.append(entries.where(f"NOT {crowded}"))
+        entries, comparisons = finer, remaining
+    return reduce(DataFrame.unionByName, settled, entries)
+
+
+def _finer_keys(entries: DataFrame, probes: _Probes) -> DataFrame:
+    size = F.length("rest")
+    cut = entries.withColumn("size", size).withColumns({"rest": F.expr(probes.remainder()), "gap": F.expr(probes.gap)})
+    return _shared_keys(
+        _without_common_ends(cut)
+        .withColumn("size", size)
+        .selectExpr("* EXCEPT (key, slot, crowd)", f"posexplode({probes.keys('key')}) AS (slot, key)")
+        .where(f"{probes.gap} = gap")
+        .withColumn("indexed", F.expr(f"indexed AND {probes.is_index}"))
+        .drop("gap", "size")
+    )
 
 
 def _without_common_ends(entries: DataFrame) -> DataFrame:
@@ -209,8 +225,8 @@ def _near_earlier_line(entries: DataFrame, max_edits: int, bucket_size: int) ->
         *(f"{name} AS host_{name}" for name in ("indexed", "sketch", "line")),
     )
     plausible = (
-        "(indexed OR host_indexed) AND host_place < struct(doc_id, no) "
-        f"AND bit_count(sketch ^ host_sketch) <= {4 * max_edits}"
+        f"bit_count(sketch ^ host_sketch) <= {4 * max_edits} "
+        "AND (indexed OR host_indexed) AND host_place < struct(doc_id, no)"
     )
     distance = banded_distance("line", "host_line", max_edits)
     close = f"key = host_key AND part = host_part AND IF({plausible}, {distance}, {max_edits + 1}) <= {max_edits}"

@@ -2,13 +2,15 @@
 
 import random
 from functools import cache
+from unittest.mock import Mock
 
 import pytest
 
+from carsift.llm import line_dedup
 from carsift.llm.edit_distance import banded_distance, bigram_parities
 from carsift.llm.line_dedup import drop_duplicate_lines, remove_duplicate_lines
 from tests.llm.corpora import ODD_TEXTS, documents, edited, numbered, prose
-from tests.support import frame
+from tests.support import frame, rows_of
 
 
 @cache
@@ -43,7 +45,7 @@ def brute_force(rows, edits, min_length):
 def assert_exact(spark, rows, edits, min_length, **options):
     result = remove_duplicate_lines(documents(spark, rows), edits, min_length, **options)
     expected = list(brute_force(rows, edits, min_length))
-    assert sorted(map(tuple, result.select("doc_id", "text", "n_lines", "n_repeated", "n_similar").collect())) == expected
+    assert rows_of(result.select("doc_id", "text", "n_lines", "n_repeated", "n_similar")) == expected
     assert not edits or sum(row[-1] for row in expected) > 20
 
 
@@ -67,12 +69,16 @@ def test_equals_brute_force(spark, edits, min_length):
 
 
 @pytest.mark.usefixtures("large_scale")
-def test_crowds_of_near_copies_are_split_without_losing_a_match(spark):
-    rng = random.Random(7)
+@pytest.mark.parametrize("templated", [True, False], ids=["finer keys help", "only parts help"])
+def test_crowds_of_near_copies_are_split_without_losing_a_match(spark, monkeypatch, templated):
+    rng, finer_keys = random.Random(7), Mock(wraps=line_dedup._finer_keys)
+    monkeypatch.setattr(line_dedup, "_finer_keys", finer_keys)
     original = prose(rng, 12).replace("\n", " ")
-    texts = [f"Page {rng.randrange(10**5)} of the archive, as saved on day {rng.randrange(30)}." for _ in range(150)]
-    texts += [edited(rng, original, rng.randint(1, 4)) for _ in range(150)]
+    texts = [edited(rng, original, rng.randint(1, 4)) for _ in range(30 if templated else 200)]
+    if templated:
+        texts += [f"Page {rng.randrange(10**6)} of the archive, as it was saved for all to read." for _ in range(300)]
     assert_exact(spark, numbered(texts), 2, 20, bucket_size=6)
+    assert (finer_keys.call_count > 1) == templated
 
 
 def test_emptied_documents_go_and_repeated_rows_are_one_document(spark):
