@@ -1,8 +1,9 @@
 """Operators that prepare a text corpus for training a language model.
 
-They take a DataFrame of documents with an integer ``doc_id`` and a ``text``. Each function says
-what becomes of nulls, empty texts and repeated rows. An empty table gives an empty result, a text
-of any length is processed whole, and no other column can clash with an operator's own.
+They take a DataFrame of documents with an integer ``doc_id`` and a ``text``. A row may be repeated,
+but different texts need different ids. Each function says what becomes of nulls, empty texts and
+repeated rows. An empty table gives an empty result, a text of any length is processed whole, and no
+other column can clash with an operator's own.
 """
 
 import sys

@@ -134,7 +134,7 @@ def _add(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 
 def _weighted_sums(operands: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """By slice and query, the bitmap of the sums: doubled for each bit of the weights, plus the operands that have it."""
+    """The sums' bitmaps, by slice and query. Each bit of the weights doubles them and adds its attributes."""
     attributes, magnitudes = weights.shape[1], np.abs(weights).astype(np.uint64)
     signed, empty = np.arange(attributes) + attributes * (weights < 0), 2 * attributes
     total = zero = operands[:1, np.full(len(weights), empty)]

@@ -2,9 +2,10 @@
 
 The containment of an item in a document is the share of the item's distinct word shingles that the
 document has. Their Jaccard similarity is near zero when the document is long, so sketches of one
-fixed length would miss such pairs. Here items are partitioned by size, and each partition gets a
-bottom-k MinHash long enough for its largest item. A document's sketch is all its hashes up to the
-largest one in the items' sketches, so it grows with the document.
+fixed length would miss such pairs. Here items are partitioned by size (Zhu et al., 2016), and each
+partition gets a bottom-k MinHash long enough for its largest item. A document's sketch is all its
+hashes up to the largest one in the items' sketches, so it grows with the document, and the share of
+an item's sketch that lies in it estimates containment (Koslicki and Zabeti, 2019).
 
 A document that reaches the threshold lacks only so many of an item's shingles, and must therefore
 share the rest of the item's sketch: no pair is missed. Candidates are verified on the shingles
@@ -50,9 +51,9 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, shingle: int = 5,
     texts = identified(docs).selectExpr("BIGINT(doc_id) AS doc_id", "text")
     candidates = materialize(_candidates(texts, sketches, ceilings), "candidates")
     verified = _verify(texts, candidates, shingles, list(ceilings))
-    return join_lookup(verified, materialize(items.select("item", "item_id").distinct(), "items"), ["item"]).selectExpr(
-        "doc_id", "item_id", "shared / size AS containment", "shared AS shared_shingles", "BIGINT(size) AS item_shingles"
-    )
+    found = join_lookup(verified, materialize(items.select("item", "item_id").distinct(), "items"), ["item"])
+    figures = ("shared / size AS containment", "shared AS shared_shingles", "BIGINT(size) AS item_shingles")
+    return found.selectExpr("doc_id", "item_id", *figures)
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, shingle: int = 5, threshold: float = 0.8) -> DataFrame:

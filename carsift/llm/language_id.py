@@ -16,7 +16,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carsift.llm.corpus import Batches, text_blocks
@@ -64,7 +64,8 @@ class Encoder:
         spaced = [f" {unicodedata.normalize('NFC', data.decode(errors='replace')).lower()} " for data in texts]
         spaced = [text if any(map(str.isalpha, text)) else " " for text in spaced]
         points = np.frombuffer("".join(spaced).encode("utf-32-le"), np.uint32).astype(np.int64)
-        letters = [point for point in np.flatnonzero(np.bincount(points)) if unicodedata.category(chr(point))[0] in "LM"]
+        used = np.flatnonzero(np.bincount(points))
+        letters = [point for point in used if unicodedata.category(chr(point))[0] in "LM"]
         numbers = np.zeros(points.max() + 1, dtype=np.int32)
         numbers[letters] = np.arange(1, len(letters) + 1)
         symbols, rows = numbers[points], np.repeat(np.arange(len(texts), dtype=np.int32), list(map(len, spaced)))
@@ -130,11 +131,16 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def keep_known_languages(docs: DataFrame, model: LanguageModel, min_score: float | None = None) -> DataFrame:
-    """The rows that resemble a learned language by more than ``min_score``, by default more than by chance."""
+    """The rows that resemble a learned language by more than ``min_score``, by default more than by chance.
+
+    A model that has learned no language can reject only the texts that are null or have no letter.
+    """
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     return docs.where(_prediction(docs, model)["score"] > (model.chance_score if min_score is None else min_score))
 
 
-def _prediction(docs: DataFrame, model: LanguageModel):
+def _prediction(docs: DataFrame, model: LanguageModel) -> Column:
     prototypes = docs.sparkSession.sparkContext.broadcast(model.prototypes)
     encoder, names = model.encoder, pa.array([*model.languages, UNDETERMINED])
 

@@ -75,7 +75,8 @@ def assign_surrogates(entities: DataFrame, maker: SurrogateMaker) -> DataFrame:
 def _rewrite_affected(texts: DataFrame, detector: Detector, maker: SurrogateMaker) -> DataFrame:
     found = texts.mapInArrow(partial(_with_mentions, detector), f"doc_id bigint, data binary, mentions {_MENTIONS}")
     found = materialize(found.withColumn("row", F.monotonically_increasing_id()), "mentions")
-    entities = found.selectExpr("row", "inline(array_distinct(arrays_zip(mentions.kind, mentions.value))) AS (kind, value)")
+    named = "array_distinct(arrays_zip(mentions.kind, mentions.value))"
+    entities = found.selectExpr("row", f"inline({named}) AS (kind, value)")
     surrogates = join_lookup(entities, assign_surrogates(entities, maker), ["kind", "value"])
     per_row = surrogates.groupBy("row").agg(F.expr("collect_list(array(kind, value, surrogate)) AS surrogates"))
     return found.join(per_row, "row").mapInArrow(_rewrite, f"doc_id bigint, data binary, replaced {_REPLACED}")
@@ -111,7 +112,8 @@ def _rewrite(batches: Batches) -> Iterator[pa.RecordBatch]:
 
 
 def _rewrite_row(row: dict) -> tuple[bytes, list[tuple]]:
-    text, surrogates = row["data"].decode(errors="replace"), {(kind, value): new for kind, value, new in row["surrogates"]}
+    text = row["data"].decode(errors="replace")
+    surrogates = {(kind, value): new for kind, value, new in row["surrogates"]}
     parts, spans, done, growth = [], [], 0, 0
     for start, end, kind, value in map(dict.values, row["mentions"]):
         new = render(kind, surrogates[kind, value], text[start:end])

@@ -47,8 +47,8 @@ class SurrogateMaker:
         if kind == "ipv4":
             return ".".join(str(pick(range(255 + extra) if extra else _OCTETS[len(part)])) for part in value.split("."))
         if kind == "ipv6":
-            groups = value.split(":")
-            drawn = [group and f"{pick(range(16 ** (len(group) - 1), 16 ** (4 if extra else len(group)))):x}" for group in groups]
+            widths = [len(group) for group in value.split(":")]
+            drawn = [f"{pick(range(16 ** (n - 1), 16 ** (4 if extra else n))):x}" if n else "" for n in widths]
             return ipaddress.ip_address(":".join(drawn)).compressed
         if kind == "card":
             body = value[0] + _alike(value[1:-1] + "0" * extra, pick)
@@ -56,7 +56,8 @@ class SurrogateMaker:
         if kind == "iban":
             account = _alike(value[4:] + "0" * extra, pick)
             return f"{value[:2]}{98 - iban_remainder(f'{value[:2]}00{account}'):02}{account}"
-        return _alike(value + value[-1] * extra, pick, hexadecimal=kind == "secret" and set(value) <= set(string.hexdigits))
+        hexadecimal = kind == "secret" and set(value) <= set(string.hexdigits)
+        return _alike(value + value[-1] * extra, pick, hexadecimal)
 
     def _picker(self, *subject) -> Pick:
         draws = (hmac.digest(self._key, ascii((*subject, turn)).encode(), "sha256") for turn in count())

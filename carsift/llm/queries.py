@@ -72,9 +72,9 @@ def suffix_tree_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log probability of every document, under a suffix tree learned from four fifths of them."""
     docs = load_table(spark, data_dir, "documents")
     model = train_suffix_tree(docs.where(~held_out(5)))
-    train_tokens = F.lit(model.train_tokens).cast("bigint").alias("train_tokens")
-    scores = score_texts(docs, model)
-    return scores.select("doc_id", held_out(5).alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score")
+    added = {"held_out": held_out(5), "train_tokens": F.lit(model.train_tokens).cast("bigint")}
+    scores = score_texts(docs, model).withColumns(added)
+    return scores.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

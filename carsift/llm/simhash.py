@@ -128,17 +128,18 @@ def _spanning_links(distinct: DataFrame, count: int, max_distance: int, cell_siz
     sizes = postings.groupBy("route", "cell").count().where(f"count > {4 * cell_size}")
     crowded = materialize(sizes.selectExpr("route", "cell", f"ceil(count / {cell_size}) AS parts"), "crowded")
     dealt = join_lookup(postings, crowded, ["route", "cell"], "left").fillna({"parts": 1})
-    tiles = dealt.selectExpr("*", "pmod(xxhash64(fingerprint), parts) AS part", "explode(sequence(0, parts - 1)) AS met")
+    part = "pmod(xxhash64(fingerprint), parts) AS part"
+    tiles = dealt.selectExpr("*", part, "explode(sequence(0, parts - 1)) AS met")
     tiles = tiles.selectExpr("fingerprint", "route", "cell", "least(part, met) AS low", "greatest(part, met) AS high")
     tile = ["route", "cell", "low", "high"]
 
     def link(postings: pa.Table) -> pa.Table:
-        prints = postings["fingerprint"].to_numpy()
+        prints = np.sort(postings["fingerprint"].to_numpy())
         roots = _roots(len(prints), *_close_pairs(prints, postings["route"][0].as_py(), max_distance))
         moved = roots != np.arange(len(prints))
         return pa.table({"source": prints[moved], "target": prints[roots[moved]]})
 
-    spread = tiles.repartition(shuffle_partitions(distinct.sparkSession), *tile).sortWithinPartitions(*tile, "fingerprint")
+    spread = tiles.repartition(shuffle_partitions(distinct.sparkSession), *tile)
     return spread.groupBy(*tile).applyInArrow(link, "source bigint, target bigint")
 
 

@@ -95,7 +95,8 @@ def _shared_segments(sources: DataFrame, depth: int, anchor_width: int) -> DataF
     wanted = join_salted(located, shared, ["anchor"], "left_semi").groupBy("owner")
     wanted = wanted.agg(*exprs("collect_set(struct(anchor, offset, size)) AS wanted"))
     cut = "transform(wanted, w -> struct(w.anchor, w.offset, w.size, substr(data, w.offset + 1, w.size)))"
-    segments = sources.join(wanted, "owner").selectExpr("owner", "copies", f"inline({cut}) AS (anchor, offset, size, data)")
+    owners = sources.join(wanted, "owner")
+    segments = owners.selectExpr("owner", "copies", f"inline({cut}) AS (anchor, offset, size, data)")
     return segments.withColumn("digest", F.expr("unhex(sha2(data, 256))"))
 
 

@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame
 
 from carsift.llm.arrays import ranges, run_starts
-from carsift.llm.corpus import Batches, text_blocks, text_bytes, total_size
+from carsift.llm.corpus import Batches, text_blocks, text_bytes
 from carsift.llm.exchange import FIRST_FIELD, PARCELS, Exchange, Records, combined, exchange_for, parcel_batch, received
 from carsift.sources.folders import materialize, short_lived_shuffles
 
@@ -94,7 +94,9 @@ class Smoothing:
     vocabulary: int
     weights: np.ndarray
 
-    def probabilities(self, count_of: Callable, symbols: np.ndarray, nodes: np.ndarray, left_out: int = 0) -> np.ndarray:
+    def probabilities(
+        self, count_of: Callable, symbols: np.ndarray, nodes: np.ndarray, left_out: int = 0
+    ) -> np.ndarray:
         """The chance of each symbol in its context, as if ``left_out`` of those occurrences were not counted."""
         prior, inner = np.full(len(nodes), 1 / (self.vocabulary + 1)), nodes != _ROOT
         if inner.any():
@@ -252,7 +254,8 @@ def _add_counts(records: Records) -> Records:
 def _counter(tree: ContextTree, records: Records = np.empty((3, 0), dtype=np.int64)) -> Callable:
     """A function that looks up how often symbols followed contexts, in the tree and one shard's records."""
     codes, distinct = pd.factorize(records[0])
-    symbol_index, pair_index, counts = pd.Index(distinct), pd.Index(_paired(codes, records[1])), np.append(records[2], 0)
+    symbol_index, pair_index = pd.Index(distinct), pd.Index(_paired(codes, records[1]))
+    counts = np.append(records[2], 0)
 
     def count_of(symbols: np.ndarray, nodes: np.ndarray) -> np.ndarray:
         stored = counts[pair_index.get_indexer(_paired(symbol_index.get_indexer(symbols), nodes))]

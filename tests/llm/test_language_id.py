@@ -55,3 +55,4 @@ def test_ties_and_a_model_without_languages(spark):
     assert {row.lang_pred for row in identify_languages(twins, learn_languages(twins)).collect()} == {"a"}
     unlearned = identify_languages(twins, learn_languages(twins.limit(0)))
     assert {(row.lang_pred, row.score) for row in unlearned.collect()} == {("und", 0)}
+    assert keep_known_languages(documents(spark, LESSONS, SCHEMA), learn_languages(twins.limit(0))).count() == 3

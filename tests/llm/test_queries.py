@@ -1,6 +1,5 @@
 """The corpus queries against their SQL and on empty tables, and the pipeline from end to end."""
 
-import inspect
 import random
 from concurrent.futures import ThreadPoolExecutor
 
@@ -11,11 +10,12 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from carsift.llm import queries
+from carsift.llm.cli import main, named_queries
 from carsift.llm.tokenization import ID_TYPE, default_tokenizer
 from tests.llm.corpora import prose
 from tests.support import arrow_table, assert_matches_sql, expected_sql
 
-QUERIES = [query for _, query in inspect.getmembers(queries, inspect.isfunction) if query.__module__ == queries.__name__]
+QUERIES = list(named_queries().values())
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "benchmark": "item_id bigint, text string",
@@ -37,7 +37,13 @@ def test_on_sample_tables(spark, small_tables, query):
 def test_empty_tables_give_empty_results(spark, tmp_path):
     data_dir = write_corpus(tmp_path)
     with ThreadPoolExecutor(4) as pool:
-        assert list(pool.map(lambda query: query(spark, data_dir).collect(), [corpus_pipeline.run, *QUERIES])) == [[]] * 11
+        results = pool.map(lambda query: query(spark, data_dir).collect(), [corpus_pipeline.run, *QUERIES])
+        assert list(results) == [[]] * 11
+
+
+def test_the_command_line_writes_a_querys_result(spark, small_tables, tmp_path):
+    main(["exact_top_k", small_tables, str(tmp_path / "result")])
+    assert spark.read.parquet(str(tmp_path / "result")).count() == queries.exact_top_k(spark, small_tables).count()
 
 
 def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):

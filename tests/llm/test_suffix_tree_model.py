@@ -42,13 +42,10 @@ class PlainTree:
     def scores(self, text):
         events = self.events(text)
         states = [next(c[at:] for at in range(len(c) + 1) if c[at:] in self.retained) for c, _ in events]
-        rounding = len(events) / 2**32
-        return (
-            len(events),
-            sum(self.counts[()][token] > 0 for _, token in events),
-            pytest.approx(sum(math.log10(self.chance((), token)) for _, token in events), abs=rounding),
-            pytest.approx(sum(math.log10(self.chance(s, token)) for s, (_, token) in zip(states, events)), abs=rounding),
-        )
+        base = sum(math.log10(self.chance((), token)) for _, token in events)
+        score = sum(math.log10(self.chance(state, token)) for state, (_, token) in zip(states, events))
+        known = sum(self.counts[()][token] > 0 for _, token in events)
+        return pytest.approx((len(events), known, base, score), abs=len(events) / 2**32)
 
 
 @pytest.mark.usefixtures("tiny_shards")
