@@ -7,6 +7,7 @@ on all that the stage before it kept. All but the last give the columns of ``doc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carsift.llm.cli import main
 from carsift.llm.corpus import load_table
 from carsift.llm.decontamination import drop_contaminated
 from carsift.llm.language_id import keep_known_languages, learn_languages
@@ -62,3 +63,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for name, stage in STAGES:
             docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+if __name__ == "__main__":
+    main(jobs={"run": run})
