@@ -39,7 +39,8 @@ def row_chunks(rows: int, partners: int) -> Iterator[np.ndarray]:
 
 def box_distances(points: np.ndarray, lows: np.ndarray, highs: np.ndarray) -> np.ndarray:
     """By point and box, the distance to the nearest place in the box."""
-    gaps = (np.maximum(low - at[:, None], at[:, None] - high).clip(min=0) for at, low, high in zip(points.T, lows.T, highs.T))
+    axes = zip(points.T[:, :, None], lows.T, highs.T)
+    gaps = (np.maximum(low - at, at - high).clip(min=0) for at, low, high in axes)
     return np.sqrt(sum(gap**2 for gap in gaps))
 
 

@@ -22,7 +22,8 @@ def nearest_in_other_groups(points: DataFrame, k: int, cell_rows: int = 1024) ->
     is sure to hold its neighbours; the point then visits just the cells within that radius.
     Coinciding points of a group search once, and only the first ``k`` of them can be anyone's answer.
     """
-    labelled, limit = points.selectExpr("id", "position", "xxhash64(`group`) AS label"), broadcast_rows(points.sparkSession)
+    limit = broadcast_rows(points.sparkSession)
+    labelled = points.selectExpr("id", "position", "xxhash64(`group`) AS label")
     spots = top_per_group(labelled, ["position", "label"], ["id"], k, "copy")
     spots, count = materialize_measured(spots, "spots", "count(*)")
     if not count:
@@ -52,7 +53,8 @@ def _plan_visits(index: CellIndex, located: DataFrame, candidates: DataFrame, k:
     """
 
     def measure(probes: pd.DataFrame, home: pd.DataFrame) -> pd.DataFrame:
-        radii = radius_for(np.stack(probes.position), probes.label.values, np.stack(home.position), home.label.values, k)
+        others = np.stack(home.position), home.label.values
+        radii = radius_for(np.stack(probes.position), probes.label.values, *others, k)
         return probes[["position", "label"]].assign(radius=radii, lonely=np.isinf(radii))
 
     def reach(probes: pd.DataFrame, boxes: pd.DataFrame) -> pd.DataFrame:

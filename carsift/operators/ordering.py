@@ -27,7 +27,9 @@ def number_rows(rows: DataFrame, order: Order, within: Sequence[str] = (), name:
 
 
 @contextmanager
-def numbered_in_order(rows: DataFrame, order: Order, within: Sequence[str] = (), name: str = "no") -> Iterator[DataFrame]:
+def numbered_in_order(
+    rows: DataFrame, order: Order, within: Sequence[str] = (), name: str = "no"
+) -> Iterator[DataFrame]:
     """As ``number_rows``, for writing within the block: the rows are still in their sorted ranges."""
     ranges = _sorted_ranges(rows, order, within).persist()
     try:

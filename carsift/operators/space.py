@@ -95,7 +95,8 @@ class CellIndex:
         def cut(points: pd.DataFrame, sampled: pd.DataFrame) -> pd.DataFrame:
             if sampled.empty:
                 return points.assign(cell=points.cell.values << bits)
-            parts = subcells(np.stack(points.position), np.array(sorted(map(tuple, sampled.position))), sampled.depth.iat[0])
+            ordered = np.array(sorted(map(tuple, sampled.position)))
+            parts = subcells(np.stack(points.position), ordered, sampled.depth.iat[0])
             return points.assign(cell=(points.cell.values << bits) + parts)
 
         return self.by_cell(self.located, sample, cut, "position array<double>, cell bigint")

@@ -30,10 +30,13 @@ def merge_sites(engines: DataFrame) -> DataFrame:
     for mean, count in POOLED_COLUMNS.items():
         reports = f"IF({mean} IS NOT NULL AND {count} > 0, {count}, NULL)"
         figures += [f"sum({mean} * {reports}) / sum({reports}) AS {mean}", f"sum({reports}) AS {count}"]
-    merged = cars.groupBy("path").agg(*exprs(*figures, "count(*) AS sites", f"array_compact(array({disputed})) AS disputed"))
-    merged = materialize(merged, "merged")
+    figures += ["count(*) AS sites", f"array_compact(array({disputed})) AS disputed"]
+    merged = materialize(cars.groupBy("path").agg(*exprs(*figures)), "merged")
 
-    ballots = listed(f"{literal(n)}, {n}, NULL" if n in texts else f"{literal(n)}, NULL, DOUBLE({n})" for n in VOTED_COLUMNS)
+    ballots = listed(
+        f"{literal(name)}, {name}, NULL" if name in texts else f"{literal(name)}, NULL, DOUBLE({name})"
+        for name in VOTED_COLUMNS
+    )
     winners = (
         join_lookup(cars, merged.where("size(disputed) > 0").select("path", "disputed"), ["path"])
         .selectExpr("path", "disputed", f"stack({len(VOTED_COLUMNS)}, {ballots}) AS (attr, text, number)")

@@ -64,7 +64,8 @@ def plan_recrawl(
     """
     outdated = F.col("last_seen").isNull() | (F.col("last_seen") < start - max_age)
     due = materialize(needed_pages(pages, fetches).where(outdated), "due")
-    due_at = F.timestamp_micros(F.unix_micros(F.lit(start)) + (F.col("slot") - 1) * (pause // timedelta(microseconds=1)))
+    waited = (F.col("slot") - 1) * (pause // timedelta(microseconds=1))
+    due_at = F.timestamp_micros(F.unix_micros(F.lit(start)) + waited)
     with numbered_in_order(due, ["last_seen", "url"], ["site"], "slot") as queues:
         paced = queues.withColumn("due_at", due_at).sortWithinPartitions("site", "slot")
         plan = VersionedTable(pages.sparkSession, output, split_by="site").publish(paced)

@@ -23,7 +23,7 @@ REJECTED = "line_class IN ('broken', 'mistyped')"
 _FILE_SCHEMA = listed(f"{quoted(JSON_KEYS[name])} {kind}" for name, kind in RECORD_TYPES.items())
 _UNTYPED_RECORD = f"struct<{listed(f'{quoted(key)}: variant' for key in JSON_KEYS.values())}>"
 _RUNS, _MARKER, _PARTS = "_runs", "_SUCCESS", "part-*.json"
-_BYTE_ORDER_MARK = literal("\N{ZERO WIDTH NO-BREAK SPACE}")
+_ORDER_MARK = literal("\N{ZERO WIDTH NO-BREAK SPACE}")
 _BLANK = literal(r"\A[ \t]*\z")
 
 
@@ -87,7 +87,7 @@ def with_json_object(lines: DataFrame, shape: str) -> DataFrame:
     the first element of an array, and the second, the line's own hash, must be found in place.
     """
     # Spark drops a byte-order mark at the start of a file, and files may have been joined end to end.
-    unmarked = f"IF(startswith(json_text, {_BYTE_ORDER_MARK}), trim(LEADING {_BYTE_ORDER_MARK} FROM json_text), json_text)"
+    unmarked = f"IF(startswith(json_text, {_ORDER_MARK}), trim(LEADING {_ORDER_MARK} FROM json_text), json_text)"
     lines, seal = lines.withColumn("json_text", F.expr(unmarked)), "xxhash64(json_text)"
     sealed = _add_once(lines, f"try_parse_json(concat('[', json_text, ',', {seal}, ']'))", "sealed")
     whole = f"try_variant_get(sealed, '$[1]', 'bigint') = {seal}"

@@ -26,7 +26,9 @@ def marked_writer(frame: DataFrame) -> DataFrameWriter:
 
 
 class _NumberedFolders:
-    def __init__(self, spark: SparkSession, location: str, split_by: str | None = None, schema: StructType | None = None):
+    def __init__(
+        self, spark: SparkSession, location: str, split_by: str | None = None, schema: StructType | None = None
+    ):
         """With ``split_by``, each value of that column has a subfolder. Reading no rows then needs a ``schema``."""
         self.spark = spark
         self.location = location

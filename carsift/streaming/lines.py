@@ -80,7 +80,8 @@ class LiveReport(StreamJob):
         criteria = self._preferences.scored_criteria
         self.merits.add(_net_rows(unpivot(changes, {c.name: c.merit() for c in criteria}, ["rows"])), number)
         cuts = cuts_of(self.merits.read(number), criteria)
-        scored = add_score(award_points(self._contenders(changes, cuts, number), criteria, cuts), self._preferences.terms)
+        points = award_points(self._contenders(changes, cuts, number), criteria, cuts)
+        scored = add_score(points, self._preferences.terms)
         leaders = self.leaders.publish(top_rows(scored, ranking_order(), self._preferences.top), number)
         self.report.publish(format_report(leaders), number)
 

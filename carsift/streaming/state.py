@@ -106,4 +106,5 @@ class KeyedState(StateTable):
         return F.pmod(F.xxhash64(self._key), F.lit(self._buckets)).cast("int")
 
     def _append(self, table: AppendTable, rows: DataFrame, number: int) -> DataFrame:
-        return table.append(rows.withColumn("bucket", self._bucket()).hint("rebalance", "bucket"), number).drop("bucket")
+        bucketed = rows.withColumn("bucket", self._bucket()).hint("rebalance", "bucket")
+        return table.append(bucketed, number).drop("bucket")

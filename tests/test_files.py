@@ -115,7 +115,8 @@ def test_a_value_that_its_column_cannot_hold_is_an_error(spark, tmp_path, hp):
 
 def test_a_byte_order_mark_is_skipped_on_any_line(spark, tmp_path):
     (tmp_path / "lines.json").write_bytes(2 * '{"hp": 1}\n'.encode("utf-8-sig"))
-    assert rows_of(convert_to_parquet(spark, f"{tmp_path}/lines.json", f"{tmp_path}/records").select("hp")) == [(1,), (1,)]
+    records = convert_to_parquet(spark, f"{tmp_path}/lines.json", f"{tmp_path}/records")
+    assert rows_of(records.select("hp")) == [(1,), (1,)]
 
 
 def test_replacing_json_lines_deletes_nothing_and_survives_a_failure(spark, tmp_path):

@@ -88,7 +88,7 @@ def test_known_classes_are_found_despite_odd_rows(spark, lawful_tables, query):
 
 
 def test_every_one_of_many_brands_counts(spark, tmp_path):
-    paths = [(engine_path(brand=f"b{brand}", model=f"m{model}"), brand % 2) for brand in range(600) for model in range(6)]
+    paths = [(engine_path(brand=f"b{number % 600}", model=f"m{number // 600}"), number % 2) for number in range(3600)]
     cars = frame(spark, [car(SITE + path, rating=3.5 + liked) for path, liked in paths], "cars")
     test, _ = held_out_rows(predictors.train_and_predict(cars, predictors.HIGH_RATING, str(tmp_path)))
     positive, negative = (test.probability[test.label == label].to_numpy() for label in (True, False))
@@ -198,7 +198,8 @@ def test_unseen_layouts_are_learned_despite_new_labels_and_look_alikes(spark, ta
 
 def test_half_redesigned_pages_keep_what_parses_and_recover_the_rest(spark, tables):
     old_row = parameter("Liczba miejsc", "9")
-    pages = load(spark, tables, "site_pages").withColumn("html", F.replace("html", F.lit("<dl>"), F.lit(f"{old_row}<dl>")))
+    mixed = F.replace("html", F.lit("<dl>"), F.lit(f"{old_row}<dl>"))
+    pages = load(spark, tables, "site_pages").withColumn("html", mixed)
     shown = """
         SELECT url, try_cast(regexp_extract(html, 'Długość:<dd>([0-9]+) mm', 1) AS BIGINT), 9
         FROM site_pages WHERE contains(html, '<dl>')"""
@@ -206,11 +207,13 @@ def test_half_redesigned_pages_keep_what_parses_and_recover_the_rest(spark, tabl
 
 
 def test_redesigned_sites_are_read_without_being_told_their_labels(spark, tables):
-    pages = run_sql("SELECT url, html FROM redesign_pages WHERE regexp_matches(html, '<(table|dl|strong|li><b)')", tables)
+    redesigned = "regexp_matches(html, '<(table|dl|strong|li><b)')"
+    pages = run_sql(f"SELECT url, html FROM redesign_pages WHERE {redesigned}", tables)
     records = {row.url: row for row in redesign_recovery(spark, tables).collect()}
     for column, labels in SHOWN_AS.items():
         number = r"([0-9]+)(?:</b>)? ?(?:mm|kg|l)?"
-        pattern = re.compile(rf">{number}(?:</\w+>)+ <small>(?:{labels})<|(?<!<small)>(?:{labels}):?(?:<[^>]*>)+ ?{number}<")
+        tile = rf">{number}(?:</\w+>)+ <small>(?:{labels})<"
+        pattern = re.compile(rf"{tile}|(?<!<small)>(?:{labels}):?(?:<[^>]*>)+ ?{number}<")
         shown = {url: pattern.search(unescape(html)) for url, html in rows_of(pages)}
         shown = {url: int(found[1] or found[2]) for url, found in shown.items() if found}
         read = {url: record[column] for url, record in records.items() if record[column] is not None}

@@ -82,7 +82,8 @@ def test_a_lookup_opens_only_the_buckets_of_its_keys(spark, tmp_path):
     others = [file for file in tmp_path.glob("*/*/bucket=*/*.parquet") if file.parent.name != f"bucket={own}"]
     for file in others:
         file.write_text("damaged on purpose")
-    assert others and rows_of(KeyedState(spark, str(tmp_path), "id", fan_in=2).lookup(spark.range(70, 71), 2)) == [(70,)] * 2
+    found = KeyedState(spark, str(tmp_path), "id", fan_in=2).lookup(spark.range(70, 71), 2)
+    assert others and rows_of(found) == [(70,), (70,)]
 
 
 def test_an_engine_is_queued_once_however_often_it_is_seen(spark, tmp_path):
