@@ -28,6 +28,7 @@ from carsift.session import shuffle_partitions
 from carsift.sources.folders import materialize, materialize_measured, stored_step
 
 _POSITIONS = 8
+_CELL = ("route", "cell")
 _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(np.float64)
 
 
@@ -56,9 +57,8 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 4, max_distance: int =
     prints = materialize(fingerprint_texts(docs, shingle), "fingerprints")
     distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")).hint("rebalance")
     distinct, count = materialize_measured(distinct, "distinct", "count(*)")
-    components = connected_components(_spanning_links(distinct, count, max_distance, cell_size))
-    linked = join_lookup(distinct, components.withColumnRenamed("node", "fingerprint"), ["fingerprint"], "left")
-    linked = linked.withColumn("component", F.coalesce("component", "fingerprint"))
+    postings = _postings(distinct, max(math.ceil(count / cell_size), 1), _POSITIONS - max_distance)
+    linked = _labelled(distinct, _components(postings, max_distance, cell_size))
     names = materialize(linked.groupBy("component").agg(F.min("first_id").alias("component_id")), "names")
     named = materialize(join_lookup(linked, names, ["component"]).select("fingerprint", "component_id"), "named")
     return join_lookup(prints, named, ["fingerprint"]).select("doc_id", "fingerprint", "component_id")
@@ -113,25 +113,54 @@ def covering_routes(matches: int, width: int) -> list[tuple[int, ...]]:
     return routes
 
 
-def _spanning_links(distinct: DataFrame, count: int, max_distance: int, cell_size: int) -> DataFrame:
-    """Edges between fingerprints that connect exactly what the links connect, at most one per posting.
-
-    Short posting lists share a cell. A cell that a crowd of near copies overfills is dealt into
-    parts, and every two parts meet in a task of their own.
-    """
-    matches, cells = _POSITIONS - max_distance, max(math.ceil(count / cell_size), 1)
+def _postings(distinct: DataFrame, cells: int, matches: int) -> DataFrame:
+    """Each fingerprint once per ``route``, a mask of bytes, in the ``cell`` that holds its posting list."""
     width = min(max(math.ceil(math.log(cells, 256)), 1), matches - 1)
     masks = [sum(0xFF << 8 * position for position in route) for route in covering_routes(matches, width)]
     routes = F.lit(np.array(masks, dtype=np.uint64).view(np.int64))
     postings = distinct.select("fingerprint", F.explode(routes).alias("route"))
-    postings = postings.withColumn("cell", F.expr(f"pmod(xxhash64(fingerprint & route), {cells})"))
-    sizes = postings.groupBy("route", "cell").count().where(f"count > {4 * cell_size}")
-    crowded = materialize(sizes.selectExpr("route", "cell", f"ceil(count / {cell_size}) AS parts"), "crowded")
-    dealt = join_lookup(postings, crowded, ["route", "cell"], "left").fillna({"parts": 1})
-    part = "pmod(xxhash64(fingerprint), parts) AS part"
-    tiles = dealt.selectExpr("*", part, "explode(sequence(0, parts - 1)) AS met")
-    tiles = tiles.selectExpr("fingerprint", "route", "cell", "least(part, met) AS low", "greatest(part, met) AS high")
-    tile = ["route", "cell", "low", "high"]
+    return postings.withColumn("cell", F.expr(f"pmod(xxhash64(fingerprint & route), {cells})"))
+
+
+def _components(postings: DataFrame, max_distance: int, cell_size: int) -> DataFrame:
+    """The connected components of the linked fingerprints.
+
+    A cell that a crowd of near copies overfills is dealt into parts. Links within the parts already
+    join most of the crowd into one main component, inside which more links would change nothing. So
+    only the fingerprints outside it go on to meet the other parts.
+    """
+    sizes = postings.groupBy(*_CELL).count().where(f"count > {4 * cell_size}")
+    crowded = materialize(sizes.selectExpr(*_CELL, f"ceil(count / {cell_size}) AS parts"), "crowded")
+    dealt, lot = join_lookup(postings, crowded, _CELL, "left"), "xxhash64(fingerprint, route)"
+    within_parts = dealt.withColumns(dict.fromkeys(("part", "met"), F.expr(f"pmod({lot}, nvl(parts, 1))")))
+    components = connected_components(_spanning_links(within_parts, max_distance))
+    if crowded.isEmpty():
+        return components
+
+    members = materialize(_labelled(dealt.where("parts IS NOT NULL"), components), "members")
+    shares = members.groupBy(*_CELL, "component").count()
+    mains = shares.groupBy(*_CELL).agg(
+        F.expr("max(struct(count, component)).component AS main"),
+        F.expr(f"ceil(max(count) / {cell_size}) AS main_parts"),
+        F.expr(f"ceil((sum(count) - max(count)) / {cell_size}) AS other_parts"),
+    )
+    across_parts = join_lookup(members, materialize(mains.where("other_parts > 0"), "mains"), _CELL).selectExpr(
+        "*",
+        f"IF(component = main, other_parts + pmod({lot}, main_parts), pmod({lot}, other_parts)) AS part",
+        "explode(sequence(0, other_parts + IF(component = main, 0, main_parts) - 1)) AS met",
+    )
+    return connected_components(_spanning_links(across_parts, max_distance).union(components))
+
+
+def _labelled(rows: DataFrame, components: DataFrame) -> DataFrame:
+    labelled = join_lookup(rows, components.withColumnRenamed("node", "fingerprint"), ["fingerprint"], "left")
+    return labelled.withColumn("component", F.coalesce("component", "fingerprint"))
+
+
+def _spanning_links(visits: DataFrame, max_distance: int) -> DataFrame:
+    """For every ``part`` of a cell and the part that it has ``met``, a forest that connects what their links do."""
+    tile = [*_CELL, "low", "high"]
+    tiles = visits.selectExpr("fingerprint", *_CELL, "least(part, met) AS low", "greatest(part, met) AS high")
 
     def link(postings: pa.Table) -> pa.Table:
         prints = np.sort(postings["fingerprint"].to_numpy())
@@ -139,7 +168,7 @@ def _spanning_links(distinct: DataFrame, count: int, max_distance: int, cell_siz
         moved = roots != np.arange(len(prints))
         return pa.table({"source": prints[moved], "target": prints[roots[moved]]})
 
-    spread = tiles.repartition(shuffle_partitions(distinct.sparkSession), *tile)
+    spread = tiles.repartition(shuffle_partitions(visits.sparkSession), *tile)
     return spread.groupBy(*tile).applyInArrow(link, "source bigint, target bigint")
 
 
