@@ -4,7 +4,7 @@ import json
 import os
 from collections.abc import Iterator
 from functools import partial
-from itertools import batched, chain, pairwise
+from itertools import batched, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -19,8 +19,7 @@ ID_TYPE = np.dtype("<u4")
 
 _REMEMBERED_WORDS = 500_000
 _WORDS_PER_STRING = 64
-# A byte that UTF-8 never uses, and the first bytes of the characters among which all other white space lies.
-_CUT = 0xFF
+# The first bytes of the UTF-8 characters among which all white space beyond ASCII lies.
 _WIDE_BLANK_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 _VISIBLE = np.array([lead > 0x20 and lead not in _WIDE_BLANK_LEADS for lead in range(256)])
 
@@ -54,32 +53,46 @@ class TextEncoder:
 
     def __init__(self, definition: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer, self._ids = Tokenizer.from_str(definition), {}
+        self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         vocabulary = self._tokenizer.get_vocab()
         self._token_bytes = np.bincount(list(vocabulary.values()), list(map(len, vocabulary))).astype(np.int64)
         self._by_words = self._splits_before_white_space()
+        self._words = self._ids = pa.array([], pa.large_binary())
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """The packed ids of each UTF-8 text."""
         if not self._by_words:
             return [ids.tobytes() for ids in self._ask(texts)]
-        if len(self._ids) > _REMEMBERED_WORDS:
-            self._ids.clear()
-        rows = [_split_before_white_space(data) for data in texts]
-        self._learn_inner(list(set(chain.from_iterable(row[1:-1] for row in rows)).difference(self._ids)))
-        outer = list({word for row in rows for word in (row[0], row[-1])}.difference(self._ids))
-        self._ids.update(zip(outer, (ids.tobytes() for ids in self._ask(outer))))
-        return [b"".join(map(self._ids.__getitem__, row)) for row in rows]
-
-    def _learn_inner(self, words: list[bytes]) -> None:
-        """Inner words can be strung together, and their ids told apart by the bytes that the tokens spell."""
-        if words:
-            ids = np.concatenate(self._ask(list(map(b"".join, batched(words, _WORDS_PER_STRING)))))
-            ends = np.searchsorted(np.cumsum(self._token_bytes[ids]), np.cumsum(list(map(len, words))), side="right")
-            packed, cuts = ids.tobytes(), [0, *(ends * ID_TYPE.itemsize).tolist()]
-            self._ids.update(zip(words, [packed[start:end] for start, end in pairwise(cuts)]))
+        texts = [data.decode(errors="replace").encode() for data in texts]
+        codes, borders = np.frombuffer(b"".join(texts), np.uint8), np.cumsum([0, *map(len, texts)])
+        blanks, is_cut = np.flatnonzero(_is_blank(codes)), np.zeros(len(codes) + 1, dtype=bool)
+        is_cut[blanks[_after_visible(codes, blanks)]] = is_cut[borders] = True
+        cuts = np.flatnonzero(is_cut)
+        packed, offsets = _buffers(self._ids_of(_slices(codes, cuts)))
+        return _slices(packed, offsets[np.searchsorted(cuts, borders)]).to_pylist()
+
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        """The words met first are mostly the frequent ones, so they are those that stay in memory."""
+        known, known_ids = self._words[:_REMEMBERED_WORDS], self._ids[:_REMEMBERED_WORDS]
+        numbered = pa.concat_arrays([known, words]).dictionary_encode()
+        new = numbered.dictionary[len(known) :]
+        codes, offsets = _buffers(new)
+        inner = _is_blank(codes[offsets[:-1]]) & _after_visible(codes, offsets[1:])
+        outer_ids = pa.array([ids.tobytes() for ids in self._ask(new.filter(~inner).to_pylist())], pa.large_binary())
+        new_ids = pa.concat_arrays([outer_ids, self._inner_ids(new.filter(inner))])
+        places = np.where(inner, len(outer_ids) + np.cumsum(inner), np.cumsum(~inner)) - 1
+        self._words, self._ids = numbered.dictionary, pa.concat_arrays([known_ids, new_ids.take(places)])
+        return self._ids.take(numbered.indices[len(known) :])
+
+    def _inner_ids(self, words: pa.Array) -> pa.Array:
+        """Words from a blank to a visible character can be strung together, and told apart by their tokens' bytes."""
+        codes, offsets = _buffers(words)
+        strings = _slices(codes, np.append(offsets[::_WORDS_PER_STRING], offsets[-1]))
+        ids = np.concatenate(self._ask(strings.to_pylist()))
+        firsts = np.searchsorted(np.cumsum(self._token_bytes[ids]), offsets - offsets[0], side="right")
+        return _slices(ids, firsts * ID_TYPE.itemsize)
 
     def _ask(self, texts: list[bytes]) -> list[np.ndarray]:
         strings = [data.decode(errors="replace") for data in texts]
@@ -97,20 +110,32 @@ class TextEncoder:
         )
 
 
-def _split_before_white_space(data: bytes) -> list[bytes]:
-    """Cut before each space or line feed that follows a character which is certainly visible."""
-    codes = np.frombuffer(data.decode(errors="replace").encode(), np.uint8)
-    starts = np.flatnonzero(codes & 0xC0 != 0x80)
-    leads = codes[starts]
-    blanks = np.flatnonzero((leads[1:] == 0x20) | (leads[1:] == 0x0A))
-    cuts = starts[blanks[_VISIBLE[leads[blanks]]] + 1]
-    return np.insert(codes, cuts, _CUT).tobytes().split(bytes([_CUT]))
+def _is_blank(codes: np.ndarray) -> np.ndarray:
+    return (codes == 0x20) | (codes == 0x0A)
+
+
+def _after_visible(codes: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Whether the UTF-8 character before each place is certainly no white space."""
+    leads = places - 1
+    for _ in range(3):
+        leads -= codes[leads] & 0xC0 == 0x80
+    return _VISIBLE[codes[leads]]
+
+
+def _slices(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """The bytes between each two offsets, as an Arrow array that shares their memory."""
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+
+
+def _buffers(slices: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    _, offsets, data = slices.buffers()
+    return np.frombuffer(data or b"", np.uint8), np.frombuffer(offsets, np.int64)[slices.offset :][: len(slices) + 1]
 
 
 def _cut_pieces(definition: Broadcast, capacity: int, end_id: int, batches: Batches) -> Iterator[pa.RecordBatch]:
     encoder, end, width = None, np.array(end_id, ID_TYPE).tobytes(), ID_TYPE.itemsize
     types = {"doc_id": pa.int64(), "piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "ids": pa.binary()}
-    for block in text_blocks(batches, 1 << 20):
+    for block in text_blocks(batches):
         encoder, pieces = encoder or TextEncoder(definition.value), []
         for doc_id, ids in zip(block["doc_id"].to_pylist(), encoder.encode(block["data"].to_pylist())):
             ids += end

@@ -14,6 +14,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from carsift.llm import tokenization
 from carsift.llm.packing import assemble_sequences, pack_pieces
 from carsift.llm.packing_plan import best_fit, plan_sequences
 from carsift.llm.queries import sequence_packing
@@ -52,6 +53,14 @@ def test_remembered_words_give_the_tokenizers_ids(encoders, texts):
     assert found == [plain.encode(text, add_special_tokens=False).ids for text in texts]
 
 
+def test_forgetting_words_changes_no_id(encoders, monkeypatch):
+    monkeypatch.setattr(tokenization, "_REMEMBERED_WORDS", 20)
+    ours, plain = encoders
+    for text in (prose(random.Random(seed), 300, vocabulary=90) for seed in range(4)):
+        [ids] = ours.encode([text.encode()])
+        assert np.frombuffer(ids, ID_TYPE).tolist() == plain.encode(text, add_special_tokens=False).ids
+
+
 @settings(deadline=None)
 @given(st.dictionaries(st.integers(1, 100), st.integers(1, 5) | st.integers(1, 10**11)), st.integers(1, 30))
 def test_a_plan_holds_exactly_the_pieces(counts, groups):
