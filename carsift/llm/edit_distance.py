@@ -3,6 +3,7 @@
 from carsift.functions.sql import listed
 
 _WIDEST_BAND = 63
+_FIRST_STRETCH = 8
 
 
 def banded_distance(left: str, right: str, limit: int) -> str:
@@ -10,40 +11,46 @@ def banded_distance(left: str, right: str, limit: int) -> str:
 
     This is the bit-parallel automaton of Wu and Manber, kept to the band of ``2 * limit + 1``
     diagonals. After ``i`` characters of ``left``, bit ``limit + d`` of word ``e`` tells whether
-    they turn into the first ``i + d`` of ``right`` with at most ``e`` edits.
+    they turn into the first ``i + d`` of ``right`` with at most ``e`` edits. It starts after the
+    common prefix, and reads stretches of doubling length until no bit is left.
     """
     if not 0 < 2 * limit + 1 <= _WIDEST_BAND:
         raise ValueError(f"The limit must lie between 0 and {_WIDEST_BAND // 2}.")
-    edits = range(limit + 1)
-    matches = " | ".join(f"IF(c <=> get(b, i + {d}), {1 << limit + d}L, 0L)" for d in range(-limit, limit + 1))
+    edits, gap = range(limit + 1), f"length({right}) - length({left})"
+    size = f"shiftleft({_FIRST_STRETCH}, k)"
+    place = f"same + {size} - {_FIRST_STRETCH - 1}"
+    stretches = f"substr({left}, {place}, {size})", f"substr(space({limit}) || {right}, {place}, {size} + {2 * limit})"
+    read = f"(t, k) -> IF(t.e{limit} = 0 OR {place} > length({left}), t, {_advanced('t', *stretches, limit)})"
     start = listed(f"{(2 << e) - 1 << limit}L AS e{e}" for e in edits)
-    words = ["(s.e0 & m)"]
-    for e in edits[1:]:
-        substituted, deleted, inserted = f"s.e{e - 1}", f"shiftright(s.e{e - 1}, 1)", f"shiftleft({words[-1]}, 1)"
-        words.append(f"((s.e{e} & m) | {substituted} | {deleted} | {inserted})")
-    step = listed(f"{word} AS e{e}" for e, word in enumerate(words))
-    gap = f"length({right}) - length({left})"
-    reached = " + ".join(f"(shiftright(s.e{e}, {limit} + {gap}) & 1)" for e in edits)
-    masks = f"transform({_characters(left)}, (c, i) -> {matches})"
-    distance = f"aggregate({masks}, struct({start}), (s, m) -> struct({step}), s -> {limit + 1} - ({reached}))"
-    return f"IF(abs({gap}) > {limit}, {limit + 1}, {_binding('b', _characters(right), distance)})"
+    reached = " + ".join(f"(shiftright(t.e{e}, {limit} + {gap}) & 1)" for e in edits)
+    numbers = f"sequence(0, INT(log2(octet_length({left}) / {_FIRST_STRETCH} + 1)))"
+    distance = f"aggregate({numbers}, struct({start}), {read}, t -> {limit + 1} - ({reached}))"
+    return f"IF(abs({gap}) > {limit}, {limit + 1}, {_binding('same', common_prefix_length(left, right), distance)})"
 
 
 def bigram_parities(text: str) -> str:
     """A 64-bit sketch in which every bigram flips one bit. An edit changes at most four bits."""
     bigrams = "transform(b, (c, i) -> hash(c, get(b, i + 1)))"
-    return _binding("b", _characters(text), f"aggregate({bigrams}, 0L, (s, h) -> s ^ shiftleft(1L, h))")
+    return _binding("b", f"split({text} || ' ', '')", f"aggregate({bigrams}, 0L, (s, h) -> s ^ shiftleft(1L, h))")
 
 
 def common_prefix_length(left: str, right: str) -> str:
-    """The number of characters with which two strings both begin."""
-    same = f"zip_with({_characters(left)}, {_characters(right)}, (a, b) -> a <=> b)"
-    return f"INT(least(array_position(array_append({same}, false), false) - 1, length({left}), length({right})))"
+    """The number of characters with which two strings both begin, found by bisection."""
+    longer = "n + shiftleft(1, bit)"
+    step = f"(n, bit) -> IF(startswith({right}, substr({left}, 1, {longer})), {longer}, n)"
+    return f"least(aggregate(sequence(INT(log2(octet_length({left}) + 1)), 0, -1), 0, {step}), length({left}))"
 
 
-def _characters(text: str) -> str:
-    """A common last character changes no distance, and spares the empty string a case of its own."""
-    return f"split(concat({text}, ' '), '')"
+def _advanced(state: str, left: str, right: str, limit: int) -> str:
+    """The automaton's ``state`` after the stretch ``left``. That of ``right`` has ``limit`` more on both sides."""
+    matches = " | ".join(f"IF(c <=> get(b, i + {bit}), {1 << bit}L, 0L)" for bit in range(2 * limit + 1))
+    words = ["(s.e0 & m)"]
+    for e in range(1, limit + 1):
+        substituted, deleted, inserted = f"s.e{e - 1}", f"shiftright(s.e{e - 1}, 1)", f"shiftleft({words[-1]}, 1)"
+        words.append(f"((s.e{e} & m) | {substituted} | {deleted} | {inserted})")
+    step = listed(f"{word} AS e{e}" for e, word in enumerate(words))
+    masks = f"transform(split({left}, ''), (c, i) -> {matches})"
+    return _binding("b", f"split({right}, '')", f"aggregate({masks}, {state}, (s, m) -> struct({step}))")
 
 
 def _binding(name: str, value: str, body: str) -> str:

@@ -17,18 +17,20 @@ from pyspark.sql import functions as F
 from carsift.functions.sql import exprs, listed, quoted
 from carsift.llm.corpus import identified
 from carsift.llm.edit_distance import banded_distance, bigram_parities, common_prefix_length
-from carsift.operators.joins import KeyFilter, join_lookup
+from carsift.operators.joins import KeyFilter, broadcast_if_small, join_lookup
 from carsift.session import shuffle_partitions
 from carsift.sources.folders import materialize, materialize_measured, stored_step
 
 _LINES = r"split(text, '\n')"
 _RESULTS = ("n_lines", "n_repeated", "n_similar")
 # Finer keys are taken only if they leave at most this share of a crowd's comparisons.
-_WORTHWHILE_SHARE = 0.75
+_WORTHWHILE_SHARE = 0.5
+_BUCKETS_PER_PART = 8
+_SHORT_REST = 40
 
 
 def remove_duplicate_lines(
-    docs: DataFrame, max_edits: int = 2, min_length: int = 20, bucket_size: int = 512
+    docs: DataFrame, max_edits: int = 2, min_length: int = 20, bucket_size: int = 256
 ) -> DataFrame:
     """Take out every line that equals an earlier line of the corpus, or is within ``max_edits`` of one.
 
@@ -49,7 +51,7 @@ def remove_duplicate_lines(
 
 
 def drop_duplicate_lines(
-    docs: DataFrame, max_edits: int = 2, min_length: int = 20, bucket_size: int = 512
+    docs: DataFrame, max_edits: int = 2, min_length: int = 20, bucket_size: int = 256
 ) -> DataFrame:
     """As ``remove_duplicate_lines``, with just the columns of ``docs``, and without documents that lose every line."""
     cleaned = _cleaned(docs, max_edits, min_length, bucket_size)
@@ -135,9 +137,11 @@ def _judge_lines(texts: DataFrame, max_edits: int, min_length: int, bucket_size:
     firsts = hashed.groupBy("digest", "second_digest").agg(F.min("line").alias("line")).select("line.*")
     firsts = materialize(firsts, "first-lines")
 
-    entries = _split_crowds(_meeting_lines(texts, firsts, probes), probes, bucket_size)
-    similar = _near_earlier_line(entries, max_edits, bucket_size).selectExpr("doc_id", "NULL", "no")
-    marked = firsts.selectExpr("doc_id", "no AS first", "NULL AS near").union(similar)
+    meeting = materialize(_meeting_lines(texts, firsts, probes), "meeting-lines")
+    entries = _split_crowds(meeting.selectExpr("place", "sketch", "line AS rest", "inline(hits)"), probes, bucket_size)
+    similar = _near_earlier_line(entries, meeting, max_edits, bucket_size)
+    marked = firsts.selectExpr("doc_id", "no AS first", "NULL AS near")
+    marked = marked.union(similar.selectExpr("place.doc_id", "NULL", "place.no"))
     numbers = marked.groupBy("doc_id").agg(*exprs("collect_list(first) AS firsts", "collect_set(near) AS near"))
     return numbers.selectExpr("doc_id", "array_except(firsts, near) AS kept", "BIGINT(size(near)) AS similar")
 
@@ -150,7 +154,7 @@ def _shared_keys(entries: DataFrame) -> DataFrame:
 
 
 def _meeting_lines(texts: DataFrame, firsts: DataFrame, probes: _Probes) -> DataFrame:
-    """One entry, with the line's text, for each key by which a line meets another."""
+    """Each ``line`` that meets another, with its ``place``, its ``sketch`` and the keys that are ``hits``."""
     keys = firsts.selectExpr("doc_id", "no", "posexplode(keys) AS (slot, key)")
     hits = _shared_keys(keys.withColumn("indexed", F.expr(probes.is_index))).repartition("doc_id")
     per_line = hits.groupBy("doc_id", "no").agg(F.expr("collect_list(struct(key, slot, indexed, crowd)) AS hits"))
@@ -162,38 +166,43 @@ def _meeting_lines(texts: DataFrame, firsts: DataFrame, probes: _Probes) -> Data
         .join(wanted, "doc_id")
         .selectExpr("doc_id", "wanted", f"explode(array({_LINES})) AS lines")
         .selectExpr("doc_id", "inline(transform(wanted, w -> struct(w.no, w.hits, get(lines, w.no) AS line)))")
-        .selectExpr("*", f"{bigram_parities('line')} AS sketch")
-        .selectExpr("doc_id", "no", "line", "sketch", "inline(hits)")
+        .selectExpr("struct(doc_id, no) AS place", "line", f"{bigram_parities('line')} AS sketch", "hits")
     )
 
 
 def _split_crowds(entries: DataFrame, probes: _Probes, bucket_size: int) -> DataFrame:
-    """Replace each crowded key by finer ones.
-
-    Two lines stay similar when the segment they share is cut out, along with whatever all of the
-    crowd begin or end with. What remains of them is partitioned again, for as long as that leaves
-    fewer comparisons to make.
-    """
+    """Replace each crowded key by finer ones, for as long as that leaves fewer comparisons to make."""
     crowded = f"crowd > {bucket_size}"
     figures = (f"nvl(sum(IF({crowded}, crowd, 0D)), 0)", "nvl(sum(DOUBLE(crowd)), 0)")
-    entries = entries.withColumn("rest", F.expr(f"IF({crowded}, line, NULL)"))
+    entries = entries.withColumn("rest", F.expr(f"IF({crowded}, rest, NULL)"))
     entries, comparisons, _ = materialize_measured(entries, "entries", *figures)
     settled = []
     while comparisons:
-        finer, remaining, total = materialize_measured(_finer_keys(entries.where(crowded), probes), "entries", *figures)
+        settled.append(entries.where(f"NOT {crowded}"))
+        entries = _without_shared_text(entries.where(crowded), probes)
+        finer, remaining, total = materialize_measured(_finer_keys(entries, probes), "entries", *figures)
         if total > _WORTHWHILE_SHARE * comparisons:
             break
-        settled.append(entries.where(f"NOT {crowded}"))
         entries, comparisons = finer, remaining
     return reduce(DataFrame.unionByName, settled, entries)
 
 
+def _without_shared_text(entries: DataFrame, probes: _Probes) -> DataFrame:
+    """Cut the key's segment out of ``rest``, and whatever all of the key's entries then begin or end with.
+
+    Similar lines stay similar. Strings all begin with what the least and the greatest of them begin with.
+    """
+    cut = entries.withColumn("size", F.length("rest")).withColumn("rest", F.expr(probes.remainder())).drop("size")
+    head, tail = (common_prefix_length(f"min({text})", f"max({text})") for text in ("rest", "reverse(rest)"))
+    ends = cut.groupBy("key").agg(*exprs(f"{head} AS head", f"{tail} AS tail", "min(length(rest)) AS shortest"))
+    ends = ends.selectExpr("key", "head", "least(tail, shortest - head) AS tail")
+    trimmed = join_lookup(cut, materialize(ends, "common-ends"), ["key"])
+    return trimmed.withColumn("rest", F.expr("substr(rest, head + 1, length(rest) - head - tail)")).drop("head", "tail")
+
+
 def _finer_keys(entries: DataFrame, probes: _Probes) -> DataFrame:
-    size = F.length("rest")
-    cut = entries.withColumn("size", size).withColumns({"rest": F.expr(probes.remainder()), "gap": F.expr(probes.gap)})
     return _shared_keys(
-        _without_common_ends(cut)
-        .withColumn("size", size)
+        entries.withColumns({"size": F.length("rest"), "gap": F.expr(probes.gap)})
         .selectExpr("* EXCEPT (key, slot, crowd)", f"posexplode({probes.keys('key')}) AS (slot, key)")
         .where(f"{probes.gap} = gap")
         .withColumn("indexed", F.expr(f"indexed AND {probes.is_index}"))
@@ -201,33 +210,37 @@ def _finer_keys(entries: DataFrame, probes: _Probes) -> DataFrame:
     )
 
 
-def _without_common_ends(entries: DataFrame) -> DataFrame:
-    """All strings of a key begin with whatever the least and the greatest of them both begin with."""
-    head, tail = (common_prefix_length(f"min({text})", f"max({text})") for text in ("rest", "reverse(rest)"))
-    ends = entries.groupBy("key").agg(*exprs(f"{head} AS head", f"{tail} AS tail", "min(length(rest)) AS shortest"))
-    ends = ends.selectExpr("key", "head", "least(tail, shortest - head) AS tail")
-    trimmed = join_lookup(entries, materialize(ends, "common-ends"), ["key"])
-    return trimmed.withColumn("rest", F.expr("substr(rest, head + 1, length(rest) - head - tail)")).drop("head", "tail")
+def _near_earlier_line(entries: DataFrame, lines: DataFrame, max_edits: int, bucket_size: int) -> DataFrame:
+    """The ``place`` of every line that is similar to an earlier one.
+
+    One partner is enough, so each line first tries only its earliest candidate, which settles nearly
+    all of a dense family. Just the lines that it fails go on to try all of theirs.
+    """
+
+    def verified(pairs: DataFrame) -> DataFrame:
+        texts, tasks = lines.select("place", "line"), shuffle_partitions(lines.sparkSession)
+        compared = pairs.join(texts.toDF("host", "host_line"), "host").repartition(tasks, "place").join(texts, "place")
+        distance = banded_distance("line", "host_line", max_edits)
+        return compared.selectExpr("place", f"{distance} <= {max_edits} AS close")
+
+    earliest = _candidates(entries, entries, max_edits, bucket_size).groupBy("place").agg(F.min("host").alias("host"))
+    tried = materialize(verified(earliest), "tried")
+    undecided = entries.join(broadcast_if_small(tried.where("NOT close")), "place", "left_semi")
+    retried = materialize(verified(_candidates(undecided, entries, max_edits, bucket_size).distinct()), "retried")
+    return tried.union(retried).where("close")
 
 
-def _near_earlier_line(entries: DataFrame, max_edits: int, bucket_size: int) -> DataFrame:
-    """The entries that are similar to an earlier one of their key.
+def _candidates(visitors: DataFrame, entries: DataFrame, max_edits: int, bucket_size: int) -> DataFrame:
+    """Each visitor's ``place`` with every earlier ``host`` of its key that two quick tests cannot rule out.
 
-    The join emits no pairs and stops at a line's first partner. A key that is still crowded is
-    dealt into parts of bounded size, each of which every line of the key visits.
+    They compare the lines' sketches, and what little is left of lines from one template. A key that
+    is still crowded is dealt into parts of bounded size, each of which every visitor meets.
     """
-    parts, tasks = f"ceil(crowd / {bucket_size})", shuffle_partitions(entries.sparkSession)
-    visitors = entries.selectExpr("*", f"explode(sequence(0, {parts} - 1)) AS part").repartition(tasks, "key", "part")
-    hosts = entries.selectExpr(
-        "key AS host_key",
-        f"pmod(xxhash64(doc_id, no), {parts}) AS host_part",
-        "struct(doc_id, no) AS host_place",
-        *(f"{name} AS host_{name}" for name in ("indexed", "sketch", "line")),
-    )
-    plausible = (
-        f"bit_count(sketch ^ host_sketch) <= {4 * max_edits} "
-        "AND (indexed OR host_indexed) AND host_place < struct(doc_id, no)"
-    )
-    distance = banded_distance("line", "host_line", max_edits)
-    close = f"key = host_key AND part = host_part AND IF({plausible}, {distance}, {max_edits + 1}) <= {max_edits}"
-    return visitors.join(hosts, F.expr(close), "left_semi")
+    parts, tasks = f"ceil(crowd / {_BUCKETS_PER_PART * bucket_size})", shuffle_partitions(entries.sparkSession)
+    clues = ("key", "place", "indexed", "sketch", f"IF(length(rest) <= {_SHORT_REST}, rest, NULL) AS rest")
+    visits = visitors.selectExpr(*clues, f"explode(sequence(0, {parts} - 1)) AS part").repartition(tasks, "key", "part")
+    hosts = entries.selectExpr(*clues, f"pmod(xxhash64(place), {parts})")
+    hosts = hosts.toDF("key", "host", "host_indexed", "host_sketch", "host_rest", "part")
+    plausible = f"bit_count(sketch ^ host_sketch) <= {4 * max_edits} AND (indexed OR host_indexed) AND host < place"
+    met = visits.join(hosts, ["key", "part"])
+    return met.where(f"{plausible} AND nvl(levenshtein(rest, host_rest), 0) <= {max_edits}").select("place", "host")

@@ -77,7 +77,7 @@ def test_crowds_of_near_copies_are_split_without_losing_a_match(spark, monkeypat
     texts = [edited(rng, original, rng.randint(1, 4)) for _ in range(30 if templated else 200)]
     if templated:
         texts += [f"Page {rng.randrange(10**6)} of the archive, as it was saved for all to read." for _ in range(300)]
-    assert_exact(spark, numbered(texts), 2, 20, bucket_size=6)
+    assert_exact(spark, numbered(texts), 2, 20, bucket_size=4)
     assert (finer_keys.call_count > 1) == templated
 
 
