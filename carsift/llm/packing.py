@@ -1,8 +1,10 @@
 """Packing pieces of documents into as few training sequences as possible, without cutting them."""
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carsift.llm.packing_plan import Lot, plan_sequences
@@ -12,7 +14,6 @@ from carsift.sources.folders import materialize, stored_step
 _PLACE = ("sequence_id", "offset")
 
 
-@stored_step
 def pack_pieces(pieces: DataFrame, capacity: int = 2048, groups: int = 256, small_share: float = 0.25) -> DataFrame:
     """``pieces`` with a ``sequence_id`` and the gapless ``offset`` there, replacing columns of those names.
 
@@ -25,14 +26,9 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048, groups: int = 256, smal
     is null or not positive holds nothing and is left out. One that exceeds the capacity is an error.
     """
     rows = pieces.drop(*_PLACE).where("length > 0").select(F.struct("*").alias("row"))
-    rows = materialize(rows, "pieces")
-    histogram = rows.groupBy(F.least("row.length", F.lit(capacity + 1))).count()
-    counts = dict(histogram.collect())
-    if capacity + 1 in counts:
-        raise ValueError(f"{counts[capacity + 1]} pieces are longer than a sequence of {capacity} tokens.")
-    place = _placement(plan_sequences(counts, capacity, groups, small_share))("rank")
-    ranked = number_rows(rows, ["row.length", "row.doc_id", "row.piece"], name="rank")
-    return ranked.select("row.*", *(place[name].alias(name) for name in _PLACE))
+    rows = materialize(rows.withColumn("number", F.monotonically_increasing_id()), "pieces")
+    places = _places(rows.select("number", "row.length", "row.doc_id", "row.piece"), capacity, groups, small_share)
+    return rows.join(places, "number").select("row.*", *_PLACE)
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
@@ -49,7 +45,17 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     )
 
 
-def _placement(lots: list[Lot]):
+@stored_step
+def _places(pieces: DataFrame, capacity: int, groups: int, small_share: float) -> DataFrame:
+    counts = dict(pieces.groupBy(F.least("length", F.lit(capacity + 1))).count().collect())
+    if capacity + 1 in counts:
+        raise ValueError(f"{counts[capacity + 1]} pieces are longer than a sequence of {capacity} tokens.")
+    place = _placement(plan_sequences(counts, capacity, groups, small_share))
+    ranked = number_rows(pieces, ["length", "doc_id", "piece", "number"], name="rank")
+    return ranked.select("number", place("rank").alias("place")).select("number", "place.*")
+
+
+def _placement(lots: list[Lot]) -> Callable[[str], Column]:
     """A function from a piece's rank, counted from 1 by ascending length, to its place in the lots."""
     slots, first_sequence = [], 0
     for lot in lots:
