@@ -54,7 +54,8 @@ def test_equals_the_plain_model(spark, depth):
     rng = random.Random(depth)
     phrases = [prose(rng, rng.randint(1, 5), 12) for _ in range(25)]
     texts = [" ".join(rng.choice([*phrases, prose(rng, 2)]) for _ in range(rng.randrange(40))) for _ in range(150)]
-    training = [*texts[:100], *ODD_TEXTS, "la " * 300, prose(rng, 20_000, 40)]
+    telling_nothing = " ".join(f"any once{number}" for number in range(20))
+    training = [*texts[:100], *ODD_TEXTS, telling_nothing, "la " * 300, prose(rng, 20_000, 40)]
     model = train_suffix_tree(documents(spark, numbered(training)), max_depth=depth)
     plain, rows = PlainTree(training, depth, 5), numbered([*training, *texts[100:], "NEVER seen La LA"])
     found = {doc_id: tuple(scores) for doc_id, *scores in score_texts(documents(spark, rows), model).collect()}
