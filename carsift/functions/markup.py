@@ -16,7 +16,7 @@ from functools import lru_cache
 from html import unescape
 from html.entities import html5
 from itertools import count
-from operator import itemgetter
+from operator import attrgetter, itemgetter
 from typing import NamedTuple
 
 # Element categories of the HTML standard.
@@ -165,10 +165,10 @@ class ElementFinder:
             return None
         for selector in self._selectors:
             located.append([])
+            labels = [(wanted, find) for part, find in _LABELS.items() if (wanted := getattr(selector, part))]
             for element in tree.named:
-                if selector.target in element.tag.answers_to and _stands_as(element, selector):
-                    labelled_by = next((other for wanted, other in _labels(element, selector) if wanted), None)
-                    label = labelled_by and itemgetter(*_own_pieces(labelled_by))
+                if selector.target in element.tag.answers_to and _stands_as(element, selector, labels):
+                    label = itemgetter(*_own_pieces(labels[0][1](element))) if labels else None
                     start = element.first_child.end if selector.heading else element.start
                     text = None if selector.attribute else itemgetter(*tree.pieces(start, element.end))
                     located[-1].append((element.start, element.source, element.tag.opens, label, text))
@@ -310,20 +310,25 @@ def _split(html: str) -> list[str]:
     return [*pieces, "" if templates else html[done:]]
 
 
-def _labels(element: _Element, selector: Selector) -> tuple[tuple[str | None, _Element | None], ...]:
-    """The parts of a selector that can name a label, each with the element that stands there."""
+def _caption_of(element: _Element) -> _Element | None:
     last = element.parent.last_child
-    return (
-        (selector.label, element.parent.previous),
-        (selector.after, element.previous),
-        (selector.caption, last if last.previous is element and not element.previous else None),
-        (selector.heading, element.first_child),
-    )
+    return last if last.previous is element and not element.previous else None
 
 
-def _stands_as(element: _Element, selector: Selector) -> bool:
-    for wanted, neighbour in ((selector.parent, element.parent), *_labels(element, selector)):
-        if wanted and not (neighbour and wanted in neighbour.tag.answers_to):
+# The parts of a selector that can name a label, each with the way to the element that stands there.
+_LABELS = {
+    "label": attrgetter("parent.previous"),
+    "after": attrgetter("previous"),
+    "caption": _caption_of,
+    "heading": attrgetter("first_child"),
+}
+
+
+def _stands_as(element: _Element, selector: Selector, labels: list[tuple]) -> bool:
+    if selector.parent and selector.parent not in element.parent.tag.answers_to:
+        return False
+    for wanted, find in labels:
+        if not (neighbour := find(element)) or wanted not in neighbour.tag.answers_to:
             return False
     return not selector.inside or selector.inside in element.within
 
