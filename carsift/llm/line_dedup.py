@@ -86,8 +86,14 @@ def _visible(line: str) -> str:
     return rf"(ascii({line}) > 32 OR {line} RLIKE r'\S')"
 
 
+def _measured(rows: DataFrame) -> DataFrame:
+    """Add the ``size`` of ``rest`` and its ``wide`` form, in which a character is found without counting to it."""
+    widened = rows.selectExpr("*", "encode(make_valid_utf8(rest), 'UTF-32') AS wide")
+    return widened.selectExpr("*", "shiftright(length(wide), 2) AS size")
+
+
 class _Probes:
-    """The substrings by which a string, the column ``rest`` of length ``size``, finds similar ones.
+    """The substrings by which a string, the ``_measured`` column ``rest``, finds similar ones.
 
     Each slot names how much shorter the other string is, which of its segments is sought, and how
     far that is shifted. If two strings are similar, some segment ``n`` is intact with at most ``n``
@@ -112,7 +118,8 @@ class _Probes:
         hashes = []
         for gap, number, shift in self._slots:
             start, end = self._bounds(gap, number, shift)
-            hashes.append(f"xxhash64({seed}, size - {gap}, {number}, substr(rest, {start} + 1, {end} - {start}))")
+            substring = f"substr(wide, 4 * {start} + 1, 4 * ({end} - {start}))"
+            hashes.append(f"xxhash64({seed}, size - {gap}, {number}, {substring})")
         return f"array({listed(hashes)})"
 
     def remainder(self) -> str:
@@ -129,7 +136,7 @@ def _judge_lines(texts: DataFrame, max_edits: int, min_length: int, bucket_size:
     """Per document, the numbers of the lines that are ``kept``, and how many are ``similar`` to an earlier one."""
     probes = _Probes(max_edits)
     lines = texts.selectExpr("doc_id", f"posexplode({_LINES}) AS (no, rest)").where(_visible("rest"))
-    hashed = lines.withColumn("size", F.length("rest")).selectExpr(
+    hashed = _measured(lines).selectExpr(
         "xxhash64(rest) AS digest",
         "xxhash64(1, rest) AS second_digest",
         f"struct(doc_id, no, IF(size < {min_length}, NULL, {probes.keys('0L')}) AS keys) AS line",
@@ -202,11 +209,11 @@ def _without_shared_text(entries: DataFrame, probes: _Probes) -> DataFrame:
 
 def _finer_keys(entries: DataFrame, probes: _Probes) -> DataFrame:
     return _shared_keys(
-        entries.withColumns({"size": F.length("rest"), "gap": F.expr(probes.gap)})
+        _measured(entries.withColumn("gap", F.expr(probes.gap)))
         .selectExpr("* EXCEPT (key, slot, crowd)", f"posexplode({probes.keys('key')}) AS (slot, key)")
         .where(f"{probes.gap} = gap")
         .withColumn("indexed", F.expr(f"indexed AND {probes.is_index}"))
-        .drop("gap", "size")
+        .drop("gap", "size", "wide")
     )
 
 
