@@ -27,7 +27,7 @@ _PREDICTION = "struct<lang_pred: string, score: double>"
 _MAX_PROTOTYPE_BYTES = 256 << 20
 _BLOCK_BYTES = 1 << 20
 _ROW_BYTES = 1 << 10
-_GRAMS_PER_PRODUCT = 4096
+_GRAMS_PER_PRODUCT = 1024
 
 
 @dataclass(frozen=True)

@@ -143,3 +143,6 @@ def _cut_pieces(definition: Broadcast, capacity: int, end_id: int, batches: Batc
             for piece, (start, stop) in enumerate(pairwise(cuts)):
                 pieces.append((doc_id, piece, start, stop - start, ids[start * width : stop * width]))
         yield pa.record_batch(list(zip(*pieces)), pa.schema(types))
+    # The worker outlives the task, and would keep the word tables' memory through later stages.
+    del encoder
+    pa.default_memory_pool().release_unused()
