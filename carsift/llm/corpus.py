@@ -44,12 +44,14 @@ def total_size(texts: DataFrame) -> int:
 
 
 def text_blocks(batches: Batches, size: int = BLOCK_BYTES, row_bytes: int = 64) -> Iterator[pa.RecordBatch]:
-    """Cut batches into blocks of whole rows with about ``size`` bytes of ``data``, to bound working memory.
+    """Cut batches evenly into blocks of whole rows with about ``size`` bytes of ``data``, to bound working memory.
 
     Each row counts for ``row_bytes`` more than its data. A longer text is a block of its own.
     """
     for batch in batches:
         lengths = pc.binary_length(batch["data"]).fill_null(0).to_numpy().astype(np.int64) + row_bytes
         alone = np.where(lengths > size, np.arange(len(lengths)), -1)
-        for start, end in pairwise([*run_starts(np.cumsum(lengths) // size, alone), len(batch)]):
+        total = max(int(lengths.sum()), size)
+        shares = (np.cumsum(lengths) - lengths) * round(total / size) // total
+        for start, end in pairwise([*run_starts(shares, alone), len(batch)]):
             yield batch.slice(start, end - start)

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carsift.llm.corpus import Batches, text_blocks
+from carsift.llm.workers import map_texts, release_memory, use_small_batches
 
 UNDETERMINED = "und"
 
@@ -103,7 +104,7 @@ def learn_languages(labelled: DataFrame, encoder: Encoder = Encoder()) -> Langua
     """
     texts = labelled.where("lang IS NOT NULL AND text IS NOT NULL").selectExpr("STRING(lang)", "BINARY(text) AS data")
     sums = (
-        texts.mapInArrow(partial(_bundle_languages, encoder), "lang string, profile array<double>")
+        map_texts(texts, partial(_bundle_languages, encoder), "lang string, profile array<double>")
         .selectExpr("lang", "posexplode(profile) AS (place, value)")
         .groupBy("lang", "place")
         .agg(F.sum("value").alias("value"))
@@ -144,10 +145,13 @@ def _prediction(docs: DataFrame, model: LanguageModel) -> Column:
     prototypes = docs.sparkSession.sparkContext.broadcast(model.prototypes)
     encoder, names = model.encoder, pa.array([*model.languages, UNDETERMINED])
 
-    def predict(data: pa.Array) -> pa.Array:
-        blocks = text_blocks([pa.record_batch({"data": data})], _BLOCK_BYTES, _ROW_BYTES)
-        return pa.concat_arrays([_nearest(encoder, prototypes, names, block) for block in blocks])
+    def predict(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for data in columns:
+            blocks = text_blocks([pa.record_batch({"data": data})], _BLOCK_BYTES, _ROW_BYTES)
+            yield pa.concat_arrays([_nearest(encoder, prototypes, names, block) for block in blocks])
+        release_memory()
 
+    use_small_batches(docs.sparkSession)
     return F.arrow_udf(predict, _PREDICTION)(F.expr("BINARY(coalesce(text, ''))"))
 
 

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from carsift.llm.arrays import ranges, run_lengths, run_starts
 from carsift.llm.corpus import Batches, identified, text_blocks, text_bytes
+from carsift.llm.workers import map_texts
 from carsift.operators.graph import connected_components
 from carsift.operators.joins import broadcast_if_small, join_lookup
 from carsift.session import shuffle_partitions
@@ -39,7 +40,7 @@ def fingerprint_texts(docs: DataFrame, shingle: int = 4, seed: int = 42) -> Data
     are separated by ASCII white space, with A to Z in lower case. A text of fewer than ``shingle``
     words is one shingle. A null or blank text has the fingerprint 0. Rows without an id are left out.
     """
-    return text_bytes(docs).mapInArrow(partial(_fingerprint, shingle, seed), "doc_id bigint, fingerprint bigint")
+    return map_texts(text_bytes(docs), partial(_fingerprint, shingle, seed), "doc_id bigint, fingerprint bigint")
 
 
 @stored_step

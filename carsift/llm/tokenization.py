@@ -5,7 +5,6 @@ import os
 from collections.abc import Iterator
 from functools import partial
 from itertools import batched, pairwise
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +13,7 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from carsift.llm.corpus import Batches, text_blocks, text_bytes
+from carsift.llm.workers import map_texts
 
 ID_TYPE = np.dtype("<u4")
 
@@ -39,21 +39,22 @@ def tokenize_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 2048,
     A null text is empty, and gives the end alone. Rows without an id are left out, and a repeated
     row gives its pieces each time.
     """
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
+    # A worker loads this once. A tokenizer per task would each leave its cache behind in the worker.
+    tokenizer = docs.sparkSession.sparkContext.broadcast(Tokenizer.from_file(os.fspath(tokenizer_file)))
     schema = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
-    return text_bytes(docs).mapInArrow(partial(_cut_pieces, definition, capacity, end_id), schema)
+    return map_texts(text_bytes(docs), partial(_cut_pieces, tokenizer, capacity, end_id), schema)
 
 
 class TextEncoder:
-    """Gives the same ids as the tokenizer that ``definition`` describes, but asks it about each word only once.
+    """Gives the same ids as ``tokenizer`` without truncation or padding, but asks it about each word only once.
 
     A byte-level tokenizer never joins white space to the visible character before it, so the ids of
     a text are those of its words, each with its leading white space. Others are given whole texts.
     """
 
-    def __init__(self, definition: str):
+    def __init__(self, tokenizer: Tokenizer):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer = tokenizer
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         vocabulary = self._tokenizer.get_vocab()
@@ -132,17 +133,14 @@ def _buffers(slices: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8), np.frombuffer(offsets, np.int64)[slices.offset :][: len(slices) + 1]
 
 
-def _cut_pieces(definition: Broadcast, capacity: int, end_id: int, batches: Batches) -> Iterator[pa.RecordBatch]:
+def _cut_pieces(tokenizer: Broadcast, capacity: int, end_id: int, batches: Batches) -> Iterator[pa.RecordBatch]:
     encoder, end, width = None, np.array(end_id, ID_TYPE).tobytes(), ID_TYPE.itemsize
     types = {"doc_id": pa.int64(), "piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "ids": pa.binary()}
     for block in text_blocks(batches):
-        encoder, pieces = encoder or TextEncoder(definition.value), []
+        encoder, pieces = encoder or TextEncoder(tokenizer.value), []
         for doc_id, ids in zip(block["doc_id"].to_pylist(), encoder.encode(block["data"].to_pylist())):
             ids += end
             cuts = [0, *reversed(range(len(ids) // width, 0, -capacity))]
             for piece, (start, stop) in enumerate(pairwise(cuts)):
                 pieces.append((doc_id, piece, start, stop - start, ids[start * width : stop * width]))
         yield pa.record_batch(list(zip(*pieces)), pa.schema(types))
-    # The worker outlives the task, and would keep the word tables' memory through later stages.
-    del encoder
-    pa.default_memory_pool().release_unused()

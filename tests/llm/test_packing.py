@@ -27,7 +27,7 @@ FRAGMENTS = [*"ab1.é😀語", *" \n\t\r\x1c\x85\xa0 　", " ", "'s", "the", "
 @pytest.fixture(scope="module", params=["byte_bpe_50k.json", "word_bpe_49k.json"])
 def encoders(request):
     definition = Path(os.environ["TOKENIZER_DIR"], request.param).read_text(encoding="utf-8")
-    return TextEncoder(definition), Tokenizer.from_str(definition)
+    return TextEncoder(Tokenizer.from_str(definition)), Tokenizer.from_str(definition)
 
 
 def token_ids(texts):
