@@ -33,6 +33,7 @@ from carsift.llm.arrays import (
     without_spans,
 )
 from carsift.llm.corpus import Batches, text_blocks, text_bytes
+from carsift.llm.workers import map_texts
 from carsift.operators.joins import join_lookup, join_salted
 from carsift.sources.folders import materialize, materialize_measured, stored_step
 
@@ -60,7 +61,7 @@ def remove_repeated_strings(docs: DataFrame, threshold: int = 400, bucket_bytes:
     sources = texts.selectExpr("doc_id AS owner", "data", "1L AS copies")
     repeats = _repeated_windows(sources, threshold, max(threshold // 6, 1), bucket_bytes)
     marked = texts.join(repeats.withColumnRenamed("owner", "doc_id"), "doc_id", "left")
-    return marked.mapInArrow(partial(_cut, threshold), f"doc_id bigint, n_bytes bigint, removed {SPANS}, kept binary")
+    return map_texts(marked, partial(_cut, threshold), f"doc_id bigint, n_bytes bigint, removed {SPANS}, kept binary")
 
 
 @stored_step
@@ -90,7 +91,7 @@ def _repeated_windows(sources: DataFrame, depth: int, anchor_width: int, bucket_
 def _shared_segments(sources: DataFrame, depth: int, anchor_width: int) -> DataFrame:
     """The segments whose anchor occurs more than once. Only positions are shuffled to find them."""
     schema = f"owner {dict(sources.dtypes)['owner']}, anchor bigint, offset int, size int, copies bigint, uses bigint"
-    located = materialize(sources.mapInArrow(partial(_locate_segments, depth, anchor_width), schema), "located")
+    located = materialize(map_texts(sources, partial(_locate_segments, depth, anchor_width), schema), "located")
     shared = located.groupBy("anchor").agg(F.sum("uses").alias("uses")).where("uses > 1").select("anchor")
     wanted = join_salted(located, shared, ["anchor"], "left_semi").groupBy("owner")
     wanted = wanted.agg(*exprs("collect_set(struct(anchor, offset, size)) AS wanted"))
@@ -149,7 +150,7 @@ def _anchors(codes: np.ndarray, width: int, reach: int) -> tuple[np.ndarray, np.
 
 def _sort_buckets(segments: DataFrame, depth: int) -> DataFrame:
     buckets = segments.repartition("anchor").sortWithinPartitions("anchor")
-    return buckets.mapInArrow(partial(_find_repeats, depth), f"digest binary, repeated {SPANS}")
+    return map_texts(buckets, partial(_find_repeats, depth), f"digest binary, repeated {SPANS}")
 
 
 def _find_repeats(depth: int, batches: Batches) -> Iterator[pa.RecordBatch]:
