@@ -24,16 +24,19 @@ from carsift.sources.folders import materialize, materialize_measured, stored_st
 _SPAN = [("start", pa.int64()), ("end", pa.int64()), ("kind", pa.string())]
 _REPLACED = "array<struct<start: bigint, end: bigint, kind: string>>"
 _MENTIONS = "array<struct<start: bigint, end: bigint, kind: string, value: string>>"
+# A large corpus holds every value of these kinds, so their surrogates must be real values too.
+_EXCHANGED = (FEMALE, MALE, "birth_date")
 
 
 def replace_personal_data(docs: DataFrame, key: bytes, given_names: GivenNames = GIVEN_NAMES) -> DataFrame:
     """Per row, ``doc_id``, the ``text`` with surrogates, and the ``replaced`` spans of that text with their kinds.
 
-    Names, e-mail and IP addresses, phone, card, bank account and social security numbers, passwords
-    and access keys are replaced. A surrogate has the original's gender, script and format, and valid
-    check digits. It never equals another entity's surrogate or any entity found in the corpus, except
-    that ``given_names`` are exchanged among each other. Without the secret ``key`` it cannot be
-    traced back. Only where a format has no free value left does a surrogate outgrow it.
+    Names, dates of birth, street, e-mail and IP addresses, phone, card, bank account and social security
+    numbers, passwords and access keys are replaced. A surrogate has the original's gender, script and
+    format, and valid check digits. It never equals another entity's surrogate or any entity found in
+    the corpus, except that ``given_names``, and the birthdays of one year, are exchanged among each
+    other. Without the secret ``key`` it cannot be traced back. Only where a format has no free value
+    left does a surrogate outgrow it.
 
     A null text stays null, and nothing is replaced in it or in an empty one. Every row gets its
     result, also a repeated one or one without an id.
@@ -55,7 +58,7 @@ def assign_surrogates(entities: DataFrame, maker: SurrogateMaker) -> DataFrame:
     made it, and the others try again.
     """
     waiting, left = materialize_measured(entities.select("kind", "value").distinct(), "entities", "count(*)")
-    real = waiting.where(~F.col("kind").isin(FEMALE, MALE)).selectExpr("kind", "value AS surrogate")
+    real = waiting.where(~F.col("kind").isin(*_EXCHANGED)).selectExpr("kind", "value AS surrogate")
     settled = [waiting.selectExpr("kind", "value AS surrogate", "value").limit(0)]
     for attempt in count():
         if not left:

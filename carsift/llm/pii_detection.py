@@ -7,37 +7,67 @@ A mention has a kind and a canonical value, which is the same however the entity
 import ipaddress
 import re
 from collections.abc import Iterator
+from datetime import date
+from itertools import takewhile
 from typing import NamedTuple
 
-from carsift.llm.pii_names import MALE, SURNAME_ENDINGS, TITLES, GivenNames
+from carsift.llm.pii_names import (
+    MALE,
+    PARTICLES,
+    STREET_AFTER_NAME,
+    STREET_AFTER_NUMBER,
+    STREET_BEFORE_NAME,
+    STREET_ENDINGS,
+    SURNAME_ENDINGS,
+    TITLES,
+    GivenNames,
+)
+
+_CAPITALS = "".join(letter for letter in map(chr, range(0x500)) if letter.isupper())
+_CAPITALISED = re.compile(rf"[{_CAPITALS}](?<!\w.)(?:[^\W\d_]|['’-](?=[{_CAPITALS}]))*+(?!\w)")
+_NEXT_NAME = rf"(?:[ ](?:{'|'.join(PARTICLES)})){{0,2}}[ ]{_CAPITALISED.pattern}"
+_SHORT_TITLES = "|".join(rf"(?<=\b{title})" for title in TITLES if len(title) <= 4)
+# Two or more capitalised words in a row, particles aside. A full stop may follow only a title or an initial.
+_CAPITALISED_RUN = re.compile(rf"{_CAPITALISED.pattern}(?:(?:(?=\.)(?:{_SHORT_TITLES}|(?<=[ ].))\.)?{_NEXT_NAME})+")
+_NO_NAMES = frozenset([*TITLES, *STREET_AFTER_NAME])
+
+_STREET = rf"""
+      \d{{1,5}}(?:{_NEXT_NAME}){{1,3}}[ ](?:{"|".join(STREET_AFTER_NAME)})
+    | \d{{1,4}},?[ ](?:{"|".join(STREET_AFTER_NUMBER)})(?:{_NEXT_NAME}){{1,3}}
+    | (?: (?:{"|".join(STREET_BEFORE_NAME)})\.?(?:{_NEXT_NAME}){{1,3}},?
+        | [{_CAPITALS}][^\W\d_]{{2,30}}(?:{"|".join(STREET_ENDINGS)})
+      )[ ]\d{{1,4}}(?![.-]\d)
+"""
+_STREET_WORDS = "|".join([*STREET_AFTER_NAME, *STREET_AFTER_NUMBER, *STREET_BEFORE_NAME, *PARTICLES])
+_GENERIC = re.compile(rf"(?:\b(?:{_STREET_WORDS})|{'|'.join(STREET_ENDINGS)})\b")
 
 # Each group names a kind and holds the part to replace. Country codes and key prefixes stay.
 _FORMATTED = re.compile(
     r"""(?<![^\W_])(?:
         (?<![\w.%+-])(?P<email>[\w.%+-]+@(?:[^\W_][\w-]*\.)+[^\W\d_]{2,})
-      | (?i:password|passwd|secret|token|api[_-]?key)["']?[ ]*(?:=[ ]*["']?|:[ ]*(?:["']|(?=[^\s\d]*\d)))
-        (?P<secret>[^\s"',;]{5,}[^\W_])
+      | (?: (?i:password|passwd|secret|token|(?:access|api|private|secret)[_-]?key)
+            ["']?[ ]*(?:=[ ]*["']?|:[ ]*(?:["']|(?=[^\s\d]*\d)))
+          | Bearer[ ](?=[\w.~+/-]{20})
+        )(?P<secret>[^\s"',;]{5,}[^\W_])
       | (?:AKIA(?=[A-Z\d]{16}\b)|(?:gh[pousr]_|sk-)(?=[A-Za-z\d]{20}))(?P<access_key>[A-Za-z\d]+)
       | (?P<iban>[A-Z]{2}\d\d(?:[ ]?[A-Z\d]{4}){2,7}(?:[ ]?[A-Z\d]{1,3})?)
       | (?<!\d[.,])(?P<card>\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}|\d{13,19})
       | (?<!\d\.)(?P<ipv4>\d{1,3}(?:\.\d{1,3}){3})(?!\.\d)
       | (?<!:)(?P<ipv6>[\dA-Fa-f]{4}(?::[\dA-Fa-f]{0,4}){1,6}:[\dA-Fa-f]{1,4})
       | (?<!-)(?P<ssn>\d{3}-\d\d-\d{4})(?!-\d)
-      | (?:\+(?:\d{1,3}[ .-]|[17]|\d\d)|(?=\(\d{2,4}\)[ ]?\d|\d{3}[.-]\d{3}[.-]\d{4}\b))
-        (?P<phone>\(?\d{3}\)?[ .-]?\d{3}[.-]\d{4}|\(?\d(?:\)?[ .-]?\d){6,11})
-    )(?![^\W_])""",
+      | (?:\+(?:\d{1,3}[ .-]|[17]|\d\d)|(?=\(\d{2,4}\)[ ]?\d|\d{3}[ .-]\d{3}[ .-]\d{4}\b))
+        (?P<phone>\(?\d{3}\)?[ .-]?\d{3}[ .-]\d{4}|\(?\d(?:\)?[ .-]?\d){6,11})
+      | (?i:born(?:[ ]on)?|date[ ]of[ ]birth|dob|geboren(?:[ ]am)?|née?[ ]le|nacid[ao][ ]el):?[ ]
+        (?P<birth_date>\d{4}-\d\d-\d\d|\d\d?[./]\d\d?[./]\d{4})
+    """
+    rf"| (?P<street>{_STREET}))(?![^\W_])",
     re.VERBOSE,
 )
 _FORMAT_HINT = re.compile(r"[\d@=:]")
-_KEY_HINTS = ("AKIA", "_", "sk-")
-
-_CAPITALS = "".join(letter for letter in map(chr, range(0x500)) if letter.isupper())
-_CAPITALISED = re.compile(rf"[{_CAPITALS}](?<!\w.)(?:[^\W\d_]|['’-](?=[{_CAPITALS}]))*+(?!\w)")
-_SHORT_TITLES = "|".join(rf"(?<=\b{title})" for title in TITLES if len(title) <= 4)
-# Two or more capitalised words in a row. A full stop may follow only a title or an initial.
-_CAPITALISED_RUN = re.compile(
-    rf"{_CAPITALISED.pattern}(?:(?:(?=\.)(?:{_SHORT_TITLES}|(?<=[ ].))\.)?[ ]{_CAPITALISED.pattern})+"
-)
+_KEY_HINTS = ("AKIA", "Bearer", "_", "sk-")
+_SHORTEST_IBAN = 15
+# Earlier births are history, and are left as they are.
+_BIRTH_YEARS = range(1900, 2100)
 
 
 class Mention(NamedTuple):
@@ -79,18 +109,24 @@ class Detector:
 
     def _name_parts(self, words: list[str], known: dict[str, str]) -> dict[str, str]:
         """Add the kind of each word that a title or a given name shows to be part of a name."""
-        names = [word.lower() for word in words]
-        for at, (word, name, following) in enumerate(zip(words, names, names[1:])):
-            if following == name or words[at + 1] in TITLES or (word not in TITLES and name not in self._genders):
+        for at, word in enumerate(words[:-1]):
+            name, following = word.lower(), words[at + 1]
+            gender = self._gender_of(name)
+            if following.lower() == name or following in TITLES or not (gender or word in TITLES):
                 continue
-            if name in self._genders:
-                known.setdefault(name, self._genders[name])
-            if word in TITLES and at + 2 < len(words) and words[at + 2] not in TITLES:
-                known.setdefault(following, self._genders.get(following) or TITLES[word] or MALE)
-                following = names[at + 2]
-            known.setdefault(following, self._genders.get(following, "surname"))
+            if gender:
+                known.setdefault(name, gender)
+            further = takewhile(lambda part: part not in _NO_NAMES, words[at + 2 : at + 3 + (word in TITLES)])
+            parts = [part.lower() for part in (following, *further)]
+            if word in TITLES and len(parts) > 1:
+                known.setdefault(parts[0], self._gender_of(parts[0]) or TITLES[word] or MALE)
+            for part in parts:
+                known.setdefault(part, self._gender_of(part) or "surname")
         return known
 
+    def _gender_of(self, name: str) -> str | None:
+        return self._genders.get(name) or self._genders.get(name.partition("-")[0])
+
 
 def luhn_remainder(digits: str) -> int:
     """Zero if the last digit is the right check digit of a card number."""
@@ -102,18 +138,52 @@ def iban_remainder(account: str) -> int:
     return int("".join(str(int(symbol, 36)) for symbol in account[4:] + account[:4])) % 97
 
 
+def date_order(written: str) -> tuple[str, str, str]:
+    """What a date's three numbers stand for. With slashes the month comes first, if it can."""
+    if "-" in written:
+        return "year", "month", "day"
+    first, separator = re.match(r"(\d+)(.)", written).groups()
+    return ("month", "day", "year") if separator == "/" and int(first) <= 12 else ("day", "month", "year")
+
+
+def identifying_part(address: str) -> str:
+    """A street address with spaces in place of the words that any address might have."""
+    return _GENERIC.sub(lambda word: " " * len(word[0]), address)
+
+
 def _formatted(text: str) -> Iterator[Mention]:
+    """What fails its check is searched again, as it may have swallowed a real entity."""
     if _FORMAT_HINT.search(text) or any(hint in text for hint in _KEY_HINTS):
-        for match in _FORMATTED.finditer(text):
-            kind = match.lastgroup
-            if value := _canonical(kind, match[kind]):
-                yield Mention(*match.span(kind), kind, value)
+        done = 0
+        while match := _FORMATTED.search(text, done):
+            if mention := _checked(match):
+                yield mention
+            done = mention.end if mention else match.start() + 1
+
+
+def _checked(match: re.Match) -> Mention | None:
+    """Only its check digits tell where an account number ends, and a short word or number after it begins."""
+    kind = match.lastgroup
+    start, written = match.start(kind), match[kind]
+    while written:
+        if value := _canonical(kind, written):
+            return Mention(start, start + len(written), kind, value)
+        written = written.rpartition(" ")[0] if kind == "iban" else ""
+    return None
 
 
 def _canonical(kind: str, written: str) -> str | None:
     """The entity's value, or None if a check shows that it only looks like its kind."""
     if kind in ("secret", "access_key"):
         return written
+    if kind == "birth_date":
+        try:
+            day = date(**dict(zip(date_order(written), map(int, re.findall(r"\d+", written)))))
+        except ValueError:
+            return None
+        return day.isoformat() if day.year in _BIRTH_YEARS else None
+    if kind == "street":
+        written = identifying_part(written)
     plain = re.sub(r"\d", lambda digit: str(int(digit[0])), written.lower())
     if kind == "email":
         return plain
@@ -123,7 +193,7 @@ def _canonical(kind: str, written: str) -> str | None:
         except ValueError:
             return None
     symbols = "".join(filter(str.isalnum, plain))
-    if kind == "iban" and iban_remainder(symbols) != 1:
+    if kind == "iban" and (len(symbols) < _SHORTEST_IBAN or iban_remainder(symbols) != 1):
         return None
     # Sixteen digits count as a card even with a wrong check digit, as a mistyped one still gives the number away.
     if kind == "card" and len(symbols) != 16 and luhn_remainder(symbols):

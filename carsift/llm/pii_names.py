@@ -1,4 +1,4 @@
-"""What the detection and replacement of personal names know about names and scripts."""
+"""What the detection and replacement of personal data know about names, streets and scripts."""
 
 import unicodedata
 from collections.abc import Mapping, Sequence
@@ -30,6 +30,15 @@ TITLES = {
     **dict.fromkeys("Dr Prof".split(), None),
 }
 
+# Small words that may stand inside the name of a person or a street. They are kept.
+PARTICLES = "da de del della den der des di du la las le los van von zu".split()
+
+# Words for a street, by where they stand in an address. They are kept.
+STREET_AFTER_NAME = "Avenue Ave Boulevard Blvd Drive Lane Road Rd Street St".split()
+STREET_AFTER_NUMBER = "avenue boulevard chemin impasse quai rue".split()
+STREET_BEFORE_NAME = "Avenida Calle Paseo Plaza ulica ul".split()
+STREET_ENDINGS = "allee gasse platz strasse straße weg".split()
+
 # Endings that mark a surname's gender. They are kept, and only the stem is replaced.
 SURNAME_ENDINGS = tuple("ska ski cka cki ová ова ева ина ская ов ев ин ский ος ου ης η".split())
 

@@ -2,19 +2,23 @@
 
 import hmac
 import ipaddress
+import re
 import string
 import unicodedata
 from collections import defaultdict
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from datetime import date
 from itertools import count
 
-from carsift.llm.pii_detection import iban_remainder, luhn_remainder
+from carsift.llm.pii_detection import date_order, iban_remainder, identifying_part, luhn_remainder
 from carsift.llm.pii_names import CONSONANTS, NAME_ENDINGS, VOWELS, GivenNames, script_of
 
 # After so many collisions a format counts as full, and each further attempt may be one symbol longer.
 _ATTEMPTS_IN_FORMAT = 8
 # The values of an address's octet, by its number of digits.
 _OCTETS = {1: range(1, 10), 2: range(10, 100), 3: range(100, 255)}
+# The first three digits of the social security numbers that can be issued.
+_SSN_AREAS = [area for area in range(1, 900) if area != 666]
 
 Pick = Callable[[Sequence], object]
 
@@ -24,22 +28,30 @@ class SurrogateMaker:
 
     def __init__(self, key: bytes, given_names: GivenNames):
         self._key = key
-        # Each listed name maps to the next of its gender and script in a keyed order, which cannot collide.
         rings = defaultdict(set)
         for gender, names in given_names.items():
             for name in names:
                 rings[gender, script_of(name[0])].add(name.lower())
-        self._next_name = {}
+        self._next_name, self._calendars = {}, {}
         for (gender, _), names in rings.items():
-            ring = sorted(names, key=lambda name: self._picker("ring", name)(range(1 << 62)))
-            self._next_name |= {(gender, name): following for name, following in zip(ring, ring[1:] + ring[:1])}
+            self._next_name |= {(gender, name): following for name, following in self._ring(names).items()}
 
     def propose(self, kind: str, value: str, attempt: int) -> str:
         """A canonical value of the same kind, gender, script and format."""
         pick, extra = self._picker(kind, value, attempt), max(attempt - _ATTEMPTS_IN_FORMAT + 1, 0)
         if kind in NAME_ENDINGS:
-            listed = None if attempt else self._next_name.get((kind, value))
-            return listed or _given_name(kind, value, extra, pick)
+            listed, parts = {} if attempt else self._next_name, value.split("-")
+            drawn = (listed.get((kind, part)) or _given_name(kind, part, extra, pick) for part in parts)
+            return listed.get((kind, value)) or "-".join(drawn)
+        if kind == "birth_date":
+            return self._calendar(int(value[:4]))[value]
+        if kind == "street":
+            return re.sub(r"(?<!\d)0", lambda _: pick("123456789"), _alike(value + value[-1] * extra, pick))
+        if kind == "ssn":
+            number = f"{pick(_SSN_AREAS):03}{pick(range(1, 100)):02}{pick(range(1, 10_000)):04}"
+            return number + _alike("0" * extra, pick)
+        if kind == "phone":
+            return (value[0] if value[0] in "01" else pick("23456789")) + _alike(value[1:] + "0" * extra, pick)
         if kind == "email":
             mailbox, _, domain = value.rpartition("@")
             host, _, top_level = domain.rpartition(".")
@@ -59,6 +71,17 @@ class SurrogateMaker:
         hexadecimal = kind == "secret" and set(value) <= set(string.hexdigits)
         return _alike(value + value[-1] * extra, pick, hexadecimal)
 
+    def _ring(self, values: Iterable[str]) -> dict[str, str]:
+        """Map each value to the next in a keyed order, which cannot collide."""
+        ring = sorted(values, key=lambda value: self._picker("ring", value)(range(1 << 62)))
+        return dict(zip(ring, ring[1:] + ring[:1]))
+
+    def _calendar(self, year: int) -> dict[str, str]:
+        if year not in self._calendars:
+            days = range(date(year, 1, 1).toordinal(), date(year, 12, 31).toordinal() + 1)
+            self._calendars[year] = self._ring(date.fromordinal(day).isoformat() for day in days)
+        return self._calendars[year]
+
     def _picker(self, *subject) -> Pick:
         draws = (hmac.digest(self._key, ascii((*subject, turn)).encode(), "sha256") for turn in count())
         return lambda options: options[int.from_bytes(next(draws)) % len(options)]
@@ -74,8 +97,24 @@ def render(kind: str, surrogate: str, written: str) -> str:
         return surrogate.upper() if written.isupper() else surrogate.title()
     if kind in ("email", "surname") and len(surrogate) != len(written):
         return surrogate.title() if written.istitle() else surrogate
-    symbols = filter(str.isalnum, surrogate)
-    return "".join([*(_styled(next(symbols), old) if old.isalnum() else old for old in written), *symbols])
+    if kind == "birth_date":
+        return _dated(date.fromisoformat(surrogate), written)
+    replaced = identifying_part(written) if kind == "street" else written
+    places, symbols = [at for at, old in enumerate(replaced) if old.isalnum()], filter(str.isalnum, surrogate)
+    result = list(written)
+    for at in places:
+        result[at] = _styled(next(symbols), written[at])
+    result[places[-1]] += "".join(symbols)
+    return "".join(result)
+
+
+def _dated(day: date, written: str) -> str:
+    numbers = (str(getattr(day, part)) for part in date_order(written))
+
+    def replacement(old: re.Match) -> str:
+        return "".join(_styled(digit, old[0][0]) for digit in next(numbers).zfill(len(old[0])))
+
+    return re.sub(r"\d+", replacement, written)
 
 
 def _styled(new: str, old: str) -> str:
