@@ -7,6 +7,7 @@ The sort is spread over tasks by anchor: the least hash of a short substring wit
 Equal windows have equal anchors, and so do long runs of neighbouring windows, which therefore
 travel as one segment of text. A suffix whose anchor occurs once in the corpus is a group of its
 own before the sort begins. Hashes only decide where a suffix is sorted, never whether it repeats.
+A text that shares no anchor stays in the task that reads it.
 """
 
 from collections.abc import Iterator
@@ -34,7 +35,7 @@ from carsift.llm.arrays import (
 )
 from carsift.llm.corpus import Batches, text_blocks, text_bytes
 from carsift.llm.workers import map_texts
-from carsift.operators.joins import join_lookup, join_salted
+from carsift.operators.joins import KeyFilter, join_lookup, join_salted
 from carsift.sources.folders import materialize, materialize_measured, stored_step
 
 _DIGIT_BYTES = 8
@@ -60,7 +61,9 @@ def remove_repeated_strings(docs: DataFrame, threshold: int = 400, bucket_bytes:
     texts = text_bytes(docs)
     sources = texts.selectExpr("doc_id AS owner", "data", "1L AS copies")
     repeats = _repeated_windows(sources, threshold, max(threshold // 6, 1), bucket_bytes)
-    marked = texts.join(repeats.withColumnRenamed("owner", "doc_id"), "doc_id", "left")
+    affected = KeyFilter(repeats.select("owner"))
+    marked = affected.possible(texts, "doc_id").join(repeats.withColumnRenamed("owner", "doc_id"), "doc_id", "left")
+    marked = marked.unionByName(affected.impossible(texts, "doc_id"), allowMissingColumns=True)
     return map_texts(marked, partial(_cut, threshold), f"doc_id bigint, n_bytes bigint, removed {SPANS}, kept binary")
 
 
@@ -94,9 +97,9 @@ def _shared_segments(sources: DataFrame, depth: int, anchor_width: int) -> DataF
     located = materialize(map_texts(sources, partial(_locate_segments, depth, anchor_width), schema), "located")
     shared = located.groupBy("anchor").agg(F.sum("uses").alias("uses")).where("uses > 1").select("anchor")
     wanted = join_salted(located, shared, ["anchor"], "left_semi").groupBy("owner")
-    wanted = wanted.agg(*exprs("collect_set(struct(anchor, offset, size)) AS wanted"))
+    wanted = materialize(wanted.agg(*exprs("collect_set(struct(anchor, offset, size)) AS wanted")), "wanted")
     cut = "transform(wanted, w -> struct(w.anchor, w.offset, w.size, substr(data, w.offset + 1, w.size)))"
-    owners = sources.join(wanted, "owner")
+    owners = KeyFilter(wanted.select("owner")).possible(sources, "owner").join(wanted, "owner")
     segments = owners.selectExpr("owner", "copies", f"inline({cut}) AS (anchor, offset, size, data)")
     return segments.withColumn("digest", F.expr("unhex(sha2(data, 256))"))
 
