@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carsift.llm.arrays import run_starts
+from carsift.operators.joins import KeyFilter
 from carsift.sources.tables import spread_if_small, table_path
 
 BLOCK_BYTES = 3 << 20
@@ -38,6 +39,13 @@ def text_bytes(docs: DataFrame) -> DataFrame:
     return identified(docs).selectExpr("BIGINT(doc_id) AS doc_id", "BINARY(coalesce(text, '')) AS data")
 
 
+def with_findings(texts: DataFrame, findings: DataFrame) -> DataFrame:
+    """A left join on ``doc_id`` with the stored ``findings`` that shuffles only the texts which may have one."""
+    affected = KeyFilter(findings.select("doc_id"))
+    joined = affected.possible(texts, "doc_id").join(findings, "doc_id", "left")
+    return joined.unionByName(affected.impossible(texts, "doc_id"), allowMissingColumns=True)
+
+
 def total_size(texts: DataFrame) -> int:
     """The bytes in the ``data`` column of a whole table."""
     return texts.agg(F.sum(F.length("data"))).first()[0] or 0

@@ -2,7 +2,8 @@
 
 Every window gets two independent 64-bit hashes. Among 10**13 windows, the chance that any two
 different ones agree in both is below 10**-10. Counts are added up within each block before the
-shuffle, so a passage that a third of the corpus shares costs one record per block.
+shuffle, so a passage that a third of the corpus shares costs one record per block. A text whose
+windows all survive stays in the task that reads it.
 """
 
 from collections.abc import Iterator
@@ -27,12 +28,12 @@ from carsift.llm.arrays import (
     span_rows,
     without_spans,
 )
-from carsift.llm.corpus import Batches, text_blocks, text_bytes, total_size
+from carsift.llm.corpus import Batches, text_blocks, text_bytes, total_size, with_findings
 from carsift.llm.exchange import PARCELS, Exchange, Records, combined, exchange_for, received
 from carsift.sources.folders import materialize, stored_step
 
-# The fields of a window's record.
-_HASH, _SECOND_HASH, _DOC, _START, _COUNT = range(5)
+# The fields of a window's record. Its place is twice its start, plus one if it is the text's last.
+_HASH, _SECOND_HASH, _DOC, _PLACE, _COUNT = range(5)
 _BYTES_PER_WORD = 5
 
 
@@ -53,14 +54,14 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20, keep_first: bool
     if window < 1 or passes < 1:
         raise ValueError("The window and the number of passes must be positive.")
     texts = text_bytes(docs)
-    marked = texts.join(_surviving_windows(texts, window, keep_first, passes), "doc_id", "left")
+    marked = with_findings(texts, _surviving_windows(texts, window, keep_first, passes))
     cut = marked.mapInArrow(partial(_cut, window), f"doc_id bigint, text binary, n_words bigint, removed {SPANS}")
     return cut.withColumn("text", F.col("text").cast("string"))
 
 
 @stored_step
 def _surviving_windows(texts: DataFrame, window: int, keep_first: bool, passes: int) -> DataFrame:
-    """Per document, the ``surviving`` runs of window starts.
+    """Per document that is not known to be intact, the ``surviving`` runs of window starts.
 
     Naming the survivors and not the repeats takes one answer per hash, however often it occurs.
     """
@@ -72,7 +73,9 @@ def _surviving_windows(texts: DataFrame, window: int, keep_first: bool, passes:
         counted = by_hash.deliver(hashes).mapInArrow(partial(_send_survivors, keep_first, by_document), PARCELS)
         survivors.append(materialize(counted, "survivors"))
     gathered = by_document.deliver(reduce(DataFrame.union, survivors))
-    return gathered.mapInArrow(_runs_per_document, f"doc_id bigint, surviving {SPANS}")
+    runs = gathered.mapInArrow(_runs_per_document, f"doc_id bigint, surviving {SPANS}, intact boolean")
+    doubtful = texts.select("doc_id").distinct().join(runs, "doc_id", "left").where("intact IS NOT TRUE")
+    return doubtful.selectExpr("doc_id", "nvl(surviving, array()) AS surviving")
 
 
 def _send_windows(window: int, part: int, parts: int, by_hash: Exchange, batches: Batches) -> Iterator[pa.RecordBatch]:
@@ -81,9 +84,11 @@ def _send_windows(window: int, part: int, parts: int, by_hash: Exchange, batches
         words = np.frombuffer(b"".join(digests), np.uint64).reshape(-1, 2).T
         sizes = np.array([len(digest) // 16 for digest in digests])
         counts = np.maximum(sizes - window + 1, 0)
-        places = ranges(np.cumsum(sizes) - sizes, counts)
-        hashes = [rolling_hashes(half, window, base)[places].view(np.int64) for half, base in zip(words, MULTIPLIERS)]
-        fields = [*hashes, np.repeat(block["doc_id"].to_numpy(), counts), ranges(0, counts), np.ones_like(places)]
+        starts = ranges(np.cumsum(sizes) - sizes, counts)
+        hashes = [rolling_hashes(half, window, base)[starts].view(np.int64) for half, base in zip(words, MULTIPLIERS)]
+        places = 2 * ranges(0, counts)
+        places[np.cumsum(counts[counts > 0]) - 1] += 1
+        fields = [*hashes, np.repeat(block["doc_id"].to_numpy(), counts), places, np.ones_like(places)]
         chosen = np.flatnonzero((hashes[_SECOND_HASH] >> 32) % parts == part)
         yield by_hash.send(_count(np.stack([field[chosen] for field in fields])))
 
@@ -107,22 +112,26 @@ def _send_survivors(keep_first: bool, by_document: Exchange, batches: Batches) -
 
 def _runs_per_document(batches: Batches) -> Iterator[pa.RecordBatch]:
     for _, chunks in received(batches):
-        docs, positions = np.hstack(list(chunks))
+        docs, places = np.hstack(list(chunks))
         owners, doc_ids = pd.factorize(docs)
-        places = (owners << 32) + positions
-        starts, ends = merge_spans(places, places + 1)
+        windows = (owners << 32) + (places >> 1)
+        starts, ends = merge_spans(windows, windows + 1)
         runs = span_lists(np.bincount(starts >> 32), starts & 0xFFFFFFFF, ends & 0xFFFFFFFF)
-        yield pa.record_batch([doc_ids, runs], ["doc_id", "surviving"])
+        # A text is intact if its last window survives, and as many others as stand before that.
+        intact = np.zeros(len(doc_ids), dtype=bool)
+        intact[owners[places == 2 * np.bincount(owners)[owners] - 1]] = True
+        yield pa.record_batch([doc_ids, runs, intact], ["doc_id", "surviving", "intact"])
 
 
 def _cut(window: int, batches: Batches) -> Iterator[pa.RecordBatch]:
     for block in text_blocks(batches):
         kept, sizes, removed = [], [], []
-        for data, (run_begins, run_ends) in zip(block["data"].to_pylist(), span_rows(block["surviving"])):
+        runs, joined = span_rows(block["surviving"]), block["surviving"].is_valid().to_pylist()
+        for data, (run_begins, run_ends), doubtful in zip(block["data"].to_pylist(), runs, joined):
             offsets = _word_offsets(data)
             windows = max(len(offsets) - window, 0)
             begins, ends = np.append(0, run_ends), np.append(run_begins, windows).clip(max=windows)
-            repeated = begins < ends
+            repeated = (begins < ends) & doubtful
             begins, ends = merge_spans(begins[repeated], ends[repeated] + window - 1)
             kept.append(without_spans(data, offsets[begins], offsets[ends]))
             sizes.append(len(offsets) - 1)

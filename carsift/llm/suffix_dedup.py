@@ -33,7 +33,7 @@ from carsift.llm.arrays import (
     span_rows,
     without_spans,
 )
-from carsift.llm.corpus import Batches, text_blocks, text_bytes
+from carsift.llm.corpus import Batches, text_blocks, text_bytes, with_findings
 from carsift.llm.workers import map_texts
 from carsift.operators.joins import KeyFilter, join_lookup, join_salted
 from carsift.sources.folders import materialize, materialize_measured, stored_step
@@ -61,9 +61,7 @@ def remove_repeated_strings(docs: DataFrame, threshold: int = 400, bucket_bytes:
     texts = text_bytes(docs)
     sources = texts.selectExpr("doc_id AS owner", "data", "1L AS copies")
     repeats = _repeated_windows(sources, threshold, max(threshold // 6, 1), bucket_bytes)
-    affected = KeyFilter(repeats.select("owner"))
-    marked = affected.possible(texts, "doc_id").join(repeats.withColumnRenamed("owner", "doc_id"), "doc_id", "left")
-    marked = marked.unionByName(affected.impossible(texts, "doc_id"), allowMissingColumns=True)
+    marked = with_findings(texts, repeats.withColumnRenamed("owner", "doc_id"))
     return map_texts(marked, partial(_cut, threshold), f"doc_id bigint, n_bytes bigint, removed {SPANS}, kept binary")
 
 

@@ -2,9 +2,12 @@
 
 import random
 from collections import Counter
+from unittest.mock import patch
 
 import pytest
 
+from carsift.llm import substring_dedup
+from carsift.llm.corpus import with_findings
 from carsift.llm.substring_dedup import remove_repeated_passages
 from tests.llm.corpora import ODD_TEXTS, covered_runs, documents, numbered, prose, utf8
 
@@ -44,3 +47,12 @@ def test_spacing_stays_and_repeated_rows_are_one_document(spark):
     rows = [(1, " a  b\nc "), (1, " a  b\nc "), (2, "x\ta b c\ny"), (None, "a b c")]
     result = remove_repeated_passages(documents(spark, rows), window=3).select("doc_id", "text")
     assert sorted(result.collect()) == [(1, " a  b\nc "), (1, " a  b\nc "), (2, "x\ty")]
+
+
+def test_only_texts_that_may_lose_a_word_are_joined(spark):
+    texts = ["a b c d", "a b x y", "p q c d", "r b c s", "a b c d", "u v w", "m n", "z"]
+    rows = list(enumerate(texts))
+    with patch.object(substring_dedup, "with_findings", wraps=with_findings) as join:
+        result = remove_repeated_passages(documents(spark, rows), window=2).orderBy("doc_id").collect()
+    assert [row.text for row in result] == ["a b c d", "x y", "p q ", "r s", "", "u v w", "m n", "z"]
+    assert sorted(row.doc_id for row in join.call_args.args[1].collect()) == [1, 2, 3, 4, 7]
