@@ -1,12 +1,14 @@
 """Scoring texts with a probabilistic suffix tree over words (Ron, Singer and Tishby, 1996).
 
-A context is a run of preceding tokens. It is a candidate if it is frequent in the training texts,
+A context is a run of preceding tokens. It is a candidate if it occurs a fixed number of times,
 and is retained if its next-token distribution diverges from that of its suffix. Each distribution
 is smoothed with its suffix's, down to the add-one-half unigram distribution at the root. A token is
 scored in the longest retained context that precedes it.
 
-The tree of contexts is bounded by the least frequency, and is sent to every task. The next-token
-counts grow with the corpus and stay in a sharded table, to which tokens are sent to be scored.
+Only the tree of hot contexts, whose size is bounded, is sent to every task. Every other context lies
+on a branch: a hot context with one older token, and all that extend it. The branches and the hot
+contexts' next-token counts grow with the corpus and stay in two sharded tables. A token gets its
+chance in its hot context from the counts, and takes that on to its branch.
 Tokens are told apart by 63-bit hashes.
 """
 
@@ -20,8 +22,9 @@ import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from carsift.llm.arrays import ranges, run_starts
+from carsift.llm.arrays import ranges, run_starts, scrambled
 from carsift.llm.corpus import Batches, text_blocks, text_bytes
 from carsift.llm.exchange import FIRST_FIELD, PARCELS, Exchange, Records, combined, exchange_for, parcel_batch, received
 from carsift.sources.folders import materialize, short_lived_shuffles
@@ -29,16 +32,18 @@ from carsift.sources.folders import materialize, short_lived_shuffles
 _ROOT = 0
 # The token that ends a text. As a context it stands for the start of one.
 _BOUNDARY = -1
-# The kinds of record: (symbol, node, count), (symbol, node, document), and a document's sums.
-_COUNTS, _TOKENS, _SUMS = range(3)
+# The kinds of record: (symbol, node, count), (symbol, node, document), a document's sums,
+# a stored branch's (symbol, node, *older symbols), and the same with further fields on the way to a branch.
+_COUNTS, _TOKENS, _SUMS, _BRANCHES, _BRANCH_TOKENS = range(5)
 # Sums are taken in fixed point, so that they do not depend on how the work is divided.
 _SCORE_UNITS = 1 << 32
 _DIVERGENCE_UNITS = 1 << 12
+_FILTER_BITS = 250_000_000
 
 
 @dataclass(frozen=True)
 class ContextTree:
-    """The candidate contexts, as nodes numbered level by level from the root, with their ``totals``.
+    """The hot contexts, as nodes numbered level by level from the root, with their ``totals``.
 
     The first of the ``levels`` holds the hashes of the frequent tokens. Each further one holds
     pairs of a parent node and the first-level node of the token that comes before it. A token's
@@ -58,6 +63,11 @@ class ContextTree:
         """Each node's suffix: its context without the oldest token."""
         return np.concatenate([np.full(self.first_nodes[1], _ROOT), *(keys >> 32 for keys in self.levels[1:])])
 
+    @cached_property
+    def depths(self) -> np.ndarray:
+        """The number of tokens in each node's context."""
+        return np.searchsorted(self.first_nodes, np.arange(len(self.totals)), side="right")
+
     def nearest(self, eligible: np.ndarray) -> np.ndarray:
         """For each node, the longest of its suffixes, itself included, that is eligible or the root."""
         nodes = np.arange(len(self.totals))
@@ -66,7 +76,7 @@ class ContextTree:
         return nodes
 
     def locate(self, tokens: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The symbol and the longest candidate context of each token, given its place in its text."""
+        """The symbol and the longest hot context of each token, given its place in its text."""
         words = self._find(0, tokens)
         nodes = np.roll(words, 1)
         open_at = np.flatnonzero(nodes)
@@ -105,11 +115,50 @@ class Smoothing:
         return (count_of(symbols, nodes) - left_out + weights * prior) / (self.tree.totals[nodes] - left_out + weights)
 
 
+@dataclass(frozen=True)
+class BranchFilter:
+    """A bitmap of branch keys that spares most tokens a needless trip. It never misses; when full, it lets all pass."""
+
+    size: int
+    words: np.ndarray
+
+    @classmethod
+    def of(cls, keys: DataFrame, tokens: int) -> "BranchFilter":
+        """The filter for a table's ``key`` column, sized for a corpus of so many tokens."""
+        size = min(tokens, _FILTER_BITS) | 1
+        bits = keys.selectExpr(f"key % {size} DIV 64 AS slot", f"shiftleft(1L, INT(key % {size} % 64)) AS bit")
+        filled = bits.groupBy("slot").agg(F.bit_or("bit").alias("bits")).toArrow()
+        words = np.zeros(size // 64 + 1, dtype=np.int64)
+        words[filled["slot"].to_numpy()] = filled["bits"].to_numpy()
+        return cls(size, words)
+
+    def passes(self, keys: np.ndarray) -> np.ndarray:
+        """Whether each key may be one of the filter's."""
+        bits = keys % self.size
+        return (self.words[bits >> 6] >> (bits & 63) & 1).astype(bool)
+
+
+@dataclass(frozen=True)
+class Branches:
+    """The retained contexts that are not hot, of which there are ``contexts``.
+
+    The ``table`` has a record for each training token that follows one. Its older symbols, latest
+    first, spell the longest such context beyond the hot node, and are filled up with 0 to ``max_depth``.
+    """
+
+    table: DataFrame
+    exchange: Exchange
+    keys: BranchFilter
+    contexts: int
+    max_depth: int
+    diversity: float
+
+
 @dataclass(frozen=True)
 class SuffixTreeModel:
-    """A trained model, whose table of ``counts`` lasts as long as the Spark application.
+    """A trained model, whose ``counts`` and ``branches`` last as long as the Spark application.
 
-    ``states`` maps each candidate context to its longest retained suffix. ``common`` holds the
+    ``states`` maps each hot context to its longest retained suffix. ``common`` holds the
     scores of the frequent pairs of context and symbol, which would make hot keys if they were sent.
     """
 
@@ -118,6 +167,7 @@ class SuffixTreeModel:
     common: Records
     counts: DataFrame
     exchange: Exchange
+    branches: Branches
 
     @property
     def train_tokens(self) -> int:
@@ -127,24 +177,26 @@ class SuffixTreeModel:
     @property
     def retained_contexts(self) -> int:
         """The number of contexts, besides the empty one, in which tokens are scored."""
-        return len(np.unique(self.states)) - 1
+        return len(np.unique(self.states)) - 1 + self.branches.contexts
 
 
 def train_suffix_tree(
     docs: DataFrame,
     max_depth: int = 3,
     min_count: int = 5,
-    min_frequency: float = 1e-6,
+    hot_share: float = 1e-6,
     min_divergence: float = 0.01,
     diversity: float = 4.0,
 ) -> SuffixTreeModel:
     """Learn a model from every token of ``docs``.
 
-    A context of up to ``max_depth`` tokens is a candidate if it precedes ``min_count`` tokens and
-    the share ``min_frequency`` of all; a level thus has at most ``1 / min_frequency``. It is
-    retained, with its suffixes, if its Kullback-Leibler divergence from its suffix reaches
-    ``min_divergence`` nats. That is estimated leaving one out, so sparse counts do not pass for
-    knowledge. The suffix weighs ``diversity`` tokens per distinct next token (Witten-Bell).
+    A context of up to ``max_depth`` tokens is a candidate if it precedes ``min_count`` tokens, in a
+    corpus of any size. It is retained, with its suffixes, if its Kullback-Leibler divergence from its
+    suffix reaches ``min_divergence`` nats. That is estimated leaving one out, so sparse counts do not
+    pass for knowledge. The suffix weighs ``diversity`` tokens per distinct next token (Witten-Bell).
+
+    A candidate is hot if it precedes the share ``hot_share`` of all tokens, so a level has at most
+    ``1 / hot_share`` hot ones. That decides where a context is kept, and changes no score.
 
     Tokens are the words between ASCII white space, with A to Z in lower case, and one end per text.
     A null text is empty. Rows without an id are left out, and a repeated row counts each time.
@@ -154,17 +206,17 @@ def train_suffix_tree(
     spark, texts = docs.sparkSession, text_bytes(docs)
     with short_lived_shuffles(spark):
         tokens = int(_totals(texts, _count_tokens, 1)[1].sum())
-        least = max(min_count, math.ceil(min_frequency * tokens))
+        hot = max(min_count, math.ceil(hot_share * tokens))
         tree = ContextTree(totals=np.array([tokens]))
         for _ in range(max_depth):
-            keys, totals = _totals(texts, partial(_count_longer_contexts, tree), tokens // 4, least)
+            keys, totals = _totals(texts, partial(_count_longer_contexts, tree), tokens // 4, hot)
             tree = ContextTree((*tree.levels, keys), np.append(tree.totals, totals))
             if not len(keys):
                 break
 
         nodes = len(tree.totals)
         route = partial(_route, tree.nearest(np.arange(nodes) < tree.first_nodes[1]))
-        exchange = exchange_for(spark, tokens // 4, (route, route, FIRST_FIELD))
+        exchange = exchange_for(spark, tokens // 4, (route, route, FIRST_FIELD, route, route))
         sent = exchange.deliver(texts.mapInArrow(partial(_send_counts, tree, exchange), PARCELS))
         counts = materialize(sent.mapInArrow(partial(_store_counts, tree), PARCELS), "next-token-counts")
 
@@ -173,10 +225,23 @@ def train_suffix_tree(
         smoothing = Smoothing(tree, vocabulary, np.append((vocabulary + 1) / 2, diversity * successors[1:]))
         divergence = np.bincount(*_totals(counts, partial(_divergences, smoothing), nodes), minlength=nodes)
         retained = divergence >= min_divergence * _DIVERGENCE_UNITS * tree.totals
+
+        frequent = _total_rows(texts, partial(_count_branches, tree, max_depth), tokens // 2, min_count)
+        send = partial(_send_branch_tokens, tree, max_depth, BranchFilter.of(frequent, tokens), exchange)
+        by_branch = exchange_for(spark, tokens // 2, (FIRST_FIELD,) * _BRANCHES + (_branch_of, _branch_of))
+        sent = exchange.deliver(texts.mapInArrow(send, PARCELS), resident=counts)
+        sent = by_branch.deliver(sent.mapInArrow(partial(_add_left_out_chances, smoothing, by_branch), PARCELS))
+        prune = partial(_prune_branches, min_count, min_divergence, diversity)
+        table = materialize(sent.mapInArrow(prune, PARCELS), "context-branches")
+        forks, contexts = _totals(table, _count_branch_contexts, nodes)
+        kept = BranchFilter.of(table.mapInArrow(_stored_branch_keys, "key bigint"), tokens)
+        branches = Branches(table, by_branch, kept, int(contexts.sum()), max_depth, diversity)
+
+        retained[forks] = True
         for _ in tree.levels:
             retained[tree.parents[retained]] = True
-        common = _totals(counts, partial(_common_scores, smoothing, retained, least), nodes)
-    return SuffixTreeModel(smoothing, tree.nearest(retained), common, counts, exchange)
+        common = _totals(counts, partial(_common_scores, smoothing, retained, hot), nodes)
+    return SuffixTreeModel(smoothing, tree.nearest(retained), common, counts, exchange, branches)
 
 
 def score_texts(docs: DataFrame, model: SuffixTreeModel) -> DataFrame:
@@ -185,11 +250,14 @@ def score_texts(docs: DataFrame, model: SuffixTreeModel) -> DataFrame:
     ``score`` is the model's, and ``base_score`` that of its root alone. A null text is empty and
     has one token, its end. Rows without an id are left out; rows that share one are added up.
     """
-    texts = text_bytes(docs)
+    texts, branches = text_bytes(docs), model.branches
     by_document = exchange_for(docs.sparkSession, texts.count())
-    send = partial(_send_tokens, model.smoothing, model.states, model.common, model.exchange)
+    branching = partial(_branch_tokens, model.smoothing.tree, branches.max_depth, branches.keys)
+    send = partial(_send_tokens, model.smoothing, model.states, model.common, branching, model.exchange)
     asked = model.exchange.deliver(texts.mapInArrow(send, PARCELS), resident=model.counts)
-    answered = by_document.deliver(asked.mapInArrow(partial(_score_tokens, model.smoothing, by_document), PARCELS))
+    scored = asked.mapInArrow(partial(_score_tokens, model.smoothing, branches.exchange), PARCELS)
+    asked = branches.exchange.deliver(scored, resident=branches.table)
+    answered = by_document.deliver(asked.mapInArrow(partial(_score_branches, branches.diversity, by_document), PARCELS))
     sums = _summed(answered, "doc_id", "n_tokens", "n_known", "base_score", "score")
     return sums.withColumns({name: sums[name] / _SCORE_UNITS for name in ("base_score", "score")})
 
@@ -286,8 +354,119 @@ def _common_scores(smoothing: Smoothing, retained: np.ndarray, least: int, batch
         yield np.stack([_paired(nodes, symbols), _scores(smoothing, _counter(smoothing.tree, records), symbols, nodes)])
 
 
+def _branch_key(nodes: np.ndarray, older: np.ndarray) -> np.ndarray:
+    """The key by which a branch is filtered and sharded. Branches that share one are told apart in their shard."""
+    return _paired(nodes, older & 0xFFFFFFFF)
+
+
+def _branch_of(records: Records) -> np.ndarray:
+    return _branch_key(records[1], records[2])
+
+
+def _forks(
+    tree: ContextTree, max_depth: int, symbols: np.ndarray, nodes: np.ndarray, places: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The positions of the tokens whose context is longer than their hot one, and the keys of their branches."""
+    depths = tree.depths[nodes]
+    at = np.flatnonzero((depths < max_depth) & (depths <= places))
+    return at, _branch_key(nodes[at], symbols[at - depths[at] - 1])
+
+
+def _count_branches(tree: ContextTree, max_depth: int, batches: Batches) -> Iterator[Records]:
+    for tokens, places, _ in _tokenize(batches):
+        _, keys = _forks(tree, max_depth, *tree.locate(tokens, places), places)
+        yield np.stack(np.unique(keys, return_counts=True))
+
+
+def _branch_tokens(
+    tree: ContextTree, max_depth: int, wanted: BranchFilter, symbols: np.ndarray, nodes: np.ndarray, places: np.ndarray
+) -> tuple[np.ndarray, Records]:
+    """The positions of the tokens that may be on a wanted branch, and their records."""
+    at, keys = _forks(tree, max_depth, symbols, nodes, places)
+    at = at[wanted.passes(keys)]
+    at = at[np.argsort(symbols[at])]
+    back = tree.depths[nodes[at]] + np.arange(1, max_depth + 1)[:, None]
+    older = np.where(back <= np.minimum(places[at] + 1, max_depth), symbols.take(at - back, mode="wrap"), 0)
+    return at, np.vstack([symbols[at], nodes[at], older])
+
+
+def _send_branch_tokens(
+    tree: ContextTree, max_depth: int, wanted: BranchFilter, exchange: Exchange, batches: Batches
+) -> Iterator[pa.RecordBatch]:
+    for tokens, places, _ in _tokenize(batches):
+        _, records = _branch_tokens(tree, max_depth, wanted, *tree.locate(tokens, places), places)
+        yield exchange.send(records, _BRANCH_TOKENS)
+
+
+def _add_left_out_chances(smoothing: Smoothing, by_branch: Exchange, batches: Batches) -> Iterator[pa.RecordBatch]:
+    count_of = _counter(smoothing.tree)
+    for (_, kind), chunks in received(batches):
+        if kind == _COUNTS:
+            count_of = _counter(smoothing.tree, np.hstack(list(chunks)))
+        else:
+            for records in chunks:
+                chances = smoothing.probabilities(count_of, records[0], records[1], left_out=1)
+                yield by_branch.send(np.vstack([records, chances.view(np.int64)]), _BRANCH_TOKENS)
+
+
+def _branch_levels(records: Records, counted: int, least: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Per older symbol: the rows whose context occurs ``least`` times in the first ``counted``, and its number."""
+    rows, contexts = np.arange(records.shape[1]), records[1]
+    for older in records[2:]:
+        longer = older[rows] != 0
+        rows = rows[longer]
+        contexts, distinct = pd.factorize(_spread(contexts[longer], older[rows]))
+        frequent = (np.bincount(contexts[rows < counted], minlength=len(distinct)) >= least)[contexts]
+        rows, contexts = rows[frequent], contexts[frequent]
+        yield rows, contexts
+
+
+def _smoothed(
+    diversity: float, symbols: np.ndarray, contexts: np.ndarray, counted: np.ndarray, prior: np.ndarray, left_out: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each row's chance by the ``counted`` rows of its context, and a number for its pair of context and symbol."""
+    pairs, _ = pd.factorize(_spread(contexts, symbols))
+    counts, owners = np.bincount(pairs, counted), _per_group(pairs, contexts)
+    totals, weights = np.bincount(owners, counts)[contexts], diversity * np.bincount(owners, counts > 0)[contexts]
+    return (counts[pairs] - left_out + weights * prior) / (totals - left_out + weights), pairs
+
+
+def _prune_branches(
+    min_count: int, min_divergence: float, diversity: float, batches: Batches
+) -> Iterator[pa.RecordBatch]:
+    """Cut each token's context back to its longest retained one. A branch is not hot, so it fits in a shard."""
+    for (shard, _), chunks in received(batches):
+        arrived = np.hstack(list(chunks))
+        records, chances = arrived[:-1], arrived[-1].view(np.float64)
+        levels = list(_branch_levels(records, len(chances), min_count))
+        deepest = np.full(len(chances), -1)
+        for level, (rows, contexts) in enumerate(levels):
+            longer, pairs = _smoothed(diversity, records[0, rows], contexts, np.ones(len(rows)), chances[rows], 1)
+            gains = np.bincount(pairs) * np.log(_per_group(pairs, longer / chances[rows]))
+            divergence = np.bincount(_per_group(pairs, contexts), np.rint(gains * _DIVERGENCE_UNITS))
+            divergent = divergence >= min_divergence * _DIVERGENCE_UNITS * np.bincount(contexts)
+            deepest[rows[divergent[contexts]]], chances[rows] = level, longer
+        retained = np.zeros(records[2:].shape, dtype=bool)
+        for level, (rows, contexts) in enumerate(levels):
+            retained[level, rows] = np.bincount(contexts, deepest[rows] >= level)[contexts] > 0
+        records[2:] *= retained
+        kept = records.compress(retained[0], axis=1)
+        if kept.size:
+            yield parcel_batch([shard], _BRANCHES, [kept.take(np.argsort(_branch_of(kept)), axis=1)])
+
+
+def _count_branch_contexts(batches: Batches) -> Iterator[Records]:
+    for records in _stored_shards(batches):
+        for rows, contexts in _branch_levels(records, records.shape[1], 1):
+            yield np.stack(np.unique(_per_group(contexts, records[1, rows]), return_counts=True))
+
+
+def _stored_branch_keys(batches: Batches) -> Iterator[pa.RecordBatch]:
+    return (pa.record_batch({"key": np.unique(_branch_of(records))}) for records in _stored_shards(batches))
+
+
 def _send_tokens(
-    smoothing: Smoothing, states: np.ndarray, common: Records, exchange: Exchange, batches: Batches
+    smoothing: Smoothing, states: np.ndarray, common: Records, branching: Callable, exchange: Exchange, batches: Batches
 ) -> Iterator[pa.RecordBatch]:
     """Score the tokens for which the tree and the common scores suffice, and send the others to their counts."""
     tree, common_index, common_scores = smoothing.tree, pd.Index(common[0]), np.append(common[1], 0)
@@ -295,6 +474,11 @@ def _send_tokens(
     root_scores = _scores(smoothing, _counter(tree), frequent, np.full_like(frequent, _ROOT))
     for tokens, places, docs in _tokenize(batches):
         symbols, nodes = tree.locate(tokens, places)
+        at, records = branching(symbols, nodes, places)
+        # A node that is not retained has no retained branch, whatever the filter lets pass.
+        forked = states[records[1]] == records[1]
+        yield exchange.send(np.vstack([records, docs[at]]).compress(forked, axis=1), _BRANCH_TOKENS)
+        symbols, nodes, docs = (np.delete(values, at[forked]) for values in (symbols, nodes, docs))
         nodes, words = states[nodes], symbols.clip(min=0)
         rows, base, ones = common_index.get_indexer(_paired(nodes, words)), root_scores[words], np.ones_like(docs)
         settled = (symbols > 0) & ((nodes == _ROOT) | (rows >= 0))
@@ -305,29 +489,69 @@ def _send_tokens(
         yield exchange.send(asked.take(by_symbol, axis=1), _TOKENS)
 
 
-def _score_tokens(smoothing: Smoothing, by_document: Exchange, batches: Batches) -> Iterator[pa.RecordBatch]:
+def _score_tokens(smoothing: Smoothing, by_branch: Exchange, batches: Batches) -> Iterator[pa.RecordBatch]:
+    """Score tokens in their hot contexts. One that may be on a branch goes there with its chance instead."""
     count_of = _counter(smoothing.tree)
     for (_, kind), chunks in received(batches):
         if kind == _COUNTS:
             count_of = _counter(smoothing.tree, np.hstack(list(chunks)))
         elif kind == _SUMS:
-            yield from map(by_document.send, chunks)
+            yield from (by_branch.send(sums, _SUMS) for sums in chunks)
         else:
-            for symbols, nodes, docs in chunks:
-                roots = np.full_like(nodes, _ROOT)
-                scores = [_scores(smoothing, count_of, symbols, contexts) for contexts in (roots, nodes)]
-                sums = np.stack([docs, np.ones_like(docs), count_of(symbols, roots) > 0, *scores])
-                yield by_document.send(_add_up(sums))
+            for records in chunks:
+                symbols, nodes, docs = records[0], records[1], records[-1]
+                roots, chances = np.full_like(nodes, _ROOT), smoothing.probabilities(count_of, symbols, nodes)
+                if kind == _BRANCH_TOKENS:
+                    yield by_branch.send(np.vstack([records, chances.view(np.int64)]), kind)
+                scores = _log_units(chances) if kind == _TOKENS else np.zeros_like(docs)
+                base = _scores(smoothing, count_of, symbols, roots)
+                sums = np.stack([docs, np.ones_like(docs), count_of(symbols, roots) > 0, base, scores])
+                yield by_branch.send(_add_up(sums), _SUMS)
+
+
+def _score_branches(diversity: float, by_document: Exchange, batches: Batches) -> Iterator[pa.RecordBatch]:
+    stored = {}
+    for (shard, kind), chunks in received(batches):
+        if kind == _BRANCHES:
+            stored = {shard: list(chunks)}
+        elif kind == _SUMS:
+            yield from (by_document.send(_add_up(sums)) for sums in chunks)
+        else:
+            for asked in chunks:
+                records = np.hstack([*stored.get(shard, ()), asked[:-2]])
+                counted = records.shape[1] - asked.shape[1]
+                chances = np.append(np.zeros(counted), asked[-1].view(np.float64))
+                for rows, contexts in _branch_levels(records, counted, 1):
+                    symbols = records[0, rows]
+                    chances[rows], _ = _smoothed(diversity, symbols, contexts, rows < counted, chances[rows], 0)
+                docs, scores = _add_up(np.stack([asked[-2], _log_units(chances[counted:])]))
+                yield by_document.send(np.vstack([docs, np.zeros((3, len(docs)), dtype=np.int64), scores]))
 
 
 def _scores(smoothing: Smoothing, count_of: Callable, symbols: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-    return np.rint(np.log10(smoothing.probabilities(count_of, symbols, nodes)) * _SCORE_UNITS).astype(np.int64)
+    return _log_units(smoothing.probabilities(count_of, symbols, nodes))
+
+
+def _log_units(chances: np.ndarray) -> np.ndarray:
+    return np.rint(np.log10(chances) * _SCORE_UNITS).astype(np.int64)
 
 
 def _paired(high: np.ndarray, low: np.ndarray) -> np.ndarray:
     return (high << 32) + low
 
 
+def _spread(contexts: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+    """A different, evenly spread key for each different pair of a numbered context and a symbol."""
+    return scrambled(_paired(contexts, pd.factorize(symbols)[0]))
+
+
+def _per_group(groups: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """For each of the groups, numbered from 0, the value that its rows share."""
+    shared = np.zeros(groups.max(initial=-1) + 1, dtype=values.dtype)
+    shared[groups] = values
+    return shared
+
+
 def _add_up(records: Records) -> Records:
     """One record per value of the first field, in order, with the sums of the other fields."""
     ordered = records.take(np.argsort(records[0]), axis=1)
@@ -346,12 +570,14 @@ def _summed(delivered: DataFrame, *names: str, least: float = -math.inf) -> Data
     return delivered.mapInArrow(add, ", ".join(f"{name} bigint" for name in names))
 
 
-def _totals(table: DataFrame, count: Callable, keys: int, least: float = -math.inf) -> Records:
-    """Add up the (key, value) records that ``count`` makes of a table, and fetch those that reach ``least``.
-
-    Every caller's result is bounded by the size of the tree.
-    """
+def _total_rows(table: DataFrame, count: Callable, keys: int, least: float = -math.inf) -> DataFrame:
+    """Add up the (key, value) records that ``count`` makes of a table, and keep those that reach ``least``."""
     exchange = exchange_for(table.sparkSession, keys)
     parcels = table.mapInArrow(lambda batches: map(exchange.send, count(batches)), PARCELS)
-    totals = _summed(exchange.deliver(parcels), "key", "total", least=least).toArrow().sort_by("key")
+    return _summed(exchange.deliver(parcels), "key", "total", least=least)
+
+
+def _totals(table: DataFrame, count: Callable, keys: int, least: float = -math.inf) -> Records:
+    """Fetch the ``_total_rows``. Every caller's result is bounded by the size of the hot tree."""
+    totals = _total_rows(table, count, keys, least).toArrow().sort_by("key")
     return np.stack([column.to_numpy() for column in totals.columns])

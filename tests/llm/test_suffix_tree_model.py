@@ -49,14 +49,14 @@ class PlainTree:
 
 
 @pytest.mark.usefixtures("tiny_shards")
-@pytest.mark.parametrize("depth", [1, 3])
-def test_equals_the_plain_model(spark, depth):
+@pytest.mark.parametrize("depth, options", [(1, {}), (3, {}), (3, {"hot_share": 0.002}), (3, {"hot_share": 1})])
+def test_equals_the_plain_model(spark, depth, options):
     rng = random.Random(depth)
     phrases = [prose(rng, rng.randint(1, 5), 12) for _ in range(25)]
     texts = [" ".join(rng.choice([*phrases, prose(rng, 2)]) for _ in range(rng.randrange(40))) for _ in range(150)]
     telling_nothing = " ".join(f"any once{number}" for number in range(20))
     training = [*texts[:100], *ODD_TEXTS, telling_nothing, "la " * 300, prose(rng, 20_000, 40)]
-    model = train_suffix_tree(documents(spark, numbered(training)), max_depth=depth)
+    model = train_suffix_tree(documents(spark, numbered(training)), max_depth=depth, **options)
     plain, rows = PlainTree(training, depth, 5), numbered([*training, *texts[100:], "NEVER seen La LA"])
     found = {doc_id: tuple(scores) for doc_id, *scores in score_texts(documents(spark, rows), model).collect()}
     assert found == {doc_id: plain.scores(text) for doc_id, text in rows}
@@ -64,6 +64,14 @@ def test_equals_the_plain_model(spark, depth):
     assert plain.pruned and max(map(len, plain.retained)) == depth
 
 
+def test_a_rare_passage_is_learned_in_a_large_corpus(spark):
+    passage = prose(random.Random(0), 30)
+    training = [passage, passage, *["la " * 100_000] * 21]
+    model = train_suffix_tree(documents(spark, numbered(training)), max_depth=1, min_count=2)
+    [(_, *scores)] = score_texts(documents(spark, [(1, passage)]), model).collect()
+    assert tuple(scores) == PlainTree(training, 1, 2).scores(passage)
+
+
 def test_an_untrained_model_and_repeated_rows(spark):
     model = train_suffix_tree(documents(spark, [(None, "no id")]))
     scored = score_texts(documents(spark, [(1, "a b"), (1, "a b"), (2, None), (None, "c")]), model)
