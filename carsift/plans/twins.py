@@ -104,13 +104,10 @@ def _similar_descriptions(cars: DataFrame, threshold: float) -> DataFrame:
     """Each ``description`` with every ``other``, itself included, whose ``similarity`` reaches the threshold.
 
     A description offers several match keys, which between them survive a few wrong values or a
-    differing name. A key is evidence only where it leaves one description on a site, or two rivals.
+    differing name. All descriptions that share a key are compared, those of a crowded key in blocks.
     """
-    keyed = cars.selectExpr(f"explode(array_compact({_match_keys()})) AS key", "site", "description")
-    rivals = "array(min(description), max(description)) AS rivals"
-    holders = keyed.groupBy("key", "site").agg(*exprs(rivals, "count(DISTINCT description) AS holders"))
-    keys = holders.where("holders <= 2").selectExpr("key", "explode(rivals) AS description")
-    keys = materialize(keys.distinct(), "keys")
+    keyed = cars.selectExpr(f"explode(array_compact({_match_keys()})) AS key", "description")
+    keys = materialize(keyed.distinct(), "keys")
     pairs = join_crowds(keys, keys.withColumnRenamed("description", "other"), ["key"]).where("description < other")
     pairs = pairs.select("description", "other").union(cars.select("description", "description")).distinct()
     described = cars.select("description", "car").distinct()

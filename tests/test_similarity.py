@@ -129,3 +129,10 @@ def test_matching_tolerates_spelling_but_not_siblings_badges_or_look_alikes(spar
     rows = [{**record, "url": f"https://{address}"} for address, record in cars.items()]
     pairs = match_across_sites(frame(spark, rows, "cars"))
     assert rows_of(pairs.drop("similarity")) == [("https://a/1", "https://b/2")]
+
+
+def test_matching_finds_a_partner_among_many_engines_of_one_name(spark):
+    rows = [car(f"https://a/{n}", cc=1000 * n, hp=70 * n, vmax=100 * n, weight=900 * n) for n in range(1, 6)]
+    partner = {**rows[1], "url": "https://b/2", "length": None, "height": 1481, "trunk": None}
+    pairs = match_across_sites(frame(spark, [*rows, partner], "cars"))
+    assert rows_of(pairs.drop("similarity")) == [("https://a/2", "https://b/2")]
