@@ -24,11 +24,15 @@ from carsift.llm.workers import map_texts, release_memory, use_small_batches
 
 UNDETERMINED = "und"
 
-_PREDICTION = "struct<lang_pred: string, score: double>"
+_PREDICTION = "struct<lang_pred: string, score: double, typical: boolean>"
 _MAX_PROTOTYPE_BYTES = 256 << 20
 _BLOCK_BYTES = 1 << 20
 _ROW_BYTES = 1 << 10
 _GRAMS_PER_PRODUCT = 1024
+# A long text is typical of a language if its n-grams are on average half as common there as the language's own.
+_TYPICAL_SHARE = 0.5
+# So few n-grams may all be rare by chance. The allowance for that shrinks as the error of a mean does.
+_FEW_GRAMS = 9
 
 
 @dataclass(frozen=True)
@@ -41,6 +45,10 @@ class Encoder:
 
     def profiles(self, texts: list[bytes], owners: np.ndarray) -> np.ndarray:
         """One profile per owner, numbered from 0, bundling its texts. A text without letters adds nothing."""
+        return self.counted_profiles(texts, owners)[0]
+
+    def counted_profiles(self, texts: list[bytes], owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ``profiles``, and the number of n-grams in each."""
         alphabet, symbols, rows = self._spell(texts)
         count = max(len(symbols) - self.gram + 1, 0)
         inside = np.flatnonzero(rows[:count] == rows[self.gram - 1 :])
@@ -58,7 +66,7 @@ class Encoder:
             cells = owner_of[chosen] * len(bits) + (codes[chosen] - first)
             counts = np.bincount(cells, minlength=len(bundles) * len(bits)).reshape(len(bundles), -1)
             bundles += counts.sum(axis=1, keepdims=True) - 2 * (counts.astype(np.float32) @ bits)
-        return bundles
+        return bundles, np.bincount(owner_of, minlength=len(bundles))
 
     def _spell(self, texts: list[bytes]) -> tuple[list[str], np.ndarray, np.ndarray]:
         """The letters in use after the space, the texts as indexes into them, and the text of each index."""
@@ -83,11 +91,15 @@ class Encoder:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The learned ``languages`` in sorted order, and their ``prototypes`` as rows of unit length."""
+    """The learned ``languages`` in sorted order, and their ``prototypes`` as rows of unit length.
+
+    ``gram_weights`` has, per language, the mean product of its own n-grams' vectors with its prototype.
+    """
 
     encoder: Encoder
     languages: tuple[str, ...]
     prototypes: np.ndarray
+    gram_weights: np.ndarray
 
     @property
     def chance_score(self) -> float:
@@ -116,8 +128,10 @@ def learn_languages(labelled: DataFrame, encoder: Encoder = Encoder()) -> Langua
     learned = sums.orderBy("lang").limit(most + 1).toArrow()
     if len(learned) > most:
         raise ValueError(f"The column lang has more than {most} values; it cannot name languages.")
-    profiles = learned["profile"].combine_chunks().flatten().to_numpy().reshape(-1, encoder.dimensions)
-    return LanguageModel(encoder, tuple(learned["lang"].to_pylist()), _unit_rows(profiles))
+    counted = learned["profile"].combine_chunks().flatten().to_numpy().reshape(-1, encoder.dimensions + 1)
+    profiles, grams = counted[:, :-1], counted[:, -1]
+    gram_weights = np.linalg.norm(profiles, axis=1) / grams
+    return LanguageModel(encoder, tuple(learned["lang"].to_pylist()), _unit_rows(profiles), gram_weights)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -132,41 +146,55 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def keep_known_languages(docs: DataFrame, model: LanguageModel, min_score: float | None = None) -> DataFrame:
-    """The rows that resemble a learned language by more than ``min_score``, by default more than by chance.
+    """The rows that resemble a learned language by more than chance, and are typical of it.
+
+    A text is typical if its n-grams are about half as common in the language as those of its training
+    texts, or more; less is asked of a short text. A few foreign words can thus pass, and so can a close
+    relative of a learned language. A ``min_score`` for the cosine replaces both conditions.
 
     A model that has learned no language can reject only the texts that are null or have no letter.
     """
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    return docs.where(_prediction(docs, model)["score"] > (model.chance_score if min_score is None else min_score))
+    prediction = _prediction(docs, model)
+    return docs.where(prediction["typical"] if min_score is None else prediction["score"] > min_score)
 
 
 def _prediction(docs: DataFrame, model: LanguageModel) -> Column:
     prototypes = docs.sparkSession.sparkContext.broadcast(model.prototypes)
-    encoder, names = model.encoder, pa.array([*model.languages, UNDETERMINED])
+    names, gram_weights = pa.array([*model.languages, UNDETERMINED]), np.append(model.gram_weights, 0)
+    nearest = partial(_nearest, model.encoder, prototypes, names, gram_weights, model.chance_score)
 
     def predict(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for data in columns:
             blocks = text_blocks([pa.record_batch({"data": data})], _BLOCK_BYTES, _ROW_BYTES)
-            yield pa.concat_arrays([_nearest(encoder, prototypes, names, block) for block in blocks])
+            yield pa.concat_arrays([nearest(block) for block in blocks])
         release_memory()
 
     use_small_batches(docs.sparkSession)
     return F.arrow_udf(predict, _PREDICTION)(F.expr("BINARY(coalesce(text, ''))"))
 
 
-def _nearest(encoder: Encoder, prototypes: Broadcast, names: pa.Array, block: pa.RecordBatch) -> pa.Array:
-    profiles = _unit_rows(encoder.profiles(block["data"].to_pylist(), np.arange(len(block))))
+def _nearest(
+    encoder: Encoder, prototypes: Broadcast, names: pa.Array, weights: np.ndarray, chance: float, block: pa.RecordBatch
+) -> pa.Array:
+    bundles, grams = encoder.counted_profiles(block["data"].to_pylist(), np.arange(len(block)))
+    profiles = _unit_rows(bundles)
     # The last column is "und": it wins for an empty profile, and loses to any prototype otherwise.
     cosines = np.column_stack([profiles @ prototypes.value.T, np.where(profiles.any(axis=1), -np.inf, np.inf)])
     scores = cosines[:, :-1].max(axis=1, initial=0).clip(max=1).round(12)
-    return pa.StructArray.from_arrays([names.take(cosines.round(12).argmax(axis=1)), scores], ["lang_pred", "score"])
+    best = cosines.round(12).argmax(axis=1)
+    needed = _TYPICAL_SHARE * weights[best] * (grams - np.sqrt(_FEW_GRAMS * grams))
+    typical = (scores > chance) & (scores * np.linalg.norm(bundles, axis=1) >= needed)
+    return pa.StructArray.from_arrays([names.take(best), scores, typical], ["lang_pred", "score", "typical"])
 
 
 def _bundle_languages(encoder: Encoder, batches: Batches) -> Iterator[pa.RecordBatch]:
+    """Per block and language, the profile followed by its number of n-grams."""
     for block in text_blocks(batches, _BLOCK_BYTES, _ROW_BYTES):
         languages = block["lang"].dictionary_encode()
-        profiles = encoder.profiles(block["data"].to_pylist(), languages.indices.to_numpy().astype(np.int64))
+        owners = languages.indices.to_numpy().astype(np.int64)
+        profiles = np.column_stack(encoder.counted_profiles(block["data"].to_pylist(), owners))
         yield pa.record_batch({"lang": languages.dictionary, "profile": pa.array(list(profiles))})
 
 

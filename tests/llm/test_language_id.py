@@ -38,6 +38,21 @@ def test_held_out_documents_are_recognised(spark, tables):
     assert np.mean([row.lang_pred == truth[row.doc_id] for row in rows if row.held_out]) > 0.98
 
 
+def test_an_unlearned_language_and_gibberish_go_while_short_texts_stay(spark, tables):
+    rows = [(row["doc_id"], row["text"], row["lang"]) for row in sample_rows(tables)]
+    learned = [row for row in rows if row[2] != "fr"]
+    model, rng = learn_languages(documents(spark, learned, SCHEMA)), np.random.default_rng(0)
+
+    def kept(texts):
+        return keep_known_languages(documents(spark, list(enumerate(texts))), model).count() / len(texts)
+
+    assert kept([text for _, text, lang in rows if lang == "fr"]) < 0.1
+    # Random letters, made up for the test.
+    assert kept(["".join(rng.choice(list("abcdefghijklmnopqrstuvwxyz    "), 2500)) for _ in range(20)]) == 0
+    assert kept([text for _, text, _ in learned]) > 0.995
+    assert kept([" ".join(text.split()[:8]) for _, text, _ in learned]) > 0.98
+
+
 def test_odd_texts(spark):
     model = learn_languages(documents(spark, LESSONS + LESSONS, SCHEMA))
     expected = {None: "und", "": "und", "1 + 1 ́": "und", "THE DOG": "en", "же" + " ." * 10**6 + " the dogs": "en"}
