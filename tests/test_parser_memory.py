@@ -1,13 +1,28 @@
 """A parsing task's memory does not grow with its pages. All pages are made up for these tests."""
 
+import gc
+import sys
+
 import pyarrow as pa
 
-from carsift.functions.markup import Selector
+from carsift.functions import markup
+from carsift.functions.markup import ElementFinder, Selector
 from carsift.operators.extraction import find_elements
 
 ANY_VALUE = Selector("*", after="*")
 
 
+def varied_page(number):
+    """A page with a sequence of tags of its own."""
+    tags = ("ib"[number >> bit & 1] for bit in range(30))
+    return "".join(f"<p><u>label</u><{tag}>value</{tag}></p>" for tag in tags)
+
+
+def live_objects():
+    gc.collect()
+    return sys.getallocatedblocks()
+
+
 def parsing_task(spark, monkeypatch):
     """The function that ``find_elements`` runs in each task."""
     pages = spark.createDataFrame([], "url string, html string")
@@ -21,3 +36,17 @@ def test_a_large_batch_is_handed_on_in_small_parts(spark, monkeypatch):
     parts = list(parsing_task(spark, monkeypatch)([batch]))
     found = [(row["url"], row["values"][0]["text"]) for part in parts for row in part.to_pylist()]
     assert found == list(zip(urls, urls)) and max(map(len, parts)) <= 50
+
+
+def test_similar_templates_share_their_memory():
+    finder, before = ElementFinder([ANY_VALUE]), live_objects()
+    assert {len(finder.find(varied_page(number))[0]) for number in range(500)} == {59}
+    assert live_objects() - before < 10_000
+
+
+def test_templates_beyond_the_budget_are_forgotten_without_changing_what_is_found(monkeypatch):
+    monkeypatch.setattr(markup, "_TEMPLATE_BYTES", 100_000)
+    finder, before = ElementFinder([ANY_VALUE]), live_objects()
+    for page in map(varied_page, range(600)):
+        assert finder.find(page) == ElementFinder([ANY_VALUE]).find(page)
+    assert live_objects() - before < 2_000
