@@ -6,6 +6,7 @@ shuffles move only what was found in it.
 
 import re
 from collections.abc import Iterator, Mapping, Sequence
+from contextlib import closing
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -53,16 +54,16 @@ def find_elements(pages: DataFrame, selectors: Mapping[str, Selector]) -> DataFr
     names, wanted = schema.names, list(selectors.values())
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        finder = ElementFinder(wanted)
         elements = pa.list_(
             pa.struct([("order", pa.int32()), ("tag", pa.string()), ("label", pa.string()), ("text", pa.string())])
         )
-        for batch in batches:
-            done = 0
-            for found in finder.find_in_runs(html.as_py() for html in batch.column("html")):
-                columns = [pa.array([page[index] for page in found], elements) for index in range(len(wanted))]
-                yield pa.RecordBatch.from_arrays(batch.slice(done, len(found)).columns[:-1] + columns, names)
-                done += len(found)
+        with closing(ElementFinder(wanted)) as finder:
+            for batch in batches:
+                done = 0
+                for found in finder.find_in_runs(html.as_py() for html in batch.column("html")):
+                    columns = [pa.array([page[index] for page in found], elements) for index in range(len(wanted))]
+                    yield pa.RecordBatch.from_arrays(batch.slice(done, len(found)).columns[:-1] + columns, names)
+                    done += len(found)
 
     worth_parsing = f"IF({_may_hold(wanted)}, html, NULL) AS html"
     return pages.selectExpr(*(quoted(field.name) for field in kept), worth_parsing).mapInArrow(parse, schema)

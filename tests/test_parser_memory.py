@@ -50,3 +50,15 @@ def test_templates_beyond_the_budget_are_forgotten_without_changing_what_is_foun
     for page in map(varied_page, range(600)):
         assert finder.find(page) == ElementFinder([ANY_VALUE]).find(page)
     assert live_objects() - before < 2_000
+
+
+def test_a_finished_task_leaves_no_caches_in_its_worker(spark, monkeypatch):
+    urls = [str(number) for number in range(3000)]
+    batch = pa.record_batch({"url": urls, "html": [f"<b id='{url}'>label {url}</b><i>{url}</i>" for url in urls]})
+    task, before = parsing_task(spark, monkeypatch), live_objects()
+    gc.disable()
+    try:
+        assert sum(map(len, task([batch]))) == 3000
+        assert sys.getallocatedblocks() - before < 10_000
+    finally:
+        gc.enable()
