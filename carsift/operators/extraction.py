@@ -17,6 +17,7 @@ from carsift.catalog import FieldRule, PageKind
 from carsift.functions import markup
 from carsift.functions.markup import ElementFinder, Selector
 from carsift.functions.sql import all_of, listed, literal, quoted
+from carsift.session import use_small_batches
 from carsift.sources.folders import materialize
 
 cloudpickle.register_pickle_by_value(markup)
@@ -65,6 +66,7 @@ def find_elements(pages: DataFrame, selectors: Mapping[str, Selector]) -> DataFr
                     yield pa.RecordBatch.from_arrays(batch.slice(done, len(found)).columns[:-1] + columns, names)
                     done += len(found)
 
+    use_small_batches(pages.sparkSession)
     worth_parsing = f"IF({_may_hold(wanted)}, html, NULL) AS html"
     return pages.selectExpr(*(quoted(field.name) for field in kept), worth_parsing).mapInArrow(parse, schema)
 

@@ -62,3 +62,15 @@ def test_a_finished_task_leaves_no_caches_in_its_worker(spark, monkeypatch):
         assert sys.getallocatedblocks() - before < 10_000
     finally:
         gc.enable()
+
+
+def test_long_pages_reach_python_in_small_batches(spark, monkeypatch):
+    def count_rows(batches):
+        return (pa.record_batch({"rows": [len(batch)]}) for batch in batches)
+
+    spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
+    pages = spark.range(0, 200, 1, 1).selectExpr("STRING(id) AS url", "repeat('x', 100000) AS html")
+    map_in_arrow = type(pages).mapInArrow
+    monkeypatch.setattr(type(pages), "mapInArrow", lambda frame, *_: map_in_arrow(frame, count_rows, "rows bigint"))
+    sizes = [batch.rows for batch in find_elements(pages, {"values": ANY_VALUE}).collect()]
+    assert sum(sizes) == 200 and max(sizes) <= 40
