@@ -58,3 +58,19 @@ def test_relays_bring_each_key_to_one_shard(spark):
     rows = delivered.mapInArrow(unpack, "shard bigint, key bigint, value bigint").collect()
     assert sorted(row.value for row in rows) == list(range(3000))
     assert len({(row.shard, row.key) for row in rows}) == 300 and len({row.shard for row in rows}) > 45
+
+
+def test_a_few_hashes_do_not_widen_the_small_numbers_in_a_parcel():
+    rng = np.random.default_rng(0)
+    records = rng.integers(0, 200, (1, 10_000))
+    records[0, rng.choice(10_000, 1000, replace=False)] = rng.integers(-(2**63), 0, 1000)
+    batch = parcel_batch([0], 0, [records])
+    assert [next(chunks).tolist() for _, chunks in received([batch])] == [records.tolist()]
+    assert len(batch["parcel"][0].as_py()) < 10_000 + 8 * 1000 + 100
+
+
+@settings(deadline=None)
+@given(st.lists(LONGS | st.integers(-2, 300) | st.integers(2**32 - 3, 2**32 + 1), max_size=40))
+def test_a_parcel_keeps_ordered_and_unordered_values_of_every_width(values):
+    records = np.array([values, sorted(values), sorted(values, reverse=True)], dtype=np.int64)
+    assert [next(chunks).tolist() for _, chunks in received([parcel_batch([0], 0, [records])])] == [records.tolist()]

@@ -6,8 +6,10 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from carsift.llm import suffix_tree_model
 from carsift.llm.queries import suffix_tree_scores
 from carsift.llm.suffix_tree_model import score_texts, train_suffix_tree
+from carsift.sources.folders import materialize
 from tests.llm.corpora import ODD_TEXTS, documents, numbered, prose, utf8
 
 
@@ -82,3 +84,22 @@ def test_contexts_help_on_held_out_documents(spark, tables):
     held_out = suffix_tree_scores(spark, tables).where("held_out").collect()
     assert sum(row.score for row in held_out) > sum(row.base_score for row in held_out)
     assert sum(row.score > row.base_score for row in held_out) > 0.8 * len(held_out)
+
+
+def test_each_pass_stores_its_share_of_the_scores_and_similar_words_stay_apart(spark, monkeypatch):
+    stored = defaultdict(list)
+
+    def store(frame, label):
+        stored[label].append(materialize(frame, label))
+        return stored[label][-1]
+
+    # Made up for the test: words of every length that differ in a single byte.
+    words = ["a" * at + odd + "a" * (length - at) for length in range(30) for at in range(length + 1) for odd in "b\0"]
+    texts = [" ".join(words)] * 5
+    monkeypatch.setattr(suffix_tree_model, "materialize", store)
+    model = train_suffix_tree(documents(spark, numbered(texts)), max_depth=1, hot_share=1)
+    [(_, *scores)] = score_texts(documents(spark, [(1, texts[0])]), model).collect()
+    assert tuple(scores) == PlainTree(texts, 1, 5).scores(texts[0])
+    shares = [table.first().n_tokens for table in stored["partial-scores"]]
+    assert sum(shares) == len(words) + 1 and max(shares) < 0.6 * len(words)
+    assert len(stored["context-branches"]) == len(shares)
