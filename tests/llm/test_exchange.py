@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 
 from carsift.llm.arrays import MULTIPLIERS, merge_spans, rolling_hashes
 from carsift.llm.corpus import text_blocks
-from carsift.llm.exchange import FIRST_FIELD, PARCELS, Exchange, parcel_batch, received
+from carsift.llm.exchange import FIRST_FIELD, PARCELS, Exchange, exchange_for, parcel_batch, received
 from tests.llm.corpora import covered_runs
 
 LONGS = st.integers(-(2**63), 2**63 - 1)
@@ -74,3 +74,21 @@ def test_a_few_hashes_do_not_widen_the_small_numbers_in_a_parcel():
 def test_a_parcel_keeps_ordered_and_unordered_values_of_every_width(values):
     records = np.array([values, sorted(values), sorted(values, reverse=True)], dtype=np.int64)
     assert [next(chunks).tolist() for _, chunks in received([parcel_batch([0], 0, [records])])] == [records.tolist()]
+
+
+def test_parcels_follow_the_records_and_not_the_number_of_partitions(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 200)
+    records = np.arange(10_000)[None]
+    assert len(exchange_for(session, 10_000).send(records)) == spark.sparkContext.defaultParallelism
+    assert exchange_for(session, 10**9).tasks == 200
+
+
+def test_hashes_among_zeros_are_stored_once():
+    rng = np.random.default_rng(0)
+    records = np.zeros((1, 10_000), dtype=np.int64)
+    records[0, ::20] = rng.integers(-(2**63), 0, 500)
+    batch = parcel_batch([0], 0, [records])
+    assert [next(chunks).tolist() for _, chunks in received([batch])] == [records.tolist()]
+    places = parcel_batch([0], 0, [np.abs(np.sign(records))])
+    assert len(batch["parcel"][0].as_py()) - len(places["parcel"][0].as_py()) < 8 * 500 + 100

@@ -1,15 +1,19 @@
 """The distributed suffix tree scores as one built from plain dictionaries does."""
 
 import math
+import pickle
 import random
+import subprocess
+import sys
 from collections import Counter, defaultdict
 
 import pytest
 
 from carsift.llm import suffix_tree_model
+from carsift.llm.exchange import received
 from carsift.llm.queries import suffix_tree_scores
 from carsift.llm.suffix_tree_model import score_texts, train_suffix_tree
-from carsift.sources.folders import materialize
+from carsift.sources.folders import list_names, materialize, scratch_path, scratch_scope
 from tests.llm.corpora import ODD_TEXTS, documents, numbered, prose, utf8
 
 
@@ -103,3 +107,33 @@ def test_each_pass_stores_its_share_of_the_scores_and_similar_words_stay_apart(s
     shares = [table.first().n_tokens for table in stored["partial-scores"]]
     assert sum(shares) == len(words) + 1 and max(shares) < 0.6 * len(words)
     assert len(stored["context-branches"]) == len(shares)
+
+
+def test_a_token_that_its_branch_has_seen_is_sent_once_and_no_encoded_text_stays(spark, monkeypatch):
+    text, sent, frame_type = prose(random.Random(0), 2000), [], type(spark.range(0))
+    map_in_arrow = frame_type.mapInArrow
+
+    def map_and_count(frame, task, schema):
+        table = map_in_arrow(frame, task, schema).toArrow()
+        if "parcel" in table.column_names:
+            shapes = (records.shape for _, chunks in received(table.to_batches()) for records in chunks)
+            # The encoded text has two fields, and is stored rather than sent.
+            sent.extend(count for fields, count in shapes if fields > 2)
+        return spark.createDataFrame(table)
+
+    with scratch_scope(spark):
+        model = train_suffix_tree(documents(spark, numbered([text] * 5)), hot_share=1)
+        monkeypatch.setattr(frame_type, "mapInArrow", map_and_count)
+        [(_, *scores)] = score_texts(documents(spark, [(1, text)]), model).collect()
+        left = list_names(spark, scratch_path(spark, "any").rpartition("/")[0] + "/*")
+    assert tuple(scores) == PlainTree([text] * 5, 3, 5).scores(text)
+    assert 2000 < sum(sent) < 2100
+    assert {name.rpartition("-")[0] for name in left} == {"next-token-counts", "context-branches", "partial-scores"}
+
+
+def test_broadcasts_load_where_the_package_is_not_installed(spark, monkeypatch):
+    values, broadcast = [], spark.sparkContext.broadcast
+    monkeypatch.setattr(spark.sparkContext, "broadcast", lambda value: values.append(value) or broadcast(value))
+    train_suffix_tree(documents(spark, [(1, "a b")]))
+    program = "import pickle, sys; sys.modules['carsift'] = None; assert pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", program], input=pickle.dumps(values), check=True)
